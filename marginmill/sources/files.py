@@ -1,0 +1,93 @@
+"""File metadata on whatever file system a path names: local, HDFS or an object store."""
+
+import json
+import uuid
+from dataclasses import dataclass
+from typing import Any
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark would read at a path; none if the path is missing."""
+    if not exists(spark, path):
+        return []
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return sorted(unquote(uri) for uri in listing.inputFiles())
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists and holds at least one byte of data."""
+    located = (_locate(spark, name) for name in data_files(spark, path))
+    return any(file_system.getFileStatus(location).getLen() > 0 for file_system, location in located)
+
+
+def read_start(spark: SparkSession, path: str, size: int = 65_536) -> str:
+    """Up to ``size`` bytes of a UTF-8 file, which may be compressed, as text."""
+    file_system, location = _locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    stream = file_system.open(location)
+    try:
+        if codec := codecs.getCodec(location):
+            stream = codec.createInputStream(stream)
+        return bytes(stream.readNBytes(size)).decode("utf-8-sig", errors="replace")
+    finally:
+        stream.close()
+
+
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder in ``parent`` that is removed when the application ends."""
+    path = f"{parent.rstrip('/')}/marginmill-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+@dataclass(frozen=True)
+class Journal:
+    """A lasting list of small JSON records that say what a job has finished. It has one writer at a time."""
+
+    spark: SparkSession
+    folder: str
+
+    def _files(self) -> list[str]:
+        return glob(self.spark, f"{self.folder}/*.json")
+
+    def _read(self, name: str) -> dict[str, Any]:
+        return json.loads(read_start(self.spark, name, size=2**30))
+
+    def records(self) -> list[dict[str, Any]]:
+        return [self._read(name) for name in self._files()]
+
+    def latest(self) -> dict[str, Any] | None:
+        names = self._files()
+        return self._read(names[-1]) if names else None
+
+    def append(self, **record: Any) -> None:
+        """Add a record. It is renamed into place, so a stop never leaves half of one."""
+        file_system, draft = _locate(self.spark, f"{self.folder}/{uuid.uuid4().hex}.draft")
+        _, final = _locate(self.spark, f"{self.folder}/{len(self._files()):010d}.json")
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(json.dumps(record).encode())
+        finally:
+            stream.close()
+        if file_system.exists(final) or not file_system.rename(draft, final):
+            raise OSError(f"could not add {final.toString()}; is another job writing here?")

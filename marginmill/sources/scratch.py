@@ -1,0 +1,40 @@
+"""Intermediate tables in the cluster's shared folder, ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from marginmill.session import is_single_process
+from marginmill.sources.files import temporary_folder
+
+_application_folder = cache(temporary_folder)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return folder
+    if not is_single_process(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return tempfile.gettempdir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that every executor can reach, and that lasts until the application ends."""
+    return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``rows``, and return the stored table."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, and cut their lineage.
+
+    Unlike a cache, the result outlives lost executors, and its true size is known when later joins
+    are planned.
+    """
+    return store(rows, scratch_path(rows.sparkSession, "table"))
