@@ -8,8 +8,9 @@ def _null_if_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def is_blank(text: Column | str) -> Column:
-    return F.coalesce(F.trim(text) == "", F.lit(True))
+def is_filled(text: Column | str) -> Column:
+    """Neither null nor only spaces."""
+    return F.isnotnull(text) & (F.trim(text) != "")
 
 
 def trimmed(text: Column | str) -> Column:

@@ -29,22 +29,22 @@ def _profiles(sales: DataFrame) -> DataFrame:
 
 
 def _standardized_coordinates(profiles: DataFrame) -> list[Column]:
-    """The four coordinates at mean 0 and variance 1; one that is constant becomes 0."""
-    raw = [F.log("total_spend"), F.log("total_orders"), F.log1p("recency_days"), F.col("avg_discount_pct").cast("double")]
+    """The coordinates that tell customers apart, spend first, each at mean 0 and variance 1."""
+    discount = F.col("avg_discount_pct").cast("double")
+    raw = [F.log("total_spend"), F.log("total_orders"), F.log1p("recency_days"), discount]
     moments = profiles.agg(*[F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in raw]).first()
-    return [(x - mean) / spread if varies else F.lit(0.0) for x, (mean, spread, varies) in zip(raw, moments)]
+    return [(x - mean) / spread for x, (mean, spread, varies) in zip(raw, moments) if varies]
 
 
 def customer_clusters(sales: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
     """Customers with positive spend and their k-means cluster, numbered from 0 by rising spend."""
     profiles = _profiles(sales)
-    count = profiles.count()
-    if not count:
+    coordinates = _standardized_coordinates(profiles)
+    if not coordinates:
         return profiles.withColumn("cluster_id", F.lit(0))
 
-    coordinates = _standardized_coordinates(profiles)
     # k-means picks its start by position, so the layout must follow from the customers alone.
-    tasks = min(math.ceil(count / _CUSTOMERS_PER_TASK), _MAX_TASKS)
+    tasks = min(math.ceil(profiles.count() / _CUSTOMERS_PER_TASK), _MAX_TASKS)
     points = (
         profiles.repartition(tasks, "customer_id")
         .sortWithinPartitions("customer_id")

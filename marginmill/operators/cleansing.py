@@ -5,8 +5,8 @@ Raw numbers may be typed, as in Parquet extracts, or text, as in CSV files.
 
 from collections.abc import Collection
 from decimal import Decimal
-from functools import reduce
-from operator import or_
+from functools import cache, cached_property, reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,99 +21,101 @@ REJECT_REASONS = ("bad_number", "bad_date", "missing_value", "oversize")
 
 
 class _Cell(NamedTuple):
-    """A column's cleaned value, and for each reason to reject it a condition that is never null."""
+    """A column's cleaned value, and the conditions that it must meet, each by its reason for rejection."""
 
     value: Column
-    faults: dict[str, Column]
+    conditions: dict[str, Column]
 
 
-def _text_cell(field: Field, blank: Column) -> _Cell:
-    value = text.identifier(field.name) if field.kind is Kind.ID else text.trimmed(field.name)
-    return _Cell(value, {"oversize": ~blank & (F.length(value) > field.size)} if field.size else {})
+def _text_cell(field: Field) -> _Cell:
+    value = F.upper(F.trim(field.name)) if field.kind is Kind.ID else F.trim(field.name)
+    return _Cell(value, {"oversize": F.length(value) <= field.size} if field.size else {})
 
 
-def _date_cell(field: Field) -> _Cell:
-    value = parse_day(F.trim(field.name))
-    return _Cell(value, {"bad_date": value.isNull()})
-
-
-def _number_cell(field: Field, blank: Column, is_text: bool) -> _Cell:
+def _number_cell(field: Field, raw_type: str) -> _Cell:
     whole = field.kind is Kind.QUANTITY
-    number, faults = F.col(field.name), {}
-    if is_text:
+    number, conditions = F.col(field.name), {}
+    if raw_type == field.staged_type:
+        return _Cell(number, conditions)
+    if raw_type == "string":
         written = F.trim(field.name)
         number = text.parse_number(written)
-        faults["bad_number"] = ~blank & ~(text.is_whole_number(written) if whole else text.is_number(written))
+        conditions["bad_number"] = text.is_whole_number(written) if whole else text.is_number(written)
     elif whole:
-        faults["bad_number"] = ~blank & (number % 1 != 0)
+        conditions["bad_number"] = number % 1 == 0
     if whole:
-        fits = number.between(-(2**31), 2**31 - 1)
+        conditions["oversize"] = number.try_cast("int").isNotNull()
     else:
-        fits = F.abs(number) < 10 ** (field.size - 2) - Decimal("0.005")
+        conditions["oversize"] = (F.abs(number) < 10 ** (field.size - 2) - Decimal("0.005")).eqNullSafe(True)
         number = F.bround(number, 2)
-    faults["oversize"] = ~blank & ~fits.eqNullSafe(True)
-    return _Cell(number.try_cast(field.staged_type), faults)
+    return _Cell(number.try_cast(field.staged_type), conditions)
 
 
-def _cell(field: Field, is_text: bool) -> _Cell:
+def _cell(field: Field, raw_type: str) -> _Cell:
     if field.kind is Kind.DATE:
-        return _date_cell(field)
-    blank = text.is_blank(field.name) if is_text else F.isnull(field.name)
+        day = parse_day(F.trim(field.name))
+        return _Cell(day, {"bad_date": day.isNotNull()})
     is_number = field.kind in (Kind.QUANTITY, Kind.AMOUNT)
-    value, faults = _number_cell(field, blank, is_text) if is_number else _text_cell(field, blank)
+    value, conditions = _number_cell(field, raw_type) if is_number else _text_cell(field)
+    filled = text.is_filled(field.name) if raw_type == "string" else F.isnotnull(field.name)
+    conditions = {reason: ~filled | condition for reason, condition in conditions.items()}
     if field.default is None:
-        return _Cell(value, {**faults, "missing_value": blank})
-    return _Cell(F.when(blank, F.lit(field.default).cast(field.staged_type)).otherwise(value), faults)
+        return _Cell(value, {**conditions, "missing_value": filled})
+    return _Cell(F.when(filled, value).otherwise(F.lit(field.default).cast(field.staged_type)), conditions)
 
 
 class Rules:
-    """The cleaning rules of one source, as expressions over the columns of ``raw``."""
+    """The cleaning rules of one source, as expressions over raw columns of the given types."""
 
-    def __init__(self, raw: DataFrame, source: Source):
-        types = dict(raw.dtypes)
-        cells = {field.name: _cell(field, types[field.name] == "string") for field in source.fields}
+    def __init__(self, source: Source, raw_types: tuple[tuple[str, str], ...]):
+        types = dict(raw_types)
+        cells = {field.name: _cell(field, types[field.name]) for field in source.fields}
         if RECEIVED_AT in types:
             stamp = F.col(RECEIVED_AT).try_cast("timestamp_ntz")
-            cells[RECEIVED_AT] = _Cell(stamp, {"missing_value": stamp.isNull()})
-        self.values = {name: cell.value for name, cell in cells.items()}
-        self._faults = [
-            (reason, name, cell.faults[reason])
+            cells[RECEIVED_AT] = _Cell(stamp, {"missing_value": stamp.isNotNull()})
+        self.cleaned = tuple(cell.value.alias(name) for name, cell in cells.items())
+        self._conditions = [
+            (reason, name, cell.conditions[reason])
             for reason in REJECT_REASONS
             for name, cell in cells.items()
-            if reason in cell.faults
+            if reason in cell.conditions
         ]
 
-    @property
-    def cleaned(self) -> list[Column]:
-        return [value.alias(name) for name, value in self.values.items()]
+    @cached_property
+    def is_valid(self) -> Column:
+        return reduce(and_, [condition for _, _, condition in self._conditions])
 
-    @property
-    def is_rejected(self) -> Column:
-        return reduce(or_, [applies for _, _, applies in self._faults])
-
-    @property
+    @cached_property
     def reason(self) -> Column:
         """Why a row is rejected; null for a valid row."""
-        return F.coalesce(*[F.when(applies, reason) for reason, _, applies in self._faults])
+        return F.coalesce(*[F.when(~condition, reason) for reason, _, condition in self._conditions])
 
-    @property
+    @cached_property
     def column_at_fault(self) -> Column:
-        return F.coalesce(*[F.when(applies, name) for _, name, applies in self._faults])
+        return F.coalesce(*[F.when(~condition, name) for _, name, condition in self._conditions])
+
+
+# Expressions belong to no DataFrame, and building these takes hundreds of calls into the JVM.
+_built_once = cache(Rules)
+
+
+def rules_for(raw: DataFrame, source: Source) -> Rules:
+    return _built_once(source, tuple(raw.dtypes))
 
 
 def valid_rows(raw: DataFrame, source: Source) -> DataFrame:
     """Every row that isn't rejected, cleaned and typed; repeats and older versions included."""
-    rules = Rules(raw, source)
-    return raw.where(~rules.is_rejected).select(*rules.cleaned)
+    rules = rules_for(raw, source)
+    return raw.where(rules.is_valid).select(*rules.cleaned)
 
 
 def rejected_rows(raw: DataFrame, source: Source) -> DataFrame:
     """Every rejected row with its original values, its cleaned id, the reason and the column at fault."""
-    rules = Rules(raw, source)
-    return raw.where(rules.is_rejected).select(
+    rules = rules_for(raw, source)
+    return raw.where(~rules.is_valid).select(
         *source.columns,
         F.lit(source.name).alias("source_name"),
-        rules.values[source.key].alias("record_id"),
+        text.identifier(source.key).alias("record_id"),
         rules.reason.alias("reason"),
         rules.column_at_fault.alias("column_name"),
         RECEIVED_AT,
@@ -124,18 +126,19 @@ def latest_versions(rows: DataFrame, source: Source, carry: Collection[str] = ()
     """One row per id: the last received, and among those the one with the greatest values.
 
     This is an aggregate and not a window, so each task reduces its own copies of an id before the
-    shuffle, and results can be combined again with later rows. ``times_received`` is added up.
+    shuffle, and results can be combined again with later ones, adding up their ``times_received``.
     ``carry`` names further columns to take from the winning row.
     """
+    values = [*source.columns[1:], RECEIVED_AT, *carry]
     version = F.struct(RECEIVED_AT, *source.columns[1:], *carry)
+    times = F.sum(TIMES_RECEIVED) if TIMES_RECEIVED in rows.columns else F.count("*")
     return (
         rows.groupBy(source.key)
-        .agg(F.max(version).alias("latest"), F.sum(TIMES_RECEIVED).alias(TIMES_RECEIVED))
-        .select(source.key, "latest.*", TIMES_RECEIVED)
-        .select(*carry, *source.columns, RECEIVED_AT, TIMES_RECEIVED)
+        .agg(F.max(version).alias("latest"), times.alias(TIMES_RECEIVED))
+        .select(source.key, *[f"latest.{name}" for name in values], TIMES_RECEIVED)
     )
 
 
 def stage(raw: DataFrame, source: Source) -> DataFrame:
     """The current version of each record. A rejected row never displaces a valid one."""
-    return latest_versions(valid_rows(raw, source).withColumn(TIMES_RECEIVED, F.lit(1)), source)
+    return latest_versions(valid_rows(raw, source), source)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.functions.dates import date_form, iso_day_text, parse_day
-from marginmill.functions.text import identifier, is_blank, single_spaced, trimmed
+from marginmill.functions.text import identifier, is_filled, single_spaced, trimmed
 from marginmill.schemas import Kind, Source
 
 UNKNOWN = "Unknown"
@@ -16,7 +16,7 @@ def _latest(raw: DataFrame, key: str, **values: Column) -> DataFrame:
     """``values`` of each id's last received row; ties go to the greatest values, null being lowest."""
     version = F.struct("received_at", *[value.alias(name) for name, value in values.items()])
     return (
-        raw.where(~is_blank(key))
+        raw.where(is_filled(key))
         .select(identifier(key).alias(key), version.alias("version"))
         .groupBy(key)
         .agg(F.max("version").alias("latest"))

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginmill.functions.text import is_blank
-from marginmill.operators.cleansing import Rules
+from marginmill.functions.text import identifier, is_filled
+from marginmill.operators.cleansing import rules_for
 from marginmill.schemas import WAREHOUSE_SOURCES, Kind, Source
 
 # RFC 4180 with LF or CRLF. All repetition is possessive, so matching takes linear time and no stack.
@@ -18,16 +18,16 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def _fields(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
 def _unquoted(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 1 - field.endswith('"').cast("int"))
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def _fields(record: Column) -> Column:
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(record, ","))
+
+
 def _per_source(values: dict[Source, Column]) -> Column:
     return F.coalesce(*[F.when(F.col("source_name") == source.name, value) for source, value in values.items()])
 
@@ -49,7 +49,7 @@ def _records(files: DataFrame, sources: Sequence[Source]) -> DataFrame:
     body = F.when(F.isnull("file_fault"), F.col("lines")).otherwise(F.lit([""]))
     return (
         files.withColumn("lines", F.when(is_known, F.regexp_extract_all(text, F.lit(_RECORD), 0)))
-        .withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquoted))
+        .withColumn("header", _fields(F.get("lines", 0)))
         .withColumn("file_fault", file_fault)
         .withColumns({name: F.array_position("header", name).cast("int") - 1 for name in names})
         .select("file_id", "source_name", "file_fault", *names, F.posexplode(body).alias("record_no", "record"))
@@ -59,23 +59,26 @@ def _records(files: DataFrame, sources: Sequence[Source]) -> DataFrame:
             "source_name",
             "file_fault",
             "record_no",
-            *[_unquoted(F.get("cells", F.col(name))).alias(name) for name in names],
+            *[F.get("cells", F.col(name)).alias(name) for name in names],
         )
     )
 
 
-def _record_fault(rules: Rules, source: Source) -> Column:
+def _record_fault(records: DataFrame, source: Source) -> Column:
     """As in a load, except that a blank quantity refuses the file and doesn't just drop the record."""
     quantities = [field.name for field in source.fields if field.kind is Kind.QUANTITY]
-    return F.coalesce(*[F.when(is_blank(name), "bad_number") for name in quantities], rules.reason)
+    blanks = [F.when(~is_filled(name), "bad_number") for name in quantities]
+    return F.coalesce(*blanks, rules_for(records, source).reason)
 
 
-def _screened(records: DataFrame, rules: dict[Source, Rules]) -> DataFrame:
-    fault = _per_source({source: _record_fault(rule, source) for source, rule in rules.items()})
+def _screened_records(files: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    """Records with their cleaned ``record_id``, and as ``outcome`` their fault or ``kept``."""
+    records = _records(files, sources)
+    outcome = F.coalesce(_per_source({source: _record_fault(records, source) for source in sources}), F.lit("kept"))
     return records.withColumns(
         {
-            "record_id": _per_source({source: rule.values[source.key] for source, rule in rules.items()}),
-            "outcome": F.when(F.col("record_no") == 0, F.col("file_fault")).otherwise(F.coalesce(fault, F.lit("kept"))),
+            "record_id": identifier(_per_source({source: F.col(source.key) for source in sources})),
+            "outcome": F.when(F.col("record_no") == 0, F.col("file_fault")).otherwise(outcome),
         }
     )
 
@@ -105,19 +108,15 @@ def _verdicts(screened: DataFrame) -> DataFrame:
 
 def check_uploads(files: DataFrame) -> DataFrame:
     """Each file's verdict: ``ok``, with its kept and dropped records, or the first reason to refuse it."""
-    sources = [source.public for source in WAREHOUSE_SOURCES]
-    records = _records(files, sources)
-    return _verdicts(_screened(records, {source: Rules(records, source) for source in sources}))
+    return _verdicts(_screened_records(files, [source.public for source in WAREHOUSE_SOURCES]))
 
 
 def read_uploads(files: DataFrame, source: Source) -> DataFrame:
     """The complete records of one source's accepted files, cleaned and typed."""
-    records = _records(files.where(F.col("source_name") == source.name), [source.public])
-    rules = Rules(records, source.public)
-    screened = _screened(records, {source.public: rules})
+    screened = _screened_records(files.where(F.col("source_name") == source.name), [source.public])
     accepted = _verdicts(screened).where(F.col("verdict") == "ok")
     return (
         screened.where(F.col("outcome") == "kept")
-        .select("file_id", "record_no", *rules.cleaned)
+        .select("file_id", "record_no", *rules_for(screened, source.public).cleaned)
         .join(accepted, "file_id", "left_semi")
     )

@@ -1,6 +1,7 @@
 """File metadata on whatever file system a path names: local, HDFS or an object store."""
 
 import json
+import re
 import uuid
 from dataclasses import dataclass
 from typing import Any
@@ -24,11 +25,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def literal(path: str) -> str:
+    """A path escaped so that Spark doesn't take any of its characters for a pattern."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The files that Spark would read at a path; none if the path is missing."""
     if not exists(spark, path):
         return []
-    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    listing = spark.read.format("binaryFile").load(literal(path), recursiveFileLookup=True)
     return sorted(unquote(uri) for uri in listing.inputFiles())
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marginmill.functions.money import percent
-from marginmill.operators.cleansing import Rules
+from marginmill.operators.cleansing import rules_for
 from marginmill.schemas import ORDER_LINES, RECEIVED_AT, Source
 from marginmill.session import overridden
 from marginmill.sources.batch_table import BatchTable
@@ -41,7 +41,7 @@ class FeedQuality(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         reason = F.col("reason")
         return (
-            stream.withColumn("reason", Rules(stream, ORDER_LINES).reason)
+            stream.withColumn("reason", rules_for(stream, ORDER_LINES).reason)
             .groupBy(F.col(RECEIVED_AT).cast("date").alias("received_day"))
             .agg(
                 F.count("*").alias("row_count"),
