@@ -99,13 +99,15 @@ def _deploy(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement over a warehouse's tables and views."""
-    views.deploy_views(Warehouse.open(spark, args.warehouse))
+    mentioned = [name for name in views.VIEWS if name in args.statement.lower()]
+    views.deploy_views(Warehouse.open(spark, args.warehouse), names=mentioned)
     _deliver(spark.sql(args.statement), args)
 
 
 def _export_marts(spark: SparkSession, args: Namespace) -> None:
     """Write the seven marts as CSV and Parquet, with a manifest."""
-    _show(export_marts(spark, views.warehouse_marts(Warehouse.open(spark, args.warehouse)), args.target))
+    inputs = views.ViewInputs.from_warehouse(Warehouse.open(spark, args.warehouse))
+    _show(export_marts(spark, views.build_views(inputs, views.MARTS), args.target))
 
 
 def _export_sources(spark: SparkSession, args: Namespace) -> None:

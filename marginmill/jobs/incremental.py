@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marginmill.functions.money import or_zero
 from marginmill.operators.cleansing import latest_versions, stage
 from marginmill.operators.facts import FACT_COLUMNS, sales_fact
-from marginmill.operators.joins import union_all
+from marginmill.operators.joins import matching, union_all
 from marginmill.operators.ordering import with_surrogate_key
 from marginmill.schemas import (
     CUSTOMERS,
@@ -63,6 +63,10 @@ class StoredDimension:
             partial(latest_versions, source=self.source, carry=[self.key]),
         )
 
+    def keys(self, through: int) -> DataFrame:
+        """Each member's id and surrogate key as of a batch."""
+        return self.table.changes(through).select(self.source.key, self.key).distinct()
+
     def _highest_key(self, through: int) -> Column:
         return or_zero(self.table.changes(through).agg(F.max(self.key)).scalar())
 
@@ -71,8 +75,7 @@ class StoredDimension:
         batch = self.table.last_batch() + 1 if batch is None else batch
         natural_key = self.source.key
         delivered = materialize(stage(raw, self.source))
-        known = self.table.changes(batch - 1).join(delivered, natural_key, "left_semi")
-        keys = known.select(natural_key, self.key).distinct()
+        keys = self.keys(batch - 1)
         new = with_surrogate_key(delivered.join(keys, natural_key, "left_anti"), natural_key, self.key)
         new = new.withColumn(self.key, F.col(self.key) + self._highest_key(batch - 1))
         stored = self.table.write(batch, delivered.join(keys, natural_key).unionByName(new))
@@ -135,16 +138,16 @@ class IncrementalFact:
 
         def affected(child: Source, parents: list[DataFrame]) -> DataFrame:
             stored = self.staging[child].changes(batch - 1)
-            children = [stored.join(ids, ids.columns, "left_semi").select(child.key) for ids in parents]
-            return materialize(union_all([touched[child], *children]))
+            children = [matching(stored, ids).select(child.key) for ids in parents]
+            return materialize(union_all([touched[child], *children]).distinct())
 
         orders = affected(ORDERS, [touched[CUSTOMERS], touched[REGIONS]])
         return affected(ORDER_LINES, [orders, touched[PRODUCTS]])
 
     def _changes(self, batch: int, line_ids: DataFrame) -> DataFrame:
         lines = materialize(self.staging[ORDER_LINES].read(batch, line_ids))
-        orders = self.staging[ORDERS].read(batch, lines.select("order_id"))
-        keys = [dim.table.changes(batch).select(dim.source.key, dim.key).distinct() for dim in self.dimensions.values()]
+        orders = self.staging[ORDERS].read(batch, lines.select("order_id").distinct())
+        keys = [dimension.keys(batch) for dimension in self.dimensions.values()]
         before, after = self.fact.read(batch - 1, line_ids), sales_fact(lines, orders, *keys)
         return (
             compare(before, after, "order_line_id", list(FACT_COLUMNS[1:]))

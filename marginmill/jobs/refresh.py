@@ -93,10 +93,10 @@ class Refresh:
 
     def _publish(self) -> dict:
         published = views.deploy_views(self._warehouse(), self.database)
-        self._marts = {name: rows for name, rows in published.items() if name.startswith("mart_")}
+        self._marts = {name: published[name] for name in views.MARTS}
         return {"items": len(published)}
 
     def _export(self) -> dict:
-        marts = self._marts or views.warehouse_marts(self._warehouse())
+        marts = self._marts or views.build_views(views.ViewInputs.from_warehouse(self._warehouse()), views.MARTS)
         manifest = export_marts(self.spark, marts, self.export_root)
         return {"items": manifest.where(F.col("file_format") == "parquet").agg(F.sum("row_count")).first()[0]}

@@ -1,7 +1,7 @@
 """Publishing the six metric views and seven marts, so that analysts can query them by name."""
 
-from collections.abc import Callable, Iterable
-from functools import partial
+from collections.abc import Callable, Collection, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +14,45 @@ from marginmill.schemas import DIMENSIONS
 from marginmill.session import concurrently, small_frame
 from marginmill.sources.scratch import materialize
 from marginmill.sources.warehouse import TABLES, Warehouse
+from marginmill.star import Star
 
-# The columns of the fact that the marts read.
-MART_INPUTS = ("order_id", "order_date", "customer_id", "product_id", "region_id", "quantity", "discount_percent", *MEASURES)
 
-_MONTHLY_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "vw_metric_sales_monthly": lambda monthly: monthly,
+class ViewInputs(NamedTuple):
+    """The stored tables that all views read."""
+
+    fact: DataFrame
+    dim_customer: DataFrame
+    dim_product: DataFrame
+    dim_region: DataFrame
+
+    @classmethod
+    def from_warehouse(cls, warehouse: Warehouse) -> "ViewInputs":
+        return cls(warehouse.sales(), *map(warehouse.dimension, DIMENSIONS))
+
+    @classmethod
+    def from_star(cls, star: Star) -> "ViewInputs":
+        """Store just what the views need, so that staging and joins run once for all of them."""
+        ids = ("order_id", "customer_id", "product_id", "region_id")
+        sales = star.sales.select(*ids, "order_date", "quantity", "discount_percent", *MEASURES)
+        return cls(*concurrently(sales.sparkSession, materialize, [sales, *map(star.dimension, DIMENSIONS)]))
+
+    def fact_with_category(self) -> DataFrame:
+        return lookup(self.fact, self.dim_product.select("product_id", "category"), "product_id")
+
+
+_MONTHLY = "vw_metric_sales_monthly"
+
+_FROM_TABLES: dict[str, Callable[[ViewInputs], DataFrame]] = {
+    _MONTHLY: lambda on: materialize(metrics.sales_monthly(on.fact)),
+    "mart_product_profitability": lambda on: products.product_profitability(on.fact, on.dim_product),
+    "mart_region_profitability": lambda on: regions.region_profitability(on.fact, on.dim_region),
+    "mart_customer_profitability": lambda on: customers.customer_profitability(on.fact, on.dim_customer),
+    "mart_discount_impact": lambda on: pricing.discount_impact(on.fact_with_category()),
+    "mart_loss_making_products": lambda on: products.loss_making_products(on.fact, on.dim_product),
+    "mart_loss_making_products_monthly": lambda on: products.loss_making_product_months(on.fact, on.dim_product),
+}
+
+_FROM_MONTHLY: dict[str, Callable[[DataFrame], DataFrame]] = {
     "vw_metric_revenue": lambda monthly: monthly,
     "vw_metric_profit_margin": metrics.profit_margin,
     "vw_metric_aov": metrics.average_order_value,
@@ -28,42 +61,35 @@ _MONTHLY_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "mart_monthly_trends": metrics.monthly_trends,
 }
 
-
-def build_marts(
-    fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_region: DataFrame
-) -> dict[str, DataFrame]:
-    """The seven marts by name. Those that rank store their totals first, and do so side by side."""
-    with_category = lookup(fact, dim_product.select("product_id", "category"), "product_id")
-    builders = {
-        "mart_monthly_trends": partial(metrics.monthly_trends, metrics.sales_monthly(fact)),
-        "mart_product_profitability": partial(products.product_profitability, fact, dim_product),
-        "mart_region_profitability": partial(regions.region_profitability, fact, dim_region),
-        "mart_customer_profitability": partial(customers.customer_profitability, fact, dim_customer),
-        "mart_discount_impact": partial(pricing.discount_impact, with_category),
-        "mart_loss_making_products": partial(products.loss_making_products, fact, dim_product),
-        "mart_loss_making_products_monthly": partial(products.loss_making_product_months, fact, dim_product),
-    }
-    return dict(zip(builders, concurrently(fact.sparkSession, lambda build: build(), builders.values())))
+VIEWS = (*_FROM_TABLES, *_FROM_MONTHLY)
+MARTS = tuple(name for name in VIEWS if name.startswith("mart_"))
 
 
-def warehouse_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return build_marts(warehouse.sales(), *map(warehouse.dimension, DIMENSIONS))
+def build_views(inputs: ViewInputs, names: Collection[str] = VIEWS) -> dict[str, DataFrame]:
+    """The named views. The monthly totals, and totals that get ranked, are computed now and only once."""
+    direct = sorted({_MONTHLY if name in _FROM_MONTHLY else name for name in names})
+    built = dict(zip(direct, concurrently(inputs.fact.sparkSession, lambda name: _FROM_TABLES[name](inputs), direct)))
+    return {name: built[name] if name in built else _FROM_MONTHLY[name](built[_MONTHLY]) for name in names}
 
 
-def deploy_views(warehouse: Warehouse, database: str | None = None) -> dict[str, DataFrame]:
-    """Create or replace the 13 views in this session, along with views of the ten tables under them.
+def deploy_views(
+    warehouse: Warehouse, database: str | None = None, names: Collection[str] = VIEWS
+) -> dict[str, DataFrame]:
+    """Create or replace the views of one load in this session, along with views of its ten tables.
 
-    The monthly totals are computed once for the seven views that derive from them. With ``database``,
-    each view is also saved as a table of that catalog database, where other sessions can query it.
+    With ``database``, each view is also saved as a table of that catalog database, where other sessions
+    can query it. Deploy again after each load.
     """
-    monthly = materialize(metrics.sales_monthly(warehouse.sales()))
-    views = warehouse_marts(warehouse) | {name: derive(monthly) for name, derive in _MONTHLY_VIEWS.items()}
+    views = build_views(ViewInputs.from_warehouse(warehouse), names)
     for name, rows in ({name: warehouse.table(name) for name in TABLES} | views).items():
         rows.createOrReplaceTempView(name)
+
+    def save(name: str) -> None:
+        views[name].write.mode("overwrite").saveAsTable(f"{database}.{name}")
+
     if database:
         warehouse.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-        for name, rows in views.items():
-            rows.write.mode("overwrite").saveAsTable(f"{database}.{name}")
+        concurrently(warehouse.spark, save, views)
     return views
 
 

@@ -15,9 +15,8 @@ _MAX_TASKS = 20_000
 
 
 def _profiles(sales: DataFrame) -> DataFrame:
-    lifetimes = materialize(
-        customer_metrics(sales).select("customer_id", "last_order_date", "order_count", "net_revenue", "avg_discount_pct")
-    )
+    figures = ("last_order_date", "order_count", "net_revenue", "avg_discount_pct")
+    lifetimes = materialize(customer_metrics(sales).select("customer_id", *figures))
     latest = lifetimes.agg(F.unix_date(F.max("last_order_date"))).first()[0]
     return lifetimes.where(F.col("net_revenue") > 0).select(
         "customer_id",

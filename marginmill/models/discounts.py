@@ -39,8 +39,10 @@ def discount_depth_advice(sales: DataFrame, by: Sequence[str] = ("category", "se
     Units per line are taken to be linear in the discount. ``unit_uplift_pct`` is their rise for each
     point of discount, pulled towards the company-wide figure where a group has little evidence. Profit
     is then a parabola in the discount, and the advice is its highest point between 0 and the deepest
-    discount that the group has seen. The response is observed and not from an experiment, and it leaves
-    out any effect of discounts on the number of orders.
+    discount that the group has seen. ``expected_gain`` compares it with today's mean discount on every line.
+
+    The response is observed and not from an experiment, and it leaves out any effect of discounts on the
+    number of orders.
     """
     groups = materialize(_moments(sales, by))
     prior = groups.agg(

@@ -36,7 +36,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """``node`` and ``component``, the lowest id it can reach, for every text id linked to another."""
+    """``node`` and ``component``, the lowest id it can reach, for every id linked to another."""
     edges = materialize(
         links.select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
         .where("high != low")

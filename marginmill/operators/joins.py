@@ -22,13 +22,19 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table that has one row per value of the text column ``key``.
+    """Join ``rows`` to a table that has one row per value of ``key``.
 
     Spark broadcasts the table if it measures it to be small. Otherwise adaptive execution splits hot
     keys over many tasks, but only if both sides come straight from a shuffle, and a table that was just
     grouped by the key would keep that partitioning instead. Deriving the key anew prevents this.
     """
-    return rows.join(table.withColumn(key, F.concat(key, F.lit(""))), key, how)
+    return rows.join(table.withColumn(key, F.greatest(key, key)), key, how)
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the distinct values in the single column of ``keys``."""
+    [key] = keys.columns
+    return lookup(rows, keys, key, "left_semi")
 
 
 def as_of_join(events: DataFrame, history: DataFrame, key: str, day: str, value: str) -> DataFrame:
@@ -80,7 +86,7 @@ def interval_join(points: DataFrame, intervals: DataFrame, width: Column, by: Se
     block_end = F.least(F.col("_block") + (_CELLS_PER_BLOCK - 1), last)
     cells = (
         intervals.withColumn("_block", F.explode(F.sequence(first, last, F.lit(_CELLS_PER_BLOCK))))
-        .repartition(*by, "_block")
+        .repartition(*by, "start", "_block")
         .withColumn("_cell", F.explode(F.sequence("_block", block_end)))
     )
     return (

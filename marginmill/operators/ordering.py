@@ -13,7 +13,7 @@ from marginmill.functions.money import or_zero
 from marginmill.sources.scratch import materialize
 
 # Part of the definition of every surrogate key: another number gives other keys.
-_KEY_BUCKETS = 65_536
+_KEY_BUCKETS = 16_384
 
 
 def _sum_before(value: Column | str, window: WindowSpec) -> Column:
@@ -31,7 +31,7 @@ def with_surrogate_key(rows: DataFrame, natural_key: str, name: str) -> DataFram
     )
     return (
         bucketed.withColumn(name, F.row_number().over(Window.partitionBy("_bucket").orderBy(natural_key)))
-        .join(F.broadcast(offsets), "_bucket")
+        .join(offsets, "_bucket")
         .select((F.col("_offset") + F.col(name)).alias(name), *rows.columns)
     )
 

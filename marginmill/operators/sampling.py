@@ -1,8 +1,8 @@
 """Weighted draws with replacement.
 
-Members are laid end to end on a number line, each taking as much room as its weight, and a draw is a
-point on that line. Points are hashed from the seed and the draw's identity, so neither the order of the
-rows nor a retried task changes them.
+Members are laid end to end on a number line, each taking as much room as its whole-number ``weight``,
+and a draw is a point on that line. Points are hashed from the seed and the draw's identity, so neither
+the order of the rows nor a retried task changes them.
 """
 
 from collections.abc import Sequence
@@ -12,61 +12,58 @@ from pyspark.sql import functions as F
 
 from marginmill.operators.joins import interval_join
 from marginmill.operators.ordering import with_running_totals
+from marginmill.sources.scratch import materialize
 
 DEFAULT_SEED = 42
 
 
+def _drawable(members: DataFrame, *columns: str) -> DataFrame:
+    return materialize(members.where(F.col("weight") > 0).select(*columns, "weight"))
+
+
 def _number_line(members: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Members of positive whole ``weight`` with their ``start`` and ``end``; ``final_end`` ends the line."""
-    drawable = members.where(F.col("weight") > 0)
-    line = with_running_totals(drawable, order, {"end": F.col("weight"), "position": F.lit(1)}, by)
-    mean_weight = F.ceil(F.col("final_end") / F.col("final_position"))
-    return line.withColumns({"start": F.col("end") - F.col("weight"), "cell_width": mean_weight})
+    line = with_running_totals(members, order, {"end": F.col("weight")}, by)
+    return line.withColumn("start", F.col("end") - F.col("weight")).withColumnRenamed("final_end", "length")
 
 
-def _point(length: str, seed: int, *identity: str) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), *identity), length)
+def _point(seed: int, *identity: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), *identity), "length")
 
 
-def weighted_sample(
-    members: DataFrame, key: str, by: Sequence[str], draws: int, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Draw ``draws`` members from each group, in proportion to their ``weight``."""
-    line = _number_line(members, [key], by)
+def weighted_sample(members: DataFrame, key: str, by: Sequence[str], draws: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw ``draws`` members from each group, in proportion to their weight."""
+    members = _drawable(members, key, *by)
     points = (
-        members.where(F.col("weight") > 0)
-        .groupBy(*by)
-        .agg(F.sum("weight").alias("final_end"))
-        .withColumn("draw_no", F.explode(F.sequence(F.lit(1), F.lit(draws))))
-        .withColumn("point", _point("final_end", seed, *by, "draw_no"))
+        members.groupBy(*by)
+        .agg(F.sum("weight").alias("length"))
+        .withColumn("draw_no", F.explode(F.sequence(F.lit(1), F.lit(draws), F.lit(1))))
+        .withColumn("point", _point(seed, *by, "draw_no"))
     )
-    drawn = interval_join(points, line, F.ceil(F.col("final_end") / draws), by)
+    one_draw_per_cell = F.ceil(F.col("length") / draws)
+    drawn = interval_join(points, _number_line(members, [key], by), one_draw_per_cell, by)
     return drawn.select(*by, "draw_no", key, "weight")
 
 
 def eligible_sample(
     requests: DataFrame, request_key: str, day: str, members: DataFrame, key: str, since: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """For each request, draw by ``weight`` among the members whose ``since`` is on or before its ``day``.
+    """For each request, draw by weight among the members whose ``since`` is on or before its ``day``.
 
-    Members are lined up by ``since``, so those eligible on a day are a prefix of the line. Returns the
+    Members are lined up by ``since``, so those eligible on a day form the start of the line. Returns the
     requests with ``drawn_<key>`` and ``drawn_<since>``; one with nobody eligible is left out.
     """
-    line = _number_line(members, [since, key])
-    # One row per calendar day.
-    reach = (
-        line.select(F.col(since).alias(day), "weight", "cell_width")
+    members = _drawable(members, key, since)
+    # At most one row per calendar day, whatever the input.
+    eligible_lengths = (
+        members.select(F.col(since).alias(day), "weight")
         .unionByName(requests.select(day), allowMissingColumns=True)
         .groupBy(day)
-        .agg(F.sum("weight").alias("weight"), F.max("cell_width").alias("cell_width"))
-        .select(
-            day,
-            F.sum("weight").over(Window.orderBy(day)).alias("reach"),
-            F.max("cell_width").over(Window.orderBy(day)).alias("cell_width"),
-        )
-        .where(F.isnotnull("reach"))
+        .agg(F.sum("weight").alias("weight"))
+        .select(day, F.sum("weight").over(Window.orderBy(day)).alias("length"))
+        .where(F.isnotnull("length"))
     )
-    points = requests.join(F.broadcast(reach), day).withColumn("point", _point("reach", seed, request_key))
+    points = requests.join(F.broadcast(eligible_lengths), day).withColumn("point", _point(seed, request_key))
     drawn = {name: f"drawn_{name}" for name in (key, since)}
-    intervals = line.select(*drawn, "start", "end", "cell_width").withColumnsRenamed(drawn)
-    return interval_join(points, intervals, F.col("cell_width")).select(*requests.columns, *drawn.values())
+    intervals = _number_line(members, [since, key]).select(*drawn, "start", "end").withColumnsRenamed(drawn)
+    one_member_per_cell = members.agg(F.ceil(F.avg("weight"))).first()[0] or 1
+    return interval_join(points, intervals, F.lit(one_member_per_cell)).select(*requests.columns, *drawn.values())

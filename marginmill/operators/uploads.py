@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from marginmill.functions.text import identifier, is_filled
 from marginmill.operators.cleansing import rules_for
+from marginmill.operators.joins import lookup
 from marginmill.schemas import WAREHOUSE_SOURCES, Kind, Source
+from marginmill.sources.scratch import materialize
 
 # RFC 4180 with LF or CRLF. All repetition is possessive, so matching takes linear time and no stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -114,9 +116,9 @@ def check_uploads(files: DataFrame) -> DataFrame:
 def read_uploads(files: DataFrame, source: Source) -> DataFrame:
     """The complete records of one source's accepted files, cleaned and typed."""
     screened = _screened_records(files.where(F.col("source_name") == source.name), [source.public])
-    accepted = _verdicts(screened).where(F.col("verdict") == "ok")
-    return (
-        screened.where(F.col("outcome") == "kept")
-        .select("file_id", "record_no", *rules_for(screened, source.public).cleaned)
-        .join(accepted, "file_id", "left_semi")
+    records = materialize(
+        screened.select("file_id", "record_no", *rules_for(screened, source.public).cleaned, "record_id", "outcome")
     )
+    accepted = _verdicts(records).where(F.col("verdict") == "ok")
+    kept = records.where(F.col("outcome") == "kept").drop("record_id", "outcome")
+    return lookup(kept, accepted, "file_id", "left_semi")

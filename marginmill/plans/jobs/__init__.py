@@ -1,5 +1,7 @@
 """Whole jobs run over a folder of extracts. Each returns a report taken from what it stored."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,10 @@ from marginmill.jobs.landing import LandingZone
 from marginmill.jobs.load import load_warehouse
 from marginmill.jobs.refresh import Refresh
 from marginmill.operators.joins import union_all
-from marginmill.schemas import ALL_SOURCES, DIMENSIONS
-from marginmill.session import concurrently
+from marginmill.schemas import ALL_SOURCES
 from marginmill.sources.extracts import read_extracts
-from marginmill.sources.jdbc import DEFAULT_BATCH_SIZE, Database, default_url
-from marginmill.sources.scratch import materialize, scratch_path
+from marginmill.sources.jdbc import DEFAULT_BATCH_SIZE, URL_SETTING, Database, embedded_database
+from marginmill.sources.scratch import scratch_path
 from marginmill.sources.warehouse import Warehouse
 from marginmill.star import Star
 
@@ -63,19 +64,20 @@ def staging_database_load(
     spark: SparkSession, data_dir: str, url: str | None = None, batch_size: int = DEFAULT_BATCH_SIZE
 ) -> DataFrame:
     """Insert the five staging tables into the database at a JDBC ``url``, and confirm what arrived."""
-    target = Database(spark, url or default_url(spark), batch_size=batch_size)
-    return database.load_staging(target, Star.read(spark, data_dir).staging)
+    url = url or spark.conf.get(URL_SETTING, None)
+    with nullcontext(url) if url else embedded_database(spark) as url:
+        return database.load_staging(Database(spark, url, batch_size=batch_size), Star.read(spark, data_dir).staging)
 
 
 def mart_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the seven marts as CSV and Parquet, and return their manifest."""
-    star = Star.read(spark, data_dir)
-    inputs = [star.sales.select(*views.MART_INPUTS), *map(star.dimension, DIMENSIONS)]
-    marts = views.build_marts(*concurrently(spark, materialize, inputs))
+    marts = views.build_views(views.ViewInputs.from_star(Star.read(spark, data_dir)), views.MARTS)
     return exports.export_marts(spark, marts, target or scratch_path(spark, "marts"))
 
 
-def end_to_end_refresh(spark: SparkSession, data_dir: str, target: str | None = None, run_id: str = "first") -> DataFrame:
+def end_to_end_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_id: str = "first"
+) -> DataFrame:
     """Refresh in two sittings, stopping after the load and then resuming, and report every stage."""
     extracts, root = read_extracts(spark, data_dir), target or scratch_path(spark, "refresh")
     Refresh(spark, extracts, root, run_id).run(stop_after="load")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginmill.jobs.summary import write_summary
 from marginmill.operators import reports
-from marginmill.schemas import PRODUCTS
+from marginmill.schemas import ORDER_LINES, ORDERS, PRODUCTS
 from marginmill.sources.scratch import scratch_path
 from marginmill.star import Star
 
@@ -39,3 +39,13 @@ def high_volume_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and profit per customer segment."""
     return reports.segment_performance(Star.read(spark, data_dir).wide)
+
+
+def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money totals over all staged lines, orphans included, to reconcile with the order system."""
+    return reports.sales_totals(Star.read(spark, data_dir).staged(ORDER_LINES))
+
+
+def repeat_customer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of ordering customers who placed more than one order."""
+    return reports.repeat_customer_rate(Star.read(spark, data_dir).staged(ORDERS))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort when every partition of a join's smaller side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM only interprets methods larger than this, so a stage that big runs faster unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 CONCURRENT_ACTIONS = 8
@@ -62,10 +65,10 @@ def concurrently(
 ) -> list[Result]:
     """Run one Spark action per item at the same time, so that small tables don't wait for large ones.
 
-    Results keep the order of ``items``. The actions inherit the caller's job group and scheduler pool.
+    Results keep the order of ``items``. The actions inherit the caller's job group, scheduler pool and context.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 

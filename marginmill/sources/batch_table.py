@@ -1,4 +1,4 @@
-"""A Parquet table that changes batch by batch, at a cost that follows the batch and not the table."""
+"""A Parquet table that changes batch by batch, without rewriting the rows that a batch leaves alone."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -6,7 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from marginmill.operators.joins import matching
+from marginmill.session import small_frame
 from marginmill.sources import files
 
 
@@ -31,10 +34,12 @@ class BatchTable:
         return sorted(number for number in numbers if number <= through)
 
     def _read(self, *names: str) -> DataFrame:
+        if not names:
+            return small_frame(self.spark, [], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/{name}" for name in names])
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        writer = rows.to(self._read().schema).write.mode("overwrite")
+        writer = rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.folder}/{name}")
 
     def last_batch(self) -> int:
@@ -43,9 +48,8 @@ class BatchTable:
 
     def write(self, batch: int, changes: DataFrame) -> DataFrame:
         """Store a batch's changes and return them. All earlier batches must be final."""
-        if batch and batch % self.snapshot_every == 0:
-            if batch - 1 not in self._finished("snapshot", batch):
-                self._write(f"snapshot-{batch - 1}", self.read(batch - 1))
+        if batch and batch % self.snapshot_every == 0 and batch - 1 not in self._finished("snapshot", batch):
+            self._write(f"snapshot-{batch - 1}", self.read(batch - 1))
         self._write(f"batch-{batch}", changes)
         return self._read(f"batch-{batch}")
 
@@ -56,9 +60,9 @@ class BatchTable:
         return self._read(*later) if covered < 0 else self._read(f"snapshot-{covered}", *later)
 
     def read(self, through: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
-        """The table as of a batch. ``keys`` picks rows by key columns before anything is combined."""
+        """The table as of a batch. With ``keys``, a column of distinct key values, only their rows are combined."""
         changes = self.changes(through)
-        return self.combine(changes if keys is None else changes.join(keys, keys.columns, "left_semi"))
+        return self.combine(changes if keys is None else matching(changes, keys))
 
 
 def last_written(*key: str) -> Callable[[DataFrame], DataFrame]:

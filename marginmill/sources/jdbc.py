@@ -1,8 +1,9 @@
 """Tables in a relational database, written and read over several connections at once."""
 
 import logging
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -16,17 +17,24 @@ from marginmill.session import is_single_process
 log = logging.getLogger(__name__)
 
 DEFAULT_BATCH_SIZE = 5000
+URL_SETTING = "spark.marginmill.jdbc.url"
 
 
-def default_url(spark: SparkSession) -> str:
-    """The database named in ``spark.marginmill.jdbc.url``, or in local mode an embedded one in memory."""
-    if url := spark.conf.get("spark.marginmill.jdbc.url", None):
-        return url
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[str]:
+    """The URL of a new database in this process's memory, for trying a load out in local mode."""
     if not is_single_process(spark):
-        raise MissingInput("set spark.marginmill.jdbc.url to a database that every executor can reach")
+        raise MissingInput(f"set {URL_SETTING} to a database that every executor can reach")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return "jdbc:derby:memory:marginmill;create=true"
+    url, connect = f"jdbc:derby:memory:{uuid.uuid4().hex}", spark._jvm.java.sql.DriverManager.getConnection
+    connect(f"{url};create=true").close()
+    try:
+        yield url
+    finally:
+        # Derby reports even a successful drop as an exception.
+        with suppress(Py4JJavaError):
+            connect(f"{url};drop=true")
 
 
 def key_ranges(key: str, split_points: Sequence[str]) -> list[str]:

@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marginmill.session import is_single_process
-from marginmill.sources.files import temporary_folder
+from marginmill.sources.files import TemporaryFolder
 
-_application_folder = cache(temporary_folder)
+_application_folder = cache(TemporaryFolder)
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -20,9 +24,23 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within a ``with`` block at its end, so that they don't pile up."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach, and that lasts until the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path that every executor can reach. It lasts until the scope or the application ends."""
+    shared = _shared_folder(spark)
+    folder = _scope_folder.get() or _application_folder(spark, shared)
+    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ A warehouse folder has two slots and a journal that names the current one. A loa
 and then switches, so readers see all ten tables of one load or all ten of the next, never a mixture.
 """
 
-from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,13 +46,15 @@ def write_fact(fact: DataFrame, path: str) -> None:
     writer.partitionBy("year_month_key").parquet(path)
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    """The tables of one load."""
+    """The tables of one load. Each table's files are listed once, however many queries read it."""
 
-    spark: SparkSession
-    root: str
-    slot: str
+    def __init__(self, spark: SparkSession, root: str, slot: str):
+        self.spark = tune(spark)
+        self.root = root
+        self.slot = slot
+        self._tables: dict[str, DataFrame] = {}
+        self._listing = Lock()
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -60,13 +62,13 @@ class Warehouse:
         published = Journal(spark, f"{root}/loads").latest()
         if published is None:
             raise MissingInput(f"no warehouse has been loaded at {root}")
-        return cls(tune(spark), root, published["slot"])
+        return cls(spark, root, published["slot"])
 
     @classmethod
     def draft(cls, spark: SparkSession, root: str) -> "Warehouse":
         """The slot that readers aren't using."""
         published = Journal(spark, f"{root}/loads").latest()
-        return cls(tune(spark), root, "green" if published and published["slot"] == "blue" else "blue")
+        return cls(spark, root, "green" if published and published["slot"] == "blue" else "blue")
 
     def publish(self) -> None:
         Journal(self.spark, f"{self.root}/loads").append(slot=self.slot)
@@ -82,9 +84,13 @@ class Warehouse:
             write_fact(rows, self.path(table))
         else:
             rows.write.mode("overwrite").parquet(self.path(table))
+        self._tables.pop(table, None)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        with self._listing:
+            if name not in self._tables:
+                self._tables[name] = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+            return self._tables[name]
 
     def staged(self, source: Source) -> DataFrame:
         return self.table(source.staging_table)

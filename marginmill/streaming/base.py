@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginmill.schemas import RECEIVED_AT, Source
 from marginmill.session import tune
+from marginmill.sources.scratch import scratch_scope
 
 
 def read_feed(spark: SparkSession, folder: str, source: Source, files_per_batch: int | None = None) -> DataFrame:
@@ -44,10 +45,14 @@ class StreamJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self.apply)
+            .foreachBatch(self._run_batch)
             .start()
         )
 
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(rows, batch)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """What happens on the stream itself, before it is cut into batches."""
         return stream

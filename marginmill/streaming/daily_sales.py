@@ -7,7 +7,7 @@ from marginmill.jobs.incremental import staging_table
 from marginmill.operators.cleansing import stage
 from marginmill.operators.daily import daily_sales
 from marginmill.operators.facts import sales_lines
-from marginmill.operators.joins import union_all
+from marginmill.operators.joins import matching, union_all
 from marginmill.schemas import ORDER_LINES, ORDERS, Source
 from marginmill.session import concurrently
 from marginmill.sources.batch_table import BatchTable, difference, summed
@@ -44,9 +44,9 @@ class DailySales(StreamJob):
 
         headers, lines = concurrently(self.spark, upsert, self.sources)
         stored_lines = self.staging[ORDER_LINES].changes(batch)
-        all_versions = stored_lines.join(lines, "order_line_id", "left_semi")
+        all_versions = matching(stored_lines, lines.select("order_line_id"))
         order_ids = materialize(union_all(part.select("order_id") for part in (headers, all_versions)).distinct())
-        line_ids = materialize(stored_lines.join(order_ids, "order_id", "left_semi").select("order_line_id"))
+        line_ids = materialize(matching(stored_lines, order_ids).select("order_line_id").distinct())
 
         def contribution(through: int) -> DataFrame:
             lines = self.staging[ORDER_LINES].read(through, line_ids)

@@ -47,7 +47,7 @@ class UnmatchedLines(StreamJob):
         headers = valid_rows(rows_of(rows, ORDERS), ORDERS).withColumnRenamed(RECEIVED_AT, "header_at")
         new_headers = self.headers.write(batch, _first_arrivals(headers))
         deliveries = materialize(valid_rows(rows_of(rows, ORDER_LINES), ORDER_LINES).select(*_DELIVERY))
-        known_headers = self.headers.read(batch, deliveries.select("order_id"))
+        known_headers = self.headers.read(batch, deliveries.select("order_id").distinct())
         raised = lookup(deliveries, known_headers, "order_id", "left").where(~self._is_matched())
         cleared = lookup(self.alerts.changes(batch - 1), new_headers, "order_id").where(self._is_matched())
         changes = raised.unionByName(cleared.drop("is_cleared"))

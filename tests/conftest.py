@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time, so that any dependence on it shows.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        # Planning and compiling take most of the time on tiny inputs.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

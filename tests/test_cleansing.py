@@ -60,7 +60,8 @@ def test_parts_staged_apart_combine_to_the_whole(spark, awkward_dir):
 
 
 def test_other_date_forms_and_null_markers_are_opt_in(spark):
-    raw = frame(spark, [("A", "C", "31.01.2024", "R", "NA", STAMP), ("B", "NA", "2024-01-31", "R", "x", STAMP)], ORDERS.raw_schema)
+    rows = [("A", "C", "31.01.2024", "R", "NA", STAMP), ("B", "NA", "2024-01-31", "R", "x", STAMP)]
+    raw = frame(spark, rows, ORDERS.raw_schema)
     lenient = rescue_dates(blank_out(raw, ["NA"]), ORDERS)
     assert as_text(stage(raw, ORDERS), *ORDERS.columns) == ["B NA 2024-01-31 R x"]
     assert as_text(stage(lenient, ORDERS), *ORDERS.columns) == ["A C 2024-01-31 R Unknown"]

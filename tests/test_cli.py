@@ -5,7 +5,7 @@ import pytest
 
 from marginmill.cli import main
 from marginmill.schemas import WAREHOUSE_SOURCES
-from marginmill.sources.jdbc import default_url
+from marginmill.sources.jdbc import embedded_database
 from tests.datasets import worked_example
 from tests.support import as_text
 
@@ -68,7 +68,13 @@ def test_the_summary_comes_with_its_sections(spark, sources, tmp_path):
     }
 
 
-def test_the_other_commands_show_their_results(spark, sources, warehouse, example_dir, tmp_path, capsys):
+def test_the_database_export_confirms_what_arrived(spark, warehouse, capsys):
+    with embedded_database(spark) as url:
+        assert run("export-database", warehouse, url, "--batch-size", 2) == 0
+    assert "LN7" in capsys.readouterr().out
+
+
+def test_the_other_commands_show_their_results(sources, warehouse, example_dir, tmp_path, capsys):
     for name in ("orders", "order_lines"):
         (tmp_path / "feeds" / name).mkdir(parents=True)
         shutil.copy(f"{example_dir}/raw_{name}.parquet", tmp_path / "feeds" / name)
@@ -78,7 +84,6 @@ def test_the_other_commands_show_their_results(spark, sources, warehouse, exampl
         ("export-marts", warehouse, tmp_path / "marts"): "149.06",
         ("export-sources", warehouse, tmp_path / "exported"): "",
         ("merge", tmp_path / "exported", tmp_path / "merged"): "",
-        ("export-database", warehouse, default_url(spark)): "LN7",
         ("land", example_dir, tmp_path / "landing"): "2024-03",
         ("stream", "daily-sales", tmp_path / "feeds", tmp_path / "daily", "--warehouse", warehouse): "252.47",
         ("query", "top_regions", example_dir): "North",

@@ -37,7 +37,9 @@ def test_awkward_text_is_read_unchanged(spark, tmp_path, line_ending):
     assert as_tuples(read_source(spark, str(tmp_path), REGIONS).select(REGIONS.columns)) == rows
 
 
-@pytest.mark.parametrize(("content", "message"), [(None, "missing"), ("", "empty"), ("region_id,country\n", "region_name")])
+@pytest.mark.parametrize(
+    ("content", "message"), [(None, "is missing"), ("", "or empty"), ("region_id,country\n", "no column region_name")]
+)
 def test_a_missing_file_or_column_is_named(spark, tmp_path, content, message):
     if content is not None:
         (tmp_path / "regions.csv").write_text(content)

@@ -1,20 +1,19 @@
 """The relational copy, against a database embedded in the test's own process."""
 
-import uuid
-
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from marginmill.jobs.database import copy_table
 from marginmill.schemas import CUSTOMERS, ORDER_LINES, REGIONS
-from marginmill.sources.jdbc import Database, default_url
+from marginmill.sources.jdbc import Database, embedded_database
 from marginmill.star import Star
 from tests.support import assert_same_rows
 
 
 @pytest.fixture
 def database(spark):
-    return Database(spark, default_url(spark).replace("marginmill", uuid.uuid4().hex), batch_size=7)
+    with embedded_database(spark) as url:
+        yield Database(spark, url, batch_size=7)
 
 
 @pytest.mark.parametrize("source", [REGIONS, CUSTOMERS, ORDER_LINES], ids=lambda source: source.name)

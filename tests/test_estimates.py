@@ -84,8 +84,8 @@ def test_draws_depend_on_the_seed_and_not_on_partitioning(spark, spread_out):
 
 
 def test_eligible_draws_follow_the_weights_of_those_who_had_joined(spark, spread_out):
-    members = [("a", 1, date(2020, 1, 1)), ("b", 3, date(2020, 1, 1)), ("c", 96, date(2022, 1, 1)), ("d", 0, date(2010, 1, 1))]
     days = (date(2019, 12, 31), date(2020, 1, 1), date(2021, 12, 31), date(2022, 1, 1))
+    members = [("a", 1, days[1]), ("b", 3, days[1]), ("c", 96, days[3]), ("d", 0, days[0])]
     requests = [(f"{day}/{n}", day) for day in days for n in range(2000)]
 
     def draws(session):

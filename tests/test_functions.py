@@ -28,7 +28,8 @@ def test_quotients_are_exact_and_rounded_once(spark, data_type, ansi):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
     rng = random.Random(1)
-    pairs = [[Decimal(rng.randint(-(10**n), 10**n)).scaleb(-2) for n in rng.choices((1, 3, 9, 18), k=2)] for _ in range(500)]
+    amounts = [Decimal(rng.randint(-(10**n), 10**n)).scaleb(-2) for n in rng.choices((1, 3, 9, 18), k=1000)]
+    pairs = list(zip(amounts[::2], amounts[1::2]))
     just_below_a_tie = ("49999999999999.99", "10000000000000000")
     pairs += [("2.01", "2"), ("-2.01", "2"), ("2.01", "-2"), ("1", "0"), just_below_a_tie]
     rows = frame(session, pairs, f"a {data_type}, b {data_type}")

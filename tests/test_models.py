@@ -54,7 +54,8 @@ def test_the_revenue_backtest_is_within_fifteen_percent(large_sales):
 
 
 def test_the_revenue_backtest_does_not_see_its_own_months(medium_sales):
-    held_out = F.col("order_date") >= medium_sales.agg(F.add_months(F.trunc(F.max("order_date"), "month"), -2)).first()[0]
+    first_month = medium_sales.agg(F.add_months(F.trunc(F.max("order_date"), "month"), -2)).first()[0]
+    held_out = F.col("order_date") >= first_month
     changed = medium_sales.withColumn("net_revenue", F.col("net_revenue") * F.when(held_out, 9).otherwise(1))
     backtests = [revenue_forecast(sales).where("row_kind = 'backtest'") for sales in (medium_sales, changed)]
     assert_same_rows(backtests[0].drop("actual_revenue"), backtests[1])

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from marginmill.plans import jobs
 from marginmill.plans.catalog import named_queries
 from marginmill.plans.specs import spec_of
 from marginmill.star import Star
@@ -22,9 +23,11 @@ def results(request, spark, folders):
     """The selected cases, run a few at a time: on tiny inputs a query mostly waits for its planning."""
 
     def run(name, dataset):
-        return STATED[name](spark.newSession(), folders[dataset]).toArrow()
+        # Jobs publish views under fixed names, so each gets a session of its own.
+        session = spark.newSession() if hasattr(jobs, name) else spark
+        return STATED[name](session, folders[dataset]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query_meets_its_sql"]
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

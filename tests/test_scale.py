@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from marginmill.operators import metrics, products
+from marginmill.operators import metrics, products, uploads
 from marginmill.plans import staging
 from marginmill.schemas import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, REGIONS
-from marginmill.session import TUNING, tune
-from marginmill.sources.scratch import materialize, scratch_path
+from marginmill.session import TUNING, concurrently, tune
+from marginmill.sources import files
+from marginmill.sources.scratch import materialize, scratch_path, scratch_scope
 from marginmill.star import Star
 from tests.support import executed_plan
 
@@ -21,12 +22,13 @@ def skewed(spread_out):
     spread_out.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     spread_out.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     spread_out.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "3")
+    hot_order, hot_product = "if(id % 3 = 0, 0, id div 3)", "if(id % 3 = 1, 0, id % 5000)"
     tables = {
         REGIONS: (50, "id", "'name'", "'country'"),
         PRODUCTS: (5000, "id", "'name'", "'category'", "1", "2"),
         CUSTOMERS: (5000, "id", "'name'", "'segment'", "'2020-01-01'"),
         ORDERS: (30_000, "id", "if(id % 3 = 0, 0, id % 5000)", "date_add('2024-01-01', int(id % 99))", "id % 50", "''"),
-        ORDER_LINES: (90_000, "id", "if(id % 3 = 0, 0, id div 3)", "if(id % 3 = 1, 0, id % 5000)", "1", "id", "0", "id"),
+        ORDER_LINES: (90_000, "id", hot_order, hot_product, "1", "id", "0", "id"),
     }
 
     def raw(source):
@@ -56,10 +58,13 @@ def test_copies_of_an_id_are_reduced_before_the_shuffle_and_filters_reach_the_sc
 
 
 def test_top_products_are_cut_to_size_in_every_task(skewed):
-    assert re.search(r"WindowGroupLimit .*Partial", executed_plan(products.top_products(skewed.sales, skewed.staged(PRODUCTS))))
+    plan = executed_plan(products.top_products(skewed.sales, skewed.staged(PRODUCTS)))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
-def test_only_the_needed_uploads_and_columns_are_read(spark, sample_data):
+def test_only_the_needed_uploads_and_columns_are_read(spark, sample_data, monkeypatch):
+    # Storing the parsed records would cut the scan out of the plan.
+    monkeypatch.setattr(uploads, "materialize", lambda rows: rows)
     plan = executed_plan(staging.upload_order_lines_read(spark, str(sample_data / "sf0.001")))
     assert "EqualTo(source_name,order_lines)" in plan and "file_name" not in plan
 
@@ -76,6 +81,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    [outside] = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    with scratch_scope(spark):
+        [table] = concurrently(spark, materialize, [spark.range(1, numPartitions=1)])
+        [inside] = table.inputFiles()
+        assert files.exists(spark, inside)
+    assert files.exists(spark, outside) and not files.exists(spark, inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

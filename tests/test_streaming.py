@@ -47,7 +47,8 @@ def replay(spark, tmp_path):
 
         if crash:
             job.apply = apply_then_crash
-        job.start({source: read_feed(spark, str(tmp_path / source.name), source) for source in job.sources}).awaitTermination()
+        feeds = {source: read_feed(spark, str(tmp_path / source.name), source) for source in job.sources}
+        job.start(feeds).awaitTermination()
         return job
 
     def in_waves(job_class, *arguments):

@@ -80,7 +80,8 @@ def test_the_repeat_rate_counts_orders_without_lines(spark, example_dir):
 @pytest.mark.parametrize(("distinct", "orders"), [(False, 7), (True, 5)])
 def test_the_dashboard_counts_lines_as_orders_unless_told_otherwise(spark, example_dir, distinct, orders):
     company = dashboard.measures(Star.read(spark, example_dir).sales, count_distinct_orders=distinct).first()
-    assert (str(company.total_revenue), str(company.total_profit), company.total_orders) == ("1442.07", "149.06", orders)
+    assert (str(company.total_revenue), str(company.total_profit)) == ("1442.07", "149.06")
+    assert company.total_orders == orders
     assert company.profit_margin == pytest.approx(149.06 / 1442.07)
     assert company.average_order_value == pytest.approx(1442.07 / orders)
 
