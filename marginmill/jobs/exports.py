@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from marginmill.functions.money import or_zero, total
 from marginmill.operators.quality import staging_orphans
 from marginmill.schemas import ORDER_LINES, ORDERS, Source
+from marginmill.scratch import store
 from marginmill.session import concurrently, small_frame
 from marginmill.sources.csv_files import read_csv, write_csv
-from marginmill.sources.scratch import store
 
 log = logging.getLogger(__name__)
 

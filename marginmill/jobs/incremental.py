@@ -25,10 +25,10 @@ from marginmill.schemas import (
     Dimension,
     Source,
 )
+from marginmill.scratch import materialize
 from marginmill.session import concurrently, tune
 from marginmill.sources.batch_table import BatchTable, last_written
 from marginmill.sources.extracts import Extracts
-from marginmill.sources.scratch import materialize
 from marginmill.sources.warehouse import FACT, FACT_SCHEMA
 
 
@@ -157,11 +157,18 @@ class IncrementalFact:
 
     def changes_in(self, batch: int) -> DataFrame:
         """Every line in the stored fact before or after a batch, and what the batch did to it."""
-        before, after = self.fact.read(batch - 1), self.fact.read(batch)
         shown = ("order_date", "customer_id", "region_id", "net_revenue", "gross_profit")
-        return compare(before, after, "order_line_id", list(FACT_COLUMNS[1:])).select(
+        before = self.fact.read(batch - 1).select("order_line_id", F.struct(*shown).alias("before"))
+        written = self.fact.written_in(batch).select("order_line_id", "is_deleted", F.struct(*shown).alias("written"))
+        action = (
+            F.when(F.isnull("written"), "unchanged")
+            .when(F.isnull("before"), "insert")
+            .when(F.col("is_deleted"), "delete")
+            .otherwise("update")
+        )
+        return before.join(written, "order_line_id", "full").select(
             "order_line_id",
-            "merge_action",
-            *[f"after.{name}" for name in shown],
+            action.alias("merge_action"),
+            *[F.coalesce("written", "before")[name].alias(name) for name in shown],
             F.col("before.net_revenue").alias("previous_net_revenue"),
         )

@@ -1,17 +1,21 @@
 """The landing zone: every extract exactly as it came, in one folder per source and month of arrival."""
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginmill.errors import DataError
+from marginmill.files import Journal
 from marginmill.functions.dates import month_label
 from marginmill.operators.joins import union_all
 from marginmill.schemas import RECEIVED_AT, Source
 from marginmill.session import concurrently
 from marginmill.sources.extracts import Extracts
-from marginmill.sources.files import Journal
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -31,27 +35,31 @@ class LandingZone:
     def _journal(self, source: Source) -> Journal:
         return Journal(self.spark, f"{self.root}/journal/{source.name}")
 
-    def batches(self, source: Source) -> list[str]:
-        """The landed batches, as yyyy-MM."""
-        return sorted(batch for record in self._journal(source).records() for batch in record["batches"])
+    def batches(self, source: Source) -> dict[str, int]:
+        """The landed batches, as yyyy-MM, with their numbers of rows."""
+        return {batch: rows for record in self._journal(source).records() for batch, rows in record["batches"].items()}
 
     def land_source(self, source: Source, raw: DataFrame) -> list[str]:
         """Land the batches of ``raw`` that haven't landed yet, and return their ids."""
         batched = raw.withColumn("batch_id", month_label(F.col(RECEIVED_AT).cast("date")))
-        pending = batched.where(~F.col("batch_id").isin(self.batches(source)))
-        batches = sorted(row.batch_id for row in pending.select("batch_id").distinct().collect())
-        if batches:
-            writer = pending.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("batch_id").parquet(self.path(source))
-            self._journal(source).append(batches=batches)
-        return batches
+        offered, landed = dict(batched.groupBy("batch_id").count().collect()), self.batches(source)
+        if None in offered:
+            raise DataError(f"{offered[None]} rows of {source.name} have no {RECEIVED_AT}, and so belong to no batch")
+        if changed := sorted(batch for batch, rows in offered.items() if landed.get(batch, rows) != rows):
+            log.warning("%s: batches %s have landed with other rows, and stay as they are", source.name, changed)
+        new = {batch: rows for batch, rows in offered.items() if batch not in landed}
+        if new:
+            writer = batched.where(F.col("batch_id").isin(*new)).write.mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path(source))
+            self._journal(source).append(batches=new)
+        return sorted(new)
 
     def land(self, extracts: Extracts) -> None:
         concurrently(self.spark, lambda extract: self.land_source(*extract), extracts.items())
 
     def read(self, source: Source) -> DataFrame:
         """The landed rows of a source, with their ``batch_id``."""
-        batches = self.batches(source)
+        batches = list(self.batches(source))
         paths = [self.path(source)] if batches else []
         rows = self.spark.read.schema(f"{source.raw_schema}, batch_id string").parquet(*paths)
         return rows.where(F.col("batch_id").isin(batches))

@@ -6,16 +6,15 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginmill.files import Journal
 from marginmill.jobs import checks, views
 from marginmill.jobs.exports import export_marts
 from marginmill.jobs.landing import LandingZone
 from marginmill.jobs.load import load_warehouse
-from marginmill.operators.joins import union_all
 from marginmill.schemas import WAREHOUSE_SOURCES
+from marginmill.scratch import store
 from marginmill.session import small_frame
 from marginmill.sources.extracts import Extracts
-from marginmill.sources.files import Journal
-from marginmill.sources.scratch import store
 from marginmill.sources.warehouse import FACT, Warehouse
 
 log = logging.getLogger(__name__)
@@ -74,8 +73,7 @@ class Refresh:
 
     def _land(self) -> dict:
         self.landing.land(self.extracts)
-        landed = union_all(self.landing.read(source).select("batch_id") for source in self.extracts)
-        return {"items": landed.count()}
+        return {"items": sum(sum(self.landing.batches(source).values()) for source in self.extracts)}
 
     def _load(self) -> dict:
         landed = {source: self.landing.read(source) for source in WAREHOUSE_SOURCES}

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marginmill.operators import reports
 from marginmill.operators.facts import wide_sales
 from marginmill.schemas import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, REGIONS
+from marginmill.scratch import materialize, store
 from marginmill.session import concurrently
-from marginmill.sources.scratch import materialize, store
 from marginmill.star import Star
 
 _REPORT_COLUMNS = (

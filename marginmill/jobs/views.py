@@ -11,8 +11,8 @@ from marginmill.functions.pricing import MEASURES
 from marginmill.operators import customers, metrics, pricing, products, regions
 from marginmill.operators.joins import lookup
 from marginmill.schemas import DIMENSIONS
+from marginmill.scratch import materialize
 from marginmill.session import concurrently, small_frame
-from marginmill.sources.scratch import materialize
 from marginmill.sources.warehouse import TABLES, Warehouse
 from marginmill.star import Star
 

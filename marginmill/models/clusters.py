@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.operators.customers import customer_metrics
-from marginmill.sources.scratch import materialize
+from marginmill.scratch import materialize
 
 _CUSTOMERS_PER_TASK = 50_000
 _MAX_TASKS = 20_000

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marginmill.functions.money import or_zero, total, totals
 from marginmill.operators.metrics import order_totals
-from marginmill.sources.scratch import materialize
+from marginmill.scratch import materialize
 
 HORIZON_DAYS = 180
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.functions.money import money, total
-from marginmill.sources.scratch import materialize
+from marginmill.scratch import materialize
 
 # A group's own response and the company-wide one weigh the same at this many lines.
 _PRIOR_LINES = 200

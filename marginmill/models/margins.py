@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.operators.joins import lookup
-from marginmill.sources.scratch import materialize
+from marginmill.scratch import materialize
 
 
 def line_margins(sales: DataFrame) -> DataFrame:

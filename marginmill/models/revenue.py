@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marginmill.functions.dates import month_index, order_month
 from marginmill.functions.money import or_zero, total, totals
-from marginmill.sources.scratch import materialize
+from marginmill.scratch import materialize
 
 # This year's level is the revenue of this many recent months against the same months a year earlier,
 # and is believed only within these bounds.

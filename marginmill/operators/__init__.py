@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames; none of them knows where its input is stored."""
+"""Transformations from DataFrames to DataFrames.
+
+Most are lazy. One that needs an intermediate result more than once computes it when it is called, and
+keeps it in a scratch table.
+"""

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from marginmill.functions.money import MONEY, money, or_zero, total, totals
 from marginmill.functions.pricing import line_measures
 from marginmill.operators.components import connected_components
-from marginmill.operators.joins import lookup
-from marginmill.sources.scratch import materialize
+from marginmill.operators.joins import lookup, never_broadcast
+from marginmill.scratch import materialize
 
 # A basket of up to this many products is paired in one piece; a larger one is cut into blocks this size.
 BLOCK_SIZE = 32
@@ -59,7 +59,7 @@ def _count_pairs_by_block(items: DataFrame, block_size: int) -> DataFrame:
     left = items.select("order_id", F.col("product_id").alias("product_a"), own.alias("a"), every.alias("b"))
     right = items.select("order_id", F.col("product_id").alias("product_b"), every.alias("a"), own.alias("b"))
     return (
-        left.join(right.hint("merge"), ["order_id", "a", "b"])
+        left.join(never_broadcast(right), ["order_id", "a", "b"])
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy(_PAIR)
         .agg(F.count("*").alias("orders_together"))

@@ -3,12 +3,13 @@
 Raw numbers may be typed, as in Parquet extracts, or text, as in CSV files.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from decimal import Decimal
 from functools import cache, cached_property, reduce
 from operator import and_
 from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,8 +68,7 @@ def _cell(field: Field, raw_type: str) -> _Cell:
 class Rules:
     """The cleaning rules of one source, as expressions over raw columns of the given types."""
 
-    def __init__(self, source: Source, raw_types: tuple[tuple[str, str], ...]):
-        types = dict(raw_types)
+    def __init__(self, source: Source, types: Mapping[str, str]):
         cells = {field.name: _cell(field, types[field.name]) for field in source.fields}
         if RECEIVED_AT in types:
             stamp = F.col(RECEIVED_AT).try_cast("timestamp_ntz")
@@ -95,12 +95,14 @@ class Rules:
         return F.coalesce(*[F.when(~condition, name) for _, name, condition in self._conditions])
 
 
-# Expressions belong to no DataFrame, and building these takes hundreds of calls into the JVM.
-_built_once = cache(Rules)
+@cache
+def _rules(_application: SparkContext, source: Source, raw_types: tuple[tuple[str, str], ...]) -> Rules:
+    return Rules(source, dict(raw_types))
 
 
 def rules_for(raw: DataFrame, source: Source) -> Rules:
-    return _built_once(source, tuple(raw.dtypes))
+    """The rules for these raw rows. Building them takes hundreds of calls into the JVM, so they are shared."""
+    return _rules(raw.sparkSession.sparkContext, source, tuple(raw.dtypes))
 
 
 def valid_rows(raw: DataFrame, source: Source) -> DataFrame:

@@ -12,7 +12,7 @@ from marginmill.functions.money import money, percent, ratio, totals
 from marginmill.functions.pricing import margin_pct
 from marginmill.operators.metrics import order_totals
 from marginmill.operators.ordering import top_rows, with_running_totals
-from marginmill.sources.scratch import materialize
+from marginmill.scratch import materialize
 
 VALUE_TIERS = ("High Value", "Medium Value", "Low Value")
 

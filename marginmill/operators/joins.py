@@ -1,7 +1,7 @@
 """Joins that stay spread over the cluster when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,13 +11,14 @@ from marginmill.functions.dates import month_index
 _CELLS_PER_BLOCK = 65_536
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
+    """All rows, by column name. With ``pad``, columns that a frame lacks are null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=pad), frames)
 
 
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames."""
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), single_rows)
+    stacked = union_all(single_rows, pad=True)
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
 
 
@@ -37,6 +38,11 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, key, "left_semi")
 
 
+def never_broadcast(expanded: DataFrame) -> DataFrame:
+    """For one side of a join on exploded rows, whose size Spark would estimate as that before the explosion."""
+    return expanded.hint("merge")
+
+
 def as_of_join(events: DataFrame, history: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """Add to each event the ``value`` in force for its ``key`` on its ``day``; null before the first.
 
@@ -67,7 +73,7 @@ def as_of_join(events: DataFrame, history: DataFrame, key: str, day: str, value:
         F.col(day) < F.col("_to"),
     ]
     in_force = F.when(F.col(day) >= F.col("_current_from"), F.col("_current")).otherwise(F.col("_closed"))
-    matched = lookup(events, current, key, "left").join(closed, during, "left")
+    matched = lookup(events, current, key, "left").join(never_broadcast(closed), during, "left")
     return matched.select(*events.columns, in_force.alias(value))
 
 
@@ -91,7 +97,7 @@ def interval_join(points: DataFrame, intervals: DataFrame, width: Column, by: Se
     )
     return (
         points.withColumn("_cell", cell(F.col("point")))
-        .join(cells, [*by, "_cell"])
+        .join(never_broadcast(cells), [*by, "_cell"])
         .where((F.col("point") >= F.col("start")) & (F.col("point") < F.col("end")))
         .drop("_block", "_cell")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marginmill.functions.money import or_zero
-from marginmill.sources.scratch import materialize
+from marginmill.scratch import materialize
 
 # Part of the definition of every surrogate key: another number gives other keys.
 _KEY_BUCKETS = 16_384

@@ -14,7 +14,7 @@ from marginmill.functions.money import mean, total, totals
 from marginmill.functions.pricing import margin_pct
 from marginmill.operators.ordering import with_rank
 from marginmill.schemas import PRODUCTS
-from marginmill.sources.scratch import materialize
+from marginmill.scratch import materialize
 
 LOSS_MAKING = "Loss Making"
 

@@ -8,7 +8,7 @@ from marginmill.functions.pricing import UNROUNDED_AMOUNT, line_measures, margin
 from marginmill.operators.joins import side_by_side
 from marginmill.operators.metrics import order_totals
 from marginmill.operators.ordering import top_rows, with_running_totals
-from marginmill.sources.scratch import materialize
+from marginmill.scratch import materialize
 
 
 def _unrounded_totals(wide: DataFrame, *by: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marginmill.operators.joins import interval_join
 from marginmill.operators.ordering import with_running_totals
-from marginmill.sources.scratch import materialize
+from marginmill.scratch import materialize
 
 DEFAULT_SEED = 42
 

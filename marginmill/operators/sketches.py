@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marginmill.functions.money import total, totals
 from marginmill.operators.customers import VALUE_TIERS
 from marginmill.operators.metrics import order_totals
-from marginmill.sources.scratch import materialize
+from marginmill.scratch import materialize
 
 # 2**14 registers: about 8 KB per sketch, and a standard error of 0.8%.
 SKETCH_PRECISION = 14

@@ -13,7 +13,7 @@ from marginmill.functions.text import identifier, is_filled
 from marginmill.operators.cleansing import rules_for
 from marginmill.operators.joins import lookup
 from marginmill.schemas import WAREHOUSE_SOURCES, Kind, Source
-from marginmill.sources.scratch import materialize
+from marginmill.scratch import materialize
 
 # RFC 4180 with LF or CRLF. All repetition is possessive, so matching takes linear time and no stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'

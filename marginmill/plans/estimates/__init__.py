@@ -7,7 +7,7 @@ from marginmill.operators import sampling, sketches
 from marginmill.operators.metrics import with_year_and_quarter
 from marginmill.operators.sampling import DEFAULT_SEED
 from marginmill.schemas import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS
-from marginmill.sources.scratch import materialize, scratch_path, store
+from marginmill.scratch import materialize, scratch_path, store
 from marginmill.star import Star
 
 

@@ -11,9 +11,9 @@ from marginmill.jobs.load import load_warehouse
 from marginmill.jobs.refresh import Refresh
 from marginmill.operators.joins import union_all
 from marginmill.schemas import ALL_SOURCES
+from marginmill.scratch import scratch_path
 from marginmill.sources.extracts import read_extracts
 from marginmill.sources.jdbc import DEFAULT_BATCH_SIZE, URL_SETTING, Database, embedded_database
-from marginmill.sources.scratch import scratch_path
 from marginmill.sources.warehouse import Warehouse
 from marginmill.star import Star
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginmill.jobs.summary import write_summary
 from marginmill.operators import reports
 from marginmill.schemas import ORDER_LINES, ORDERS, PRODUCTS
-from marginmill.sources.scratch import scratch_path
+from marginmill.scratch import scratch_path
 from marginmill.star import Star
 
 

@@ -18,9 +18,9 @@ from marginmill.schemas import (
     WAREHOUSE_SOURCES,
     Source,
 )
+from marginmill.scratch import scratch_path, store
 from marginmill.session import concurrently
 from marginmill.sources.extracts import read_extract, read_extracts, read_table
-from marginmill.sources.scratch import scratch_path, store
 
 
 def _staging_table(spark: SparkSession, data_dir: str, source: Source, target: str | None) -> DataFrame:

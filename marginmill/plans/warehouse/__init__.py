@@ -16,8 +16,8 @@ from marginmill.schemas import (
     RECEIVED_AT,
     REGION_DIM,
 )
+from marginmill.scratch import scratch_path, store
 from marginmill.sources.extracts import Extracts, read_extracts
-from marginmill.sources.scratch import scratch_path, store
 from marginmill.sources.warehouse import FACT, FACT_SCHEMA, write_fact
 from marginmill.star import Star
 

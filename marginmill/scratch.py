@@ -9,8 +9,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginmill.files import TemporaryFolder
 from marginmill.session import is_single_process
-from marginmill.sources.files import TemporaryFolder
 
 _application_folder = cache(TemporaryFolder)
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)

@@ -1 +1 @@
-"""Reading and writing: extracts, CSV, JDBC, the stored warehouse and scratch tables."""
+"""Reading and writing: extracts, CSV, JDBC, the stored warehouse and tables that change by batch."""

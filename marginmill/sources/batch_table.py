@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marginmill import files
 from marginmill.operators.joins import matching
 from marginmill.session import small_frame
-from marginmill.sources import files
 
 
 @dataclass(frozen=True)
@@ -47,22 +47,29 @@ class BatchTable:
         return max(self._finished("batch", math.inf), default=-1)
 
     def write(self, batch: int, changes: DataFrame) -> DataFrame:
-        """Store a batch's changes and return them. All earlier batches must be final."""
+        """Store a batch's changes, one row per key, and return them. All earlier batches must be final."""
         if batch and batch % self.snapshot_every == 0 and batch - 1 not in self._finished("snapshot", batch):
             self._write(f"snapshot-{batch - 1}", self.read(batch - 1))
         self._write(f"batch-{batch}", changes)
+        return self.written_in(batch)
+
+    def written_in(self, batch: int) -> DataFrame:
         return self._read(f"batch-{batch}")
 
-    def changes(self, through: float = math.inf) -> DataFrame:
-        """The uncombined rows up to a batch, among which are all current rows."""
+    def _parts(self, through: float) -> list[str]:
         covered = max(self._finished("snapshot", through), default=-1)
         later = [f"batch-{batch}" for batch in self._finished("batch", through) if batch > covered]
-        return self._read(*later) if covered < 0 else self._read(f"snapshot-{covered}", *later)
+        return later if covered < 0 else [f"snapshot-{covered}", *later]
+
+    def changes(self, through: float = math.inf) -> DataFrame:
+        """The uncombined rows up to a batch, among which are all current rows."""
+        return self._read(*self._parts(through))
 
     def read(self, through: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
         """The table as of a batch. With ``keys``, a column of distinct key values, only their rows are combined."""
-        changes = self.changes(through)
-        return self.combine(changes if keys is None else matching(changes, keys))
+        parts = self._parts(through)
+        rows = self._read(*parts) if keys is None else matching(self._read(*parts), keys)
+        return self.combine(rows).select(rows.columns) if len(parts) > 1 else rows
 
 
 def last_written(*key: str) -> Callable[[DataFrame], DataFrame]:

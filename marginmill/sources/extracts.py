@@ -1,16 +1,18 @@
 """Input tables delivered as Parquet: ``<name>.parquet``, a file or a folder, in one data folder."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginmill.schemas import WAREHOUSE_SOURCES, Source
+from marginmill.errors import MissingInput
+from marginmill.schemas import RECEIVED_AT, WAREHOUSE_SOURCES, Source
+from marginmill.session import concurrently, tune
 
 Extracts = dict[Source, DataFrame]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return tune(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def extract_path(data_dir: str, source: Source) -> str:
@@ -19,10 +21,17 @@ def extract_path(data_dir: str, source: Source) -> str:
 
 def read_extract(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     """The raw rows of one source, with their declared types."""
-    return spark.read.schema(source.raw_schema).parquet(extract_path(data_dir, source))
+    return tune(spark).read.schema(source.raw_schema).parquet(extract_path(data_dir, source))
 
 
-def read_extracts(
-    spark: SparkSession, data_dir: str, sources: Iterable[Source] = WAREHOUSE_SOURCES
-) -> Extracts:
-    return {source: read_extract(spark, data_dir, source) for source in sources}
+def read_extracts(spark: SparkSession, data_dir: str, sources: Sequence[Source] = WAREHOUSE_SOURCES) -> Extracts:
+    """The input of a job. A column that an extract lacks would be read as nulls, so that is refused here."""
+
+    def checked(source: Source) -> DataFrame:
+        path = extract_path(data_dir, source)
+        present = spark.read.parquet(path).columns
+        if missing := [name for name in (*source.public.columns, RECEIVED_AT) if name not in present]:
+            raise MissingInput(f"{path} has no column {', '.join(missing)}")
+        return read_extract(spark, data_dir, source)
+
+    return dict(zip(sources, concurrently(spark, checked, sources)))

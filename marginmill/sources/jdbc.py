@@ -91,15 +91,16 @@ class Database:
         writer.jdbc(self.url, table, "append", dict(self.properties))
 
     def replace(self, table: str, source: Source, rows: DataFrame) -> None:
-        """Make the table hold exactly ``rows``.
+        """Make the table hold exactly ``rows``. Each connection fills its own range of the key, in order.
 
         A task whose executor is lost just after it commits is run again and then breaks the primary
         key, so a failed insert starts over from an empty table.
         """
+        ranges = rows.select(source.columns).repartitionByRange(self.connections, source.key)
         for attempt in range(1, self.attempts + 1):
             self.recreate(table, source)
             try:
-                return self.append(table, rows.select(source.columns))
+                return self.append(table, ranges.sortWithinPartitions(source.key))
             except (Py4JJavaError, PySparkException):
                 if attempt == self.attempts:
                     raise

@@ -9,12 +9,12 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from marginmill.errors import MissingInput
+from marginmill.files import Journal
 from marginmill.functions.dates import month_key
 from marginmill.functions.pricing import FACT_AMOUNT, MEASURES
 from marginmill.operators.joins import lookup
 from marginmill.schemas import DIMENSIONS, ORDERS, WAREHOUSE_SOURCES, Dimension, Source
 from marginmill.session import tune
-from marginmill.sources.files import Journal
 
 FACT = "fact_sales"
 DATE_DIM = "dim_date"

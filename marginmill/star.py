@@ -9,7 +9,6 @@ from marginmill.operators import facts
 from marginmill.operators.cleansing import stage
 from marginmill.operators.dimensions import master_dimension
 from marginmill.schemas import DIMENSIONS, ORDER_LINES, ORDERS, WAREHOUSE_SOURCES, Dimension, Source
-from marginmill.session import tune
 from marginmill.sources.extracts import read_extract
 
 
@@ -27,7 +26,7 @@ class Star:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Star":
         """The star over a folder of Parquet extracts."""
-        return cls(partial(read_extract, tune(spark), data_dir))
+        return cls(partial(read_extract, spark, data_dir))
 
     @property
     def staging(self) -> dict[Source, DataFrame]:

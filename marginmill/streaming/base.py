@@ -2,15 +2,15 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marginmill.operators.joins import union_all
 from marginmill.schemas import RECEIVED_AT, Source
+from marginmill.scratch import scratch_scope
 from marginmill.session import tune
-from marginmill.sources.scratch import scratch_scope
 
 
 def read_feed(spark: SparkSession, folder: str, source: Source, files_per_batch: int | None = None) -> DataFrame:
@@ -39,9 +39,8 @@ class StreamJob(ABC):
     def start(self, feeds: Mapping[Source, DataFrame], every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, or by default work off what has arrived and stop."""
         tagged = [feeds[source].withColumn("feed", F.lit(source.name)) for source in self.sources]
-        rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
         return (
-            self.transform(rows)
+            self.transform(union_all(tagged, pad=True))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))

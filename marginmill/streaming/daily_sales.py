@@ -9,9 +9,9 @@ from marginmill.operators.daily import daily_sales
 from marginmill.operators.facts import sales_lines
 from marginmill.operators.joins import matching, union_all
 from marginmill.schemas import ORDER_LINES, ORDERS, Source
+from marginmill.scratch import materialize
 from marginmill.session import concurrently
 from marginmill.sources.batch_table import BatchTable, difference, summed
-from marginmill.sources.scratch import materialize
 from marginmill.streaming.base import StreamJob, rows_of
 
 _KEY = ("order_date", "region_id")

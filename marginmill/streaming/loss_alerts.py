@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginmill.functions.money import MONEY, totals
@@ -35,9 +35,20 @@ def product_days(lines: DataFrame) -> DataFrame:
 
 
 def loss_windows(days: DataFrame, window_days: int, loss: Decimal) -> DataFrame:
-    """The windows, one starting on every day, in which a product loses at least ``loss``."""
+    """The windows, one starting on every day, in which a product loses at least ``loss``.
+
+    A day is only spread over its windows if the loss days within their reach add up to that much.
+    Otherwise none of those windows can get there, with this day or without it.
+    """
+    by_day = Window.partitionBy("product_id").orderBy(F.unix_date("received_day"))
+    within_reach = by_day.rangeBetween(1 - window_days, window_days - 1)
+    # Whole units, rounded down: a cheap sum that can only overstate the losses.
+    day_loss = F.floor(F.greatest(F.least("gross_profit", F.lit(0)), F.lit(-loss))).cast("long")
     return (
-        days.withColumn("days_in", F.explode(F.lit(list(range(window_days)))))
+        days.withColumn("day_loss", day_loss)
+        .withColumn("nearby_losses", F.sum("day_loss").over(within_reach))
+        .where(F.col("nearby_losses") <= -loss)
+        .withColumn("days_in", F.explode(F.lit(list(range(window_days)))))
         .groupBy("product_id", F.date_sub("received_day", "days_in").alias("window_start"))
         .agg(F.sum("order_line_count").alias("order_line_count"), *totals("net_revenue", "gross_profit"))
         .where(F.col("gross_profit") <= -loss)

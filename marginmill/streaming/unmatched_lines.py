@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from marginmill.operators.cleansing import valid_rows
 from marginmill.operators.joins import lookup
 from marginmill.schemas import ORDER_LINES, ORDERS, RECEIVED_AT
+from marginmill.scratch import materialize
 from marginmill.sources.batch_table import BatchTable
-from marginmill.sources.scratch import materialize
 from marginmill.streaming.base import StreamJob, rows_of
 
 _DELIVERY = ("order_line_id", "order_id", RECEIVED_AT)
@@ -50,7 +50,7 @@ class UnmatchedLines(StreamJob):
         known_headers = self.headers.read(batch, deliveries.select("order_id").distinct())
         raised = lookup(deliveries, known_headers, "order_id", "left").where(~self._is_matched())
         cleared = lookup(self.alerts.changes(batch - 1), new_headers, "order_id").where(self._is_matched())
-        changes = raised.unionByName(cleared.drop("is_cleared"))
+        changes = raised.unionByName(cleared.drop("is_cleared")).distinct()
         self.alerts.write(batch, changes.withColumn("is_cleared", self._is_matched()))
 
     def result(self) -> DataFrame:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from marginmill.sources.scratch import materialize
+from marginmill.scratch import materialize
 from marginmill.star import Star
 from tests import datasets
 

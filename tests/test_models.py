@@ -13,7 +13,7 @@ from marginmill.models.customer_outlook import churn_scores, value_forecast
 from marginmill.models.discounts import discount_depth_advice
 from marginmill.models.margins import margin_effects
 from marginmill.models.revenue import revenue_forecast
-from marginmill.sources.scratch import materialize
+from marginmill.scratch import materialize
 from marginmill.star import Star
 from tests.support import as_text, assert_same_rows, frame
 

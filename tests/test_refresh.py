@@ -3,18 +3,20 @@
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
+from marginmill.errors import DataError, MissingInput
 from marginmill.jobs import refresh
 from marginmill.jobs.landing import LandingZone
 from marginmill.jobs.refresh import Refresh
 from marginmill.schemas import ORDERS
+from marginmill.scratch import materialize
 from marginmill.sources.extracts import read_extract, read_extracts
-from marginmill.sources.scratch import materialize
 from marginmill.sources.warehouse import Warehouse
 from tests.support import as_text, assert_same_rows, file_states
 
 
-def test_landed_batches_never_change_and_unfinished_ones_are_redone(spark, awkward_dir, tmp_path):
+def test_landed_batches_never_change_and_unfinished_ones_are_redone(spark, awkward_dir, tmp_path, caplog):
     zone, raw = LandingZone(spark, str(tmp_path)), read_extract(spark, awkward_dir, ORDERS)
     early = raw.where("year(received_at) = 2022")
     assert zone.land_source(ORDERS, early) == ["2022-01"]
@@ -26,10 +28,23 @@ def test_landed_batches_never_change_and_unfinished_ones_are_redone(spark, awkwa
 
     assert zone.land_source(ORDERS, raw.union(early)) == ["2023-02", "2023-03", "2024-03", "2025-06", "2025-07"]
     assert zone.land_source(ORDERS, raw) == []
+    assert caplog.messages == ["orders: batches ['2022-01'] have landed with other rows, and stay as they are"]
     assert file_states(landed) == before
     assert_same_rows(raw, zone.read(ORDERS))
 
 
+def test_rows_without_a_stamp_are_refused_and_not_lost(spark, example_dir, tmp_path):
+    unstamped = read_extract(spark, example_dir, ORDERS).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    with pytest.raises(DataError, match="6 rows"):
+        LandingZone(spark, str(tmp_path)).land_source(ORDERS, unstamped)
+
+
+def test_an_extract_that_lacks_a_column_is_refused(spark, example_dir, tmp_path):
+    read_extract(spark, example_dir, ORDERS).drop("region_id").write.parquet(f"{tmp_path}/raw_orders.parquet")
+    with pytest.raises(MissingInput, match="no column region_id"):
+        read_extracts(spark, str(tmp_path), [ORDERS])
+
+
 def test_a_failed_run_resumes_without_repeating_a_stage(spark, example_dir, tmp_path, monkeypatch):
     def new_sitting():
         session = spark.newSession()

@@ -5,12 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from marginmill import files
 from marginmill.operators import metrics, products, uploads
 from marginmill.plans import staging
 from marginmill.schemas import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, REGIONS
+from marginmill.scratch import materialize, scratch_path, scratch_scope
 from marginmill.session import TUNING, concurrently, tune
-from marginmill.sources import files
-from marginmill.sources.scratch import materialize, scratch_path, scratch_scope
 from marginmill.star import Star
 from tests.support import executed_plan
 
