@@ -38,21 +38,25 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(unquote(uri) for uri in listing.inputFiles())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists and holds at least one byte of data."""
-    located = (_locate(spark, name) for name in data_files(spark, path))
-    return any(file_system.getFileStatus(location).getLen() > 0 for file_system, location in located)
+    return any(size(spark, name) for name in data_files(spark, path))
 
 
-def read_start(spark: SparkSession, path: str, size: int = 65_536) -> str:
-    """Up to ``size`` bytes of a UTF-8 file, which may be compressed, as text."""
+def read_start(spark: SparkSession, path: str, limit: int = 65_536) -> str:
+    """Up to ``limit`` bytes of a UTF-8 file, which may be compressed, as text."""
     file_system, location = _locate(spark, path)
     codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
     stream = file_system.open(location)
     try:
         if codec := codecs.getCodec(location):
             stream = codec.createInputStream(stream)
-        return bytes(stream.readNBytes(size)).decode("utf-8-sig", errors="replace")
+        return bytes(stream.readNBytes(limit)).decode("utf-8-sig", errors="replace")
     finally:
         stream.close()
 
@@ -82,7 +86,7 @@ class Journal:
         return glob(self.spark, f"{self.folder}/*.json")
 
     def _read(self, name: str) -> dict[str, Any]:
-        return json.loads(read_start(self.spark, name, size=2**30))
+        return json.loads(read_start(self.spark, name, limit=2**30))
 
     def records(self) -> list[dict[str, Any]]:
         return [self._read(name) for name in self._files()]

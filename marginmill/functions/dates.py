@@ -39,6 +39,15 @@ def iso_day_text(text: Column) -> Column:
     return F.coalesce(*rewrites)
 
 
+def epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+
+def in_utc(instant: Column | str) -> Column:
+    """An instant as a clock in UTC shows it, which is how arrivals are stamped."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch())
+
+
 def date_key(day: Column | str) -> Column:
     """The day as a yyyyMMdd number."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)

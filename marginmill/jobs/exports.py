@@ -55,7 +55,7 @@ def export_sources(spark: SparkSession, staged: Mapping[Source, DataFrame], targ
         return read_csv(spark, path, ", ".join(f"{name} string" for name in columns))
 
     exported = dict(zip(staged, concurrently(spark, export, staged)))
-    orphans = dict(staging_orphans(exported).groupBy("child_table").agg(F.countDistinct("record_id")).collect())
+    orphans = dict(staging_orphans(staged).groupBy("child_table").agg(F.countDistinct("record_id")).collect())
     log.log(
         logging.WARNING if orphans else logging.INFO,
         "exported %d orders and %d order lines that point to an unknown record",

@@ -25,7 +25,7 @@ from marginmill.schemas import (
     Dimension,
     Source,
 )
-from marginmill.scratch import materialize
+from marginmill.scratch import materialize, scratch_scope
 from marginmill.session import concurrently, tune
 from marginmill.sources.batch_table import BatchTable, last_written
 from marginmill.sources.extracts import Extracts
@@ -121,14 +121,15 @@ class IncrementalFact:
                 return self.dimensions[source].upsert(extracts[source], batch).select(source.key)
             return self.staging[source].write(batch, stage(extracts[source], source)).select(source.key)
 
-        touched = dict(zip(WAREHOUSE_SOURCES, concurrently(self.spark, store_source, WAREHOUSE_SOURCES)))
-        changes = self._changes(batch, self._affected_lines(batch, touched)) if batch else self._first_load()
-        self.fact.write(batch, changes.withColumn("batch", F.lit(batch)))
+        with scratch_scope(self.spark):
+            touched = dict(zip(WAREHOUSE_SOURCES, concurrently(self.spark, store_source, WAREHOUSE_SOURCES)))
+            changes = self._changes(batch, self._affected_lines(batch, touched)) if batch else self._first_load()
+            self.fact.write(batch, changes.withColumn("batch", F.lit(batch)))
         return batch
 
     def _first_load(self) -> DataFrame:
         tables = [self.staging[ORDER_LINES], self.staging[ORDERS], *[dim.table for dim in self.dimensions.values()]]
-        return sales_fact(*[table.changes(0) for table in tables]).withColumn("is_deleted", F.lit(False))
+        return sales_fact(*[table.read(0) for table in tables]).withColumn("is_deleted", F.lit(False))
 
     def _affected_lines(self, batch: int, touched: dict[Source, DataFrame]) -> DataFrame:
         """Ids of the lines that were delivered, or whose order was, or that have a new master row.

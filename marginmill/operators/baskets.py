@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marginmill.functions.money import MONEY, money, or_zero, total, totals
 from marginmill.functions.pricing import line_measures
 from marginmill.operators.components import connected_components
-from marginmill.operators.joins import lookup, never_broadcast
+from marginmill.operators.joins import lookup, matching, never_broadcast
 from marginmill.scratch import materialize
 
 # A basket of up to this many products is paired in one piece; a larger one is cut into blocks this size.
@@ -28,7 +28,7 @@ def loss_leader_baskets(sales: DataFrame) -> DataFrame:
     )
     losers = items.groupBy("product_id").agg(F.sum("gross_profit").alias("profit")).where("profit < 0")
     return (
-        lookup(lookup(items, losers, "product_id", "left_semi"), baskets, "order_id")
+        lookup(matching(items, losers.select("product_id")), baskets, "order_id")
         .groupBy("product_id")
         .agg(
             total("gross_profit").alias("own_profit"),
@@ -79,7 +79,7 @@ def frequent_pairs(items: DataFrame, min_orders: int, block_size: int = BLOCK_SI
     is_large = F.col("basket_size") > block_size
     large = sized.where(is_large)
     largest_first = Window.partitionBy("product_id").orderBy(F.desc("basket_size"), "order_id")
-    held = large.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") < min_orders)
+    held = materialize(large.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") < min_orders))
 
     paired = sized.where(~is_large).unionByName(large.join(held, ["order_id", "product_id"], "left_anti"))
     held_lists = held.groupBy("product_id").agg(F.collect_list("order_id").alias("held"))
@@ -102,34 +102,35 @@ def frequent_pairs(items: DataFrame, min_orders: int, block_size: int = BLOCK_SI
     )
 
 
-def _pair_statistics(lines: DataFrame, min_orders: int) -> DataFrame:
+def _pair_statistics(items: DataFrame, min_orders: int) -> DataFrame:
     """Frequent pairs with the order counts of each product, and of all products, in ``all_orders``."""
-    items = materialize(lines.select("order_id", "product_id").distinct())
     popular = items.groupBy("product_id").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders)
-    pairs = frequent_pairs(lookup(items, popular, "product_id", "left_semi"), min_orders)
+    pairs = frequent_pairs(matching(items, popular.select("product_id")), min_orders)
     all_orders = items.agg(F.countDistinct("order_id")).scalar()
     return _with_both(pairs, popular, "orders").withColumn("all_orders", all_orders)
 
 
 def pair_affinity(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     """Products that are bought together. ``lift`` is how much more often than by chance."""
+    items = materialize(lines.select("order_id", "product_id").distinct())
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     lift = F.col("orders_together").cast("double") * F.col("all_orders") / by_chance
-    return _pair_statistics(lines, min_orders).select(
+    return _pair_statistics(items, min_orders).select(
         *_PAIR, "orders_together", "orders_a", "orders_b", lift.alias("lift")
     )
 
 
 def bundle_groups(lines: DataFrame, min_orders: int = 5, min_lift: int = 3) -> DataFrame:
     """Every product with the group that chains of strong co-purchase put it in, and the group's profit."""
-    items = materialize(lines.select("order_id", "product_id", line_measures(MONEY)["gross_profit"].alias("profit")))
+    priced = lines.withColumns(line_measures(MONEY))
+    items = materialize(priced.groupBy("order_id", "product_id").agg(*totals("gross_profit")))
     observed = F.col("orders_together").cast("decimal(19,0)") * F.col("all_orders")
     by_chance = F.col("orders_a").cast("decimal(19,0)") * F.col("orders_b")
     links = _pair_statistics(items, min_orders).where(observed >= by_chance * min_lift)
     linked = connected_components(links, *_PAIR).toDF("product_id", "group_id")
     products = (
         items.groupBy("product_id")
-        .agg(total("profit").alias("product_profit"))
+        .agg(total("gross_profit").alias("product_profit"))
         .join(linked, "product_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "product_id"))
     )

@@ -22,20 +22,28 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
 
 
+def _unpartitioned(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows with the key derived anew, so that Spark no longer takes them as partitioned by it."""
+    return rows.withColumn(key, F.greatest(key, key))
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table that has one row per value of ``key``.
 
     Spark broadcasts the table if it measures it to be small. Otherwise adaptive execution splits hot
-    keys over many tasks, but only if both sides come straight from a shuffle, and a table that was just
-    grouped by the key would keep that partitioning instead. Deriving the key anew prevents this.
+    keys over many tasks, but only if both sides come straight from a shuffle, which a table that was
+    just grouped by the key would skip.
     """
-    return rows.join(table.withColumn(key, F.greatest(key, key)), key, how)
+    return rows.join(_unpartitioned(table, key), key, how)
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have one of the distinct values in the single column of ``keys``."""
+    """The rows that have one of the distinct values in the single column of ``keys``.
+
+    A later aggregate can't lean on this join's partitioning, which would tie a hot key to one task.
+    """
     [key] = keys.columns
-    return lookup(rows, keys, key, "left_semi")
+    return _unpartitioned(lookup(rows, keys, key, "left_semi"), key)
 
 
 def never_broadcast(expanded: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginmill.functions.text import identifier, is_filled
 from marginmill.operators.cleansing import rules_for
-from marginmill.operators.joins import lookup
+from marginmill.operators.joins import matching
 from marginmill.schemas import WAREHOUSE_SOURCES, Kind, Source
 from marginmill.scratch import materialize
 
@@ -19,6 +19,9 @@ from marginmill.scratch import materialize
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
+# Checking a record costs far more than finding it, so a long file is checked in chunks by many tasks.
+_RECORDS_PER_CHUNK = 1000
+
 
 def _unquoted(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 1 - field.endswith('"').cast("int"))
@@ -55,6 +58,7 @@ def _records(files: DataFrame, sources: Sequence[Source]) -> DataFrame:
         .withColumn("file_fault", file_fault)
         .withColumns({name: F.array_position("header", name).cast("int") - 1 for name in names})
         .select("file_id", "source_name", "file_fault", *names, F.posexplode(body).alias("record_no", "record"))
+        .repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_CHUNK))
         .withColumn("cells", _fields(F.col("record")))
         .select(
             "file_id",
@@ -121,4 +125,4 @@ def read_uploads(files: DataFrame, source: Source) -> DataFrame:
     )
     accepted = _verdicts(records).where(F.col("verdict") == "ok")
     kept = records.where(F.col("outcome") == "kept").drop("record_id", "outcome")
-    return lookup(kept, accepted, "file_id", "left_semi")
+    return matching(kept, accepted.select("file_id"))

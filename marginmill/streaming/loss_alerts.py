@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marginmill.functions.dates import epoch
 from marginmill.functions.money import MONEY, totals
 from marginmill.functions.pricing import line_measures
 from marginmill.operators.cleansing import valid_rows
@@ -19,7 +20,7 @@ _FIGURES = f"order_line_count bigint, net_revenue {MONEY}, gross_profit {MONEY}"
 
 def first_versions(lines: DataFrame) -> DataFrame:
     """One row per line id: the first received, and among those the one with the greatest values."""
-    earliness = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") - F.col(RECEIVED_AT)
+    earliness = epoch() - F.col(RECEIVED_AT)
     version = F.struct(earliness.alias("earliness"), *ORDER_LINES.columns[1:], RECEIVED_AT)
     first = lines.groupBy(ORDER_LINES.key).agg(F.max(version).alias("first"))
     return first.select(ORDER_LINES.key, "first.*").drop("earliness")

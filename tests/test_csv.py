@@ -1,7 +1,9 @@
 import csv
 import gzip
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from marginmill.errors import MissingInput
 from marginmill.jobs.exports import export_sources
@@ -37,6 +39,29 @@ def test_awkward_text_is_read_unchanged(spark, tmp_path, line_ending):
     assert as_tuples(read_source(spark, str(tmp_path), REGIONS).select(REGIONS.columns)) == rows
 
 
+@pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("has_line_breaks", [False, True])
+def test_a_large_file_is_shared_among_tasks_only_where_that_is_safe(spark, tmp_path, line_ending, has_line_breaks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    names = [name for name in AWKWARD_NAMES if has_line_breaks or line_ending not in name]
+    rows = [(f"R{n:03}", name, name) for n, name in enumerate(names * 5)]
+    with open(tmp_path / "regions.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=line_ending).writerows([REGIONS.columns, *rows])
+    regions = read_source(session, str(tmp_path), REGIONS, large_file_bytes=1000)
+    assert as_tuples(regions.select(REGIONS.columns)) == rows
+    assert (regions.select(F.spark_partition_id()).distinct().count() == 1) == has_line_breaks
+
+
+def test_without_stamps_the_file_written_last_wins(spark, tmp_path):
+    (tmp_path / "regions").mkdir()
+    for name, written in (("Old", 1_600_000_000), ("New", 1_700_000_000)):
+        path = tmp_path / "regions" / f"{name}.csv"
+        path.write_text(f"region_id,region_name,country\nR1,{name},Aland\n")
+        os.utime(path, (written, written))
+    assert as_text(stage(read_source(spark, str(tmp_path), REGIONS), REGIONS)) == ["R1 New Aland 2023-11-14 22:13:20 2"]
+
+
 @pytest.mark.parametrize(
     ("content", "message"), [(None, "is missing"), ("", "or empty"), ("region_id,country\n", "no column region_name")]
 )

@@ -7,6 +7,7 @@ import pytest
 
 from marginmill import files
 from marginmill.operators import metrics, products, uploads
+from marginmill.operators.joins import matching
 from marginmill.plans import staging
 from marginmill.schemas import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, REGIONS
 from marginmill.scratch import materialize, scratch_path, scratch_scope
@@ -46,6 +47,13 @@ def test_every_hot_join_key_is_split(skewed):
     assert split_keys >= {"customer_id", "product_id", "order_id"}
 
 
+def test_rows_picked_by_a_hot_key_are_reduced_before_they_meet(skewed):
+    lines = skewed.staged(ORDER_LINES)
+    picked = matching(lines, skewed.staged(PRODUCTS).select("product_id"))
+    plan = executed_plan(picked.groupBy("product_id").count())
+    assert plan.index("Exchange") < plan.index("partial_count")
+
+
 def test_counting_distinct_orders_adds_no_shuffle_of_the_lines(spread_out, awkward_dir):
     sales = Star.read(spread_out, awkward_dir).sales
     assert executed_plan(metrics.order_totals(sales)).count("Exchange") == executed_plan(sales).count("Exchange")
