@@ -25,6 +25,11 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(r"^(19|20)\d\d-\d\d-\d\d\z"), text.try_cast("date"))
 
 
+def within_calendar(day: Column) -> Column:
+    """Any day, moved no further than needed to lie among or just after the days that ``parse_day`` gives."""
+    return F.greatest(F.lit("1900-01-01").cast("date"), F.least(day, F.lit("2100-01-01").cast("date")))
+
+
 def date_form(text: Column) -> Column:
     """The name of the entry in ``DATE_FORMS`` that the text is written in, else null."""
     return F.coalesce(*[F.when(text.rlike(pattern), name) for name, pattern in DATE_FORMS.items()])

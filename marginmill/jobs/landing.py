@@ -50,7 +50,7 @@ class LandingZone:
         new = {batch: rows for batch, rows in offered.items() if batch not in landed}
         if new:
             writer = batched.where(F.col("batch_id").isin(*new)).write.mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path(source))
+            writer.option("partitionOverwriteMode", "DYNAMIC").partitionBy("batch_id").parquet(self.path(source))
             self._journal(source).append(batches=new)
         return sorted(new)
 

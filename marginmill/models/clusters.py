@@ -1,7 +1,5 @@
 """Behavioural customer groups from recency, frequency, spend and use of discounts."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,7 +9,7 @@ from marginmill.operators.customers import customer_metrics
 from marginmill.scratch import materialize
 
 _CUSTOMERS_PER_TASK = 50_000
-_MAX_TASKS = 20_000
+_MIN_TASKS, _MAX_TASKS = 8, 20_000
 
 
 def _profiles(sales: DataFrame) -> DataFrame:
@@ -43,7 +41,7 @@ def customer_clusters(sales: DataFrame, clusters: int = 5, seed: int = 42) -> Da
         return profiles.withColumn("cluster_id", F.lit(0))
 
     # k-means picks its start by position, so the layout must follow from the customers alone.
-    tasks = min(math.ceil(profiles.count() / _CUSTOMERS_PER_TASK), _MAX_TASKS)
+    tasks = min(_MIN_TASKS + profiles.count() // _CUSTOMERS_PER_TASK, _MAX_TASKS)
     points = (
         profiles.repartition(tasks, "customer_id")
         .sortWithinPartitions("customer_id")

@@ -1,5 +1,6 @@
 """Session settings, and running independent Spark actions side by side."""
 
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +24,11 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# Beyond this many shuffle partitions Spark records only the mean size of their blocks, which hides hot
+# keys from adaptive execution. This setting keeps the outliers, but can only be given at start-up.
+_EXACTLY_MEASURED_PARTITIONS = 2000
+_OUTLIER_SETTING, _OUTLIER_FACTOR = "spark.shuffle.accurateBlockSkewedFactor", "5"
+
 CONCURRENT_ACTIONS = 8
 
 
@@ -31,6 +37,9 @@ def tune(spark: SparkSession) -> SparkSession:
     for key, value in TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions > _EXACTLY_MEASURED_PARTITIONS and spark.conf.get(_OUTLIER_SETTING, None) is None:
+        warnings.warn(f"start Spark with {_OUTLIER_SETTING}={_OUTLIER_FACTOR}, or hot join keys won't be split")
     return spark
 
 
@@ -41,7 +50,7 @@ def is_single_process(spark: SparkSession) -> bool:
 
 def get_session() -> SparkSession:
     """The active session, or a new one as configured by ``spark-submit``."""
-    return tune(SparkSession.builder.appName("marginmill").getOrCreate())
+    return tune(SparkSession.builder.appName("marginmill").config(_OUTLIER_SETTING, _OUTLIER_FACTOR).getOrCreate())
 
 
 @contextmanager

@@ -42,7 +42,7 @@ TABLES = {
 def write_fact(fact: DataFrame, path: str) -> None:
     """Store the fact by month. Rebalancing gives few files for quiet months and many for busy ones."""
     by_month = fact.withColumn("year_month_key", month_key("order_date")).hint("rebalance", "year_month_key")
-    writer = by_month.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = by_month.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
     writer.partitionBy("year_month_key").parquet(path)
 
 

@@ -1,10 +1,11 @@
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from marginmill.operators.joins import as_of_join, interval_join
-from tests.support import frame
+from marginmill.operators.pricing import list_price_history
+from tests.support import as_text, frame
 
 
 def test_as_of_join_finds_the_value_in_force(spread_out):
@@ -25,6 +26,18 @@ def test_as_of_join_finds_the_value_in_force(spread_out):
         assert value == max((change.toordinal() for change in changes.get(key, ()) if change <= day), default=None)
 
 
+def test_a_list_price_applies_from_the_next_midnight_and_stray_stamps_stay_within_the_calendar(spark):
+    stamps = [datetime(1, 1, 2), datetime(1800, 1, 1), datetime(2024, 5, 1), datetime(2024, 5, 1, 0, 1), datetime.max]
+    versions = [("P", stamp, price) for price, stamp in enumerate(stamps)]
+    schema = "product_id string, received_at timestamp_ntz, unit_price int"
+    assert as_text(list_price_history(frame(spark, versions, schema))) == [
+        "P 1900-01-01 1",
+        "P 2024-05-01 2",
+        "P 2024-05-02 3",
+        "P 2100-01-01 4",
+    ]
+
+
 def test_interval_join_handles_intervals_far_shorter_and_longer_than_a_cell(spread_out):
     edges = [0, 1, 2, 5, 400_000, 400_001, 400_010]
     intervals = list(zip(edges, edges[1:]))

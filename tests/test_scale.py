@@ -84,6 +84,12 @@ def test_tuning_leaves_chosen_settings_alone(spark):
     assert {key: session.conf.get(key) for key in TUNING} == TUNING | {setting: "false"}
 
 
+def test_a_session_that_would_hide_hot_keys_gets_a_warning():
+    settings = TUNING | {"spark.sql.shuffle.partitions": "2001"}
+    with pytest.warns(UserWarning, match="accurateBlockSkewedFactor"):
+        tune(SimpleNamespace(conf=settings))
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in name for name in materialize(spark.range(3)).inputFiles())
