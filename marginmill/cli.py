@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginmill.errors import DataError
 from marginmill.jobs import checks, views
-from marginmill.jobs.database import load_staging
+from marginmill.jobs.database import copy_warehouse
 from marginmill.jobs.exports import export_marts, export_sources
 from marginmill.jobs.incremental import IncrementalFact
 from marginmill.jobs.landing import LandingZone
@@ -116,9 +116,9 @@ def _export_sources(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export_database(spark: SparkSession, args: Namespace) -> None:
-    """Copy a warehouse's five staging tables into a relational database."""
+    """Copy a warehouse's ten tables into a relational database."""
     database = Database(spark, args.url, batch_size=args.batch_size, connections=args.connections)
-    _show(load_staging(database, Warehouse.open(spark, args.warehouse).staging))
+    _show(copy_warehouse(database, Warehouse.open(spark, args.warehouse)))
 
 
 def _summary(spark: SparkSession, args: Namespace) -> None:

@@ -1,4 +1,7 @@
-"""Cleaning text, and reading numbers from it."""
+"""Cleaning text, and reading numbers from it.
+
+These run on every cell of every source, so several first try a cheap test that settles the usual case.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,9 +11,14 @@ def _null_if_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def is_filled(text: Column | str) -> Column:
+def is_filled(text: str) -> Column:
     """Neither null nor only spaces."""
-    return F.isnotnull(text) & (F.trim(text) != "")
+    return F.isnotnull(text) & ((F.col(text) >= "!") | (F.trim(text) != ""))
+
+
+def is_short_ascii(text: str, most: int) -> Column:
+    """At most this many characters, none of which gets longer in upper case."""
+    return (F.octet_length(text) <= most) & (F.length(text) == F.octet_length(text))
 
 
 def trimmed(text: Column | str) -> Column:
@@ -44,4 +52,6 @@ def parse_number(text: Column) -> Column:
     Non-zero digits beyond the third place become a single 1, so that a value just above a tie stays
     above it however long its tail is.
     """
-    return F.regexp_replace(text, r"(?<=\.\d{3})0*+[1-9]\d*+", "1").try_cast("decimal(18,4)")
+    shortened = F.regexp_replace(text, r"(?<=\.\d{3})0*+[1-9]\d*+", "1")
+    has_long_tail = F.length(F.substring_index(text, ".", -1)) > 4
+    return F.when(has_long_tail, shortened).otherwise(text).try_cast("decimal(18,4)")

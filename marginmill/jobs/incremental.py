@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginmill.functions.money import or_zero
+from marginmill.jobs.views import ViewInputs
 from marginmill.operators.cleansing import latest_versions, stage
 from marginmill.operators.facts import FACT_COLUMNS, sales_fact
 from marginmill.operators.joins import matching, union_all
@@ -38,7 +39,7 @@ def staging_table(spark: SparkSession, root: str, source: Source) -> BatchTable:
     return BatchTable(spark, folder, source.staged_schema, partial(latest_versions, source=source))
 
 
-def compare(before: DataFrame, after: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def _compare(before: DataFrame, after: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Each key's ``before`` and ``after`` values as structs, and the ``merge_action`` between them."""
     old, new = F.col("before"), F.col("after")
     action = (
@@ -85,7 +86,7 @@ class StoredDimension:
         """Every member after a batch, with its key before and what the batch did to it."""
         attributes = self.source.columns[1:]
         before, after = self.table.read(batch - 1), self.table.read(batch)
-        return compare(before, after, self.source.key, [self.key, *attributes]).select(
+        return _compare(before, after, self.source.key, [self.key, *attributes]).select(
             self.source.key,
             f"after.{self.key}",
             F.col(f"before.{self.key}").alias("previous_key"),
@@ -112,6 +113,12 @@ class IncrementalFact:
     def read(self) -> DataFrame:
         return self.fact.read().select(*FACT_COLUMNS)
 
+    def view_inputs(self) -> ViewInputs:
+        """The fact and its dimensions as of the last finished merge, for ``views.build_views``."""
+        batch = self.fact.last_batch()
+        dimensions = [dim.table.read(batch).select(dim.key, *dim.source.columns) for dim in self.dimensions.values()]
+        return ViewInputs(*concurrently(self.spark, materialize, [self.fact.read(batch), *dimensions]))
+
     def merge(self, extracts: Extracts) -> int:
         """Apply the inserts, updates and deletes that a delivery causes, and return its batch number."""
         batch = self.fact.last_batch() + 1
@@ -151,7 +158,7 @@ class IncrementalFact:
         keys = [dimension.keys(batch) for dimension in self.dimensions.values()]
         before, after = self.fact.read(batch - 1, line_ids), sales_fact(lines, orders, *keys)
         return (
-            compare(before, after, "order_line_id", list(FACT_COLUMNS[1:]))
+            _compare(before, after, "order_line_id", list(FACT_COLUMNS[1:]))
             .where(F.col("merge_action") != "unchanged")
             .select("order_line_id", "after.*", F.isnull("after").alias("is_deleted"))
         )

@@ -30,36 +30,39 @@ class _Cell(NamedTuple):
 
 def _text_cell(field: Field) -> _Cell:
     value = F.upper(F.trim(field.name)) if field.kind is Kind.ID else F.trim(field.name)
-    return _Cell(value, {"oversize": F.length(value) <= field.size} if field.size else {})
-
-
-def _number_cell(field: Field, raw_type: str) -> _Cell:
-    whole = field.kind is Kind.QUANTITY
-    number, conditions = F.col(field.name), {}
-    if raw_type == field.staged_type:
-        return _Cell(number, conditions)
-    if raw_type == "string":
-        written = F.trim(field.name)
-        number = text.parse_number(written)
-        conditions["bad_number"] = text.is_whole_number(written) if whole else text.is_number(written)
-    elif whole:
-        conditions["bad_number"] = number % 1 == 0
-    if whole:
-        conditions["oversize"] = number.try_cast("int").isNotNull()
-    else:
-        conditions["oversize"] = (F.abs(number) < 10 ** (field.size - 2) - Decimal("0.005")).eqNullSafe(True)
-        number = F.bround(number, 2)
-    return _Cell(number.try_cast(field.staged_type), conditions)
+    if field.size is None:
+        return _Cell(value, {})
+    return _Cell(value, {"oversize": text.is_short_ascii(field.name, field.size) | (F.length(value) <= field.size)})
+
+
+def _typed_number_cell(field: Field, number: Column) -> _Cell:
+    if field.kind is Kind.QUANTITY:
+        quantity = number.try_cast("int")
+        return _Cell(quantity, {"bad_number": number == F.floor(number), "oversize": quantity.isNotNull()})
+    fits = F.abs(number) < 10**field.whole_digits - Decimal("0.005")
+    return _Cell(F.bround(number, 2).try_cast(field.staged_type), {"oversize": fits.eqNullSafe(True)})
+
+
+def _written_number_cell(field: Field) -> _Cell:
+    written = F.trim(field.name)
+    value, conditions = _typed_number_cell(field, text.parse_number(written))
+    is_readable = text.is_whole_number if field.kind is Kind.QUANTITY else text.is_number
+    is_short = F.length(F.substring_index(field.name, ".", 1)) < field.whole_digits
+    return _Cell(value, {"bad_number": is_readable(written), "oversize": is_short | conditions["oversize"]})
 
 
 def _cell(field: Field, raw_type: str) -> _Cell:
     if field.kind is Kind.DATE:
         day = parse_day(F.trim(field.name))
         return _Cell(day, {"bad_date": day.isNotNull()})
-    is_number = field.kind in (Kind.QUANTITY, Kind.AMOUNT)
-    value, conditions = _number_cell(field, raw_type) if is_number else _text_cell(field)
+    if field.kind in (Kind.ID, Kind.TEXT):
+        value, conditions = _text_cell(field)
+    elif raw_type == "string":
+        value, conditions = _written_number_cell(field)
+    else:
+        value, conditions = _typed_number_cell(field, F.col(field.name))
     filled = text.is_filled(field.name) if raw_type == "string" else F.isnotnull(field.name)
-    conditions = {reason: ~filled | condition for reason, condition in conditions.items()}
+    conditions = {reason: condition | ~filled for reason, condition in conditions.items()}
     if field.default is None:
         return _Cell(value, {**conditions, "missing_value": filled})
     return _Cell(F.when(filled, value).otherwise(F.lit(field.default).cast(field.staged_type)), conditions)

@@ -66,7 +66,7 @@ def staging_database_load(
     """Insert the five staging tables into the database at a JDBC ``url``, and confirm what arrived."""
     url = url or spark.conf.get(URL_SETTING, None)
     with nullcontext(url) if url else embedded_database(spark) as url:
-        return database.load_staging(Database(spark, url, batch_size=batch_size), Star.read(spark, data_dir).staging)
+        return database.copy_staging(Database(spark, url, batch_size=batch_size), Star.read(spark, data_dir).staging)
 
 
 def mart_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -28,6 +28,11 @@ class Field:
     default: str | None = None
     public: bool = True
 
+    @property
+    def whole_digits(self) -> int:
+        """The most digits that a number can have before its point."""
+        return 10 if self.kind is Kind.QUANTITY else self.size - 2
+
     @property
     def staged_type(self) -> str:
         types = {Kind.DATE: "date", Kind.QUANTITY: "int", Kind.AMOUNT: f"decimal({self.size},2)"}

@@ -12,6 +12,8 @@ from marginmill import files
 from marginmill.operators.joins import matching
 from marginmill.session import small_frame
 
+SNAPSHOT_EVERY = 20
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -19,14 +21,13 @@ class BatchTable:
 
     Writing a batch again replaces its folder, and a batch reads only the batches before it, so replaying
     one after a stop changes nothing. ``combine`` must accept its own output mixed with later changes:
-    every ``snapshot_every`` batches its result is stored, and readers skip all that this covers.
+    every ``SNAPSHOT_EVERY`` batches its result is stored, and readers skip all that this covers.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     combine: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 20
 
     def _finished(self, kind: str, through: float) -> list[int]:
         markers = files.glob(self.spark, f"{self.folder}/{kind}-*/_SUCCESS")
@@ -48,7 +49,7 @@ class BatchTable:
 
     def write(self, batch: int, changes: DataFrame) -> DataFrame:
         """Store a batch's changes, one row per key, and return them. All earlier batches must be final."""
-        if batch and batch % self.snapshot_every == 0 and batch - 1 not in self._finished("snapshot", batch):
+        if batch and batch % SNAPSHOT_EVERY == 0 and batch - 1 not in self._finished("snapshot", batch):
             self._write(f"snapshot-{batch - 1}", self.read(batch - 1))
         self._write(f"batch-{batch}", changes)
         return self.written_in(batch)

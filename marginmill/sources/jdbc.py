@@ -5,13 +5,14 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from marginmill.errors import MissingInput
-from marginmill.schemas import Field, Kind, Source
+from marginmill.schemas import ALL_SOURCES
 from marginmill.session import is_single_process
 
 log = logging.getLogger(__name__)
@@ -19,6 +20,10 @@ log = logging.getLogger(__name__)
 DEFAULT_BATCH_SIZE = 5000
 URL_SETTING = "spark.marginmill.jdbc.url"
 
+# Text from a source keeps its declared size in every table; all other text is a short label.
+_DECLARED_SIZES = {column.name: column.size for source in ALL_SOURCES for column in source.public.fields}
+_LABEL_SIZE = 50
+
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[str]:
@@ -37,15 +42,22 @@ def embedded_database(spark: SparkSession) -> Iterator[str]:
             connect(f"{url};drop=true")
 
 
-def key_ranges(key: str, split_points: Sequence[str]) -> list[str]:
+def _key_ranges(key: str, split_points: Sequence[str | int]) -> list[str]:
     """Conditions of which every key meets exactly one, in whatever order the database sorts text."""
-    # Split points are only a hint, so those that could need quoting are passed over.
-    points = [point for point in split_points if point.isascii() and point.replace("-", "").isalnum()]
-    passed = [f"{key} >= '{point}'" for point in points]
-    ranges = [[*passed[:position], f"{key} < '{point}'"] for position, point in enumerate(points)]
+    # Split points are only a hint, so those that could need escaping are passed over.
+    points = [repr(point) for point in split_points if str(point).replace("-", "").encode().isalnum()]
+    passed = [f"{key} >= {point}" for point in points]
+    ranges = [[*passed[:position], f"{key} < {point}"] for position, point in enumerate(points)]
     return [" AND ".join(conditions) or "1 = 1" for conditions in (*ranges, passed)]
 
 
+def _column_type(name: str, data_type: str, is_derby: bool) -> str:
+    if data_type != "string":
+        return data_type
+    # Derby measures text in UTF-16 units, of which a character can take two.
+    return f"varchar({_DECLARED_SIZES.get(name, _LABEL_SIZE) * (2 if is_derby else 1)})"
+
+
 @dataclass(frozen=True)
 class Database:
     """A database that every executor can reach. ``properties`` go to its JDBC connector."""
@@ -69,45 +81,47 @@ class Database:
         finally:
             connection.close()
 
-    def _column_type(self, column: Field) -> str:
-        if column.kind not in (Kind.ID, Kind.TEXT):
-            return column.staged_type
-        # Derby measures text in UTF-16 units, of which a character can take two.
-        return f"varchar({column.size * (2 if self.url.startswith('jdbc:derby:') else 1)})"
+    @cached_property
+    def _quote_mark(self) -> str:
+        with self._connection() as connection:
+            return connection.getMetaData().getIdentifierQuoteString()
+
+    def _quoted(self, column: str) -> str:
+        return f"{self._quote_mark}{column}{self._quote_mark}"
 
-    def recreate(self, table: str, source: Source) -> None:
-        """Leave an empty table with the source's types and lengths, no nulls, and its id as primary key."""
-        columns = ", ".join(f"{column.name} {self._column_type(column)} NOT NULL" for column in source.fields)
+    def recreate(self, table: str, like: DataFrame, key: str) -> None:
+        """Leave an empty table with a frame's columns, all of them required, and ``key`` as primary key."""
+        is_derby = self.url.startswith("jdbc:derby:")
+        columns = [f"{self._quoted(name)} {_column_type(name, kind, is_derby)} NOT NULL" for name, kind in like.dtypes]
         with self._connection() as connection:
             metadata, statement = connection.getMetaData(), connection.createStatement()
             stored_name = table.upper() if metadata.storesUpperCaseIdentifiers() else table
             if metadata.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None).next():
                 statement.execute(f"DROP TABLE {table}")
-            statement.execute(f"CREATE TABLE {table} ({columns}, PRIMARY KEY ({source.key}))")
+            statement.execute(f"CREATE TABLE {table} ({', '.join(columns)}, PRIMARY KEY ({self._quoted(key)}))")
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert in batches; each task's rows are one transaction."""
         writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
         writer.jdbc(self.url, table, "append", dict(self.properties))
 
-    def replace(self, table: str, source: Source, rows: DataFrame) -> None:
+    def replace(self, table: str, rows: DataFrame, key: str) -> None:
         """Make the table hold exactly ``rows``. Each connection fills its own range of the key, in order.
 
         A task whose executor is lost just after it commits is run again and then breaks the primary
         key, so a failed insert starts over from an empty table.
         """
-        ranges = rows.select(source.columns).repartitionByRange(self.connections, source.key)
+        ranges = rows.repartitionByRange(self.connections, key).sortWithinPartitions(key)
         for attempt in range(1, self.attempts + 1):
-            self.recreate(table, source)
+            self.recreate(table, rows, key)
             try:
-                return self.append(table, ranges.sortWithinPartitions(source.key))
+                return self.append(table, ranges)
             except (Py4JJavaError, PySparkException):
                 if attempt == self.attempts:
                     raise
                 log.warning("insert into %s failed on attempt %d; starting over", table, attempt)
 
-    def read(self, table: str, key: str, split_points: Sequence[str]) -> DataFrame:
+    def read(self, table: str, key: str, split_points: Sequence[str | int]) -> DataFrame:
         """Read a table with one task for each range of ``key`` between the split points."""
-        ranges = key_ranges(key, split_points)
-        rows = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=dict(self.properties))
-        return rows.toDF(*[name.lower() for name in rows.columns])
+        ranges = _key_ranges(self._quoted(key), split_points)
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=dict(self.properties))

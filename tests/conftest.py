@@ -63,6 +63,12 @@ def spread_out(spark):
     return session
 
 
+@pytest.fixture
+def frequent_snapshots(monkeypatch):
+    """Make the third batch of any table build on a snapshot."""
+    monkeypatch.setattr("marginmill.sources.batch_table.SNAPSHOT_EVERY", 2)
+
+
 @pytest.fixture(scope="session")
 def large_sales(spark, sample_data):
     """Enough sales for estimates and models to show their accuracy."""

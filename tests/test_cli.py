@@ -71,7 +71,8 @@ def test_the_summary_comes_with_its_sections(spark, sources, tmp_path):
 def test_the_database_export_confirms_what_arrived(spark, warehouse, capsys):
     with embedded_database(spark) as url:
         assert run("export-database", warehouse, url, "--batch-size", 2) == 0
-    assert "LN7" in capsys.readouterr().out
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert all(f"|{table}|7|LN1|LN7|492.59|" in shown for table in ("stg_order_lines", "fact_sales"))
 
 
 def test_the_other_commands_show_their_results(sources, warehouse, example_dir, tmp_path, capsys):

@@ -4,6 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from marginmill.jobs.database import copy_table
+from marginmill.operators.dimensions import date_dimension
 from marginmill.schemas import CUSTOMERS, ORDER_LINES, REGIONS
 from marginmill.sources.jdbc import Database, embedded_database
 from marginmill.star import Star
@@ -16,17 +17,28 @@ def database(spark):
         yield Database(spark, url, batch_size=7)
 
 
+def staged_rows(spark, data_dir, source):
+    return Star.read(spark, data_dir).staged(source).select(source.columns)
+
+
 @pytest.mark.parametrize("source", [REGIONS, CUSTOMERS, ORDER_LINES], ids=lambda source: source.name)
 def test_values_arrive_unchanged_and_replace_earlier_rows(spark, database, example_dir, awkward_dir, source):
     for data_dir in (example_dir, awkward_dir):
-        staged = Star.read(spark, data_dir).staged(source)
-        assert_same_rows(copy_table(database, source, staged), staged)
+        staged = staged_rows(spark, data_dir, source)
+        assert_same_rows(copy_table(database, source.staging_table, staged), staged)
+
+
+def test_a_table_with_a_numeric_key_and_reserved_column_names_is_read_back_by_several_tasks(spark, database):
+    days = date_dimension(spark.range(500).selectExpr("date_add('1999-06-01', int(id)) AS order_date"))
+    arrived = copy_table(database, "dim_date", days)
+    assert_same_rows(arrived, days)
+    assert arrived.selectExpr("spark_partition_id()").distinct().count() == database.connections
 
 
 def test_the_database_enforces_the_primary_key(spark, database, example_dir):
-    regions = Star.read(spark, example_dir).staged(REGIONS).select(REGIONS.columns)
+    regions = staged_rows(spark, example_dir, REGIONS)
     with pytest.raises(Py4JJavaError, match="duplicate key"):
-        database.replace("stg_regions", REGIONS, regions.union(regions).coalesce(1))
+        database.replace("stg_regions", regions.union(regions), "region_id")
 
 
 def test_a_task_that_commits_twice_does_not_fail_the_copy(spark, database, example_dir, monkeypatch):
@@ -38,11 +50,11 @@ def test_a_task_that_commits_twice_does_not_fail_the_copy(spark, database, examp
         append(self, table, rows)
 
     monkeypatch.setattr(Database, "append", append_twice_at_first)
-    staged = Star.read(spark, example_dir).staged(REGIONS)
-    assert_same_rows(copy_table(database, REGIONS, staged), staged)
+    staged = staged_rows(spark, example_dir, REGIONS)
+    assert_same_rows(copy_table(database, "stg_regions", staged), staged)
 
 
 def test_split_points_in_any_order_read_each_row_once(spark, database, awkward_dir):
-    staged = Star.read(spark, awkward_dir).staged(CUSTOMERS)
-    copy_table(database, CUSTOMERS, staged)
+    staged = staged_rows(spark, awkward_dir, CUSTOMERS)
+    copy_table(database, "stg_customers", staged)
     assert_same_rows(database.read("stg_customers", "customer_id", ["C4", "C2", "C2", "it's", "C7"]), staged)

@@ -5,6 +5,7 @@ import shutil
 import pytest
 
 from marginmill.jobs.incremental import IncrementalFact, StoredDimension
+from marginmill.jobs.views import build_views
 from marginmill.operators.cleansing import stage
 from marginmill.plans.warehouse import dim_customer_upsert
 from marginmill.schemas import CUSTOMER_DIM, CUSTOMERS, DIMENSIONS
@@ -14,12 +15,14 @@ from marginmill.star import Star
 from tests.datasets import STAMP, worked_example, write_tables
 from tests.support import as_text, as_tuples, assert_same_rows, frame
 
+pytestmark = pytest.mark.usefixtures("frequent_snapshots")
+
 KEYS = [dimension.key for dimension in DIMENSIONS]
 
 
 def test_batches_can_be_replayed_read_as_of_and_replaced_by_snapshots(spark, tmp_path):
     def table(folder):
-        return BatchTable(spark, str(folder), "key string, amount bigint", summed(["key"]), snapshot_every=2)
+        return BatchTable(spark, str(folder), "key string, amount bigint", summed(["key"]))
 
     counts = table(tmp_path / "all")
     assert (counts.last_batch(), counts.read().count()) == (-1, 0)
@@ -79,6 +82,9 @@ def test_late_master_rows_bring_in_old_lines_and_corrected_headers_move_them(spa
         "LN6 insert 2024-01-07 None",
         "LN7 insert 2024-01-07 None",
     ]
+    [regions] = build_views(fact.view_inputs(), ["mart_region_profitability"]).values()
+    revenue = regions.groupBy("region_key", "region_name").sum("net_revenue")
+    assert as_text(revenue) == ["1 North 1100.00", "2 South 99.60"]
 
 
 def test_new_customers_are_numbered_after_the_existing_ones(spark, sample_data):

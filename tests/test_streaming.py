@@ -22,6 +22,8 @@ from marginmill.streaming.unmatched_lines import UnmatchedLines
 from tests.datasets import arrow_table, awkward
 from tests.support import as_tuples, assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("frequent_snapshots")
+
 WAVES = 3
 
 
