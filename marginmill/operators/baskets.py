@@ -69,10 +69,10 @@ def _count_pairs_by_block(items: DataFrame, block_size: int) -> DataFrame:
 def frequent_pairs(items: DataFrame, min_orders: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Exactly the product pairs that share at least ``min_orders`` orders, with ``orders_together``.
 
-    ``items`` holds distinct ``order_id`` and ``product_id``. So that giant baskets aren't expanded, and
-    as in the prefix filter of set-similarity joins (Chaudhuri et al., ICDE 2006), each product is held
-    back from its ``min_orders - 1`` largest baskets: a frequent pair still meets in the smallest basket
-    it shares. Pairs that met are then looked up in the baskets from which either was held back.
+    ``items`` holds distinct ``order_id`` and ``product_id``. To avoid expanding giant baskets, each
+    product is held back from its ``min_orders - 1`` largest ones, as in the prefix filter of
+    set-similarity joins (Chaudhuri et al., ICDE 2006): a frequent pair still meets in the smallest basket
+    that it shares. Pairs that met are then looked up in the baskets from which either was held back.
     """
     sizes = items.groupBy("order_id").agg(F.count("*").alias("basket_size")).where("basket_size > 1")
     sized = materialize(lookup(items, sizes, "order_id"))

@@ -10,7 +10,7 @@ import pytest
 from marginmill.operators import sampling, sketches
 from marginmill.operators.metrics import with_year_and_quarter
 from marginmill.plans import estimates
-from marginmill.schemas import ORDER_LINES, PRODUCTS
+from marginmill.schemas import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS
 from marginmill.star import Star
 from tests.support import as_tuples, frame
 
@@ -83,6 +83,26 @@ def test_draws_depend_on_the_seed_and_not_on_partitioning(spark, spread_out):
     assert sample == draws(spread_out, 1) != draws(spark, 2)
 
 
+def test_comparison_customers_are_drawn_about_as_often_as_expected(spark, sample_data):
+    data_dir = str(sample_data / "sf0.01")
+    star = Star.read(spark, data_dir)
+    ordering = star.staged(ORDERS).join(star.staged(CUSTOMERS), "customer_id")
+    customers = ordering.groupBy("customer_id", "join_date").count().collect()
+    draws = estimates.eligible_customer_sample(spark, data_dir).collect()
+    assert all(row.drawn_join_date <= row.order_date for row in draws)
+    expected = Counter()
+    for day, orders in Counter(row.order_date for row in draws).items():
+        eligible = [(customer, joined, weight) for customer, joined, weight in customers if joined <= day]
+        per_weight = orders / sum(weight for _, _, weight in eligible)
+        for customer, joined, weight in eligible:
+            expected[customer] += per_weight * weight
+            expected[day.year, joined.year] += per_weight * weight
+    drawn = Counter(row.drawn_customer_id for row in draws)
+    drawn.update((row.order_date.year, row.drawn_join_date.year) for row in draws)
+    assert set(drawn) <= set(expected)
+    assert all(abs(drawn[group] - mean) <= 10 + 6 * math.sqrt(mean) for group, mean in expected.items())
+
+
 def test_eligible_draws_follow_the_weights_of_those_who_had_joined(spark, spread_out):
     days = (date(2019, 12, 31), date(2020, 1, 1), date(2021, 12, 31), date(2022, 1, 1))
     members = [("a", 1, days[1]), ("b", 3, days[1]), ("c", 96, days[3]), ("d", 0, days[0])]
