@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -56,3 +56,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     are planned.
     """
     return store(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return store(steps(), path)
