@@ -41,7 +41,8 @@ def with_position(carried: DataFrame, group: str, draw: Column, slices: Column,
     totals of the ranges before them. So no task holds a whole group, and the result doesn't depend on
     ``slices``. Equal draws are ordered by the content of ``row``, which makes a retried task repeat itself.
     """
-    share_of_range = F.shiftrightunsigned(draw, 32) * slices
+    draw = F.shiftrightunsigned(draw, 1)
+    share_of_range = F.shiftright(draw, 31) * slices
     sliced = carried.withColumns({"draw": draw, "slice": F.shiftright(share_of_range, 32), "size": size})
 
     def total_before(window) -> Column:

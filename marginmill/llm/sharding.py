@@ -50,8 +50,9 @@ def assign_shards(
     through unless a result of the same name replaces them.
     """
     carried = carrying(records, shard=shard_of(quoted(key), weights), identity=quoted(identity or key).cast("string"))
-    per_weight = _SLICES_PER_TASK * shuffle_partitions(records) / sum(weights)
-    slices = F.ceil(_numbers(weights)[F.col("shard")] * per_weight)
+    # Shared keys can put most records into any one shard, whatever its weight.
+    expected_share = F.lit(1) if identity else _numbers(weights)[F.col("shard")] / sum(weights)
+    slices = F.ceil(expected_share * _SLICES_PER_TASK * shuffle_partitions(records))
     placed = with_position(carried, "shard", F.xxhash64("identity"), slices, size=F.lit(1))
     return restored(placed.withColumnRenamed("position", "slot"), "shard", "slot")
 
