@@ -49,7 +49,8 @@ _WEAK_SHARE, _STRONG_SHARE, _DOUBT = 0.6, 0.9, 2
 _LEXICONS = ("given", "weak_word", "strong_word", "weak_stem", "strong_stem", "strong", "any")
 FEATURES = (
     *(f"{lexicon}_density" for lexicon in _LEXICONS),
-    *("hits", "words", "second_person_rate", "second_person_proximity", "addressed_hits"),
+    *("words", "hits", "strong_hits", "distinct_hits", "distinct_density"),
+    *("second_person_rate", "second_person_proximity", "addressed_hits"),
     *("capitals_rate", "punctuation_rate", "obfuscation_rate"),
 )
 
@@ -158,11 +159,18 @@ def describe(texts: pa.Array, folds: pa.Array, lexicon: Lexicon) -> dict[str, np
     proximity = np.zeros(len(texts))
     np.maximum.at(proximity, words.owners[hits], 1 / np.maximum(distances, 1))
 
+    # One unlucky word, repeated all over a text, is less telling than several different ones.
+    firsts = np.unique(words.owners[hits] * len(bare) + words.codes[hits], return_index=True)[1]
+    distinct_hits = words.total_at(hits[firsts])
+
     shouted = pc.and_(pc.utf8_is_upper(bare), pc.greater(pc.utf8_length(bare), 1))
     punctuation = words.spread(pc.subtract(pc.utf8_length(words.vocabulary), pc.utf8_length(bare)))
     return {f"{name}_density": rate(flags) for name, flags in zip(_LEXICONS, members)} | {
-        "hits": words.total_at(hits),
         "words": words.counts,
+        "hits": words.total_at(hits),
+        "strong_hits": words.total_at(np.flatnonzero(strong)),
+        "distinct_hits": distinct_hits,
+        "distinct_density": distinct_hits / np.maximum(words.counts, 1),
         "second_person_rate": rate(addressing),
         "second_person_proximity": proximity,
         "addressed_hits": words.total_at(hits[distances <= _NEARBY_WORDS]),
