@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from marginmill.llm.frames import carrying, quoted, restored
 from marginmill.llm.license_rules import CATEGORIES, LEGAL_WORDS, RULES, SENTENCES, SPELLINGS, VERSION, Rule
 
-# A line break alone ends nothing, since licence texts are usually wrapped.
-_SENTENCE_END = r"[.!?][\"')]?\s|\n[ \t\r]*\n"
+# A line break alone ends nothing, since licence texts are usually wrapped. Nor does the point in "v. 2.0".
+_SENTENCE_END = r"[.!?](?<!\sv\.)[\"')]?\s|\n[ \t\r]*\n"
 
 
 def _normalized(sentence: Column) -> Column:

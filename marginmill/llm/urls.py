@@ -159,6 +159,12 @@ def train_url_model(
     return UrlModel(suffixes, Booster.fit(examples, features, rounds, depth))
 
 
+def url_features(pages: DataFrame, model: UrlModel, url: str = "url") -> DataFrame:
+    """Add the features that the trees see, for finding out why a URL got its score."""
+    parsed = carrying(pages, fold=F.lit(_FOLDS), **_parts(quoted(url)))
+    return restored(model.suffixes.describe(parsed), *model.booster.features)
+
+
 def filter_urls(
     pages: DataFrame, rules: Mapping[str, str], model: UrlModel, threshold: float = 0.5, url: str = "url"
 ) -> DataFrame:
