@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.operators.joins import lookup
-from marginmill.scratch import materialize
+from marginmill.scratch import materialize, round_store
 
 
 def line_margins(sales: DataFrame) -> DataFrame:
@@ -94,13 +94,14 @@ def _solve(equations: _EffectEquations, tolerance: float) -> DataFrame:
     """
     residual, direction = F.col("residual"), F.col("direction")
     scaled = residual / F.col("diagonal")
-    products, previous_energy = materialize(equations.start()), float("inf")
+    keep = round_store(equations.cells.sparkSession)
+    products, previous_energy = keep(equations.start()), float("inf")
     while True:
         energy, largest = products.agg(F.sum(residual * scaled), F.max(F.abs(residual))).first()
         if largest is None or largest <= tolerance * equations.penalty:
             return products
         products = products.withColumn("direction", scaled + direction * (energy / previous_energy))
-        products = materialize(equations.with_image(products))
+        products = keep(equations.with_image(products))
         step = energy / products.agg(F.sum(direction * F.col("image"))).first()[0]
         products = products.withColumns(
             {"effect": F.col("effect") + direction * step, "residual": residual - F.col("image") * step}

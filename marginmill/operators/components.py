@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.operators.joins import lookup
-from marginmill.scratch import materialize
+from marginmill.scratch import round_store
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -37,11 +37,12 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``node`` and ``component``, the lowest id it can reach, for every id linked to another."""
-    edges = materialize(
+    keep = round_store(links.sparkSession)
+    edges = keep(
         links.select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
         .where("high != low")
     )
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = keep(_small_star(_large_star(edges)))
     centres = edges.select("low", "low").distinct()
     return edges.union(centres).toDF("node", "component")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,3 +64,9 @@ def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> Da
     path = scratch_path(spark, "table")
     with scratch_scope(spark):
         return store(steps(), path)
+
+
+def round_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for loops in which a round reads only the one before it. Two tables take turns."""
+    paths = cycle([scratch_path(spark, "round") for _ in range(2)])
+    return lambda rows: store(rows, next(paths))
