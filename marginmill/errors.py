@@ -9,5 +9,12 @@ class MissingInput(DataError):
     """A source file, one of its columns or a stored warehouse isn't there."""
 
 
+class MissingColumns(MissingInput):
+    """A file of a source lacks required columns, so none of the source is read."""
+
+    def __init__(self, source: str, columns: list[str], file: str):
+        super().__init__(f"source {source} has no column {', '.join(columns)} in {file}")
+
+
 class LoadRefused(DataError):
     """The data breaks a constraint, so the stored warehouse was left as it was."""

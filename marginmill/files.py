@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -48,19 +48,43 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return any(size(spark, name) for name in data_files(spark, path))
 
 
-def read_start(spark: SparkSession, path: str, limit: int = 65_536) -> str:
-    """Up to ``limit`` bytes of a UTF-8 file, which may be compressed, as text."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of one Parquet file, from its footer and without starting a job."""
+    file_system, location = _locate(spark, path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file_system.getConf(), location)
+    try:
+        return [column.getName() for column in reader.getFileMetaData().getSchema().getFields()]
+    finally:
+        reader.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = _locate(spark, path)
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
     stream = file_system.open(location)
     try:
-        if codec := codecs.getCodec(location):
-            stream = codec.createInputStream(stream)
-        return bytes(stream.readNBytes(limit)).decode("utf-8-sig", errors="replace")
+        return json.loads(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a new file. It is renamed into place, so a stop never leaves half of it."""
+    file_system, final = _locate(spark, path)
+    draft = final.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(json.dumps(value).encode())
+    finally:
+        stream.close()
+    if file_system.exists(final) or not file_system.rename(draft, final):
+        raise OSError(f"could not add {path}; is another job writing here?")
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in ``parent``, which is removed when the application ends at the latest."""
 
@@ -85,24 +109,12 @@ class Journal:
     def _files(self) -> list[str]:
         return glob(self.spark, f"{self.folder}/*.json")
 
-    def _read(self, name: str) -> dict[str, Any]:
-        return json.loads(read_start(self.spark, name, limit=2**30))
-
     def records(self) -> list[dict[str, Any]]:
-        return [self._read(name) for name in self._files()]
+        return [read_json(self.spark, name) for name in self._files()]
 
     def latest(self) -> dict[str, Any] | None:
         names = self._files()
-        return self._read(names[-1]) if names else None
+        return read_json(self.spark, names[-1]) if names else None
 
     def append(self, **record: Any) -> None:
-        """Add a record. It is renamed into place, so a stop never leaves half of one."""
-        file_system, draft = _locate(self.spark, f"{self.folder}/{uuid.uuid4().hex}.draft")
-        _, final = _locate(self.spark, f"{self.folder}/{len(self._files()):010d}.json")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
-        if file_system.exists(final) or not file_system.rename(draft, final):
-            raise OSError(f"could not add {final.toString()}; is another job writing here?")
+        write_json(self.spark, f"{self.folder}/{len(self._files()):010d}.json", record)

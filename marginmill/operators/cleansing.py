@@ -114,16 +114,29 @@ def valid_rows(raw: DataFrame, source: Source) -> DataFrame:
     return raw.where(rules.is_valid).select(*rules.cleaned)
 
 
-def rejected_rows(raw: DataFrame, source: Source) -> DataFrame:
-    """Every rejected row with its original values, its cleaned id, the reason and the column at fault."""
-    rules = rules_for(raw, source)
-    return raw.where(~rules.is_valid).select(
+def _reject_columns(rules: Rules, source: Source) -> list[Column | str]:
+    return [
         *source.columns,
         F.lit(source.name).alias("source_name"),
         text.identifier(source.key).alias("record_id"),
         rules.reason.alias("reason"),
         rules.column_at_fault.alias("column_name"),
         RECEIVED_AT,
+    ]
+
+
+def rejected_rows(raw: DataFrame, source: Source) -> DataFrame:
+    """Every rejected row with its original values, its cleaned id, the reason and the column at fault."""
+    rules = rules_for(raw, source)
+    return raw.where(~rules.is_valid).select(_reject_columns(rules, source))
+
+
+def classified_rows(raw: DataFrame, source: Source) -> DataFrame:
+    """Every row once, as a struct in either ``valid`` or ``rejected``; see ``valid_rows`` and ``rejected_rows``."""
+    rules = rules_for(raw, source)
+    return raw.withColumn("is_valid", rules.is_valid).select(
+        F.when(F.col("is_valid"), F.struct(*rules.cleaned)).alias("valid"),
+        F.when(~F.col("is_valid"), F.struct(*_reject_columns(rules, source))).alias("rejected"),
     )
 
 

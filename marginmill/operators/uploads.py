@@ -9,30 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginmill.functions.records import RECORD, fields
 from marginmill.functions.text import identifier, is_filled
 from marginmill.operators.cleansing import rules_for
 from marginmill.operators.joins import matching
 from marginmill.schemas import WAREHOUSE_SOURCES, Kind, Source
 from marginmill.scratch import materialize
 
-# RFC 4180 with LF or CRLF. All repetition is possessive, so matching takes linear time and no stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-
 # Checking a record costs far more than finding it, so a long file is checked in chunks by many tasks.
 _RECORDS_PER_CHUNK = 1000
 
 
-def _unquoted(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 1 - field.endswith('"').cast("int"))
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _fields(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(record, ","))
-
-
 def _per_source(values: dict[Source, Column]) -> Column:
     return F.coalesce(*[F.when(F.col("source_name") == source.name, value) for source, value in values.items()])
 
@@ -53,13 +40,13 @@ def _records(files: DataFrame, sources: Sequence[Source]) -> DataFrame:
     names = list(dict.fromkeys(name for source in sources for name in source.columns))
     body = F.when(F.isnull("file_fault"), F.col("lines")).otherwise(F.lit([""]))
     return (
-        files.withColumn("lines", F.when(is_known, F.regexp_extract_all(text, F.lit(_RECORD), 0)))
-        .withColumn("header", _fields(F.get("lines", 0)))
+        files.withColumn("lines", F.when(is_known, F.regexp_extract_all(text, F.lit(RECORD), 0)))
+        .withColumn("header", fields(F.get("lines", 0)))
         .withColumn("file_fault", file_fault)
         .withColumns({name: F.array_position("header", name).cast("int") - 1 for name in names})
         .select("file_id", "source_name", "file_fault", *names, F.posexplode(body).alias("record_no", "record"))
         .repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_CHUNK))
-        .withColumn("cells", _fields(F.col("record")))
+        .withColumn("cells", fields(F.col("record")))
         .select(
             "file_id",
             "source_name",

@@ -1,5 +1,6 @@
 """The sources of the order system: their columns, types, size limits and defaults."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from enum import Enum, auto
 
@@ -59,6 +60,10 @@ class Source:
         """The source cut down to the fields that every file must have, and that other systems receive."""
         return Source(self.name, tuple(field for field in self.fields if field.public))
 
+    def missing_from(self, present: Collection[str]) -> list[str]:
+        """The required columns that aren't among the ``present`` ones."""
+        return [name for name in self.public.columns if name not in present]
+
     @property
     def staging_table(self) -> str:
         return f"stg_{self.name}"

@@ -1,10 +1,16 @@
 """Input tables delivered as Parquet: ``<name>.parquet``, a file or a folder, in one data folder."""
 
 from collections.abc import Sequence
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from marginmill.errors import MissingInput
+from marginmill import files
+from marginmill.errors import MissingColumns, MissingInput
+from marginmill.functions.dates import in_utc
 from marginmill.schemas import RECEIVED_AT, WAREHOUSE_SOURCES, Source
 from marginmill.session import concurrently, tune
 
@@ -19,19 +25,73 @@ def extract_path(data_dir: str, source: Source) -> str:
     return f"{data_dir}/raw_{source.name}.parquet"
 
 
+def _marker(field: StructField) -> str:
+    """As SQL, a value at the far end of a column's type."""
+    kind = field.dataType
+    if kind.typeName() == "decimal":
+        return "-" + "9" * (kind.precision - kind.scale) + "." + "9" * kind.scale
+    extremes = {"string": "'\U0010ffff'", "integer": "-2147483647", "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31'"}
+    return extremes[kind.typeName()]
+
+
+def _absent_in_folder(spark: SparkSession, path: str, schema: StructType) -> dict[str, list[str]]:
+    """Executors find the gaps by reading absent columns as markers.
+
+    Parquet statistics rule the markers out in complete files, so little more than their footers is read. A file
+    that does show one is read again without markers, in case it really holds that value.
+    """
+    markers = {field.name: _marker(field) for field in schema}
+    defaults = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": _marker(field)}) for field in schema]
+    shown = [f"{name} = {marker}" for name, marker in markers.items()]
+
+    def columns_by_file(rows: DataFrame, conditions: list[str]) -> dict[str, list[str]]:
+        names = [F.when(F.expr(condition), name) for name, condition in zip(markers, conditions)]
+        return dict(rows.groupBy("_metadata.file_path").agg(F.array_compact(F.array(*names))).collect())
+
+    marked = spark.read.schema(StructType(defaults)).parquet(path).where(" OR ".join(shown))
+    suspects = columns_by_file(marked, [f"bool_and({condition})" for condition in shown])
+    if not suspects:
+        return {}
+    plain = spark.read.schema(schema).parquet(*[files.literal(unquote(name)) for name in suspects])
+    unfilled = columns_by_file(plain, [f"count({name}) = 0" for name in markers])
+    return {file: [name for name in names if name in unfilled[file]] for file, names in suspects.items()}
+
+
+def absent_columns(spark: SparkSession, data_dir: str, source: Source) -> dict[str, list[str]]:
+    """For each file of an extract that lacks some of the source's columns, required or not, their names."""
+    path, schema = extract_path(data_dir, source), StructType.fromDDL(source.raw_schema)
+    if not files.exists(spark, path):
+        raise MissingInput(f"source {source.name} is missing in {data_dir}")
+    if files.is_file(spark, path):
+        present = files.parquet_columns(spark, path)
+        absent = {path: [name for name in schema.names if name not in present]}
+    else:
+        absent = _absent_in_folder(spark, files.literal(path), schema)
+    return {file: names for file, names in sorted(absent.items()) if names}
+
+
 def read_extract(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    """The raw rows of one source, with their declared types."""
-    return tune(spark).read.schema(source.raw_schema).parquet(extract_path(data_dir, source))
+    """The raw rows of one source, with their declared types.
+
+    Spark would read a column that a file lacks as nulls, so a source with such a file is refused. Only
+    ``channel`` is optional, and ``received_at``, which is then the time at which the file was last written.
+    """
+    absent = absent_columns(tune(spark), data_dir, source)
+    for file, names in absent.items():
+        if missing := [name for name in names if name in source.public.columns]:
+            raise MissingColumns(source.name, missing, unquote(file))
+    rows = spark.read.schema(source.raw_schema).parquet(files.literal(extract_path(data_dir, source)))
+    if any(RECEIVED_AT in names for names in absent.values()):
+        rows = rows.withColumn(RECEIVED_AT, F.coalesce(RECEIVED_AT, in_utc("_metadata.file_modification_time")))
+    return rows.select(*source.columns, RECEIVED_AT)
 
 
 def read_extracts(spark: SparkSession, data_dir: str, sources: Sequence[Source] = WAREHOUSE_SOURCES) -> Extracts:
-    """The input of a job. A column that an extract lacks would be read as nulls, so that is refused here."""
+    """The input of a job, all of it checked before the job writes anything."""
+    return dict(zip(sources, concurrently(spark, partial(read_extract, spark, data_dir), sources)))
 
-    def checked(source: Source) -> DataFrame:
-        path = extract_path(data_dir, source)
-        present = spark.read.parquet(path).columns
-        if missing := [name for name in (*source.public.columns, RECEIVED_AT) if name not in present]:
-            raise MissingInput(f"{path} has no column {', '.join(missing)}")
-        return read_extract(spark, data_dir, source)
 
-    return dict(zip(sources, concurrently(spark, checked, sources)))
+def split_at(extracts: Extracts, cutoff: str) -> list[Extracts]:
+    """The rows received before the cutoff, and all the others."""
+    is_early = F.col(RECEIVED_AT) < F.lit(cutoff).cast("timestamp_ntz")
+    return [{source: raw.where(part) for source, raw in extracts.items()} for part in (is_early, ~is_early)]

@@ -1,18 +1,22 @@
 import csv
 import gzip
+import io
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from marginmill.errors import MissingInput
+from marginmill.errors import LoadRefused, MissingInput
 from marginmill.jobs.exports import export_sources
 from marginmill.operators.cleansing import stage
 from marginmill.schemas import CUSTOMERS, REGIONS
-from marginmill.sources.csv_files import read_source, read_sources
+from marginmill.sources.csv_files import read_csv, read_source, read_sources, write_csv
 from marginmill.star import Star
 from tests.datasets import AWKWARD_NAMES, STAMP, worked_example, write_tables
-from tests.support import as_text, as_tuples, assert_same_rows
+from tests.support import as_text, as_tuples, assert_same_rows, frame
+
+HEADER = ",".join(REGIONS.columns)
 
 
 def test_each_file_of_a_source_may_have_its_own_layout(spark, tmp_path):
@@ -39,18 +43,60 @@ def test_awkward_text_is_read_unchanged(spark, tmp_path, line_ending):
     assert as_tuples(read_source(spark, str(tmp_path), REGIONS).select(REGIONS.columns)) == rows
 
 
+def with_blocks_of(spark, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    return session
+
+
 @pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
 @pytest.mark.parametrize("has_line_breaks", [False, True])
-def test_a_large_file_is_shared_among_tasks_only_where_that_is_safe(spark, tmp_path, line_ending, has_line_breaks):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    names = [name for name in AWKWARD_NAMES if has_line_breaks or line_ending not in name]
-    rows = [(f"R{n:03}", name, name) for n, name in enumerate(names * 5)]
+def test_a_large_file_is_shared_among_tasks(spread_out, tmp_path, line_ending, has_line_breaks):
+    spread_out.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    over_several_blocks = 'looks,like\n"records",\n\n' * 100
+    names = [name for name in (*AWKWARD_NAMES, over_several_blocks) if has_line_breaks or "\n" not in name]
+    rows = [(f"R{n:03}", name, name) for n, name in enumerate(names * 3)]
     with open(tmp_path / "regions.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file, lineterminator=line_ending).writerows([REGIONS.columns, *rows])
-    regions = read_source(session, str(tmp_path), REGIONS, large_file_bytes=1000)
+    regions = read_source(spread_out, str(tmp_path), REGIONS)
     assert as_tuples(regions.select(REGIONS.columns)) == rows
-    assert (regions.select(F.spark_partition_id()).distinct().count() == 1) == has_line_breaks
+    assert regions.select(F.spark_partition_id()).distinct().count() > 3
+
+
+@pytest.mark.parametrize(("header_ending", "endings"), [("\r\n", ["\n"]), ("\n", ["\r\n"]), ("\n", ["\r\n", "\n"])])
+def test_each_record_may_have_its_own_line_ending(spark, tmp_path, header_ending, endings):
+    records = "".join(f"R{n},Name,Land{endings[n % len(endings)]}" for n in range(100))
+    (tmp_path / "regions.csv").write_bytes(f"{HEADER}{header_ending}{records}".encode())
+    staged = stage(read_source(spark, str(tmp_path), REGIONS), REGIONS)
+    assert as_text(staged.groupBy("country").count()) == ["Land 100"]
+
+
+@pytest.mark.parametrize("later", ["R,Name,Land", 'R,"Quoted, rightly",Land', 'R,"Unclosed too,Land'])
+def test_an_unclosed_quote_refuses_its_file_by_name(spark, tmp_path, later):
+    (tmp_path / "regions.csv").write_text("\n".join([HEADER, *["R,Name,Land"] * 5, 'R,"Unclosed,Land', *[later] * 95]))
+    with pytest.raises(LoadRefused, match="regions.csv has an unclosed quote in record 7"):
+        read_source(with_blocks_of(spark, 300), str(tmp_path), REGIONS)
+
+
+@pytest.mark.parametrize("block_bytes", [40, 1_000_000])
+def test_odd_lines_are_read_as_the_standard_library_does_at_any_size(spark, tmp_path, block_bytes):
+    lines = ["   ", 'R1,24",Land', 'R2,a 5" disk,"two\r\nlines"', "", 'R3,"', '",""""', 'R4,"\0""",\uffff', "R5"]
+    content = "\n".join([HEADER, *lines * 3])
+    (tmp_path / "regions.csv").write_bytes(content.encode())
+    expected = [(*row, None, None)[:3] for row in csv.reader(io.StringIO(content, newline="")) if row][1:]
+    regions = read_source(with_blocks_of(spark, block_bytes), str(tmp_path), REGIONS)
+    assert Counter(as_tuples(regions.select(REGIONS.columns))) == Counter(expected)
+
+
+def test_a_header_may_be_of_any_length_and_may_be_repeated(spark, tmp_path):
+    (tmp_path / "regions.csv").write_text(f"{'x' * 70_000},{HEADER}\n,R1,North,Aland\n" * 2)
+    assert as_text(read_source(spark, str(tmp_path), REGIONS), *REGIONS.columns) == ["R1 North Aland"] * 2
+
+
+def test_a_null_character_before_a_quote_survives_an_export(spark, tmp_path):
+    names = frame(spark, [('a\0"b',), ("\0",), ('"\0',)], "name string")
+    write_csv(names, str(tmp_path))
+    assert_same_rows(read_csv(spark, str(tmp_path), names.schema), names)
 
 
 def test_without_stamps_the_file_written_last_wins(spark, tmp_path):
