@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginmill.functions.money import or_zero, total
-from marginmill.functions.pricing import MEASURES
 from marginmill.operators import customers, metrics, pricing, products, regions
 from marginmill.operators.joins import lookup
-from marginmill.schemas import DIMENSIONS
-from marginmill.scratch import materialize
+from marginmill.schemas import DIMENSIONS, ORDER_LINES
+from marginmill.scratch import materialize, scratch_scope
 from marginmill.session import concurrently, small_frame
-from marginmill.sources.warehouse import TABLES, Warehouse
+from marginmill.sources.warehouse import Warehouse
 from marginmill.star import Star
 
 
@@ -32,9 +31,9 @@ class ViewInputs(NamedTuple):
     @classmethod
     def from_star(cls, star: Star) -> "ViewInputs":
         """Store just what the views need, so that staging and joins run once for all of them."""
-        ids = ("order_id", "customer_id", "product_id", "region_id")
-        sales = star.sales.select(*ids, "order_date", "quantity", "discount_percent", *MEASURES)
-        return cls(*concurrently(sales.sparkSession, materialize, [sales, *map(star.dimension, DIMENSIONS)]))
+        spark = star.staging[ORDER_LINES].sparkSession
+        dimensions = concurrently(spark, lambda dimension: materialize(star.dimension(dimension)), DIMENSIONS)
+        return cls(star.narrow_sales(), *dimensions)
 
     def fact_with_category(self) -> DataFrame:
         return lookup(self.fact, self.dim_product.select("product_id", "category"), "product_id")
@@ -72,17 +71,39 @@ def build_views(inputs: ViewInputs, names: Collection[str] = VIEWS) -> dict[str,
     return {name: built[name] if name in built else _FROM_MONTHLY[name](built[_MONTHLY]) for name in names}
 
 
-def deploy_views(
-    warehouse: Warehouse, database: str | None = None, names: Collection[str] = VIEWS
-) -> dict[str, DataFrame]:
-    """Create or replace the views of one load in this session, along with views of its ten tables.
+def views_of(warehouse: Warehouse, names: Collection[str]) -> dict[str, DataFrame]:
+    """The named views of a load: as stored if they have been deployed, and otherwise built for this session."""
+    if warehouse.views:
+        return {name: warehouse.table(name) for name in names}
+    return build_views(ViewInputs.from_warehouse(warehouse), names)
 
-    With ``database``, each view is also saved as a table of that catalog database, where other sessions
-    can query it. Deploy again after each load.
+
+def store_views(warehouse: Warehouse) -> None:
+    """Compute all 13 views into a load's own slot. A load never changes, so they can't go out of date."""
+    inputs = ViewInputs.from_warehouse(warehouse)
+
+    def store(name: str) -> None:
+        rows = _FROM_TABLES[name](inputs) if name in _FROM_TABLES else _FROM_MONTHLY[name](warehouse.table(_MONTHLY))
+        warehouse.write(name, rows)
+
+    with scratch_scope(warehouse.spark):
+        for names in (_FROM_TABLES, _FROM_MONTHLY):
+            concurrently(warehouse.spark, store, names)
+
+
+def deploy_views(warehouse: Warehouse, database: str | None = None) -> dict[str, DataFrame]:
+    """Keep the 13 views with the warehouse, and name them and the ten tables in this session.
+
+    From then on, every session that opens the warehouse has these names, and every load brings the views up to
+    date before it is published. Deploying again changes nothing. With ``database``, a copy of each view as it is
+    now is also saved as a table of that catalog database, for tools that can only read from there.
     """
-    views = build_views(ViewInputs.from_warehouse(warehouse), names)
-    for name, rows in ({name: warehouse.table(name) for name in TABLES} | views).items():
-        rows.createOrReplaceTempView(name)
+    warehouse = Warehouse.current(warehouse.spark, warehouse.root)
+    if set(warehouse.views) != set(VIEWS):
+        store_views(warehouse)
+        warehouse.publish()
+    warehouse.register()
+    views = views_of(warehouse, VIEWS)
 
     def save(name: str) -> None:
         views[name].write.mode("overwrite").saveAsTable(f"{database}.{name}")

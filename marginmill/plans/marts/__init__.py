@@ -19,20 +19,19 @@ def mart_executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_product_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products by month, ranked within their category and flagged by margin."""
-    star = Star.read(spark, data_dir)
-    return products.product_profitability(star.sales, star.dimension(PRODUCT_DIM))
+    return products.product_profitability(*Star.read(spark, data_dir).sales_with(PRODUCT_DIM))
 
 
 def mart_region_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions by month, with their share of company revenue."""
     star = Star.read(spark, data_dir)
-    return regions.region_profitability(star.sales, star.dimension(REGION_DIM))
+    dim_region = star.dimension(REGION_DIM)
+    return regions.region_profitability(star.narrow_sales(), dim_region)
 
 
 def mart_customer_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime value, order frequency, margin and value tier of every customer with sales."""
-    star = Star.read(spark, data_dir)
-    return customers.customer_profitability(star.sales, star.dimension(CUSTOMER_DIM))
+    return customers.customer_profitability(*Star.read(spark, data_dir).sales_with(CUSTOMER_DIM))
 
 
 def mart_discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +41,12 @@ def mart_discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_loss_making_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that lose money over the whole period, ranked and graded by severity."""
-    star = Star.read(spark, data_dir)
-    return products.loss_making_products(star.sales, star.dimension(PRODUCT_DIM))
+    return products.loss_making_products(*Star.read(spark, data_dir).sales_with(PRODUCT_DIM))
 
 
 def mart_loss_making_products_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month in which a product lost money."""
-    star = Star.read(spark, data_dir)
-    return products.loss_making_product_months(star.sales, star.dimension(PRODUCT_DIM))
+    return products.loss_making_product_months(*Star.read(spark, data_dir).sales_with(PRODUCT_DIM))
 
 
 def mart_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:

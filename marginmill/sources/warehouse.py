@@ -1,12 +1,14 @@
 """The stored warehouse: five staging tables, four dimensions and the sales fact, as Parquet.
 
 A warehouse folder has two slots and a journal that names the current one. A load fills the other slot
-and then switches, so readers see all ten tables of one load or all ten of the next, never a mixture.
+and then switches, so readers see the tables and views of one load or those of the next, never a mixture.
 """
 
+from collections.abc import Mapping
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marginmill.errors import MissingInput
 from marginmill.files import Journal
@@ -46,32 +48,59 @@ def write_fact(fact: DataFrame, path: str) -> None:
     writer.partitionBy("year_month_key").parquet(path)
 
 
+def _loads(spark: SparkSession, root: str) -> Journal:
+    return Journal(spark, f"{root}/loads")
+
+
 class Warehouse:
-    """The tables of one load. Each table's files are listed once, however many queries read it."""
+    """The tables of one load, and the schemas of the ``views`` that are stored with them.
+
+    Each table's files are listed once, however many queries read it.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, slot: str):
+    def __init__(self, spark: SparkSession, root: str, slot: str, views: Mapping[str, StructType] | None = None):
         self.spark = tune(spark)
         self.root = root
         self.slot = slot
+        self.views = dict(views or {})
         self._tables: dict[str, DataFrame] = {}
         self._listing = Lock()
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        return _loads(spark, root).latest() is not None
+
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+    def current(cls, spark: SparkSession, root: str) -> "Warehouse":
         """The last published load."""
-        published = Journal(spark, f"{root}/loads").latest()
+        published = _loads(spark, root).latest()
         if published is None:
             raise MissingInput(f"no warehouse has been loaded at {root}")
-        return cls(spark, root, published["slot"])
+        views = {name: StructType.fromJson(schema) for name, schema in published.get("views", {}).items()}
+        return cls(spark, root, published["slot"], views)
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The last published load. If views have been deployed, this session can then query them by name."""
+        warehouse = cls.current(spark, root)
+        if warehouse.views:
+            warehouse.register()
+        return warehouse
 
     @classmethod
     def draft(cls, spark: SparkSession, root: str) -> "Warehouse":
         """The slot that readers aren't using."""
-        published = Journal(spark, f"{root}/loads").latest()
+        published = _loads(spark, root).latest()
         return cls(spark, root, "green" if published and published["slot"] == "blue" else "blue")
 
     def publish(self) -> None:
-        Journal(self.spark, f"{self.root}/loads").append(slot=self.slot)
+        views = {name: schema.jsonValue() for name, schema in self.views.items()}
+        _loads(self.spark, self.root).append(slot=self.slot, views=views)
+
+    def register(self) -> None:
+        """Give this load's tables and stored views their names in the session's SQL."""
+        for name in (*TABLES, *self.views):
+            self.table(name).createOrReplaceTempView(name)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{self.slot}/{table}"
@@ -80,6 +109,9 @@ class Warehouse:
         return self.path(f"quarantine/{source.name}")
 
     def write(self, table: str, rows: DataFrame) -> None:
+        """Replace one of the ten tables. Under any other name, this stores the rows of a view."""
+        if table not in TABLES:
+            self.views[table] = rows.schema
         if table == FACT:
             write_fact(rows, self.path(table))
         else:
@@ -89,7 +121,7 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         with self._listing:
             if name not in self._tables:
-                self._tables[name] = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+                self._tables[name] = self.spark.read.schema((TABLES | self.views)[name]).parquet(self.path(name))
             return self._tables[name]
 
     def staged(self, source: Source) -> DataFrame:

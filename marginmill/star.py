@@ -1,39 +1,65 @@
-"""The star schema as lazy plans, for answering a question straight from raw extracts."""
+"""The star schema as the named queries see it, over raw extracts or over a loaded warehouse."""
 
 from collections.abc import Callable
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marginmill.errors import MissingInput
+from marginmill.functions.pricing import MEASURES
 from marginmill.operators import facts
 from marginmill.operators.cleansing import stage
 from marginmill.operators.dimensions import master_dimension
 from marginmill.schemas import DIMENSIONS, ORDER_LINES, ORDERS, WAREHOUSE_SOURCES, Dimension, Source
+from marginmill.scratch import materialize
+from marginmill.session import concurrently
 from marginmill.sources.extracts import read_extract
+from marginmill.sources.warehouse import FACT, Warehouse
 
 
 class Star:
     """Staged rows, dimensions and sales over the raw rows that ``raw`` returns for a source.
 
-    Nothing is stored, so each query reads only the sources and columns that it needs. To ask many
+    These are lazy plans, so each query reads only the sources and columns that it needs. To ask many
     questions of the same data, load a warehouse once instead.
     """
 
     def __init__(self, raw: Callable[[Source], DataFrame]):
-        self.raw = raw
-        self.staged: Callable[[Source], DataFrame] = cache(lambda source: stage(raw(source), source))
+        self.raw = cache(raw)
+        self._staged: dict[Source, DataFrame] = {}
 
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Star":
-        """The star over a folder of Parquet extracts."""
-        return cls(partial(read_extract, spark, data_dir))
+    @staticmethod
+    def read(spark: SparkSession, data_dir: str) -> "Star":
+        """The star over a folder of Parquet extracts, or over the warehouse that has been loaded there."""
+        if Warehouse.exists(spark, data_dir):
+            return _LoadedStar(Warehouse.current(spark, data_dir))
+        return Star(partial(read_extract, spark, data_dir))
+
+    def staged(self, source: Source) -> DataFrame:
+        if source not in self._staged:
+            self._staged[source] = stage(self.raw(source), source)
+        return self._staged[source]
 
     @property
     def staging(self) -> dict[Source, DataFrame]:
         return {source: self.staged(source) for source in WAREHOUSE_SOURCES}
 
     def dimension(self, dimension: Dimension) -> DataFrame:
-        return master_dimension(self.staged(dimension.source), dimension)
+        """Numbering takes two passes, so the staged rows are stored, for this and for whatever is asked for later."""
+        source = dimension.source
+        self._staged[source] = materialize(self.staged(source))
+        return master_dimension(self._staged[source], dimension)
+
+    def sales_with(self, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
+        """``sales`` and one dimension, whose source is staged once for both."""
+        members = self.dimension(dimension)
+        return self.sales, members
+
+    def narrow_sales(self) -> DataFrame:
+        """The ids and figures of ``sales`` in stored form, for a query that goes over them more than once."""
+        ids = ("order_id", "customer_id", "product_id", "region_id")
+        return materialize(self.sales.select(*ids, "order_date", "quantity", "discount_percent", *MEASURES))
 
     def _transactions(self) -> tuple[DataFrame, DataFrame]:
         return self.staged(ORDER_LINES), self.staged(ORDERS)
@@ -53,4 +79,39 @@ class Star:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return facts.sales_fact(*self._transactions(), *map(self.dimension, DIMENSIONS))
+        lines, orders = self._transactions()
+        return facts.sales_fact(lines, orders, *concurrently(lines.sparkSession, self.dimension, DIMENSIONS))
+
+
+def _no_raw_rows(source: Source) -> DataFrame:
+    raise MissingInput(f"this query needs the raw {source.name}, which a warehouse doesn't keep")
+
+
+class _LoadedStar(Star):
+    """The same tables as a load stored them, so that nothing is cleaned or staged again."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(_no_raw_rows)
+        self._warehouse = warehouse
+
+    def staged(self, source: Source) -> DataFrame:
+        return self._warehouse.staged(source) if source in WAREHOUSE_SOURCES else self.raw(source)
+
+    def dimension(self, dimension: Dimension) -> DataFrame:
+        return self._warehouse.dimension(dimension)
+
+    def narrow_sales(self) -> DataFrame:
+        return self.fact
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        """Spark drops an outer join to rows that are grouped by its key if no attribute of theirs is used."""
+        sales = self.fact.drop("date_key", *[dimension.key for dimension in DIMENSIONS])
+        for source in (*[dimension.source for dimension in DIMENSIONS], ORDERS):
+            attributes = [F.first(name).alias(name) for name in source.columns if name not in sales.columns]
+            sales = sales.join(self.staged(source).groupBy(source.key).agg(*attributes), source.key, "left")
+        return sales
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self._warehouse.table(FACT).select(*facts.FACT_COLUMNS)

@@ -8,9 +8,9 @@ import pytest
 from marginmill import files
 from marginmill.operators import metrics, products, uploads
 from marginmill.operators.joins import matching
-from marginmill.plans import staging
+from marginmill.plans import marts, staging
 from marginmill.schemas import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, REGIONS
-from marginmill.scratch import materialize, scratch_path, scratch_scope
+from marginmill.scratch import materialize, materialize_steps, round_store, scratch_path, scratch_scope
 from marginmill.session import TUNING, concurrently, tune
 from marginmill.star import Star
 from tests.support import executed_plan
@@ -65,6 +65,16 @@ def test_copies_of_an_id_are_reduced_before_the_shuffle_and_filters_reach_the_sc
     assert "PushedFilters: [IsNotNull(" in plan
 
 
+def test_distinct_counts_of_the_region_mart_do_not_multiply_the_lines(spark, awkward_dir):
+    assert "Expand" not in executed_plan(marts.mart_region_profitability(spark, awkward_dir))
+
+
+def test_a_dimension_is_staged_once_for_its_keys_and_the_sales(spark, awkward_dir):
+    mart = marts.mart_loss_making_products_monthly(spark, awkward_dir)
+    read = {name.rpartition("/")[2] for name in mart.inputFiles()}
+    assert "raw_orders.parquet" in read and "raw_products.parquet" not in read
+
+
 def test_top_products_are_cut_to_size_in_every_task(skewed):
     plan = executed_plan(products.top_products(skewed.sales, skewed.staged(PRODUCTS)))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
@@ -104,6 +114,20 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert files.exists(spark, outside) and not files.exists(spark, inside)
 
 
+def test_steps_keep_only_their_result_and_rounds_only_two_tables(spark):
+    folders = set()
+
+    def steps():
+        keep, rows = round_store(spark), spark.range(1, numPartitions=1)
+        for _ in range(4):
+            rows = keep(rows.selectExpr("id + 1 AS id"))
+            folders.add(rows.inputFiles()[0].rpartition("/")[0])
+        return rows
+
+    assert materialize_steps(spark, steps).first().id == 4
+    assert [files.exists(spark, folder) for folder in folders] == [False, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
