@@ -18,12 +18,23 @@ from marginmill.sources.extracts import Extracts
 log = logging.getLogger(__name__)
 
 
+def _batched(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("batch_id", month_label(F.col(RECEIVED_AT).cast("date")))
+
+
+def _checksums(batched: DataFrame) -> dict[str, tuple]:
+    """Each batch's number of rows and the sum of their hashes, which don't depend on the order of the rows."""
+    values = [value for name in batched.columns for value in (F.isnull(name), F.col(name))]
+    figures = F.struct(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(28,0)")))
+    return dict(batched.groupBy("batch_id").agg(figures).collect())
+
+
 @dataclass(frozen=True)
 class LandingZone:
     """A batch has landed once its source's journal says so, and is never touched again.
 
-    So offer a month only when it is over. A folder that a stopped run left behind is invisible to
-    readers, and is replaced when its batch is offered again.
+    Rows that join a month after it has landed go into supplements, which never change either. A folder that
+    a stopped run left behind is invisible to readers, and is replaced when its rows are offered again.
     """
 
     spark: SparkSession
@@ -41,7 +52,7 @@ class LandingZone:
 
     def land_source(self, source: Source, raw: DataFrame) -> list[str]:
         """Land the batches of ``raw`` that haven't landed yet, and return their ids."""
-        batched = raw.withColumn("batch_id", month_label(F.col(RECEIVED_AT).cast("date")))
+        batched = _batched(raw)
         offered, landed = dict(batched.groupBy("batch_id").count().collect()), self.batches(source)
         if None in offered:
             raise DataError(f"{offered[None]} rows of {source.name} have no {RECEIVED_AT}, and so belong to no batch")
@@ -64,6 +75,38 @@ class LandingZone:
         rows = self.spark.read.schema(f"{source.raw_schema}, batch_id string").parquet(*paths)
         return rows.where(F.col("batch_id").isin(batches))
 
+    def _supplements(self, source: Source) -> Journal:
+        return Journal(self.spark, f"{self.root}/journal/{source.name}/supplements")
+
+    def _supplement_path(self, source: Source, number: int) -> str:
+        return f"{self.root}/supplements/{source.name}/{number}"
+
+    def _supplement(self, source: Source, offered: DataFrame, landed: DataFrame) -> None:
+        if withdrawn := dict(landed.exceptAll(offered).groupBy("batch_id").count().collect()):
+            raise DataError(f"the extract of {source.name} lacks rows that have landed; by month: {withdrawn}")
+        number = len(self._supplements(source).records())
+        offered.exceptAll(landed).write.mode("overwrite").parquet(self._supplement_path(source, number))
+        self._supplements(source).append(number=number)
+
+    def catch_up(self, source: Source, raw: DataFrame) -> None:
+        """Land every row of ``raw`` that hasn't landed: new months as batches, and the rest as a supplement.
+
+        A month is offered whole or not at all. Landed rows can't be taken back, so a month that comes without
+        some of them is a ``DataError``.
+        """
+        landed, months = self.read_with_supplements(source), list(self.batches(source))
+        offered, has_landed = _batched(raw).select(landed.columns), F.col("batch_id").isin(months).eqNullSafe(True)
+        if months:
+            known, again = _checksums(landed), _checksums(offered.where(has_landed))
+            if changed := [month for month, figures in again.items() if figures != known.get(month)]:
+                self._supplement(source, *[rows.where(F.col("batch_id").isin(changed)) for rows in (offered, landed)])
+        self.land_source(source, offered.where(~has_landed))
+
+    def read_with_supplements(self, source: Source) -> DataFrame:
+        paths = [self._supplement_path(source, record["number"]) for record in self._supplements(source).records()]
+        landed = self.read(source)
+        return landed.union(self.spark.read.schema(landed.schema).parquet(*paths)) if paths else landed
+
     def manifest(self, sources: Iterable[Source]) -> DataFrame:
         """The size and time span of every landed batch, from its files."""
         arrivals = union_all(

@@ -6,14 +6,15 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginmill.errors import DataError
 from marginmill.files import Journal
 from marginmill.jobs import checks, views
 from marginmill.jobs.exports import export_marts
 from marginmill.jobs.landing import LandingZone
 from marginmill.jobs.load import load_warehouse
-from marginmill.schemas import WAREHOUSE_SOURCES
+from marginmill.schemas import WAREHOUSE_SOURCES, Source
 from marginmill.scratch import store
-from marginmill.session import small_frame
+from marginmill.session import concurrently, small_frame
 from marginmill.sources.extracts import Extracts
 from marginmill.sources.warehouse import FACT, Warehouse
 
@@ -39,7 +40,6 @@ class Refresh:
         self.export_root = f"{root}/exports"
         self.report_path = f"{root}/runs/{run_id}/validation"
         self._journal = Journal(spark, f"{root}/runs/{run_id}/stages")
-        self._marts: dict[str, DataFrame] = {}
 
     def run(self, stop_after: str = STAGES[-1]) -> bool:
         """Run the unfinished stages through ``stop_after``. Returns False if validation blocks the run."""
@@ -53,6 +53,8 @@ class Refresh:
             if blockers := finished[stage].get("blockers"):
                 log.error("nothing is published or exported, because of %s", blockers)
                 return False
+        if "publish" in finished:
+            self._warehouse().register()
         return True
 
     def status(self) -> DataFrame:
@@ -69,14 +71,17 @@ class Refresh:
         return small_frame(self.spark, rows, schema)
 
     def _warehouse(self) -> Warehouse:
-        return Warehouse.open(self.spark, self.warehouse_root)
+        return Warehouse.current(self.spark, self.warehouse_root)
 
     def _land(self) -> dict:
-        self.landing.land(self.extracts)
-        return {"items": sum(sum(self.landing.batches(source).values()) for source in self.extracts)}
+        def land(source: Source) -> int:
+            self.landing.catch_up(source, self.extracts[source])
+            return self.landing.read_with_supplements(source).count()
+
+        return {"items": sum(concurrently(self.spark, land, self.extracts))}
 
     def _load(self) -> dict:
-        landed = {source: self.landing.read(source) for source in WAREHOUSE_SOURCES}
+        landed = {source: self.landing.read_with_supplements(source) for source in WAREHOUSE_SOURCES}
         return {"items": load_warehouse(self.spark, landed, self.warehouse_root).table(FACT).count()}
 
     def _validate(self) -> dict:
@@ -85,16 +90,15 @@ class Refresh:
         further = [check for check in checks.BLOCKING_CHECKS if check not in checks.VALIDATION_CHECKS]
         findings = standard + checks.run_checks(warehouse, further)
         store(checks.report(self.spark, findings), self.report_path)
-        blocking = {(check.name, target) for check in checks.BLOCKING_CHECKS for target in check.targets}
+        blocking = {(check.name, check.target) for check in checks.BLOCKING_CHECKS}
         blockers = [failed for failed in checks.failures(findings) if (failed.check_name, failed.target) in blocking]
+        if unknown := [failed.target for failed in blockers if isinstance(failed, checks.Inconclusive)]:
+            raise DataError(f"the checks of {', '.join(unknown)} could not run; start this run again to retry them")
         return {"items": len(checks.failures(standard)), "blockers": blockers}
 
     def _publish(self) -> dict:
-        published = views.deploy_views(self._warehouse(), self.database)
-        self._marts = {name: published[name] for name in views.MARTS}
-        return {"items": len(published)}
+        return {"items": len(views.deploy_views(self._warehouse(), self.database))}
 
     def _export(self) -> dict:
-        marts = self._marts or views.build_views(views.ViewInputs.from_warehouse(self._warehouse()), views.MARTS)
-        manifest = export_marts(self.spark, marts, self.export_root)
+        manifest = export_marts(self.spark, views.views_of(self._warehouse(), views.MARTS), self.export_root)
         return {"items": manifest.where(F.col("file_format") == "parquet").agg(F.sum("row_count")).first()[0]}

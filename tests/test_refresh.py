@@ -3,16 +3,19 @@
 import shutil
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marginmill.errors import DataError, MissingInput
 from marginmill.jobs import refresh
 from marginmill.jobs.landing import LandingZone
 from marginmill.jobs.refresh import Refresh
+from marginmill.operators import quality
 from marginmill.schemas import ORDERS
 from marginmill.scratch import materialize
 from marginmill.sources.extracts import read_extract, read_extracts
-from marginmill.sources.warehouse import Warehouse
+from marginmill.sources.warehouse import FACT, Warehouse
+from tests.datasets import STAMP, worked_example, write_tables
 from tests.support import as_text, assert_same_rows, file_states
 
 
@@ -59,7 +62,9 @@ def test_a_failed_run_resumes_without_repeating_a_stage(spark, example_dir, tmp_
     assert as_text(new_sitting().status())[-1] == "5 export pending 0 None"
 
     before = file_states(tmp_path)
-    assert new_sitting().run()
+    resumed = new_sitting()
+    assert resumed.run()
+    assert as_text(resumed.spark.sql("SELECT sum(net_revenue) FROM mart_monthly_trends")) == ["1442.07"]
     assert before.items() < file_states(tmp_path).items()
     assert as_text(new_sitting().status()) == [
         "1 land done 1 25",
@@ -83,3 +88,35 @@ def test_a_repeated_dimension_key_blocks_publishing_and_export(spark, example_di
     failed = session.read.parquet(run.report_path).where("NOT passed")
     assert as_text(failed, "target") == ["dim_region.region_id", "dim_region.region_key"]
     assert not (tmp_path / "exports").exists() and not session.catalog.tableExists("mart_monthly_trends")
+
+
+def test_a_later_run_loads_the_rows_that_joined_a_landed_month(spark, tmp_path):
+    def load(run_id):
+        extracts = read_extracts(spark, write_tables(tmp_path / run_id, tables))
+        run = Refresh(spark, extracts, str(tmp_path / "lake"), run_id)
+        assert run.run(stop_after="load")
+        return Warehouse.open(spark, run.warehouse_root).table(FACT).count(), as_text(run.status())[0]
+
+    tables = worked_example()
+    assert load("monday") == (7, "1 land done 1 25")
+    landed = file_states(tmp_path / "lake" / "landing")
+    tables["raw_order_lines"] += [("ln8", "ord6", "prd1", 1, "10", None, "5", STAMP), tables["raw_order_lines"][0]]
+    assert load("tuesday") == (8, "1 land done 1 27")
+    assert landed.items() < file_states(tmp_path / "lake" / "landing").items()
+
+    tables["raw_order_lines"][1] = ("ln2", "ord1", "prd4", 3, "19.99", "11.00", "12.50", STAMP)
+    with pytest.raises(DataError, match="order_lines lacks rows that have landed"):
+        load("wednesday")
+
+
+def test_a_check_that_could_not_run_does_not_block_the_run_for_good(spark, example_dir, tmp_path, monkeypatch):
+    def lose_executor(*_):
+        raise PySparkException("a made-up loss of an executor")
+
+    run = Refresh(spark, read_extracts(spark, example_dir), str(tmp_path), "monday")
+    run.run(stop_after="load")
+    with monkeypatch.context() as patch, pytest.raises(DataError, match="could not run"):
+        patch.setattr(quality, "orphan_counts", lose_executor)
+        run.run()
+    assert run.run(stop_after="validate")
+    assert as_text(run.status())[2] == "3 validate done 1 0"
