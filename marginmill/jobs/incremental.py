@@ -1,27 +1,29 @@
 """Merging deliveries into stored tables, so that a day's changes don't cost a full reload.
 
-Only changed rows are written. The stored tables are scanned to find what a delivery touches, and only
-those rows are joined and compared.
+Only changed rows are written, and only the key ranges that a delivery touches are read.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginmill.functions.money import or_zero
 from marginmill.jobs.views import ViewInputs
 from marginmill.operators.cleansing import latest_versions, stage
 from marginmill.operators.facts import FACT_COLUMNS, sales_fact
-from marginmill.operators.joins import matching, union_all
+from marginmill.operators.joins import union_all
 from marginmill.operators.ordering import with_surrogate_key
 from marginmill.schemas import (
     CUSTOMERS,
     DIMENSIONS,
+    FOREIGN_KEYS,
     ORDER_LINES,
     ORDERS,
     PRODUCTS,
+    RECEIVED_AT,
     REGIONS,
+    TIMES_RECEIVED,
     WAREHOUSE_SOURCES,
     Dimension,
     Source,
@@ -36,7 +38,29 @@ from marginmill.sources.warehouse import FACT, FACT_SCHEMA
 def staging_table(spark: SparkSession, root: str, source: Source) -> BatchTable:
     """A staging table into which batches of staged rows are upserted; the latest version wins."""
     folder = f"{root}/{source.staging_table}"
-    return BatchTable(spark, folder, source.staged_schema, partial(latest_versions, source=source))
+    return BatchTable(spark, folder, source.staged_schema, [source.key], partial(latest_versions, source=source))
+
+
+class ChildIndex:
+    """Which orders and lines have ever pointed to a record, so that they can be found without a scan."""
+
+    def __init__(self, spark: SparkSession, root: str, links: Sequence[tuple[Source, Source]]):
+        self.links = links
+        schema = "parent string, child_id string"
+        self.table = BatchTable(spark, f"{root}/children", schema, ["parent", "child_id"], lambda rows: rows.distinct())
+
+    @staticmethod
+    def _entry(parent: Source) -> Column:
+        return F.concat(F.lit(f"{parent.name} "), parent.key).alias("parent")
+
+    def add(self, batch: int, staged: Mapping[Source, DataFrame]) -> None:
+        entries = [staged[child].select(self._entry(parent), child.key) for child, parent in self.links]
+        self.table.write(batch, union_all(rows.toDF(*self.table.key) for rows in entries))
+
+    def children(self, through: int, child: Source, parents: Mapping[Source, DataFrame]) -> DataFrame:
+        """The ids, with repeats, of the ``child`` records that point or pointed to any of ``parents``."""
+        entries = union_all(rows.select(self._entry(parent)) for parent, rows in parents.items())
+        return self.table.changes(through, entries).select(F.col("child_id").alias(child.key))
 
 
 def _compare(before: DataFrame, after: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -60,27 +84,34 @@ class StoredDimension:
         self.table = BatchTable(
             spark,
             f"{root}/{dimension.table}",
-            f"{self.key} bigint, {self.source.staged_schema}",
+            f"{self.key} bigint, {self.source.clean_schema}, {RECEIVED_AT} timestamp_ntz",
+            [self.source.key],
             partial(latest_versions, source=self.source, carry=[self.key]),
+            counter=self.key,
         )
 
-    def keys(self, through: int) -> DataFrame:
-        """Each member's id and surrogate key as of a batch."""
-        return self.table.changes(through).select(self.source.key, self.key).distinct()
-
-    def _highest_key(self, through: int) -> Column:
-        return or_zero(self.table.changes(through).agg(F.max(self.key)).scalar())
+    def keys(self, through: int, rows: DataFrame) -> DataFrame:
+        """The id and surrogate key, as of a batch, of each member that ``rows`` point to."""
+        members = self.table.changes(through, rows.select(self.source.key).distinct())
+        return members.select(self.source.key, self.key).distinct()
 
     def upsert(self, raw: DataFrame, batch: int | None = None) -> DataFrame:
-        """Merge raw rows as the next batch, and return the new members, numbered on from the highest key."""
+        """Merge raw rows as the next batch, and return the new members, numbered on from the highest key.
+
+        Only new members and newer versions are written, so the same rows a second time write nothing.
+        """
         batch = self.table.last_batch() + 1 if batch is None else batch
-        natural_key = self.source.key
-        delivered = materialize(stage(raw, self.source))
-        keys = self.keys(batch - 1)
-        new = with_surrogate_key(delivered.join(keys, natural_key, "left_anti"), natural_key, self.key)
-        new = new.withColumn(self.key, F.col(self.key) + self._highest_key(batch - 1))
-        stored = self.table.write(batch, delivered.join(keys, natural_key).unionByName(new))
-        return stored.where(F.col(self.key) > self._highest_key(batch - 1))
+        natural_key, highest = self.source.key, self.table.peak(batch - 1)
+        version = F.struct(RECEIVED_AT, *self.source.columns[1:])
+        with scratch_scope(raw.sparkSession):
+            delivered = materialize(stage(raw, self.source).drop(TIMES_RECEIVED))
+            stored = self.table.read(batch - 1, delivered.select(natural_key))
+            both = delivered.join(stored.select(natural_key, self.key, version.alias("stored")), natural_key, "left")
+            changed = materialize(both.where(F.isnull("stored") | (version > F.col("stored"))).drop("stored"))
+            new = with_surrogate_key(changed.where(F.isnull(self.key)).drop(self.key), natural_key, self.key)
+            new = new.withColumn(self.key, F.col(self.key) + highest)
+            written = self.table.write(batch, changed.where(F.isnotnull(self.key)).unionByName(new))
+        return written.where(F.col(self.key) > highest)
 
     def changes_in(self, batch: int) -> DataFrame:
         """Every member after a batch, with its key before and what the batch did to it."""
@@ -108,7 +139,8 @@ class IncrementalFact:
         self.dimensions = {dimension.source: StoredDimension(spark, root, dimension) for dimension in DIMENSIONS}
         self.staging = {source: staging_table(spark, root, source) for source in (ORDERS, ORDER_LINES)}
         schema = f"{FACT_SCHEMA}, batch bigint, is_deleted boolean"
-        self.fact = BatchTable(spark, f"{root}/{FACT}", schema, last_written("order_line_id"))
+        self.fact = BatchTable(spark, f"{root}/{FACT}", schema, ["order_line_id"], last_written("order_line_id"))
+        self.index = ChildIndex(spark, root, FOREIGN_KEYS)
 
     def read(self) -> DataFrame:
         return self.fact.read().select(*FACT_COLUMNS)
@@ -125,11 +157,12 @@ class IncrementalFact:
 
         def store_source(source: Source) -> DataFrame:
             if source in self.dimensions:
-                return self.dimensions[source].upsert(extracts[source], batch).select(source.key)
-            return self.staging[source].write(batch, stage(extracts[source], source)).select(source.key)
+                return self.dimensions[source].upsert(extracts[source], batch)
+            return self.staging[source].write(batch, stage(extracts[source], source))
 
         with scratch_scope(self.spark):
             touched = dict(zip(WAREHOUSE_SOURCES, concurrently(self.spark, store_source, WAREHOUSE_SOURCES)))
+            self.index.add(batch, touched)
             changes = self._changes(batch, self._affected_lines(batch, touched)) if batch else self._first_load()
             self.fact.write(batch, changes.withColumn("batch", F.lit(batch)))
         return batch
@@ -144,19 +177,22 @@ class IncrementalFact:
         Superseded versions may add ids that turn out unchanged, which is cheaper than excluding them.
         """
 
-        def affected(child: Source, parents: list[DataFrame]) -> DataFrame:
-            stored = self.staging[child].changes(batch - 1)
-            children = [matching(stored, ids).select(child.key) for ids in parents]
-            return materialize(union_all([touched[child], *children]).distinct())
+        def affected(child: Source, parents: dict[Source, DataFrame]) -> DataFrame:
+            children = self.index.children(batch - 1, child, parents)
+            return materialize(touched[child].select(child.key).union(children).distinct())
 
-        orders = affected(ORDERS, [touched[CUSTOMERS], touched[REGIONS]])
-        return affected(ORDER_LINES, [orders, touched[PRODUCTS]])
+        orders = affected(ORDERS, {CUSTOMERS: touched[CUSTOMERS], REGIONS: touched[REGIONS]})
+        return affected(ORDER_LINES, {ORDERS: orders, PRODUCTS: touched[PRODUCTS]})
 
     def _changes(self, batch: int, line_ids: DataFrame) -> DataFrame:
         lines = materialize(self.staging[ORDER_LINES].read(batch, line_ids))
-        orders = self.staging[ORDERS].read(batch, lines.select("order_id").distinct())
-        keys = [dimension.keys(batch) for dimension in self.dimensions.values()]
-        before, after = self.fact.read(batch - 1, line_ids), sales_fact(lines, orders, *keys)
+        orders = materialize(self.staging[ORDERS].read(batch, lines.select("order_id").distinct()))
+
+        def keys(dimension: StoredDimension) -> DataFrame:
+            return dimension.keys(batch, lines if dimension.source == PRODUCTS else orders)
+
+        before = self.fact.read(batch - 1, line_ids)
+        after = sales_fact(lines, orders, *concurrently(self.spark, keys, self.dimensions.values()))
         return (
             _compare(before, after, "order_line_id", list(FACT_COLUMNS[1:]))
             .where(F.col("merge_action") != "unchanged")

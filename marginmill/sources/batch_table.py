@@ -1,10 +1,18 @@
-"""A Parquet table that changes batch by batch, without rewriting the rows that a batch leaves alone."""
+"""A Parquet table that changes batch by batch, at a cost that follows the batch and not the table.
 
+Rows are stored in files that each cover a range of keys, and a small manifest lists those ranges. Looking up
+some keys reads only the files whose range holds one of them, and compaction rewrites only such files. Order
+systems hand out ids in sequence, so a day's batch mostly falls into the newest ranges.
+"""
+
+import json
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,35 +21,96 @@ from marginmill.operators.joins import matching
 from marginmill.session import small_frame
 
 SNAPSHOT_EVERY = 20
+ROWS_PER_FILE = 5_000_000
+
+_MANIFEST = "_ranges.json"
+
+
+class KeyRange(NamedTuple):
+    """A ``file`` within the table's folder, its lowest and highest key as text, and the ``peak`` of its counter."""
+
+    file: str
+    low: str
+    high: str
+    peak: int
+
+
+def _bounds_up_to(key: Column, bounds: Sequence[str]) -> Column:
+    """How many of the sorted ``bounds`` are at most ``key``, by bisection."""
+    array = F.from_json(F.lit(json.dumps(bounds)), "array<string>")
+    steps = F.lit([1 << power for power in reversed(range(len(bounds).bit_length()))])
+
+    def advance(known: Column, step: Column) -> Column:
+        return F.when(F.get(array, known + step - 1) <= key, known + step).otherwise(known)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def _touched(ranges: Sequence[KeyRange], keys: DataFrame) -> list[KeyRange]:
+    """The ranges that hold any of ``keys``. Only the numbers of the gaps between bounds leave the executors."""
+    if len(ranges) < 2:
+        return list(ranges)
+    spans = [(each.low, each.high + "\0") for each in ranges]
+    bounds = sorted({bound for span in spans for bound in span})
+    places = keys.select(_bounds_up_to(keys[0].cast("string"), bounds)).distinct().collect()
+    occupied = sorted(bounds[place - 1] for [place] in places if place)
+    return [each for each, (low, end) in zip(ranges, spans) if bisect_left(occupied, low) < bisect_left(occupied, end)]
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """Each batch of changes has a folder of its own, and ``combine`` reduces changes to current rows.
 
-    Writing a batch again replaces its folder, and a batch reads only the batches before it, so replaying
-    one after a stop changes nothing. ``combine`` must accept its own output mixed with later changes:
-    every ``SNAPSHOT_EVERY`` batches its result is stored, and readers skip all that this covers.
+    ``key`` identifies a row, and its first column is the one to look rows up by. Writing a batch again replaces
+    its folder, and a batch reads only the batches before it, so replaying one after a stop changes nothing.
+    ``combine`` must accept its own output mixed with later changes: every ``SNAPSHOT_EVERY`` batches, the ranges
+    that changed are combined and stored anew. The manifest also keeps the highest value of the column ``counter``.
     """
 
     spark: SparkSession
     folder: str
     schema: str
+    key: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
+    counter: str | None = None
 
     def _finished(self, kind: str, through: float) -> list[int]:
-        markers = files.glob(self.spark, f"{self.folder}/{kind}-*/_SUCCESS")
+        markers = files.glob(self.spark, f"{self.folder}/{kind}-*/{_MANIFEST}")
         numbers = (int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers)
         return sorted(number for number in numbers if number <= through)
 
-    def _read(self, *names: str) -> DataFrame:
+    def _parts(self, through: float) -> list[str]:
+        covered = max(self._finished("snapshot", through), default=-1)
+        later = [f"batch-{batch}" for batch in self._finished("batch", through) if batch > covered]
+        return later if covered < 0 else [f"snapshot-{covered}", *later]
+
+    def _ranges(self, *parts: str) -> list[KeyRange]:
+        manifests = (files.read_json(self.spark, f"{self.folder}/{part}/{_MANIFEST}") for part in parts)
+        return [KeyRange(*entry) for manifest in manifests for entry in manifest]
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
         if not names:
             return small_frame(self.spark, [], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/{name}" for name in names])
 
-    def _write(self, name: str, rows: DataFrame) -> None:
-        writer = rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.folder}/{name}")
+    def _write(self, part: str, rows: DataFrame, kept: Sequence[KeyRange] = ()) -> None:
+        """Store rows in key order. The manifest comes last, and makes the part count as finished."""
+        ordered = rows.to(StructType.fromDDL(self.schema)).orderBy(*self.key)
+        ordered.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{self.folder}/{part}")
+        lookup_key = F.col(self.key[0]).cast("string")
+        written = (
+            self._read([part])
+            .groupBy(F.concat(F.lit(f"{part}/"), "_metadata.file_name"))
+            .agg(F.min(lookup_key), F.max(lookup_key), F.max(self.counter or F.lit(0)))
+        )
+        files.write_json(self.spark, f"{self.folder}/{part}/{_MANIFEST}", [*kept, *written.collect()])
+
+    def _compact(self, through: int) -> None:
+        base, *later = self._parts(through)
+        ranges = self._ranges(base)
+        touched = _touched(ranges, self._read(later).select(self.key[0]))
+        changed = self._read([*[each.file for each in touched], *later])
+        self._write(f"snapshot-{through}", self.combined(changed), sorted(set(ranges) - set(touched)))
 
     def last_batch(self) -> int:
         """The number of the last finished batch; batches count from 0."""
@@ -50,27 +119,40 @@ class BatchTable:
     def write(self, batch: int, changes: DataFrame) -> DataFrame:
         """Store a batch's changes, one row per key, and return them. All earlier batches must be final."""
         if batch and batch % SNAPSHOT_EVERY == 0 and batch - 1 not in self._finished("snapshot", batch):
-            self._write(f"snapshot-{batch - 1}", self.read(batch - 1))
+            self._compact(batch - 1)
         self._write(f"batch-{batch}", changes)
         return self.written_in(batch)
 
     def written_in(self, batch: int) -> DataFrame:
-        return self._read(f"batch-{batch}")
+        return self._read([f"batch-{batch}"])
 
-    def _parts(self, through: float) -> list[str]:
-        covered = max(self._finished("snapshot", through), default=-1)
-        later = [f"batch-{batch}" for batch in self._finished("batch", through) if batch > covered]
-        return later if covered < 0 else [f"snapshot-{covered}", *later]
+    def combined(self, rows: DataFrame, later: DataFrame | None = None) -> DataFrame:
+        """The current rows among ``rows`` and any ``later`` changes."""
+        return self.combine(rows if later is None else rows.unionByName(later)).select(rows.columns)
 
-    def changes(self, through: float = math.inf) -> DataFrame:
-        """The uncombined rows up to a batch, among which are all current rows."""
-        return self._read(*self._parts(through))
+    def _changes(self, parts: Sequence[str], keys: DataFrame | None) -> DataFrame:
+        ranges = self._ranges(*parts)
+        if keys is None:
+            return self._read([each.file for each in ranges])
+        return matching(self._read([each.file for each in _touched(ranges, keys)]), keys.toDF(self.key[0]))
+
+    def changes(self, through: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
+        """The uncombined rows up to a batch, among which are all current rows; see ``read`` for ``keys``."""
+        return self._changes(self._parts(through), keys)
 
     def read(self, through: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
-        """The table as of a batch. With ``keys``, a column of distinct key values, only their rows are combined."""
+        """The table as of a batch. With ``keys``, a column of values to look up, only their rows are read."""
         parts = self._parts(through)
-        rows = self._read(*parts) if keys is None else matching(self._read(*parts), keys)
-        return self.combine(rows).select(rows.columns) if len(parts) > 1 else rows
+        rows = self._changes(parts, keys)
+        return self.combined(rows) if len(parts) > 1 else rows
+
+    def peak(self, through: float = math.inf) -> int:
+        """The highest value of ``counter`` as of a batch, or 0 without rows."""
+        return max((each.peak for each in self._ranges(*self._parts(through))), default=0)
+
+    def live_files(self) -> list[str]:
+        """The data files that the table still needs. Nothing is deleted here; other ones may be expired."""
+        return [f"{self.folder}/{each.file}" for each in self._ranges(*self._parts(math.inf))]
 
 
 def last_written(*key: str) -> Callable[[DataFrame], DataFrame]:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marginmill.functions.money import MONEY
-from marginmill.jobs.incremental import staging_table
+from marginmill.jobs.incremental import ChildIndex, staging_table
 from marginmill.operators.cleansing import stage
 from marginmill.operators.daily import daily_sales
 from marginmill.operators.facts import sales_lines
-from marginmill.operators.joins import matching, union_all
+from marginmill.operators.joins import union_all
 from marginmill.schemas import ORDER_LINES, ORDERS, Source
 from marginmill.scratch import materialize
 from marginmill.session import concurrently
@@ -36,24 +36,30 @@ class DailySales(StreamJob):
         ids = (customers.select("customer_id"), products.select("product_id"), regions.select("region_id"))
         self.lookups = concurrently(spark, materialize, ids)
         self.staging = {source: staging_table(spark, root, source) for source in self.sources}
-        self.daily = BatchTable(spark, f"{root}/daily_sales", _SCHEMA, summed(_KEY))
+        self.daily = BatchTable(spark, f"{root}/daily_sales", _SCHEMA, _KEY, summed(_KEY))
+        self.index = ChildIndex(spark, root, [(ORDER_LINES, ORDERS)])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         def upsert(source: Source) -> DataFrame:
             return self.staging[source].write(batch, stage(rows_of(rows, source), source))
 
-        headers, lines = concurrently(self.spark, upsert, self.sources)
-        stored_lines = self.staging[ORDER_LINES].changes(batch)
-        all_versions = matching(stored_lines, lines.select("order_line_id"))
-        order_ids = materialize(union_all(part.select("order_id") for part in (headers, all_versions)).distinct())
-        line_ids = materialize(matching(stored_lines, order_ids).select("order_line_id").distinct())
+        delivered = dict(zip(self.sources, concurrently(self.spark, upsert, self.sources)))
+        self.index.add(batch, delivered)
+        replaced = self.staging[ORDER_LINES].changes(batch - 1, delivered[ORDER_LINES].select("order_line_id"))
+        touched = union_all(part.select("order_id") for part in (*delivered.values(), replaced))
+        order_ids = materialize(touched.distinct())
+        ids = {ORDERS: order_ids, ORDER_LINES: self.index.children(batch - 1, ORDER_LINES, {ORDERS: order_ids})}
 
-        def contribution(through: int) -> DataFrame:
-            lines = self.staging[ORDER_LINES].read(through, line_ids)
-            orders = self.staging[ORDERS].read(through, order_ids)
-            return daily_sales(sales_lines(lines, orders, *self.lookups), ["region_id"]).drop("units_sold")
+        def fetch(source: Source) -> DataFrame:
+            return materialize(self.staging[source].read(batch - 1, ids[source]))
 
-        self.daily.write(batch, difference(contribution(batch), contribution(batch - 1), _KEY))
+        def contribution(staged: dict[Source, DataFrame]) -> DataFrame:
+            sales = sales_lines(staged[ORDER_LINES], staged[ORDERS], *self.lookups)
+            return daily_sales(sales, ["region_id"]).drop("units_sold")
+
+        before = dict(zip(self.sources, concurrently(self.spark, fetch, self.sources)))
+        after = {source: self.staging[source].combined(before[source], delivered[source]) for source in self.sources}
+        self.daily.write(batch, difference(contribution(after), contribution(before), _KEY))
 
     def result(self) -> DataFrame:
         return self.daily.read()

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marginmill.functions.money import percent
 from marginmill.operators.cleansing import rules_for
 from marginmill.schemas import ORDER_LINES, RECEIVED_AT, Source
+from marginmill.scratch import materialize
 from marginmill.session import overridden
 from marginmill.sources.batch_table import BatchTable
 from marginmill.streaming.base import StreamJob
@@ -32,7 +33,7 @@ class FeedQuality(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         schema = ", ".join(["received_day date", *[f"{name} bigint" for name in _COUNTS]])
-        self.days = BatchTable(spark, f"{root}/feed_quality", schema, _highest_counts)
+        self.days = BatchTable(spark, f"{root}/feed_quality", schema, ["received_day"], _highest_counts)
 
     def start(self, feeds: Mapping[Source, DataFrame], every: str | None = None) -> StreamingQuery:
         with overridden(self.spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
@@ -52,7 +53,8 @@ class FeedQuality(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.days.write(batch, rows)
+        # Sorting samples its input first, which would update the stream's state twice.
+        self.days.write(batch, materialize(rows))
 
     def result(self) -> DataFrame:
         rejected = F.col("missing_value_rows") + F.col("oversize_rows")

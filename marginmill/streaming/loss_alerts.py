@@ -9,12 +9,15 @@ from marginmill.functions.dates import epoch
 from marginmill.functions.money import MONEY, totals
 from marginmill.functions.pricing import line_measures
 from marginmill.operators.cleansing import valid_rows
+from marginmill.operators.joins import matching
 from marginmill.schemas import ORDER_LINES, RECEIVED_AT
+from marginmill.scratch import materialize
 from marginmill.sources.batch_table import BatchTable, difference, summed
 from marginmill.streaming.base import StreamJob
 
-_DAY = ("product_id", "received_day")
-_WINDOW = ("product_id", "window_start")
+# Days lead these keys, since a batch touches most products but few days.
+_DAY = ("received_day", "product_id")
+_WINDOW = ("window_start", "product_id")
 _FIGURES = f"order_line_count bigint, net_revenue {MONEY}, gross_profit {MONEY}"
 
 
@@ -68,18 +71,28 @@ class LossAlerts(StreamJob):
         super().__init__(spark, root)
         self.window_days, self.loss = window_days, loss
         line_schema = f"{ORDER_LINES.clean_schema}, {RECEIVED_AT} timestamp_ntz"
-        self.lines = BatchTable(spark, f"{root}/first_versions", line_schema, first_versions)
+        self.lines = BatchTable(spark, f"{root}/first_versions", line_schema, [ORDER_LINES.key], first_versions)
         day_schema = f"product_id string, received_day date, {_FIGURES}"
-        self.days = BatchTable(spark, f"{root}/product_days", day_schema, summed(_DAY))
+        self.days = BatchTable(spark, f"{root}/product_days", day_schema, _DAY, summed(_DAY))
         alert_schema = f"product_id string, window_start date, {_FIGURES}"
-        self.alerts = BatchTable(spark, f"{root}/alerts", alert_schema, summed(_WINDOW))
+        self.alerts = BatchTable(spark, f"{root}/alerts", alert_schema, _WINDOW, summed(_WINDOW))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        line_ids = self.lines.write(batch, first_versions(valid_rows(rows, ORDER_LINES))).select(ORDER_LINES.key)
-        after, before = (product_days(self.lines.read(through, line_ids)) for through in (batch, batch - 1))
-        products = self.days.write(batch, difference(after, before, _DAY)).select("product_id").distinct()
-        alerts = loss_windows(self.days.read(batch, products), self.window_days, self.loss)
-        self.alerts.write(batch, difference(alerts, self.alerts.read(batch - 1, products), _WINDOW))
+        delivered = self.lines.write(batch, first_versions(valid_rows(rows, ORDER_LINES)))
+        counted = materialize(self.lines.read(batch - 1, delivered.select(ORDER_LINES.key)))
+        after, before = product_days(self.lines.combined(counted, delivered)), product_days(counted)
+        changed = self.days.write(batch, difference(after, before, _DAY))
+
+        def days_around(first: int, last: int, name: str) -> DataFrame:
+            shift = F.explode(F.lit(list(range(first, last + 1)))).alias("shift")
+            shifted = changed.select("received_day").distinct().select("*", shift)
+            return shifted.select(F.date_add("received_day", "shift").alias(name))
+
+        reach, products = self.window_days - 1, changed.select("product_id").distinct()
+        starts = days_around(-reach, 0, "window_start")
+        days = matching(self.days.read(batch, days_around(-reach, reach, "received_day")), products)
+        alerts = matching(loss_windows(days, self.window_days, self.loss), starts)
+        self.alerts.write(batch, difference(alerts, matching(self.alerts.read(batch - 1, starts), products), _WINDOW))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

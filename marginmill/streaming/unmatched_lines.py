@@ -36,8 +36,9 @@ class UnmatchedLines(StreamJob):
         super().__init__(spark, root)
         self.grace_hours = grace_hours
         schema = "order_id string, header_at timestamp_ntz"
-        self.headers = BatchTable(spark, f"{root}/header_arrivals", schema, _first_arrivals)
-        self.alerts = BatchTable(spark, f"{root}/alerts", _ALERT_SCHEMA, _open_alerts)
+        self.headers = BatchTable(spark, f"{root}/header_arrivals", schema, ["order_id"], _first_arrivals)
+        by_order = ["order_id", "order_line_id", RECEIVED_AT]
+        self.alerts = BatchTable(spark, f"{root}/alerts", _ALERT_SCHEMA, by_order, _open_alerts)
 
     def _is_matched(self) -> Column:
         deadline = F.col(RECEIVED_AT) + F.make_dt_interval(hours=F.lit(self.grace_hours))
@@ -49,7 +50,8 @@ class UnmatchedLines(StreamJob):
         deliveries = materialize(valid_rows(rows_of(rows, ORDER_LINES), ORDER_LINES).select(*_DELIVERY))
         known_headers = self.headers.read(batch, deliveries.select("order_id").distinct())
         raised = lookup(deliveries, known_headers, "order_id", "left").where(~self._is_matched())
-        cleared = lookup(self.alerts.changes(batch - 1), new_headers, "order_id").where(self._is_matched())
+        waiting = self.alerts.changes(batch - 1, new_headers.select("order_id"))
+        cleared = lookup(waiting, new_headers, "order_id").where(self._is_matched())
         changes = raised.unionByName(cleared.drop("is_cleared")).distinct()
         self.alerts.write(batch, changes.withColumn("is_cleared", self._is_matched()))
 

@@ -22,7 +22,7 @@ KEYS = [dimension.key for dimension in DIMENSIONS]
 
 def test_batches_can_be_replayed_read_as_of_and_replaced_by_snapshots(spark, tmp_path):
     def table(folder):
-        return BatchTable(spark, str(folder), "key string, amount bigint", summed(["key"]))
+        return BatchTable(spark, str(folder), "key string, amount bigint", ["key"], summed(["key"]))
 
     counts = table(tmp_path / "all")
     assert (counts.last_batch(), counts.read().count()) == (-1, 0)
@@ -34,6 +34,49 @@ def test_batches_can_be_replayed_read_as_of_and_replaced_by_snapshots(spark, tmp
     assert as_text(counts.read()) == as_text(table(pruned).read()) == ["ones 5"]
 
 
+@pytest.fixture
+def files_read(monkeypatch):
+    """Store ten rows a file, and note each file that is read from then on."""
+    names, read = set(), BatchTable._read
+
+    def noting(table, parts):
+        names.update(f"{table.folder}/{part}" for part in parts)
+        return read(table, parts)
+
+    monkeypatch.setattr("marginmill.sources.batch_table.ROWS_PER_FILE", 10)
+    monkeypatch.setattr(BatchTable, "_read", noting)
+    return names
+
+
+def test_lookups_and_compaction_touch_only_the_ranges_of_their_keys(spark, tmp_path, files_read):
+    counts = BatchTable(spark, str(tmp_path), "key string, amount bigint", ["key"], summed(["key"]))
+    counts.write(0, frame(spark, [(f"k{n:03}", 1) for n in range(200)], counts.schema))
+    first = sorted(counts.live_files())
+    keys = frame(spark, [("a",), ("k009",), ("k0195",), ("k190",), ("z",), (None,)], "key string")
+    assert as_text(counts.read(keys=keys)) == ["k009 1", "k190 1"]
+    assert files_read & set(first) == {first[0], first[19]}
+
+    for batch in (1, 2):
+        counts.write(batch, frame(spark, [("k015", -1), ("new", 1)], counts.schema))
+    assert set(first) - set(counts.live_files()) == {first[1]}
+    assert as_text(counts.read().groupBy("amount").count()) == ["-1 1", "1 199", "2 1"]
+
+
+def test_a_one_row_delivery_reads_a_small_share_of_the_stored_files(spark, tmp_path, files_read):
+    tables, later = worked_example(), STAMP.replace(year=2025)
+    tables["raw_orders"] = [(f"O{n:03}", "cus1", "2024-01-01", "reg1", "web", STAMP) for n in range(150)]
+    tables["raw_order_lines"] = [(f"L{n:03}", f"O{n:03}", "prd1", 1, 10, 0, 5, STAMP) for n in range(150)]
+    fact = IncrementalFact(spark, str(tmp_path / "stored"))
+    fact.merge(read_extracts(spark, write_tables(tmp_path / "first", tables)))
+    stored = set(map(str, tmp_path.glob("stored/*/batch-0/*.parquet")))
+
+    files_read.clear()
+    moved = {"raw_orders": [("O077", "cus2", "2024-02-02", "reg1", "web", later)]}
+    batch = fact.merge(read_extracts(spark, write_tables(tmp_path / "second", moved)))
+    assert 0 < len(files_read & stored) < len(stored) / 10
+    assert as_text(fact.fact.written_in(batch), "order_line_id", "customer_id") == ["L077 CUS2"]
+
+
 def test_merges_in_any_order_with_a_stop_equal_a_full_load(spark, awkward_dir, tmp_path, monkeypatch):
     extracts = read_extracts(spark, awkward_dir)
     splits = {source: raw.randomSplit([1.0, 1.0, 1.0], seed=3) for source, raw in extracts.items()}
@@ -99,10 +142,12 @@ def test_new_customers_are_numbered_after_the_existing_ones(spark, sample_data):
 def test_members_keep_their_keys_across_restarts_and_repeats(spark, awkward_dir, tmp_path):
     raw = read_extract(spark, awkward_dir, CUSTOMERS)
     first, second = raw.randomSplit([1.0, 3.0], seed=1)
-    keys = []
+    keys, stored = [], []
     for delivery in (first, second, second):
         dimension = StoredDimension(spark, str(tmp_path), CUSTOMER_DIM)
         dimension.upsert(delivery)
         keys.append(set(as_tuples(dimension.table.read().select("customer_id", "customer_key"))))
+        stored.append(as_tuples(dimension.table.read()))
     assert keys[0] < keys[1] == keys[2]
+    assert stored[1] == stored[2] and dimension.table.written_in(2).isEmpty()
     assert_same_rows(dimension.table.read().select(CUSTOMERS.columns), stage(raw, CUSTOMERS))
