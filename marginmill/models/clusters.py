@@ -1,5 +1,7 @@
 """Behavioural customer groups from recency, frequency, spend and use of discounts."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -33,8 +35,11 @@ def _standardized_coordinates(profiles: DataFrame) -> list[Column]:
     return [(x - mean) / spread for x, (mean, spread, varies) in zip(raw, moments) if varies]
 
 
-def customer_clusters(sales: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
-    """Customers with positive spend and their k-means cluster, numbered from 0 by rising spend."""
+def customer_clusters(sales: DataFrame, clusters: int = 5, seed: int = 42, max_rounds: int = 200) -> DataFrame:
+    """Customers with positive spend and their k-means cluster, numbered from 0 by rising spend.
+
+    The centres move until they settle. If they haven't after ``max_rounds``, a warning says so.
+    """
     profiles = _profiles(sales)
     coordinates = _standardized_coordinates(profiles)
     if not coordinates:
@@ -47,7 +52,9 @@ def customer_clusters(sales: DataFrame, clusters: int = 5, seed: int = 42) -> Da
         .sortWithinPartitions("customer_id")
         .select(array_to_vector(F.array(*coordinates)).alias("features"))
     )
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.02).fit(points)
+    model = KMeans(k=clusters, seed=seed, maxIter=max_rounds, tol=0.02).fit(points)
+    if model.summary.numIter == max_rounds:
+        warnings.warn(f"the customer clusters may not have settled within {max_rounds} rounds")
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     distances = F.array(*[sum((x - at) ** 2 for x, at in zip(coordinates, centre)) for centre in centres])
     nearest = F.array_position(distances, F.array_min(distances)) - 1

@@ -1,14 +1,15 @@
 """Who will stop buying, and what each customer will spend, over a coming horizon.
 
-Both models hold out the last ``horizon`` days. They learn from an earlier stretch of the history before
-that cutoff, predict from the cutoff, and return the prediction beside what then happened.
+Both models hold out the last ``horizon`` days. They learn from how customers went on from several
+days before that cutoff, predict from the cutoff, and return the prediction beside what then happened.
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,11 @@ from marginmill.scratch import materialize
 
 HORIZON_DAYS = 180
 
-# With fewer examples than this, a model is only an intercept.
-_MIN_EXAMPLES = 50
+# Examples are taken as of these many days before the last day whose outcome is known: one day in each season.
+TRAINING_LAGS = (0, 92, 185, 277)
+
+# The penalty on squared coefficients, against the loss over all examples: few examples give a cautious model.
+_PENALTY = 1.0
 
 # A customer's order rate and order value are pulled towards a prior worth this much history.
 _PRIOR_ORDERS, _PRIOR_DAYS = 1.0, 180
@@ -29,10 +33,9 @@ _PRIOR_ORDERS, _PRIOR_DAYS = 1.0, 180
 
 @dataclass(frozen=True)
 class _History:
-    """Orders and revenue per customer and day, and the days as of which to learn and to predict."""
+    """Orders and revenue per customer and day, and the day as of which to predict."""
 
     days: DataFrame
-    training_day: date
     cutoff: date
     horizon: int
 
@@ -43,17 +46,18 @@ class _History:
             .groupBy("customer_id", "order_date")
             .agg(F.count("*").alias("orders"), *totals("net_revenue"))
         )
-        first, last = days.agg(F.min("order_date"), F.max("order_date")).first()
-        if first is None:
-            first = last = date(2000, 1, 1)
-        cutoff = cutoff or last - timedelta(horizon)
-        # Learn from the same season a year earlier where the history reaches back that far.
-        lag = max(365, horizon) if (cutoff - first).days >= 365 + horizon else horizon
-        return cls(days, cutoff - timedelta(lag), cutoff, horizon)
-
-    def as_of(self, day: date) -> DataFrame:
-        """Each customer who had bought by ``day``: their past, and their outcome in the horizon after it."""
-        age = F.datediff(F.lit(day.isoformat()).cast("date"), "order_date")
+        last = days.agg(F.max("order_date")).first()[0] or date(2000, 1, 1)
+        return cls(days, cutoff or last - timedelta(horizon), horizon)
+
+    def examples(self) -> DataFrame:
+        return self._as_of([self.horizon + lag for lag in TRAINING_LAGS])
+
+    def at_cutoff(self) -> DataFrame:
+        return self._as_of([0])
+
+    def _as_of(self, lags: list[int]) -> DataFrame:
+        """For each lag, the customers who had bought that many days before the cutoff: their past and their outcome."""
+        age = F.datediff(F.lit(self.cutoff.isoformat()).cast("date"), "order_date") - F.col("lag")
         past, future = age >= 0, age.between(-self.horizon, -1)
 
         def orders(period: Column) -> Column:
@@ -63,7 +67,8 @@ class _History:
             return or_zero(total(F.when(period, F.col("net_revenue"))))
 
         return (
-            self.days.groupBy("customer_id")
+            self.days.withColumn("lag", F.explode(F.lit(lags)))
+            .groupBy("customer_id", "lag")
             .agg(
                 F.min(F.when(past, age)).alias("recency_days"),
                 F.max(age).alias("age_days"),
@@ -82,27 +87,25 @@ def _log_expected_orders(horizon: int) -> Column:
     return F.log((F.col("past_orders") + _PRIOR_ORDERS) / (F.col("age_days") + _PRIOR_DAYS) * horizon)
 
 
-def _features(horizon: int) -> list[Column]:
-    """Signs of lapsing. None grows with a customer's volume, so a huge account is no extrapolation."""
+def _features() -> list[Column]:
+    """Signs of lapsing. All are bounded, so neither a huge account nor a very old one is an extrapolation."""
     recency, age, orders = F.col("recency_days"), F.col("age_days"), F.col("past_orders")
-    missed_orders = recency * orders / (age - recency + _PRIOR_DAYS)
+    missed_orders = F.least(recency * orders / (age - recency + _PRIOR_DAYS), recency / 7)
     return [
-        F.log1p(recency / 30),
-        F.log1p(age / 30),
+        recency / (recency + 90),
+        age / (age + 180),
         recency / (age + 30),
-        F.log1p(F.least(missed_orders, recency / 7)),
+        missed_orders / (missed_orders + 3),
         F.col("recent_orders") / orders,
         1 / F.sqrt(orders),
         1 / orders,
     ]
 
 
-def _linear_predictor(
-    examples: DataFrame, family: str, features: Sequence[Column], **columns: str
-) -> Column:
+def _linear_predictor(examples: DataFrame, learner: Estimator) -> Column:
     """Fit a generalised linear model to ``label``, and return its linear part as an expression."""
-    training = examples.withColumn("features", array_to_vector(F.array(*features)))
-    model = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-3, **columns).fit(training)
+    features = _features()
+    model = learner.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
     # The last bits depend on the order in which tasks finish; without them, runs repeat exactly.
     terms = [feature * round(float(weight), 6) for feature, weight in zip(features, model.coefficients)]
     return sum(terms, F.lit(round(model.intercept, 6)))
@@ -111,17 +114,18 @@ def _linear_predictor(
 def churn_scores(sales: DataFrame, horizon: int = HORIZON_DAYS, cutoff: date | None = None) -> DataFrame:
     """The probability that each customer buys nothing in the horizon, by logistic regression.
 
-    Pass the latest order date as ``cutoff`` to score the real future.
+    Pass the latest order date as ``cutoff`` to score the real future. If the history shows no outcome yet, or
+    only one kind, everybody gets the same probability.
     """
     history = _History.of(sales, horizon, cutoff)
     churned = F.col("future_orders") == 0
-    examples = materialize(history.as_of(history.training_day).withColumn("label", churned.cast("double")))
+    examples = materialize(history.examples().withColumn("label", churned.cast("double")))
     count, lapsed = examples.agg(F.count("*"), F.count_if(churned)).first()
-    if count >= _MIN_EXAMPLES and 0 < lapsed < count:
-        log_odds = _linear_predictor(examples, "binomial", _features(horizon))
+    if 0 < lapsed < count:
+        log_odds = _linear_predictor(examples, LogisticRegression(regParam=_PENALTY / count, tol=1e-4))
     else:
         log_odds = F.lit(math.log((lapsed + 1) / (count - lapsed + 1)))
-    return history.as_of(history.cutoff).select(
+    return history.at_cutoff().select(
         "customer_id",
         "recency_days",
         "past_orders",
@@ -133,22 +137,26 @@ def churn_scores(sales: DataFrame, horizon: int = HORIZON_DAYS, cutoff: date | N
 def value_forecast(sales: DataFrame, horizon: int = HORIZON_DAYS, cutoff: date | None = None) -> DataFrame:
     """Each customer's net revenue in the horizon: orders by Poisson regression, times their order value.
 
-    Pass the latest order date as ``cutoff`` to forecast the real future.
+    Pass the latest order date as ``cutoff`` to forecast the real future. If the history shows no repeat order
+    yet, customers are taken to keep their rate.
     """
     history = _History.of(sales, horizon, cutoff)
     log_orders = _log_expected_orders(horizon)
     # Large accounts are weighed down, or they alone would decide the fit.
     weight = 1 / (1 + F.exp(log_orders) / 10)
     examples = materialize(
-        history.as_of(history.training_day).withColumns(
+        history.examples().withColumns(
             {"label": F.col("future_orders").cast("double"), "offset": log_orders, "weight": weight}
         )
     )
     count, buyers = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-    if count >= _MIN_EXAMPLES and buyers:
-        log_orders += _linear_predictor(examples, "poisson", _features(horizon), offsetCol="offset", weightCol="weight")
+    if buyers:
+        learner = GeneralizedLinearRegression(
+            family="poisson", regParam=_PENALTY / count, tol=1e-3, offsetCol="offset", weightCol="weight"
+        )
+        log_orders += _linear_predictor(examples, learner)
 
-    customers = history.as_of(history.cutoff)
+    customers = history.at_cutoff()
     spend = F.greatest("past_revenue", F.lit(0))
     usual_order_value = customers.agg(F.avg(spend / F.col("past_orders"))).scalar().cast("double")
     order_value = (spend + usual_order_value * _PRIOR_ORDERS) / (F.col("past_orders") + _PRIOR_ORDERS)

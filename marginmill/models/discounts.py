@@ -1,4 +1,4 @@
-"""How demand responds to discounts, and the depth of discount that would earn the most."""
+"""How the units on a line respond to its discount, for advice on discounts where no price tests were run."""
 
 from collections.abc import Sequence
 
@@ -6,34 +6,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.functions.money import money, total
+from marginmill.functions.text import single_spaced
 from marginmill.scratch import materialize
 
+GROUP = ("category", "segment")
+
 # A group's own response and the company-wide one weigh the same at this many lines.
 _PRIOR_LINES = 200
 
 
+def in_one_spelling(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows with names that differ only in case or spacing made equal, so that they pool their evidence."""
+    return rows.withColumns({name: F.initcap(single_spaced(name)) for name in columns})
+
+
+def is_ordinary_sale() -> Column:
+    """Returns and giveaways say nothing on demand."""
+    return F.expr("quantity > 0 AND unit_price > 0 AND discount_percent >= 0 AND discount_percent < 100")
+
+
+def advice_label(advised: Column) -> Column:
+    change = advised - F.col("current_discount_pct")
+    return F.when(change <= -1, "reduce").when(change >= 1, "deepen").otherwise("keep")
+
+
 def _moments(sales: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Exact sums for regressing a line's units on its discount. Returns and giveaways say nothing on demand."""
-    units, discount = F.col("quantity").cast("decimal(10,0)"), F.col("discount_percent")
-    is_sale = (F.col("quantity") > 0) & (F.col("unit_price") > 0) & (discount >= 0) & (discount < 100)
-    lines, sum_x, sum_y = F.count("*"), F.sum(discount).cast("double"), F.sum(units).cast("double")
+    """Each group's totals, and exact sums over its ordinary sales for regressing a line's units on its discount."""
+
+    def fitted(name: str) -> Column:
+        return F.when(is_ordinary_sale(), F.col(name))
+
+    units, discount = fitted("quantity").cast("decimal(10,0)"), fitted("discount_percent")
+    lines, sum_x, sum_y = F.count(units), F.sum(discount).cast("double"), F.sum(units).cast("double")
     return (
-        sales.where(is_sale)
+        in_one_spelling(sales, by)
         .groupBy(*by)
         .agg(
-            lines.alias("order_line_count"),
-            (sum_x / lines).alias("current_discount_pct"),
+            F.count("*").alias("order_line_count"),
+            total("gross_profit").alias("gross_profit"),
+            lines.alias("fitted_lines"),
+            F.try_divide(sum_x, lines).alias("current_discount_pct"),
             F.max(discount).cast("double").alias("deepest"),
-            (F.sum(discount * discount).cast("double") - sum_x * sum_x / lines).alias("variation"),
+            (F.sum(discount * discount).cast("double") - F.try_divide(sum_x * sum_x, lines)).alias("variation"),
             (F.sum(discount * units).cast("double") * lines / sum_y - sum_x).alias("covariation"),
-            F.sum("gross_revenue").cast("double").alias("gross"),
-            F.sum("cogs").cast("double").alias("cost"),
-            total("gross_profit").alias("gross_profit"),
+            F.sum(fitted("gross_revenue")).cast("double").alias("gross"),
+            F.sum(fitted("cogs")).cast("double").alias("cost"),
         )
     )
 
 
-def discount_depth_advice(sales: DataFrame, by: Sequence[str] = ("category", "segment")) -> DataFrame:
+def observed_discount_advice(sales: DataFrame, by: Sequence[str] = GROUP) -> DataFrame:
     """For each group, the uniform discount that would maximise its profit, and what that would gain.
 
     Units per line are taken to be linear in the discount. ``unit_uplift_pct`` is their rise for each
@@ -45,8 +67,9 @@ def discount_depth_advice(sales: DataFrame, by: Sequence[str] = ("category", "se
     number of orders.
     """
     groups = materialize(_moments(sales, by))
+    lines = F.sum("fitted_lines")
     prior = groups.agg(
-        F.struct(*[(F.sum(name) / F.sum("order_line_count")).alias(name) for name in ("variation", "covariation")])
+        F.struct(*[F.try_divide(F.sum(name), lines).alias(name) for name in ("variation", "covariation")])
     ).scalar()
 
     def with_prior(name: str) -> Column:
@@ -61,9 +84,8 @@ def discount_depth_advice(sales: DataFrame, by: Sequence[str] = ("category", "se
     break_even = 100 * (1 - F.col("cost") / F.col("gross"))
     vertex = (break_even + current - F.try_divide(F.lit(1.0), uplift)) / 2
     best = F.when(uplift > 0, F.greatest(F.lit(0.0), F.least(vertex, break_even, "deepest"))).otherwise(0.0)
-    has_evidence = with_prior("variation") > 1e-6 * F.col("order_line_count")
+    has_evidence = with_prior("variation") > 1e-6 * F.col("fitted_lines")
     response = F.when(has_evidence, with_prior("covariation") / with_prior("variation")).otherwise(0.0)
-    change = F.col("best") - current
     return (
         groups.withColumn("uplift", F.greatest(response, F.lit(0.0)))
         .withColumn("best", best)
@@ -76,6 +98,6 @@ def discount_depth_advice(sales: DataFrame, by: Sequence[str] = ("category", "se
             money("best").alias("advised_discount_pct"),
             money(profit_at(F.col("best"))).alias("expected_profit"),
             money(profit_at(F.col("best")) - profit_at(current)).alias("expected_gain"),
-            F.when(change <= -1, "reduce").when(change >= 1, "deepen").otherwise("keep").alias("advice"),
+            advice_label(F.col("best")).alias("advice"),
         )
     )

@@ -1,61 +1,72 @@
-"""A revenue forecast per category: last year's seasonal pattern at this year's level."""
+"""A revenue forecast per category: its recent level, times a seasonal index for the calendar month.
 
-from pyspark.sql import Column, DataFrame
+Only months with sales count as observed. A month without any is a gap in the record, not a revenue of 0.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginmill.functions.dates import month_index, order_month
-from marginmill.functions.money import or_zero, total, totals
+from marginmill.functions.money import or_zero, totals
 from marginmill.scratch import materialize
 
-# This year's level is the revenue of this many recent months against the same months a year earlier,
-# and is believed only within these bounds.
-_RECENT_MONTHS = 6
-_LEAST_GROWTH, _MOST_GROWTH = 0.5, 2.0
-
+_SERIES = ("category", "row_kind")
 
-def _forecast() -> Column:
-    """Aggregate over a category's months: its revenue in ``target``, from the months through ``origin``.
 
-    A category without a year of history gets the mean of its recent months.
-    """
-    month = month_index("month_start_date")
-    age = month_index("origin") - month
+def _seasonal_index(weight: Column, weighted_ratio: Column, shrinkage: float) -> Column:
+    """The mean ratio of a calendar month to the year around it, pulled towards 1."""
+    return (or_zero(weighted_ratio) + shrinkage) / (or_zero(weight) + shrinkage)
 
-    def revenue(condition: Column) -> Column:
-        return or_zero(F.sum(F.when((age >= 0) & condition, F.col("net_revenue")))).cast("double")
 
-    recent = revenue(age < _RECENT_MONTHS)
-    a_year_earlier = revenue(age.between(12, 12 + _RECENT_MONTHS - 1))
-    months_known = F.max(age) + 1
-    comparable = (months_known >= 12 + _RECENT_MONTHS) & (a_year_earlier > 0)
-    growth = F.greatest(F.lit(_LEAST_GROWTH), F.least(F.lit(_MOST_GROWTH), F.try_divide(recent, a_year_earlier)))
-    seasonal = revenue(month == month_index("target") - 12) * F.when(comparable, growth).otherwise(1.0)
-    level = F.try_divide(recent, F.least(months_known, F.lit(_RECENT_MONTHS)))
-    return F.greatest(F.when(months_known >= 12, seasonal).otherwise(level), F.lit(0.0))
+def _with_seasonality(observed: DataFrame, shrinkage: float) -> DataFrame:
+    """Add each month's evidence on the season, which weighs as much as the year around it has been observed."""
+    year_around = Window.partitionBy(*_SERIES).orderBy("month").rangeBetween(-6, 6)
+    ratio = F.try_divide("revenue", F.avg("revenue").over(year_around))
+    weight = F.when(ratio.isNotNull(), (F.count("*").over(year_around) - 1) / 12)
+    same_season = Window.partitionBy(*_SERIES, F.col("month") % 12)
+    index = _seasonal_index(F.sum("weight").over(same_season), F.sum("weighted_ratio").over(same_season), shrinkage)
+    return observed.withColumns({"weight": weight, "weighted_ratio": weight * ratio}).withColumn("index", index)
 
 
-def revenue_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
+def revenue_forecast(
+    sales: DataFrame, horizon: int = 3, memory: float = 0.6, shrinkage: float = 0.1, fade_months: int = 6
+) -> DataFrame:
     """Each category's next ``horizon`` months, and a backtest on the last ``horizon`` that hasn't seen them.
 
-    ``horizon`` is at most 12. Categories that began selling within the backtest are left out.
+    In the level, each month counts ``memory`` times as much as the one after it. ``shrinkage`` is the years of
+    evidence that a season starts with for being ordinary. A category that has stopped selling fades out: to half
+    after ``fade_months`` of silence, and ever faster. Categories that began within the backtest are left out.
     """
     if not 1 <= horizon <= 12:
         raise ValueError("the horizon must be 1 to 12 months")
     months = materialize(sales.groupBy("category", order_month()).agg(*totals("net_revenue")))
-    is_backtest = F.col("step") <= 0
-    in_target = F.when(F.col("month_start_date") == F.col("target"), F.col("net_revenue"))
-    return (
+    origins = F.create_map(F.lit("backtest"), F.add_months("latest", -horizon), F.lit("forecast"), "latest")
+    observed = (
         months.withColumn("latest", months.agg(F.max("month_start_date")).scalar())
-        .withColumn("step", F.explode(F.lit(list(range(1 - horizon, horizon + 1)))))
-        .withColumn("target", F.add_months("latest", "step"))
-        .withColumn("origin", F.add_months("latest", F.when(is_backtest, -horizon).otherwise(0)))
-        .groupBy("category", "step", "target")
-        .agg(
-            F.when(is_backtest, "backtest").otherwise("forecast").alias("row_kind"),
-            F.when(is_backtest, or_zero(total(in_target))).alias("actual_revenue"),
-            _forecast().alias("forecast_revenue"),
-            F.bool_or(F.col("month_start_date") <= F.add_months("latest", -horizon)).alias("has_history"),
-        )
-        .where("has_history")
-        .select("category", F.col("target").alias("month_start_date"), "row_kind", "actual_revenue", "forecast_revenue")
+        .withColumn("first", F.min("month_start_date").over(Window.partitionBy("category")))
+        .where(F.col("first") <= F.add_months("latest", -horizon))
+        .select("*", F.explode(origins).alias("row_kind", "origin"))
+        .where(F.col("month_start_date") <= F.col("origin"))
+        .withColumn("month", month_index("month_start_date"))
+        .withColumn("revenue", F.greatest("net_revenue", F.lit(0)).cast("double"))
+        .withColumn("recency", memory ** (F.max("month").over(Window.partitionBy(*_SERIES)) - F.col("month")))
+    )
+
+    def in_season(name: str) -> Column:
+        return F.sum(F.when(F.month("month_start_date") == F.month("target"), F.col(name)))
+
+    level = F.sum(F.col("recency") * F.col("revenue")) / F.sum(F.col("recency") * F.col("index"))
+    season = _seasonal_index(in_season("weight"), in_season("weighted_ratio"), shrinkage)
+    silence = F.min(month_index("origin") - F.col("month")) / fade_months
+    forecasts = (
+        _with_seasonality(observed, shrinkage)
+        .withColumn("step", F.explode(F.lit(list(range(1, horizon + 1)))))
+        .withColumn("target", F.add_months("origin", "step"))
+        .groupBy(*_SERIES, "target")
+        .agg(F.round(level * season * 0.5 ** (silence**2), 2).alias("forecast_revenue"))
+        .withColumnRenamed("target", "month_start_date")
+    )
+    actual = F.when(F.col("row_kind") == "backtest", or_zero("net_revenue")).alias("actual_revenue")
+    return forecasts.join(months, ["category", "month_start_date"], "left").select(
+        "category", "month_start_date", "row_kind", actual, "forecast_revenue"
     )

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginmill.models import clusters, customer_outlook, discounts, margins, revenue
+from marginmill.models import clusters, customer_outlook, discounts, margins, price_tests, revenue
+from marginmill.schemas import PRODUCTS
+from marginmill.sources.extracts import read_table
 from marginmill.star import Star
 
 
@@ -37,5 +39,11 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discount_depth_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The discount that would earn the most profit, per category and segment."""
-    return discounts.discount_depth_advice(Star.read(spark, data_dir).sales)
+    """The discount that would earn the most profit per category and segment, by the price tests."""
+    star, offers = Star.read(spark, data_dir), read_table(spark, data_dir, "discount_offers")
+    return price_tests.advice_from_tests(star.sales, offers, star.staged(PRODUCTS))
+
+
+def observed_discount_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same advice without price tests, from how the units on a line have gone with its discount."""
+    return discounts.observed_discount_advice(Star.read(spark, data_dir).sales)

@@ -15,6 +15,10 @@ Tables = dict[str, list[tuple]]
 
 STAMP = datetime(2024, 3, 1)
 
+OFFERS = (
+    "offer_id bigint, offer_date date, product_id string, segment string, discount_percent decimal(5,2), "
+    "visit_count int, order_count int, units_sold int"
+)
 _SCHEMAS = {f"raw_{source.name}": source.raw_schema for source in ALL_SOURCES} | {
     "upload_files": "file_id bigint, source_name string, file_name string, file_text string, received_at timestamp_ntz",
     "budget_lines": (
@@ -28,6 +32,7 @@ _SCHEMAS = {f"raw_{source.name}": source.raw_schema for source in ALL_SOURCES} |
         "net_revenue decimal(14,2), cogs decimal(14,2), gross_profit decimal(14,2)"
     ),
     "archived_dim_keys": "member_key bigint, dim_name string, natural_id string",
+    "discount_offers": OFFERS,
 }
 _ARROW_TYPES = {
     "string": pa.string(),

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from marginmill.functions.pricing import line_measures
 from marginmill.models.clusters import customer_clusters
 from marginmill.models.customer_outlook import churn_scores, value_forecast
-from marginmill.models.discounts import discount_depth_advice
+from marginmill.models.discounts import observed_discount_advice
 from marginmill.models.margins import margin_effects
+from marginmill.models.price_tests import advice_from_tests
 from marginmill.models.revenue import revenue_forecast
+from marginmill.schemas import PRODUCTS
 from marginmill.scratch import materialize
+from marginmill.sources.extracts import read_table
 from marginmill.star import Star
+from tests.datasets import OFFERS
 from tests.support import as_text, assert_same_rows, frame
 
 
@@ -61,21 +65,43 @@ def test_the_revenue_backtest_does_not_see_its_own_months(medium_sales):
     assert_same_rows(backtests[0].drop("actual_revenue"), backtests[1])
 
 
-def test_a_short_history_is_forecast_at_its_mean(spark):
-    months = [("new", date(2024, month, 1), 100) for month in (1, 3, 4, 5, 6, 7)] + [("returns", date(2024, 1, 1), -5)]
-    forecast = revenue_forecast(frame(spark, months, "category string, order_date date, net_revenue decimal(14,2)"))
-    assert list(to_pandas(forecast).forecast_revenue) == pytest.approx([75] * 3 + [500 / 6] * 3 + [0] * 6)
+def test_short_gappy_and_finished_histories_are_forecast_from_their_observed_months(spark):
+    months = [date(year, month, 1) for year in (2023, 2024, 2025) for month in range(1, 13)]
+    sold = {
+        "gap": [month for month in months if month != date(2025, 2, 1)],
+        "short": [months[-7], *months[-5:]],
+        "stray": months[-8:],
+        "withdrawn": months[:6],
+    }
+    sales = [(category, month, 1000) for category in sold for month in sold[category]]
+    sales += [("stray", date(2022, 10, 1), 1), ("returns", months[-4], -5)]
+    forecast = revenue_forecast(frame(spark, sales, "category string, order_date date, net_revenue decimal(14,2)"))
+    expected = [level for level in (1000, 0, 1000, 1000, 0) for _ in range(6)]
+    assert list(to_pandas(forecast).forecast_revenue) == pytest.approx(expected, abs=1)
+
+
+def area_under_curve(scores):
+    lapsed, stayed = scores.churned.sum(), (~scores.churned).sum()
+    return (scores.churn_probability.rank()[scores.churned].mean() - (lapsed + 1) / 2) / stayed
 
 
 @pytest.mark.parametrize("dataset", ["medium_sales", "large_sales"])
 def test_churn_scores_separate_lapsed_customers_and_beat_a_constant(request, dataset):
     scores = to_pandas(churn_scores(request.getfixturevalue(dataset)))
-    lapsed, stayed = scores.churned.sum(), (~scores.churned).sum()
-    area_under_curve = (scores.churn_probability.rank()[scores.churned].mean() - (lapsed + 1) / 2) / stayed
-    assert area_under_curve >= 0.80
+    assert area_under_curve(scores) >= 0.80
     assert ((scores.churn_probability - scores.churned) ** 2).mean() < scores.churned.var(ddof=0)
 
 
+def test_one_old_order_hardly_moves_the_customer_models(medium_sales):
+    start = medium_sales.agg(F.add_months(F.max("order_date"), -17)).first()[0]
+    recent = medium_sales.where(F.col("order_date") > start)
+    old = recent.orderBy("order_line_id").limit(1).withColumn("order_date", F.lit(date(2015, 1, 1)))
+    without, with_old = (area_under_curve(to_pandas(churn_scores(sales))) for sales in (recent, recent.union(old)))
+    assert without > 0.75 and abs(with_old - without) < 0.02
+    without, with_old = (to_pandas(value_forecast(sales)).predicted_revenue for sales in (recent, recent.union(old)))
+    assert with_old.median() == pytest.approx(without.median(), rel=0.1)
+
+
 @pytest.mark.parametrize("dataset", ["medium_sales", "large_sales"])
 def test_predicted_value_ranks_customers_and_adds_up(request, dataset):
     forecast = to_pandas(value_forecast(request.getfixturevalue(dataset)))
@@ -112,6 +138,11 @@ def test_clusters_are_tight_and_repeatable(request, dataset):
     assert list(to_pandas(customer_clusters(sales.repartition(7))).cluster_id) == list(labels)
 
 
+def test_clusters_that_have_not_settled_come_with_a_warning(awkward_sales):
+    with pytest.warns(UserWarning, match="within 1 rounds"):
+        customer_clusters(awkward_sales, max_rounds=1)
+
+
 @pytest.mark.parametrize(("condition", "clusters"), [("true", 4), ("customer_id = 'CUS1'", 1)])
 def test_fewer_customers_than_clusters(example_sales, condition, clusters):
     found = customer_clusters(example_sales.where(condition)).collect()
@@ -126,12 +157,44 @@ def test_discount_advice_finds_a_planted_optimum(spark, units_per_point, advised
         "category string, segment string, quantity int, "
         "unit_price decimal(12,2), discount_percent decimal(5,2), unit_cost decimal(12,2)"
     )
-    ignored = [("A", "B", -500, 100, 0, 20), ("A", "B", 1, 100, 100, 20)]
-    advice = discount_depth_advice(frame(spark, lines + ignored, schema).withColumns(line_measures()))
+    ignored = [("A", "B", -500, 100, 0, 20), ("a", " b", 1, 100, 100, 20)]
+    advice = observed_discount_advice(frame(spark, lines + ignored, schema).withColumns(line_measures()))
     best = max(Decimal(20 * (100 + units_per_point * depth) * (80 - depth)) for depth in range(41))
     assert as_text(advice, "advised_discount_pct", "advice", "expected_profit") == [f"{advised} {best:.2f}"]
+    assert advice.first().order_line_count == 22
 
 
 def test_discount_advice_never_expects_to_lose_by_it(awkward_sales):
-    advice = discount_depth_advice(awkward_sales).collect()
+    advice = observed_discount_advice(awkward_sales).collect()
     assert advice and all(row.expected_gain >= 0 and 0 <= row.advised_discount_pct < 100 for row in advice)
+
+
+def test_price_tests_compare_within_a_test_and_distrust_thin_evidence(spark, example_sales):
+    """In category A, 5% doubles demand and 10% adds nothing, though it went mostly to the better seller."""
+    arms = [("prd1", None, 10_000, 1000), ("prd1", 5, 1000, 200), ("prd1", 10, 90_000, 18_000)]
+    arms += [(" PRD2", 0, 90_000, 900), ("PRD2", 5, 90_000, 1800), ("PRD2", 10, 1000, 20), ("PRD2", 15, 0, 99)]
+    arms += [("PRD4", 0, 10, 1), ("PRD4", 5, 10, 3)]
+    offers = [(0, date(2024, 1, 1), key, "RETAIL", depth, visits, units, units) for key, depth, visits, units in arms]
+    products = example_sales.select("product_id", "category").distinct()
+    columns = ("category", "advised_discount_pct", "demand_lift_pct")
+    advice = advice_from_tests(example_sales, frame(spark, offers, OFFERS), products)
+    assert as_text(advice, *columns) == ["A 5.00 99.08", "B 0.00 0.00"]
+    assert as_text(advice_from_tests(example_sales, frame(spark, [], OFFERS), products), "advice") == ["untested"] * 2
+
+
+def test_advice_from_earlier_tests_earns_more_in_later_ones(spark, sample_data, large_sales):
+    data_dir = str(sample_data / "sf0.1")
+    offers, products = read_table(spark, data_dir, "discount_offers"), Star.read(spark, data_dir).staged(PRODUCTS)
+    advice = advice_from_tests(large_sales, offers.where("year(offer_date) < 2025"), products)
+    later = (
+        offers.where("year(offer_date) = 2025 AND visit_count > 0 AND units_sold >= 0")
+        .join(products, "product_id")
+        .groupBy("category", "segment", F.expr("double(coalesce(discount_percent, 0)) AS depth"))
+        .agg(F.expr("sum(units_sold) / sum(visit_count) AS rate"))
+        .join(advice, ["category", "segment"])
+        .withColumn("profit", F.expr("rate * (margin_at_depth_pct + advised_discount_pct - depth)"))
+    )
+    outcomes = to_pandas(later)
+    advised = outcomes.profit[outcomes.depth == outcomes.advised_discount_pct.astype(float)].sum()
+    assert advised > 1.1 * outcomes.groupby("depth").profit.sum().max()
+    assert advised > 0.9 * outcomes.groupby(["category", "segment"]).profit.max().sum()
