@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginmill.errors import DataError
 from marginmill.jobs import checks, views
 from marginmill.jobs.database import copy_warehouse
+from marginmill.jobs.delivery import schema_gate
 from marginmill.jobs.exports import export_marts, export_sources
 from marginmill.jobs.incremental import IncrementalFact
 from marginmill.jobs.landing import LandingZone
@@ -73,6 +74,14 @@ def _extracts(spark: SparkSession, args: Namespace) -> Extracts:
     return extracts
 
 
+def _gate(spark: SparkSession, args: Namespace) -> None:
+    """Check every file of a delivery for its required columns; fails if any source may not be read."""
+    report = schema_gate(spark, args.sources, args.format)
+    _show(report.orderBy("source_name", "batch_year"))
+    if refused := sorted({row.source_name for row in report.collect() if not row.may_read}):
+        raise DataError(f"files of {', '.join(refused)} lack required columns")
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Reload all ten tables of a warehouse from a delivery."""
     _show(load_report(load_warehouse(spark, _extracts(spark, args), args.warehouse, args.strict)))
@@ -93,21 +102,23 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 
 
 def _deploy(spark: SparkSession, args: Namespace) -> None:
-    """Publish the six metric views and seven marts."""
+    """Keep the six metric views and seven marts with a warehouse, for every later session and load."""
     _show(views.view_report(spark, views.deploy_views(Warehouse.open(spark, args.warehouse), args.database)))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement over a warehouse's tables and views."""
     mentioned = [name for name in views.VIEWS if name in args.statement.lower()]
-    views.deploy_views(Warehouse.open(spark, args.warehouse), names=mentioned)
+    warehouse = Warehouse.current(spark, args.warehouse)
+    warehouse.register()
+    for name, view in views.views_of(warehouse, mentioned).items():
+        view.createOrReplaceTempView(name)
     _deliver(spark.sql(args.statement), args)
 
 
 def _export_marts(spark: SparkSession, args: Namespace) -> None:
     """Write the seven marts as CSV and Parquet, with a manifest."""
-    inputs = views.ViewInputs.from_warehouse(Warehouse.open(spark, args.warehouse))
-    _show(export_marts(spark, views.build_views(inputs, views.MARTS), args.target))
+    _show(export_marts(spark, views.views_of(Warehouse.open(spark, args.warehouse), views.MARTS), args.target))
 
 
 def _export_sources(spark: SparkSession, args: Namespace) -> None:
@@ -163,7 +174,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query over a folder of Parquet extracts."""
+    """Run a named query over a folder of Parquet extracts, or over a loaded warehouse."""
     _deliver(named_queries()[args.name](spark, args.extracts), args)
 
 
@@ -194,6 +205,7 @@ _ARGUMENTS = {
 _DELIVERY = ("sources", "--format", "--null-text", "--any-date-form")
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[str]]] = {
+    "gate": (_gate, ("sources", "--format")),
     "load": (_load, (*_DELIVERY, "warehouse", "--strict")),
     "validate": (_validate, ("sources", "warehouse", "--format")),
     "audit": (_audit, ("warehouse",)),

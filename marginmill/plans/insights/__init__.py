@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginmill.operators import baskets, customers, pricing, products, regions
 from marginmill.operators.cleansing import valid_rows
-from marginmill.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS, REGIONS
+from marginmill.schemas import CUSTOMERS, DISCOUNTS, ORDER_LINES, PRODUCTS, REGIONS
 from marginmill.star import Star
 
 
@@ -86,3 +86,9 @@ def price_realization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices charged against the list price in force on the order date."""
     star = Star.read(spark, data_dir)
     return pricing.price_realization(star.sales, valid_rows(star.raw(PRODUCTS), PRODUCTS))
+
+
+def profit_after_rebates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profit that is left after vouchers and rebates, which no mart deducts, by category and month."""
+    star = Star.read(spark, data_dir)
+    return pricing.profit_after_rebates(star.sales, star.staged(DISCOUNTS))

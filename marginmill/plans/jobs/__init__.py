@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from marginmill.jobs import checks, database, exports, views
 from marginmill.jobs.landing import LandingZone
 from marginmill.jobs.load import load_warehouse
+from marginmill.jobs.month_close import restate_months
 from marginmill.jobs.refresh import Refresh
 from marginmill.operators.joins import union_all
+from marginmill.plans.warehouse import DEFAULT_CUTOFF
 from marginmill.schemas import ALL_SOURCES
 from marginmill.scratch import scratch_path
-from marginmill.sources.extracts import read_extracts
+from marginmill.session import small_frame
+from marginmill.sources.extracts import read_extracts, split_at
 from marginmill.sources.jdbc import DEFAULT_BATCH_SIZE, URL_SETTING, Database, embedded_database
 from marginmill.sources.warehouse import Warehouse
 from marginmill.star import Star
@@ -46,6 +49,30 @@ def analytics_views_deploy(spark: SparkSession, data_dir: str, target: str | Non
     return views.view_report(spark, views.deploy_views(_loaded(spark, data_dir, target)))
 
 
+def stored_views_reopen(
+    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Load as of the cutoff and deploy the views, then reload; after each load, query them from a new session."""
+    extracts, root = read_extracts(spark, data_dir), target or scratch_path(spark, "warehouse")
+
+    def seen_by_new_session(load_no: int) -> list[tuple]:
+        session = Warehouse.open(spark.newSession(), root).spark
+        return [(load_no, *row) for row in views.view_report(session, views.VIEWS).drop("column_count").collect()]
+
+    views.deploy_views(load_warehouse(spark, split_at(extracts, cutoff)[0], root))
+    first = seen_by_new_session(1)
+    load_warehouse(spark, extracts, root)
+    schema = "load_no int, view_name string, row_count bigint, net_revenue decimal(24,2)"
+    return small_frame(spark, first + seen_by_new_session(2), schema)
+
+
+def month_close_restatement(
+    spark: SparkSession, data_dir: str, target: str | None = None, close_day: int = 6
+) -> DataFrame:
+    """Store each month's figures as they stood at its close, and the lines that have restated them since."""
+    return restate_months(read_extracts(spark, data_dir), target or scratch_path(spark, "closes"), close_day)
+
+
 def source_csv_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the five cleaned sources as CSV, and list every record as read back."""
     staged = Star.read(spark, data_dir).staging

@@ -1,10 +1,10 @@
 """Dimensions and facts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marginmill.jobs.incremental import IncrementalFact, StoredDimension
-from marginmill.operators import dimensions, facts
+from marginmill.operators import dimensions, facts, history
+from marginmill.operators.cleansing import valid_rows
 from marginmill.schemas import (
     CUSTOMER_DIM,
     CUSTOMERS,
@@ -13,11 +13,10 @@ from marginmill.schemas import (
     ORDERS,
     PRODUCT_DIM,
     PRODUCTS,
-    RECEIVED_AT,
     REGION_DIM,
 )
 from marginmill.scratch import scratch_path, store
-from marginmill.sources.extracts import Extracts, read_extracts
+from marginmill.sources.extracts import read_extracts, split_at
 from marginmill.sources.warehouse import FACT, FACT_SCHEMA, write_fact
 from marginmill.star import Star
 
@@ -74,15 +73,17 @@ def order_lines_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.enriched_lines(*map(star.staged, (ORDER_LINES, ORDERS, PRODUCTS, DISCOUNTS)))
 
 
-def _deliveries(extracts: Extracts, cutoff: str) -> list[Extracts]:
-    """The rows received before the cutoff, and all the others."""
-    is_early = F.col(RECEIVED_AT) < F.lit(cutoff).cast("timestamp_ntz")
-    return [{source: raw.where(part) for source, raw in extracts.items()} for part in (is_early, ~is_early)]
+def customer_account_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store every version of each customer account, and credit sales to the version that was then in force."""
+    star = Star.read(spark, data_dir)
+    versions = history.account_versions(valid_rows(star.raw(CUSTOMERS), CUSTOMERS))
+    stored = store(versions, f"{target or scratch_path(spark, 'dimensions')}/customer_versions")
+    return history.with_sales_by_version(stored, star.sales)
 
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Store the fact as of the cutoff, merge all later rows into it, and report what became of each line."""
-    earlier, later = _deliveries(read_extracts(spark, data_dir), cutoff)
+    earlier, later = split_at(read_extracts(spark, data_dir), cutoff)
     fact = IncrementalFact(spark, scratch_path(spark, "incremental"))
     fact.merge(earlier)
     return fact.changes_in(fact.merge(later))
@@ -90,7 +91,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str, cutoff: str = DEF
 
 def dim_customer_upsert(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Store the customers as of the cutoff, upsert all later rows, and report what became of each."""
-    earlier, later = _deliveries(read_extracts(spark, data_dir, [CUSTOMERS]), cutoff)
+    earlier, later = split_at(read_extracts(spark, data_dir, [CUSTOMERS]), cutoff)
     dimension = StoredDimension(spark, scratch_path(spark, "incremental"), CUSTOMER_DIM)
     dimension.upsert(earlier[CUSTOMERS])
     dimension.upsert(later[CUSTOMERS])
