@@ -35,7 +35,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
-    """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    """The folder that holds sf0.001, sf0.01 and sf0.1. Without one, the tests that need it are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR isn't set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,6 +1,7 @@
 """Every named query against its SQL, on sample data, on densely dirty rows and on empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -14,8 +15,11 @@ STATED = {name: query for name, query in named_queries().items() if spec_of(quer
 
 
 @pytest.fixture(scope="module")
-def folders(sample_data, awkward_dir, empty_dir):
-    return {"sample": str(sample_data / "sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
+def folders(request, awkward_dir, empty_dir):
+    available = {"awkward": awkward_dir, "empty": empty_dir}
+    with suppress(pytest.skip.Exception):
+        available["sample"] = str(request.getfixturevalue("sample_data") / "sf0.001")
+    return available
 
 
 @pytest.fixture(scope="module")
@@ -29,13 +33,15 @@ def results(request, spark, folders):
 
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in selected}
+    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in selected if case["dataset"] in folders}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_meets_its_sql(results, folders, name, dataset):
+    if dataset not in folders:
+        pytest.skip("TEST_DATA_DIR isn't set")
     assert_meets_spec(results[name, dataset].result(), spec_of(STATED[name]), folders[dataset])
 
 
