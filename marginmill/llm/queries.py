@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginmill.llm import embeddings, jaccard, language, licenses, mixing, packing, repetition, sharding, toxicity, urls
+from marginmill.llm import (
+    embeddings,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    packing,
+    repetition,
+    sharding,
+    toxicity,
+    urls,
+)
 from marginmill.scratch import scratch_path
 from marginmill.sources.extracts import read_table
 
