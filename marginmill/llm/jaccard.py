@@ -1,10 +1,11 @@
 """An exact Jaccard self-join on word shingles: count-vector R-trees find the candidates, which are then verified.
 
 One tree over a whole corpus would neither fit a task nor prune well, so documents are first dealt into lists
-that lose no link, and a tree is built for each chunk of a list. With all shingles in one order, two similar
-sets must share one of their first few (Chaudhuri et al., ICDE 2006). Each such *probe* names the list of the
-lowest document that has it. So near copies meet on a handful of lists, not once per shingle. Shingles that
-recur across the corpus come last in the order, so that boilerplate doesn't bring strangers together.
+that lose no link, and a tree is built for each chunk of a list. With all shingles in one order, a *probe* is
+two neighbours in a set, and two similar sets must share one of their first probes. This is the prefix filter
+of Chaudhuri et al. (ICDE 2006) on neighbours, which strangers hardly ever share, as they do single shingles.
+A probe names the list of the lowest document that has it, so near copies meet on a handful of lists and not
+once per probe. Shingles that recur across the corpus come last in the order, which keeps boilerplate out.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -63,11 +64,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class _Recurring:
-    """Sorted ``shingles`` that many documents have, with how many were seen to, and the list that each names."""
+    """Sorted ``shingles`` that many documents have, and how many ``documents`` were seen to have each."""
 
     shingles: np.ndarray
     documents: np.ndarray
-    lists: np.ndarray
 
 
 def _find_recurring(rows: DataFrame, width: int, limit: int) -> _Recurring:
@@ -79,22 +79,18 @@ def _find_recurring(rows: DataFrame, width: int, limit: int) -> _Recurring:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts, ids in slices(*batch.columns):
-                sets = shingle_sets(texts, width)
-                shingles, holders = np.concatenate(sets), np.repeat(as_numpy(ids), list(map(len, sets)))
-                order = np.argsort(shingles)
-                starts = _run_starts(shingles[order])
-                counts = np.diff(starts, append=len(order))
-                columns = shingles[order[starts]], counts, np.minimum.reduceat(holders[order], starts)
-                yield pa.record_batch([column[counts > 1] for column in columns], ["shingle", "documents", "list"])
+            for [texts] in slices(batch["text"]):
+                shingles = np.sort(np.concatenate(shingle_sets(texts, width)))
+                starts = _run_starts(shingles)
+                counts = np.diff(starts, append=len(shingles))
+                yield pa.record_batch({"shingle": shingles[starts], "documents": counts}).filter(counts > 1)
 
     expose_package(rows.sparkSession)
     table = (
-        rows.select("text", "id")
-        .dropna()
-        .mapInArrow(count, "shingle long, documents long, list long")
+        rows.select("text")
+        .mapInArrow(count, "shingle long, documents long")
         .groupBy("shingle")
-        .agg(F.sum("documents").alias("documents"), F.min("list").alias("list"))
+        .agg(F.sum("documents").alias("documents"))
         .orderBy(F.desc("documents"), "shingle")
         .limit(limit)
         .toArrow()
@@ -106,30 +102,41 @@ def _as_lists(arrays: Sequence[np.ndarray]) -> pa.Array:
     return pa.LargeListArray.from_arrays(offsets_of(list(map(len, arrays))), np.concatenate(arrays))
 
 
-def _choose_probes(texts: pa.Array, width: int, percent: int, recurring: _Recurring) -> dict[str, pa.Array]:
-    """Each set's size, its rare ``probes``, and the ``lists`` that its recurring probes name."""
+def first_probes(ordered: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of a set's first pairs of neighbours, enough to include the first that any similar set shares.
+
+    Up to ``100 - percent`` percent of the shingles may be lacking in the other set, and each spoils two pairs.
+    Shingles that only the other set has use up the allowance too, and spoil fewer pairs for it.
+    """
+    wanted = 2 * len(ordered) * (100 - percent) // 100 + 1
+    leading = np.append(ordered, 0)[: wanted + 1].view(np.uint64)
+    return (leading[:-1] ^ leading[1:] * ROLLING_BASE).view(np.int64)
+
+
+def _profile(texts: pa.Array, width: int, percent: int, recurring: _Recurring) -> dict[str, pa.Array]:
+    """Each set's size and its probes: those that hold a ``rare`` shingle, and the ``common`` rest."""
     sets = shingle_sets(texts, width)
-    probes, lists = [], []
+    rare, common = [], []
     for shingles in sets:
-        # A similar set lacks at most this many of the shingles, less one.
-        wanted = len(shingles) * (100 - percent) // 100 + 1
         recurs, places = _locate(recurring.shingles, shingles)
-        probes.append(shingles[~recurs][:wanted])
-        rarest = places[np.argsort(recurring.documents[places], kind="stable")]
-        lists.append(recurring.lists[rarest[: wanted - len(probes[-1])]])
-    return {"n_shingles": pa.array(map(len, sets)), "probes": _as_lists(probes), "lists": _as_lists(lists)}
+        last = shingles[recurs][np.argsort(recurring.documents[places], kind="stable")]
+        probes = first_probes(np.concatenate([shingles[~recurs], last]), percent)
+        rare.append(probes[: len(shingles) - len(last)])
+        common.append(probes[len(shingles) - len(last) :])
+    return {"n_shingles": pa.array(map(len, sets)), "rare": _as_lists(rare), "common": _as_lists(common)}
 
 
 def _postings(profiles: DataFrame, items: DataFrame) -> DataFrame:
-    """The lists of each item. No rare probe has many holders, so a window can find the lowest of them."""
-    holders = Window.partitionBy("probe")
-    by_rare_probes = (
-        profiles.select("id", F.explode("probes").alias("probe"))
-        .select("id", F.min("id").over(holders).alias("list"), F.count("*").over(holders).alias("holders"))
-        .where("holders > 1")
-        .drop("holders")
-    )
-    listed = by_rare_probes.union(profiles.select("id", F.explode(F.array_distinct("lists")))).distinct()
+    """The lists of each item.
+
+    A rare probe has few holders, so a window finds the lowest in a single shuffle. A common one may have a
+    large share of all documents, so those are aggregated first and then joined.
+    """
+    rare, common = (profiles.select("id", F.explode(kind).alias("probe")) for kind in ("rare", "common"))
+    figures = {"list": F.min("id"), "holders": F.count("*")}
+    rare = rare.withColumns({name: figure.over(Window.partitionBy("probe")) for name, figure in figures.items()})
+    by_probe = common.groupBy("probe").agg(*[figure.alias(name) for name, figure in figures.items()])
+    listed = rare.unionByName(lookup(common, by_probe, "probe")).where("holders > 1").select("id", "list").distinct()
     return listed.join(items, "id").withColumn("load", F.greatest("n_shingles", F.lit(_MIN_LOAD)))
 
 
@@ -175,7 +182,7 @@ def jaccard_groups(
 
     Words are split at ASCII white space and lower-cased from A to Z. There is a row per document: the integer
     ``key``, ``n_shingles``, ``component_id`` (the lowest key that links lead to), ``n_links`` (other rows linked
-    directly) and ``kept`` (whether the key is that lowest). ``recurring_shingles`` bounds the broadcast, at 24
+    directly) and ``kept`` (whether the key is that lowest). ``recurring_shingles`` bounds the broadcast, at 16
     bytes each, and ``chunk_shingles`` the memory of a task; neither changes the result.
 
     A null, empty or blank text has no shingles and links with nothing. Neither does a row with a null key, which
@@ -183,8 +190,8 @@ def jaccard_groups(
     Repeated rows are copies of each other, and each is returned. No rows give no rows. Other columns are left
     out, whatever their names.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent between 1 and 100")
+    if width < 1 or not 50 < percent <= 100:
+        raise ValueError("width must be positive, and percent above 50 and at most 100")
     spark = documents.sparkSession
     rows = documents.select(quoted(key).cast("long").alias("id"), quoted(text).cast("string").alias("text"))
     rows = rows.withColumn("fingerprint", fingerprint(F.col("text")))
@@ -193,8 +200,8 @@ def jaccard_groups(
         recurring = spark.sparkContext.broadcast(_find_recurring(rows, width, recurring_shingles))
         measured = with_measures(
             rows,
-            lambda texts: _choose_probes(texts, width, percent, recurring.value),
-            "n_shingles long, probes array<long>, lists array<long>",
+            lambda texts: _profile(texts, width, percent, recurring.value),
+            "n_shingles long, rare array<long>, common array<long>",
             "text",
         )
         can_link = F.isnotnull("id") & (F.col("n_shingles") > 0)
