@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.llm.frames import fingerprint, quoted
-from marginmill.llm.linking import Pairs, ShortLists, Tile, compare_listed, distinct_items, with_groups
+from marginmill.llm.linking import Comparison, Pairs, ShortLists, Tile, distinct_items, with_groups
 from marginmill.llm.texts import as_numpy, expose_package
 from marginmill.scratch import materialize, materialize_steps
 
@@ -158,13 +158,13 @@ def cosine_groups(
         described = materialize(items.withColumns({"pivots": describe("vector"), "load": F.size("vector")}))
         # Vectors of each length have their own pivots, and so their own lists.
         lists = F.transform(F.slice("pivots", 1, index.posted), lambda pivot: F.col("load") * 2**32 + pivot)
-        reports = compare_listed(
-            described.select("id", "fingerprint", "copies", "load", F.explode(lists).alias("list")),
+        postings = described.select("id", "fingerprint", "copies", "load", F.explode(lists).alias("list"))
+        comparison = Comparison(
             described.select("id", "fingerprint", "vector", "pivots"),
             partial(_find_links, min_shared=index.min_shared, threshold=threshold),
             index.chunk_components,
         )
-        grouped = with_groups(rows.drop("vector"), items, reports)
+        grouped = with_groups(rows.drop("vector"), items, comparison.all_links(postings))
         return grouped.select(F.col("id").alias(key), "n_links", "component_id", "kept")
 
     return materialize_steps(spark, steps)

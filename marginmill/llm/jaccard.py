@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marginmill.llm.count_tree import Node, count_vectors, may_reach, reaches
 from marginmill.llm.frames import carrying, fingerprint, quoted, restored
-from marginmill.llm.linking import Pairs, Tile, compare_listed, distinct_items, with_groups
+from marginmill.llm.linking import Comparison, Pairs, Tile, distinct_items, with_groups
 from marginmill.llm.texts import ROLLING_BASE, Tokens, as_numpy, expose_package, offsets_of, slices, with_measures
 from marginmill.operators.joins import lookup
 from marginmill.scratch import materialize, materialize_steps
@@ -173,6 +173,7 @@ def jaccard_groups(
     documents: DataFrame,
     width: int = 5,
     percent: int = 80,
+    count_links: bool = True,
     recurring_shingles: int = 500_000,
     chunk_shingles: int = 500_000,
     key: str = "doc_id",
@@ -185,6 +186,9 @@ def jaccard_groups(
     directly) and ``kept`` (whether the key is that lowest). ``recurring_shingles`` bounds the broadcast, at 16
     bytes each, and ``chunk_shingles`` the memory of a task; neither changes the result.
 
+    Exact copies are compared once for all. But counting the links in a crowd of near copies takes a look at each
+    of its pairs; without ``count_links`` there is no ``n_links``, and the same groups are found without that.
+
     A null, empty or blank text has no shingles and links with nothing. Neither does a row with a null key, which
     is kept, with a null component. Long texts count whole, and a similarity exactly on the threshold links.
     Repeated rows are copies of each other, and each is returned. No rows give no rows. Other columns are left
@@ -208,9 +212,10 @@ def jaccard_groups(
         profiles = materialize(measured.drop("text").withColumn("fingerprint", F.when(can_link, F.col("fingerprint"))))
         items = materialize(distinct_items(profiles, "n_shingles"))
         postings = materialize(_postings(profiles.where(can_link), items))
-        reports = compare_listed(postings, rows, partial(_find_links, width=width, percent=percent), chunk_shingles)
+        comparison = Comparison(rows, partial(_find_links, width=width, percent=percent), chunk_shingles)
+        reports = comparison.all_links(postings) if count_links else comparison.connecting_links(postings)
         grouped = with_groups(profiles.select("id", "fingerprint", "n_shingles"), items, reports)
-        return grouped.select(F.col("id").alias(key), "n_shingles", "component_id", "n_links", "kept")
+        return grouped.select(F.col("id").alias(key), "n_shingles", "component_id", *["n_links"] * count_links, "kept")
 
     return materialize_steps(spark, steps)
 

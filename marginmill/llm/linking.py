@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,6 +24,7 @@ from marginmill.scratch import materialize
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
+_ITEM = ["id", "fingerprint"]
 _FINGERPRINT = pa.struct({"high": pa.int64(), "low": pa.int64()})
 _REPORT = pa.schema({"id": pa.int64(), "fingerprint": _FINGERPRINT, "root": pa.int64(), "links": pa.int64()})
 
@@ -106,47 +107,88 @@ def distinct_items(rows: DataFrame, *numbers: str) -> DataFrame:
     )
 
 
-def compare_listed(
-    postings: DataFrame, contents: DataFrame, find_links: Callable[[Tile], Iterator[Pairs]], chunk_load: int
-) -> DataFrame:
-    """Run ``find_links`` on every tile, and store what the tiles report.
+def _components(reports: DataFrame) -> DataFrame:
+    return connected_components(reports, "id", "root").withColumnRenamed("node", "id")
 
-    ``postings`` has a row per item and ``list``, with the item's ``load``; the loads in a chunk add up to about
-    ``chunk_load`` at most. ``contents`` has ``id``, ``fingerprint`` and what ``find_links`` needs, and is only
-    fetched for items that share a list.
+
+@dataclass(frozen=True)
+class Comparison:
+    """Runs ``find_links`` on tiles, and stores what they report.
+
+    Its methods take ``postings``, a row per item and ``list`` with the item's ``load``; the loads in a chunk add
+    up to about ``chunk_load`` at most. ``contents`` has ``id``, ``fingerprint`` and what ``find_links`` needs,
+    and only goes to the tiles for items that share a list.
     """
-    expose_package(postings.sparkSession)
-    shared_lists = (
-        postings.groupBy("list")
-        .agg(F.count("*").alias("items"), F.ceil(F.sum("load") / chunk_load).alias("chunks"))
-        .where("items > 1")
-        .select("list", F.least("items", "chunks").alias("chunks"))
-    )
-    routes = (
-        lookup(postings, shared_lists, "list")
-        .groupBy("id", "fingerprint")
-        .agg(F.max("copies").alias("copies"), F.collect_list(F.struct("list", "chunks")).alias("routes"))
-    )
-    members = contents.join(routes, ["id", "fingerprint"]).dropDuplicates(["id", "fingerprint"])
-    chunk = F.pmod(F.xxhash64("fingerprint"), "chunks")
-    tiles = (
-        members.select(*contents.columns, "copies", F.col("routes.list").alias("lists"), F.inline("routes"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .withColumns({"chunk": chunk, "low": F.least(chunk, "facing"), "high": F.greatest(chunk, "facing")})
-        # A tile's work is out of proportion to its bytes, so small partitions must not be merged.
-        .repartition(shuffle_partitions(postings), "list", "low", "high")
-        .groupBy("list", "low", "high")
-    )
-    return materialize(tiles.applyInArrow(lambda items: _summarize(items, find_links), from_arrow_schema(_REPORT)))
+
+    contents: DataFrame
+    find_links: Callable[[Tile], Iterator[Pairs]]
+    chunk_load: int
+
+    def _chunked(self, postings: DataFrame) -> DataFrame:
+        shared_lists = (
+            postings.groupBy("list")
+            .agg(F.count("*").alias("items"), F.ceil(F.sum("load") / self.chunk_load).alias("chunks"))
+            .where("items > 1")
+            .select("list", F.least("items", "chunks").alias("chunks"))
+        )
+        return lookup(postings, shared_lists, "list").withColumn("chunk", F.pmod(F.xxhash64("fingerprint"), "chunks"))
+
+    def _run(self, chunked: DataFrame, first: Column, last: Column) -> DataFrame:
+        """Send each posting to the tiles of its chunk with the chunks ``first`` to ``last`` of its list."""
+        expose_package(chunked.sparkSession)
+        route = F.struct("list", "chunk", first.alias("first"), last.alias("last"))
+        routes = chunked.groupBy(*_ITEM).agg(F.max("copies").alias("copies"), F.collect_list(route).alias("routes"))
+        tiles = (
+            self.contents.join(routes, _ITEM)
+            .dropDuplicates(_ITEM)
+            .select(*self.contents.columns, "copies", F.col("routes.list").alias("lists"), F.inline("routes"))
+            .withColumn("facing", F.explode(F.sequence("first", "last")))
+            .withColumns({"low": F.least("chunk", "facing"), "high": F.greatest("chunk", "facing")})
+            .drop("first", "last", "facing")
+            # A tile's work is out of proportion to its bytes, so small partitions must not be merged.
+            .repartition(shuffle_partitions(chunked), "list", "low", "high")
+            .groupBy("list", "low", "high")
+        )
+        find_links = self.find_links
+        return materialize(tiles.applyInArrow(lambda items: _summarize(items, find_links), from_arrow_schema(_REPORT)))
+
+    def all_links(self, postings: DataFrame) -> DataFrame:
+        """Find every link once. For a crowd of near copies, that takes work in the square of its size."""
+        return self._run(self._chunked(postings), F.lit(0), F.col("chunks") - 1)
+
+    def connecting_links(self, postings: DataFrame) -> DataFrame:
+        """Find enough links to give the same groups as ``all_links``, with work in proportion to a crowd's size.
+
+        Each chunk first meets only its neighbours, which connects most of a crowd. A list's largest group then
+        has nothing more to gain from itself, so only the items outside it go on to meet all others.
+        """
+        chunk, chunks, spare = map(F.col, ("chunk", "chunks", "spare"))
+        chunked = materialize(self._chunked(postings))
+        reports = self._run(chunked, F.greatest(chunk - 1, F.lit(0)), F.least(chunk + 1, chunks - 1))
+        if (unfinished := chunked.where(chunks > 2)).isEmpty():
+            return reports
+        labelled = unfinished.join(_components(reports), "id", "left")
+        labelled = labelled.withColumn("group", F.coalesce("component", "id"))
+        outside = F.ceil((F.sum("load") - F.max("load")) / self.chunk_load).alias("spare")
+        crowds = (
+            labelled.groupBy("list", "group")
+            .agg(F.sum("load").alias("load"))
+            .groupBy("list")
+            .agg(F.max_by("group", F.struct("load", "group")).alias("crowd"), outside)
+            .where(spare > 0)
+        )
+        in_crowd = F.col("group") == F.col("crowd")
+        moved = F.when(in_crowd, chunk).otherwise(chunks + F.pmod(F.xxhash64("fingerprint"), spare))
+        regrouped = lookup(labelled, crowds, "list").withColumn("chunk", moved)
+        return reports.union(self._run(regrouped, F.when(in_crowd, chunks).otherwise(0), chunks + spare - 1))
 
 
 def with_groups(rows: DataFrame, items: DataFrame, reports: DataFrame) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to ``rows``. A row without a fingerprint stands alone."""
     links = reports.groupBy("fingerprint").agg(F.sum("links").alias("links"))
-    components = connected_components(reports, "id", "root").withColumnRenamed("node", "id")
     verdicts = (
         items.join(links, "fingerprint", "left")
-        .join(components, "id", "left")
+        .join(_components(reports), "id", "left")
         .select(
             "fingerprint",
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
