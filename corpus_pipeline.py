@@ -31,7 +31,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies and near copies, keep the document with the lowest id."""
-    return jaccard.drop_near_duplicates(docs, jaccard.jaccard_groups(docs))
+    return jaccard.drop_near_duplicates(docs, jaccard.jaccard_groups(docs, count_links=False))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
