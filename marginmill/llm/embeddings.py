@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginmill.llm.frames import fingerprint, quoted
+from marginmill.llm.frames import bounded_sample, fingerprint, quoted
 from marginmill.llm.linking import Comparison, Pairs, ShortLists, Tile, distinct_items, with_groups
 from marginmill.llm.texts import as_numpy, expose_package
 from marginmill.scratch import materialize, materialize_steps
@@ -90,7 +90,7 @@ def _choose_pivots(items: DataFrame, index: PivotIndex, threshold: float) -> dic
     If a crowd of near copies had many pivots, its members would rank them by noise and miss each other.
     """
     wanted = min(index.max_pivots, math.ceil(index.pivot_factor * math.sqrt(items.count())))
-    sample = items.orderBy("fingerprint").limit(wanted).select("vector").toArrow()["vector"]
+    sample = bounded_sample(items, F.col("fingerprint.high"), wanted).select("vector").toArrow()["vector"]
     return {length: _spread_out(matrix, 2 * threshold**2 - 1) for length, _, matrix in _by_length(sample)}
 
 
@@ -185,7 +185,7 @@ def link_recall(
     expose_package(vectors.sparkSession)
     rows = _comparable(vectors, key, vector).dropna()
     found = groups.groupBy(quoted(key).alias("id")).agg(F.max("n_links").alias("n_links"))
-    sample = rows.orderBy(F.xxhash64("id")).limit(queries).join(found, "id").toArrow()
+    sample = bounded_sample(rows, F.xxhash64("id"), queries).join(found, "id").toArrow()
     asked = vectors.sparkSession.sparkContext.broadcast(
         {length: matrix for length, _, matrix in _by_length(sample["vector"])}
     )

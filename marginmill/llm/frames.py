@@ -34,6 +34,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_shortlisted(draw: Column, wanted: int, available: Column | int) -> Column:
+    """True for about twice the ``wanted`` rows, by the hash ``draw``, or for all if there are no more than that.
+
+    Picking the first draws straight away would send that many rows from every task to a single one.
+    """
+    return F.pmod(draw, F.greatest(F.lit(available), F.lit(1))) < 2 * wanted
+
+
+def bounded_sample(rows: DataFrame, draw: Column, wanted: int) -> DataFrame:
+    """At most ``wanted`` rows, the same ones in every run."""
+    return rows.where(is_shortlisted(draw, wanted, rows.count())).orderBy(draw).limit(wanted)
+
+
 def with_position(carried: DataFrame, group: str, draw: Column, slices: Column, size: Column) -> DataFrame:
     """Add ``position``, the total ``size`` of the rows of the ``group`` that come earlier by the hash ``draw``.
 

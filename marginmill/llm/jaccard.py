@@ -13,6 +13,7 @@ Shingles are compared by 64-bit hashes.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from marginmill.llm.count_tree import Node, count_vectors, may_reach, reaches
 from marginmill.llm.frames import carrying, fingerprint, quoted, restored
 from marginmill.llm.linking import Comparison, Pairs, Tile, distinct_items, with_groups
 from marginmill.llm.texts import ROLLING_BASE, Tokens, as_numpy, expose_package, offsets_of, slices, with_measures
-from marginmill.operators.joins import lookup
+from marginmill.operators.joins import lookup, matching
 from marginmill.scratch import materialize, materialize_steps
 
 # The least that a document weighs in a chunk, which bounds the documents in a tile as well as the shingles.
@@ -71,7 +72,7 @@ class _Recurring:
 
 
 def _find_recurring(rows: DataFrame, width: int, limit: int) -> _Recurring:
-    """The ``limit`` shingles that most often recur among texts read together; all texts are read.
+    """Up to ``limit`` shingles that most often recur among texts read together; all texts are read.
 
     This finds every shingle that could overload a task without shuffling the others. It steers the work only:
     the links are the same whichever shingles are found.
@@ -86,16 +87,17 @@ def _find_recurring(rows: DataFrame, width: int, limit: int) -> _Recurring:
                 yield pa.record_batch({"shingle": shingles[starts], "documents": counts}).filter(counts > 1)
 
     expose_package(rows.sparkSession)
-    table = (
+    counts = materialize(
         rows.select("text")
         .mapInArrow(count, "shingle long, documents long")
         .groupBy("shingle")
         .agg(F.sum("documents").alias("documents"))
-        .orderBy(F.desc("documents"), "shingle")
-        .limit(limit)
-        .toArrow()
     )
-    return _Recurring(*map(as_numpy, table.sort_by("shingle").columns))
+    # A histogram of the counts gives the cut-off. Sorting for the top would send ``limit`` rows from every task to one.
+    level = F.floor(8 * F.log2("documents"))
+    histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    fitting = [step for (step, _), total in zip(histogram, accumulate(size for _, size in histogram)) if total <= limit]
+    return _Recurring(*map(as_numpy, counts.where(level.isin(fitting)).toArrow().sort_by("shingle").columns))
 
 
 def _as_lists(arrays: Sequence[np.ndarray]) -> pa.Array:
@@ -228,6 +230,8 @@ def drop_near_duplicates(documents: DataFrame, groups: DataFrame, key: str = "do
     verdicts = groups.groupBy(quoted(key).alias("id")).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     contested = verdicts.where("id IS NOT NULL AND (NOT kept OR rows > 1)")
     carried = carrying(documents, id=quoted(key))
-    repeated = lookup(carried, contested.where("kept"), "id", "left_semi")
-    chosen = repeated.groupBy("id").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
-    return restored(lookup(carried, contested, "id", "left_anti").unionByName(chosen))
+    kept = lookup(carried, contested, "id", "left_anti")
+    if not (repeated := contested.where("kept")).isEmpty():
+        first = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+        kept = kept.unionByName(matching(carried, repeated.select("id")).groupBy("id").agg(first))
+    return restored(kept)

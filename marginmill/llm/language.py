@@ -1,5 +1,6 @@
 """Language identification by compression: a text shrinks most with a dictionary of its own language."""
 
+import json
 import string
 from collections import defaultdict
 from collections.abc import Mapping
@@ -12,7 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginmill.llm.frames import carrying, quoted, restored
+from marginmill.llm.frames import carrying, is_shortlisted, quoted, restored
 from marginmill.llm.texts import as_numpy, offsets_of, with_measures
 
 UNDETERMINED = "und"
@@ -35,36 +36,35 @@ def learn_dictionaries(
     sample_rows: int = 256,
     dictionary_bytes: int = 128 << 10,
     max_languages: int = 500,
-    key: str = "doc_id",
     text: str = "text",
     language: str = "lang",
 ) -> dict[str, bytes]:
     """A raw-content dictionary for each language, of passages from at most ``sample_rows`` of its documents.
 
-    The documents, and the place of the passage in each, are drawn by a hash of ``key``; each task passes on
-    only its own first draws. Rows without a language or a letter are ignored, and a repeated passage is used
-    once. No usable rows give no dictionaries, and more than ``max_languages`` languages are an error.
+    The documents, and the place of the passage in each, are drawn by a hash of the text, so copies count
+    once. Rows without a language or a letter are ignored. No usable rows give no dictionaries, and more than
+    ``max_languages`` languages are an error, which bounds the broadcast.
     """
-    draw, content = F.xxhash64(quoted(key)), quoted(text)
-    start = F.pmod(draw, F.greatest(F.length(content) - _PASSAGE_CHARS + 1, F.lit(1))).cast("int") + 1
+    rows = labelled.select(quoted(language).cast("string").alias("language"), quoted(text).alias("text"))
+    counts = dict(rows.dropna(subset="language").groupBy("language").count().limit(max_languages + 1).collect())
+    if len(counts) > max_languages:
+        raise ValueError(f"{language} has more than {max_languages} values")
+    available = F.from_json(F.lit(json.dumps(counts)), "map<string, long>")[F.col("language")]
+    start = F.pmod("draw", F.greatest(F.length("text") - _PASSAGE_CHARS + 1, F.lit(1))).cast("int") + 1
     sample = (
-        labelled.where(quoted(language).isNotNull() & content.rlike(r"\p{L}"))
-        .select(
-            quoted(language).cast("string").alias("language"),
-            draw.alias("draw"),
-            F.substring(content, start, _PASSAGE_CHARS).alias("passage"),
-        )
+        rows.dropna()
+        .withColumn("draw", F.xxhash64("text"))
+        .where(is_shortlisted(F.col("draw"), sample_rows, available) & F.col("text").rlike(r"\p{L}"))
+        .select("language", "draw", F.substring("text", start, _PASSAGE_CHARS).alias("passage"))
+        .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("draw", "passage")))
         .where(F.col("place") <= sample_rows)
-        .orderBy("place", "language")
-        .limit(max_languages * sample_rows + 1)
         .collect()
     )
-    passages = defaultdict(dict)
+    sample.sort()
+    passages = defaultdict(list)
     for row, passage in zip(sample, _normalized(pa.array([row.passage for row in sample], pa.string()))):
-        passages[row.language][passage] = None
-    if len(passages) > max_languages:
-        raise ValueError(f"{language} has more than {max_languages} values")
+        passages[row.language].append(passage)
     return {name: b" ".join(passages[name])[:dictionary_bytes] for name in sorted(passages)}
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.llm.boosting import Booster, fit_calibration
-from marginmill.llm.frames import carrying, quoted, restored
+from marginmill.llm.frames import bounded_sample, carrying, quoted, restored
 from marginmill.llm.texts import Tokens, as_numpy, with_measures
 from marginmill.scratch import materialize, scratch_scope
 
@@ -204,12 +204,8 @@ def train_toxicity(
     ignored. Equal texts count once, as toxic if any is labelled so. Without examples of both kinds, every text
     will get the score of the only label seen, or 0 if there was none.
     """
-    drawn = (
-        labels.select(quoted(key).alias("key"), (quoted(label).cast("int") != 0).cast("int").alias("label"))
-        .dropna()
-        .orderBy(F.xxhash64("key"), "label")
-        .limit(sample_rows)
-    )
+    known = labels.select(quoted(key).alias("key"), (quoted(label).cast("int") != 0).cast("int").alias("label"))
+    drawn = bounded_sample(known.dropna(), F.xxhash64("key", "label"), sample_rows)
     with scratch_scope(documents.sparkSession):
         sample = materialize(
             documents.select(quoted(key).alias("key"), quoted(text).alias("text"))

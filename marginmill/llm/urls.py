@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.llm.boosting import Booster
-from marginmill.llm.frames import carrying, quoted, restored
+from marginmill.llm.frames import bounded_sample, carrying, quoted, restored
 from marginmill.operators.joins import lookup
 from marginmill.scratch import materialize
 
@@ -154,7 +154,7 @@ def train_url_model(
     fold = F.pmod(F.hash("url"), F.lit(_FOLDS))
     parsed = distinct.withColumns(_parts(F.col("url")) | {"fold": fold})
     suffixes = SuffixStatistics.of(parsed)
-    examples = materialize(suffixes.describe(parsed.orderBy(F.xxhash64("url"), "url").limit(sample_rows)))
+    examples = materialize(suffixes.describe(bounded_sample(parsed, F.xxhash64("url"), sample_rows)))
     features = [name for name in examples.columns if name not in parsed.columns]
     return UrlModel(suffixes, Booster.fit(examples, features, rounds, depth))
 
