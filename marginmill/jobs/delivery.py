@@ -13,7 +13,6 @@ from marginmill.operators.cleansing import stage
 from marginmill.schemas import RECEIVED_AT, WAREHOUSE_SOURCES, Source
 from marginmill.session import concurrently, small_frame
 from marginmill.sources import csv_files, extracts
-from marginmill.sources.csv_records import read_layouts
 
 _REPORT = """
     file_format string, source_name string, batch_year int, row_count bigint, missing_columns string,
@@ -30,7 +29,7 @@ class _Inspection(NamedTuple):
 
 
 def _inspect_csv(spark: SparkSession, folder: str, source: Source) -> _Inspection:
-    layouts = read_layouts(spark, csv_files.source_path(spark, folder, source))
+    layouts = csv_files.source_layouts(spark, folder, source)
     return _Inspection(
         {file: count for layout in layouts for file, count in layout.rows.groupBy("file").count().collect()},
         {file: source.missing_from(layout.header) for layout in layouts for file in layout.files},
