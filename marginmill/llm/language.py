@@ -36,25 +36,26 @@ def learn_dictionaries(
     sample_rows: int = 256,
     dictionary_bytes: int = 128 << 10,
     max_languages: int = 500,
+    key: str = "doc_id",
     text: str = "text",
     language: str = "lang",
 ) -> dict[str, bytes]:
     """A raw-content dictionary for each language, of passages from at most ``sample_rows`` of its documents.
 
-    The documents, and the place of the passage in each, are drawn by a hash of the text, so copies count
-    once. Rows without a language or a letter are ignored. No usable rows give no dictionaries, and more than
+    The documents, and the place of the passage in each, are drawn by hashes, and copies count once.
+    Rows without a language or a letter are ignored. No usable rows give no dictionaries, and more than
     ``max_languages`` languages are an error, which bounds the broadcast.
     """
-    rows = labelled.select(quoted(language).cast("string").alias("language"), quoted(text).alias("text"))
-    counts = dict(rows.dropna(subset="language").groupBy("language").count().limit(max_languages + 1).collect())
+    rows = labelled.select(quoted(key), quoted(language).cast("string"), quoted(text)).toDF("key", "language", "text")
+    rows = rows.dropna(subset="language")
+    counts = dict(rows.groupBy("language").count().limit(max_languages + 1).collect())
     if len(counts) > max_languages:
         raise ValueError(f"{language} has more than {max_languages} values")
     available = F.from_json(F.lit(json.dumps(counts)), "map<string, long>")[F.col("language")]
     start = F.pmod("draw", F.greatest(F.length("text") - _PASSAGE_CHARS + 1, F.lit(1))).cast("int") + 1
     sample = (
-        rows.dropna()
+        rows.where(is_shortlisted(F.xxhash64("key", "text"), sample_rows, available) & F.col("text").rlike(r"\p{L}"))
         .withColumn("draw", F.xxhash64("text"))
-        .where(is_shortlisted(F.col("draw"), sample_rows, available) & F.col("text").rlike(r"\p{L}"))
         .select("language", "draw", F.substring("text", start, _PASSAGE_CHARS).alias("passage"))
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("draw", "passage")))
