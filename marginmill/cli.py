@@ -90,7 +90,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Run the 47 post-load checks; fails unless all of them pass."""
     paths = {source: _source_path(spark, args, source) for source in WAREHOUSE_SOURCES}
-    findings = checks.validate(Warehouse.open(spark, args.warehouse), paths)
+    findings = checks.validate(Warehouse.current(spark, args.warehouse), paths)
     _show(checks.report(spark, findings))
     if failed := checks.failures(findings):
         raise DataError(f"{len(failed)} of {len(findings)} checks failed")
@@ -98,12 +98,12 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Count a warehouse's rows, uncovered records, lost lines and empty orders."""
-    _show(checks.audit(Warehouse.open(spark, args.warehouse)))
+    _show(checks.audit(Warehouse.current(spark, args.warehouse)))
 
 
 def _deploy(spark: SparkSession, args: Namespace) -> None:
     """Keep the six metric views and seven marts with a warehouse, for every later session and load."""
-    _show(views.view_report(spark, views.deploy_views(Warehouse.open(spark, args.warehouse), args.database)))
+    _show(views.view_report(spark, views.deploy_views(Warehouse.current(spark, args.warehouse), args.database)))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -118,18 +118,18 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _export_marts(spark: SparkSession, args: Namespace) -> None:
     """Write the seven marts as CSV and Parquet, with a manifest."""
-    _show(export_marts(spark, views.views_of(Warehouse.open(spark, args.warehouse), views.MARTS), args.target))
+    _show(export_marts(spark, views.views_of(Warehouse.current(spark, args.warehouse), views.MARTS), args.target))
 
 
 def _export_sources(spark: SparkSession, args: Namespace) -> None:
     """Write a warehouse's five staging tables as CSV sources."""
-    export_sources(spark, Warehouse.open(spark, args.warehouse).staging, args.target)
+    export_sources(spark, Warehouse.current(spark, args.warehouse).staging, args.target)
 
 
 def _export_database(spark: SparkSession, args: Namespace) -> None:
     """Copy a warehouse's ten tables into a relational database."""
     database = Database(spark, args.url, batch_size=args.batch_size, connections=args.connections)
-    _show(copy_warehouse(database, Warehouse.open(spark, args.warehouse)))
+    _show(copy_warehouse(database, Warehouse.current(spark, args.warehouse)))
 
 
 def _summary(spark: SparkSession, args: Namespace) -> None:
@@ -166,7 +166,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if job_class is DailySales:
         if not args.warehouse:
             raise DataError("daily-sales needs --warehouse for its customers, products and regions")
-        lookups = map(Warehouse.open(spark, args.warehouse).staged, (CUSTOMERS, PRODUCTS, REGIONS))
+        lookups = map(Warehouse.current(spark, args.warehouse).staged, (CUSTOMERS, PRODUCTS, REGIONS))
     job = job_class(spark, args.target, *lookups)
     feeds = {source: read_feed(spark, f"{args.feeds}/{source.name}", source) for source in job.sources}
     job.start(feeds, args.every).awaitTermination()
