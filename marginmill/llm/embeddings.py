@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marginmill.llm.frames import bounded_sample, fingerprint, quoted
 from marginmill.llm.linking import Comparison, Pairs, ShortLists, Tile, distinct_items, with_groups
-from marginmill.llm.texts import as_numpy, expose_package
+from marginmill.llm.texts import as_numpy, prepare_workers
 from marginmill.scratch import materialize, materialize_steps
 
 # Vectors on one side of a matrix product.
@@ -144,7 +144,7 @@ def cosine_groups(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     spark = vectors.sparkSession
-    expose_package(spark)
+    prepare_workers(spark)
     rows = _comparable(vectors, key, vector)
 
     def steps() -> DataFrame:
@@ -182,7 +182,7 @@ def link_recall(
 
     Those are compared with every vector by brute force. If they have no links at all, the recall is 1.
     """
-    expose_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     rows = _comparable(vectors, key, vector).dropna()
     found = groups.groupBy(quoted(key).alias("id")).agg(F.max("n_links").alias("n_links"))
     sample = bounded_sample(rows, F.xxhash64("id"), queries).join(found, "id").toArrow()

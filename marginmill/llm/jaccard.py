@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from marginmill.llm.count_tree import Node, count_vectors, may_reach, reaches
 from marginmill.llm.frames import carrying, fingerprint, quoted, restored
 from marginmill.llm.linking import Comparison, Pairs, Tile, distinct_items, with_groups
-from marginmill.llm.texts import ROLLING_BASE, Tokens, as_numpy, expose_package, offsets_of, slices, with_measures
+from marginmill.llm.texts import ROLLING_BASE, Tokens, as_numpy, offsets_of, prepare_workers, slices, with_measures
 from marginmill.operators.joins import lookup, matching
 from marginmill.scratch import materialize, materialize_steps
 
@@ -86,7 +86,7 @@ def _find_recurring(rows: DataFrame, width: int, limit: int) -> _Recurring:
                 counts = np.diff(starts, append=len(shingles))
                 yield pa.record_batch({"shingle": shingles[starts], "documents": counts}).filter(counts > 1)
 
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     counts = materialize(
         rows.select("text")
         .mapInArrow(count, "shingle long, documents long")

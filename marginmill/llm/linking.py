@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marginmill.llm.frames import shuffle_partitions
-from marginmill.llm.texts import as_numpy, expose_package, offsets_of
+from marginmill.llm.texts import as_numpy, offsets_of, prepare_workers
 from marginmill.operators.components import connected_components
 from marginmill.operators.joins import lookup
 from marginmill.scratch import materialize
@@ -135,7 +135,7 @@ class Comparison:
 
     def _run(self, chunked: DataFrame, first: Column, last: Column) -> DataFrame:
         """Send each posting to the tiles of its chunk with the chunks ``first`` to ``last`` of its list."""
-        expose_package(chunked.sparkSession)
+        prepare_workers(chunked.sparkSession)
         route = F.struct("list", "chunk", first.alias("first"), last.alias("last"))
         routes = chunked.groupBy(*_ITEM).agg(F.max("copies").alias("copies"), F.collect_list(route).alias("routes"))
         tiles = (

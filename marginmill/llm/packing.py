@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marginmill.llm.frames import quoted
-from marginmill.llm.texts import expose_package, offsets_of, slices
+from marginmill.llm.texts import offsets_of, prepare_workers, slices
 from marginmill.llm.tokenizing import encoder_for, packed_ids
 from marginmill.scratch import materialize
 
@@ -109,7 +109,7 @@ def pack_documents(
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("capacity and open_bins must be positive")
-    expose_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

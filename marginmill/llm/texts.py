@@ -17,13 +17,19 @@ from xxhash import xxh3_64_intdigest
 
 # The arrays made from a slice of texts take some twenty times its size.
 SLICE_BYTES = 3 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # An odd multiplier, by which the hash of a run of words takes in one more word, modulo 2 ** 64.
 ROLLING_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from a checkout, if they can see it and it isn't installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Have batches sent to Python no larger than a slice, unless the session's owner has chosen their size.
+
+    Workers are also told where this package lies, in case it is a checkout that they can see and not installed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(paths)))
@@ -53,7 +59,7 @@ def with_measures(
 
     Only the inputs go to Python, and they do so once however the new columns are filtered later.
     """
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     record = StructType.fromDDL(schema)
     fields = list(to_arrow_type(record))
 

@@ -1,4 +1,4 @@
-"""Inputs and plain reference answers for the corpus tests. All texts, hosts and languages are made up."""
+"""Inputs and plainly computed answers for the corpus tests. All texts, hosts and languages are made up."""
 
 import random
 import re
