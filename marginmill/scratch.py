@@ -11,7 +11,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 
 from marginmill.files import TemporaryFolder
-from marginmill.session import is_single_process
+from marginmill.session import is_single_process, overridden
 
 _application_folder = cache(TemporaryFolder)
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
@@ -60,9 +60,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``steps`` returns, and remove the scratch tables that it made on the way."""
+    """Materialize what ``steps`` returns, and remove the scratch tables that it made on the way.
+
+    Each step's shuffle files go as soon as its table is written, and don't wait for a garbage collection.
+    """
     path = scratch_path(spark, "table")
-    with scratch_scope(spark):
+    with scratch_scope(spark), overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return store(steps(), path)
 
 
