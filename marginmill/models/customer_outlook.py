@@ -27,6 +27,9 @@ TRAINING_LAGS = (0, 92, 185, 277)
 # The penalty on squared coefficients, against the loss over all examples: few examples give a cautious model.
 _PENALTY = 1.0
 
+# In fitting, an outcome counts as at most this multiple of what was expected, so that one account can't bend it.
+_GREATEST_SURPRISE = 4
+
 # A customer's order rate and order value are pulled towards a prior worth this much history.
 _PRIOR_ORDERS, _PRIOR_DAYS = 1.0, 180
 
@@ -73,7 +76,6 @@ class _History:
                 F.min(F.when(past, age)).alias("recency_days"),
                 F.max(age).alias("age_days"),
                 orders(past).alias("past_orders"),
-                orders(past & (age < self.horizon)).alias("recent_orders"),
                 revenue(past).alias("past_revenue"),
                 orders(future).alias("future_orders"),
                 revenue(future).alias("actual_revenue"),
@@ -96,7 +98,6 @@ def _features() -> list[Column]:
         age / (age + 180),
         recency / (age + 30),
         missed_orders / (missed_orders + 3),
-        F.col("recent_orders") / orders,
         1 / F.sqrt(orders),
         1 / orders,
     ]
@@ -122,7 +123,9 @@ def churn_scores(sales: DataFrame, horizon: int = HORIZON_DAYS, cutoff: date | N
     examples = materialize(history.examples().withColumn("label", churned.cast("double")))
     count, lapsed = examples.agg(F.count("*"), F.count_if(churned)).first()
     if 0 < lapsed < count:
-        log_odds = _linear_predictor(examples, LogisticRegression(regParam=_PENALTY / count, tol=1e-4))
+        # Standardised, a feature that varies for a single customer would escape the penalty.
+        learner = LogisticRegression(regParam=_PENALTY / count, standardization=False, tol=1e-4)
+        log_odds = _linear_predictor(examples, learner)
     else:
         log_odds = F.lit(math.log((lapsed + 1) / (count - lapsed + 1)))
     return history.at_cutoff().select(
@@ -144,11 +147,8 @@ def value_forecast(sales: DataFrame, horizon: int = HORIZON_DAYS, cutoff: date |
     log_orders = _log_expected_orders(horizon)
     # Large accounts are weighed down, or they alone would decide the fit.
     weight = 1 / (1 + F.exp(log_orders) / 10)
-    examples = materialize(
-        history.examples().withColumns(
-            {"label": F.col("future_orders").cast("double"), "offset": log_orders, "weight": weight}
-        )
-    )
+    label = F.least("future_orders", _GREATEST_SURPRISE * (F.exp(log_orders) + 1))
+    examples = materialize(history.examples().withColumns({"label": label, "offset": log_orders, "weight": weight}))
     count, buyers = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if buyers:
         learner = GeneralizedLinearRegression(
