@@ -3,10 +3,13 @@
 A vector is described by its nearest pivots in order, and is posted on the inverted lists of the first few.
 Two vectors on a list are candidates if their descriptions share enough pivots, and a candidate is linked if
 its exact cosine is high enough. So no link is false, and ``link_recall`` measures how many are missed.
+
+The index holds only *sketches*, vectors rounded to a byte per component. They rule out the candidates that are too
+far apart whatever the rounding did, so a whole vector travels only to the lists on which it may have a link.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -18,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.llm.frames import bounded_sample, fingerprint, quoted
-from marginmill.llm.linking import Comparison, Pairs, ShortLists, Tile, distinct_items, with_groups
-from marginmill.llm.texts import as_numpy, prepare_workers
+from marginmill.llm.linking import Comparison, Pairs, ShortLists, Tile, distinct_items, screen, with_groups
+from marginmill.llm.texts import as_numpy, offsets_of, prepare_workers
 from marginmill.scratch import materialize, materialize_steps
 
 # Vectors on one side of a matrix product.
 _BAND = 512
+# The size of a sketch's largest component.
+_PEAK = 127
 
 
 @dataclass(frozen=True)
@@ -73,6 +78,19 @@ def _cosines(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return one @ other.T / np.outer(np.linalg.norm(one, axis=1), np.linalg.norm(other, axis=1))
 
 
+def sketches_of(vectors: pa.Array) -> pa.Array:
+    """Each vector scaled to ``_PEAK`` and rounded to whole numbers. All must have a direction."""
+    values, lengths = as_numpy(pc.list_flatten(vectors)).astype(np.float64), as_numpy(pc.list_value_length(vectors))
+    offsets = offsets_of(lengths)
+    peaks = np.repeat(np.maximum.reduceat(abs(values), offsets[:-1]), lengths)
+    return pa.ListArray.from_arrays(offsets, np.rint(values / peaks * _PEAK).astype(np.int8))
+
+
+def rounding_angles(sketches: np.ndarray) -> np.ndarray:
+    """The most by which each sketch is turned from its vector, as no component is off by more than a half."""
+    return np.arcsin(np.minimum(math.sqrt(sketches.shape[1]) / 2 / np.linalg.norm(sketches, axis=1), 1))
+
+
 def _spread_out(sample: np.ndarray, max_cosine: float) -> np.ndarray:
     """The directions in the sample that aren't within ``max_cosine`` of an earlier one that was taken."""
     directions = (sample / np.linalg.norm(sample, axis=1, keepdims=True)).astype(np.float32)
@@ -90,7 +108,7 @@ def _choose_pivots(items: DataFrame, index: PivotIndex, threshold: float) -> dic
     If a crowd of near copies had many pivots, its members would rank them by noise and miss each other.
     """
     wanted = min(index.max_pivots, math.ceil(index.pivot_factor * math.sqrt(items.count())))
-    sample = bounded_sample(items, F.col("fingerprint.high"), wanted).select("vector").toArrow()["vector"]
+    sample = bounded_sample(items, F.col("fingerprint.high"), wanted).select("sketch").toArrow()["sketch"]
     return {length: _spread_out(matrix, 2 * threshold**2 - 1) for length, _, matrix in _by_length(sample)}
 
 
@@ -112,16 +130,49 @@ def _nearest_pivots(vectors: pa.Array, pivots: Mapping[int, np.ndarray], count:
     return pa.FixedSizeListArray.from_arrays(nearest.ravel(), count).cast(pa.list_(pa.int32()))
 
 
-def _find_links(tile: Tile, min_shared: int, threshold: float) -> Iterator[Pairs]:
-    matrix, descriptions = _matrix(tile.items["vector"]), ShortLists(tile.items["pivots"])
+def _blocks(tile: Tile) -> Iterator[Pairs]:
+    """The rows and columns of the matrix products that cover a tile."""
     for rows, columns in product(_bands(tile.left), _bands(tile.right)):
-        if tile.is_one_chunk and rows[0] > columns[-1]:
-            continue
-        candidates = tile.owns(rows, columns) & (descriptions.shared(rows, columns) >= min_shared)
-        live_rows, live_columns = candidates.any(axis=1), candidates.any(axis=0)
-        rows, columns, candidates = rows[live_rows], columns[live_columns], candidates[live_rows][:, live_columns]
-        one, other = np.nonzero(candidates & (_cosines(matrix[rows], matrix[columns]) >= threshold))
-        yield rows[one], columns[other]
+        if not tile.is_one_chunk or rows[0] < columns[-1]:
+            yield rows, columns
+
+
+def _passing(
+    rows: np.ndarray, columns: np.ndarray, wanted: np.ndarray, test: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Pairs:
+    """The ``wanted`` pairs of a block that pass ``test``, which is spared the rows and columns that have none."""
+    live_rows, live_columns = wanted.any(axis=1), wanted.any(axis=0)
+    rows, columns = rows[live_rows], columns[live_columns]
+    one, other = np.nonzero(wanted[live_rows][:, live_columns] & test(rows, columns))
+    return rows[one], columns[other]
+
+
+def _may_link(tile: Tile, min_shared: int, threshold: float) -> np.ndarray:
+    """Which items have a candidate whose sketch is near enough for the vectors themselves to link."""
+    sketches = as_numpy(pc.list_flatten(tile.items["sketch"])).astype(np.float64).reshape(len(tile.items), -1)
+    descriptions, flagged = ShortLists(tile.items["pivots"]), np.zeros(len(tile.items), bool)
+    # Directions link within a distance of sqrt(2 - 2 * threshold), and rounding moves one by less than its angle.
+    reach = math.sqrt(2 - 2 * threshold) / 2 + rounding_angles(sketches)
+
+    def in_reach(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        return 2 - 2 * _cosines(sketches[rows], sketches[columns]) <= (reach[rows, None] + reach[columns]) ** 2
+
+    for rows, columns in _blocks(tile):
+        if not (flagged[rows].all() and flagged[columns].all()):
+            candidates = tile.owns(rows, columns) & (descriptions.shared(rows, columns) >= min_shared)
+            one, other = _passing(rows, columns, candidates, in_reach)
+            flagged[one] = flagged[other] = True
+    return flagged
+
+
+def _find_links(tile: Tile, threshold: float) -> Iterator[Pairs]:
+    matrix = _matrix(tile.items["vector"])
+
+    def similar(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        return _cosines(matrix[rows], matrix[columns]) >= threshold
+
+    for rows, columns in _blocks(tile):
+        yield _passing(rows, columns, tile.owns(rows, columns), similar)
 
 
 def cosine_groups(
@@ -148,22 +199,23 @@ def cosine_groups(
     rows = _comparable(vectors, key, vector)
 
     def steps() -> DataFrame:
-        items = materialize(distinct_items(rows, "vector"))
+        sketch = F.arrow_udf(sketches_of, "array<tinyint>")("vector")
+        items = materialize(distinct_items(rows.dropna(subset="fingerprint").withColumn("sketch", sketch), "sketch"))
         pivots = spark.sparkContext.broadcast(_choose_pivots(items, index, threshold))
 
         @F.arrow_udf("array<int>")
         def describe(batch: pa.Array) -> pa.Array:
             return _nearest_pivots(batch, pivots.value, index.described)
 
-        described = materialize(items.withColumns({"pivots": describe("vector"), "load": F.size("vector")}))
+        described = materialize(items.withColumns({"pivots": describe("sketch"), "load": F.size("sketch")}))
         # Vectors of each length have their own pivots, and so their own lists.
         lists = F.transform(F.slice("pivots", 1, index.posted), lambda pivot: F.col("load") * 2**32 + pivot)
-        postings = described.select("id", "fingerprint", "copies", "load", F.explode(lists).alias("list"))
-        comparison = Comparison(
-            described.select("id", "fingerprint", "vector", "pivots"),
-            partial(_find_links, min_shared=index.min_shared, threshold=threshold),
+        postings = screen(
+            described.withColumn("lists", lists).withColumn("list", F.explode("lists")),
+            partial(_may_link, min_shared=index.min_shared, threshold=threshold),
             index.chunk_components,
         )
+        comparison = Comparison(rows, partial(_find_links, threshold=threshold), index.chunk_components)
         grouped = with_groups(rows.drop("vector"), items, comparison.all_links(postings))
         return grouped.select(F.col("id").alias(key), "n_links", "component_id", "kept")
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,6 +25,7 @@ from marginmill.scratch import materialize
 Pairs = tuple[np.ndarray, np.ndarray]
 
 _ITEM = ["id", "fingerprint"]
+_POSTING = [*_ITEM, "copies", "load", "list"]
 _FINGERPRINT = pa.struct({"high": pa.int64(), "low": pa.int64()})
 _REPORT = pa.schema({"id": pa.int64(), "fingerprint": _FINGERPRINT, "root": pa.int64(), "links": pa.int64()})
 
@@ -70,6 +71,13 @@ class Tile:
     is_one_chunk: bool
     earlier_lists: ShortLists
 
+    @classmethod
+    def of(cls, items: pa.Table) -> "Tile":
+        items = items.sort_by("id")
+        number, low, high = (items[name][0].as_py() for name in ("list", "low", "high"))
+        left, right = (np.flatnonzero(as_numpy(items["chunk"]) == chunk) for chunk in (low, high))
+        return cls(items, left, right, low == high, ShortLists(items["lists"], below=number))
+
     def owns(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """Which pairs are this tile's to compare. Each pair belongs to the first list that holds both items."""
         owned = self.earlier_lists.shared(rows, columns) == 0
@@ -85,12 +93,10 @@ def _join_trees(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
             roots[:] = above
 
 
-def _summarize(items: pa.Table, find_links: Callable[[Tile], Iterator[Pairs]]) -> pa.Table:
-    items = items.sort_by("id")
-    number, low, high = (items[name][0].as_py() for name in ("list", "low", "high"))
-    left, right = (np.flatnonzero(as_numpy(items["chunk"]) == chunk) for chunk in (low, high))
+def _summarize(tile: Tile, find_links: Callable[[Tile], Iterator[Pairs]]) -> pa.Table:
+    items = tile.items
     copies, roots, links = as_numpy(items["copies"]), np.arange(len(items)), np.zeros(len(items), np.int64)
-    for one, other in find_links(Tile(items, left, right, low == high, ShortLists(items["lists"], below=number))):
+    for one, other in find_links(tile):
         np.add.at(links, one, copies[other])
         np.add.at(links, other, copies[one])
         _join_trees(roots, one, other)
@@ -111,6 +117,50 @@ def _components(reports: DataFrame) -> DataFrame:
     return connected_components(reports, "id", "root").withColumnRenamed("node", "id")
 
 
+def _shared_lists(postings: DataFrame, chunk_load: int) -> DataFrame:
+    """The lists of two or more items, with the number of ``chunks`` into which each is cut."""
+    return (
+        postings.groupBy("list")
+        .agg(F.count("*").alias("items"), F.ceil(F.sum("load") / chunk_load).alias("chunks"))
+        .where("items > 1")
+        .select("list", F.least("items", "chunks").alias("chunks"))
+    )
+
+
+def _with_chunk(postings: DataFrame, shared_lists: DataFrame) -> DataFrame:
+    return lookup(postings, shared_lists, "list").withColumn("chunk", F.pmod(F.xxhash64("fingerprint"), "chunks"))
+
+
+def _tiles(routed: DataFrame) -> GroupedData:
+    """Send each posting to the tiles of its chunk with the chunks ``first`` to ``last`` of its list."""
+    prepare_workers(routed.sparkSession)
+    return (
+        routed.withColumn("facing", F.explode(F.sequence("first", "last")))
+        .withColumns({"low": F.least("chunk", "facing"), "high": F.greatest("chunk", "facing")})
+        .drop("first", "last", "facing")
+        # A tile's work is out of proportion to its bytes, so small partitions must not be merged.
+        .repartition(shuffle_partitions(routed), "list", "low", "high")
+        .groupBy("list", "low", "high")
+    )
+
+
+def screen(postings: DataFrame, may_link: Callable[[Tile], np.ndarray], chunk_load: int) -> DataFrame:
+    """The postings that are worth a ``Comparison``: those that ``may_link`` flags in any tile.
+
+    Here a posting carries all its item's ``lists``, and a sketch that is much smaller than the content. No link is
+    lost as long as ``may_link`` flags both ends of every link that its tile owns.
+    """
+
+    def flagged(items: pa.Table) -> pa.Table:
+        tile = Tile.of(items)
+        return tile.items.select(_POSTING).filter(may_link(tile))
+
+    # Once stored, the lists have a known size. If that is small, the sketches aren't shuffled for this join.
+    chunked = _with_chunk(postings, materialize(_shared_lists(postings, chunk_load)))
+    tiles = _tiles(chunked.withColumns({"first": F.lit(0), "last": F.col("chunks") - 1}).drop("chunks"))
+    return materialize(tiles.applyInArrow(flagged, postings.select(_POSTING).schema).distinct())
+
+
 @dataclass(frozen=True)
 class Comparison:
     """Runs ``find_links`` on tiles, and stores what they report.
@@ -125,32 +175,19 @@ class Comparison:
     chunk_load: int
 
     def _chunked(self, postings: DataFrame) -> DataFrame:
-        shared_lists = (
-            postings.groupBy("list")
-            .agg(F.count("*").alias("items"), F.ceil(F.sum("load") / self.chunk_load).alias("chunks"))
-            .where("items > 1")
-            .select("list", F.least("items", "chunks").alias("chunks"))
-        )
-        return lookup(postings, shared_lists, "list").withColumn("chunk", F.pmod(F.xxhash64("fingerprint"), "chunks"))
+        return _with_chunk(postings, _shared_lists(postings, self.chunk_load))
 
     def _run(self, chunked: DataFrame, first: Column, last: Column) -> DataFrame:
-        """Send each posting to the tiles of its chunk with the chunks ``first`` to ``last`` of its list."""
-        prepare_workers(chunked.sparkSession)
+        """Compare each posting with those in the chunks ``first`` to ``last`` of its list."""
         route = F.struct("list", "chunk", first.alias("first"), last.alias("last"))
         routes = chunked.groupBy(*_ITEM).agg(F.max("copies").alias("copies"), F.collect_list(route).alias("routes"))
-        tiles = (
+        tiles = _tiles(
             self.contents.join(routes, _ITEM)
             .dropDuplicates(_ITEM)
             .select(*self.contents.columns, "copies", F.col("routes.list").alias("lists"), F.inline("routes"))
-            .withColumn("facing", F.explode(F.sequence("first", "last")))
-            .withColumns({"low": F.least("chunk", "facing"), "high": F.greatest("chunk", "facing")})
-            .drop("first", "last", "facing")
-            # A tile's work is out of proportion to its bytes, so small partitions must not be merged.
-            .repartition(shuffle_partitions(chunked), "list", "low", "high")
-            .groupBy("list", "low", "high")
         )
-        find_links = self.find_links
-        return materialize(tiles.applyInArrow(lambda items: _summarize(items, find_links), from_arrow_schema(_REPORT)))
+        find_links, schema = self.find_links, from_arrow_schema(_REPORT)
+        return materialize(tiles.applyInArrow(lambda items: _summarize(Tile.of(items), find_links), schema))
 
     def all_links(self, postings: DataFrame) -> DataFrame:
         """Find every link once. For a crowd of near copies, that takes work in the square of its size."""

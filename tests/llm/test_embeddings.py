@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marginmill.llm.embeddings import PivotIndex, cosine_groups, link_recall
+from marginmill.llm.embeddings import PivotIndex, cosine_groups, link_recall, rounding_angles, sketches_of
+from marginmill.llm.linking import Comparison
 from tests.llm.support import by_key, groups_of, table, with_clashes
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -51,6 +53,31 @@ def test_cutting_lists_into_chunks_changes_nothing(spark):
     assert by_key(cosine_groups(rows, index=PivotIndex(chunk_components=16 * 70))) == by_key(cosine_groups(rows))
 
 
+@pytest.mark.parametrize("dimensions", [1, 2, 64, 70_000])
+def test_rounding_turns_no_vector_by_more_than_its_bound(dimensions):
+    worst = [127] + [0.499] * (dimensions - 1)
+    vectors = np.vstack([np.random.default_rng(0).standard_cauchy((20, dimensions)), worst])
+    sketches = np.stack(sketches_of(pa.array(list(vectors))).to_numpy(zero_copy_only=False)).astype(float)
+    assert ((unit(vectors) * unit(sketches)).sum(axis=1) >= np.cos(rounding_angles(sketches))).all()
+
+
+def test_whole_vectors_decide_what_sketches_cannot_and_travel_only_for_that(spark, monkeypatch):
+    rng, listed, compare = np.random.default_rng(1), [], Comparison.all_links
+
+    def watched(comparison, postings):
+        listed.extend(row.id for row in postings.collect())
+        return compare(comparison, postings)
+
+    monkeypatch.setattr(Comparison, "all_links", watched)
+    base = unit(rng.normal(size=(500, 64)))
+    vectors = np.concatenate([base, turned(rng, base[:50], 0.9 + 1e-9), turned(rng, base[50:100], 0.9 - 1e-9)])
+    rows = table(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    # With a single pivot every pair is a candidate, so only the sketches could lose a link.
+    links = [row.n_links for row in by_key(cosine_groups(rows, index=PivotIndex(max_pivots=1)))]
+    assert links == [1] * 50 + [0] * 450 + [1] * 50 + [0] * 50
+    assert sorted(listed) == [*range(100), *range(500, 600)]
+
+
 def test_odd_vectors_ties_null_keys_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0, -0.0, 0, 0], [1, None, 0, 0], [1, math.nan, 0, 0], [math.inf, 0, 0, 0]] * 2
     axis, on_the_threshold = [1, 0, 0, 0], [9, 3, 3, 1]
