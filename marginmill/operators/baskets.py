@@ -51,17 +51,36 @@ def _with_both(pairs: DataFrame, per_product: DataFrame, column: str, how: str =
     return pairs
 
 
+def _pairs_within(blocks: DataFrame) -> DataFrame:
+    """Each product with those before it in its block."""
+    placed = blocks.select("products", F.posexplode("products").alias("place", "one"))
+    return placed.select("one", F.explode(F.slice("products", 1, F.col("place"))).alias("other"))
+
+
+def _pairs_across(blocks: DataFrame) -> DataFrame:
+    """Each product with those in the later blocks of its basket. Two blocks are a join key, of bounded work."""
+    facing = blocks.where("blocks > 1").withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    key = ["order_id", F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high")]
+    earlier = facing.where("block < facing").select(*key, "products")
+    later = facing.where("block > facing").select(*key, F.col("products").alias("others"))
+    return (
+        earlier.join(never_broadcast(later), ["order_id", "low", "high"])
+        .select(F.explode("products").alias("one"), "others")
+        .select("one", F.explode("others").alias("other"))
+    )
+
+
 def _count_pairs_by_block(items: DataFrame, block_size: int) -> DataFrame:
-    """Count co-occurrences. Each pair of blocks of a basket is a join key of its own, of bounded work."""
-    blocks = F.ceil(F.col("basket_size") / block_size)
-    own = F.pmod(F.xxhash64("product_id"), blocks)
-    every = F.explode(F.sequence(F.lit(0), blocks - 1))
-    left = items.select("order_id", F.col("product_id").alias("product_a"), own.alias("a"), every.alias("b"))
-    right = items.select("order_id", F.col("product_id").alias("product_b"), every.alias("a"), own.alias("b"))
+    """Count co-occurrences, building each pair of a basket once."""
+    blocks = (
+        items.withColumn("blocks", F.ceil(F.col("basket_size") / block_size))
+        .groupBy("order_id", "blocks", F.pmod(F.xxhash64("product_id"), "blocks").alias("block"))
+        .agg(F.collect_list("product_id").alias("products"))
+    )
     return (
-        left.join(never_broadcast(right), ["order_id", "a", "b"])
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy(_PAIR)
+        _pairs_within(blocks)
+        .union(_pairs_across(blocks))
+        .groupBy(F.least("one", "other").alias("product_a"), F.greatest("one", "other").alias("product_b"))
         .agg(F.count("*").alias("orders_together"))
     )
 
