@@ -37,13 +37,16 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”…"
 _DISGUISED = r"\pL[013457@$!*]+\pL|(?:\pL[._-]){3}"
-_STEM_CHARS = 4
+_STEM_CHARS = range(3, 8)
 _NEARBY_WORDS = 5
 
 # The last fold is kept from the trees, for calibration. Unlabelled texts have the fold number ``_FOLDS``.
 _FOLDS = 4
-# The share of toxic texts among those with a term that makes it a weak and a strong sign. Each term starts with
-# two clean texts against it, so the grades take at least 3 and 18 toxic texts.
+# A text votes on a term once for each different word that has it, but no more often than this. So a stem that is
+# inflected in many ways is learned from fewer labels than a single word, and a long text can't outvote the rest.
+_MAX_VOTES = 3
+# The share of toxic votes that makes a term a weak and a strong sign. Each term starts with two clean votes
+# against it, so the grades take at least 3 and 18 toxic ones.
 _WEAK_SHARE, _STRONG_SHARE, _DOUBT = 0.6, 0.9, 2
 
 _LEXICONS = ("given", "weak_word", "strong_word", "weak_stem", "strong_stem", "strong", "any")
@@ -63,12 +66,14 @@ class Lexicon:
     terms: pa.Array
     grades: np.ndarray
 
-    def grade(self, entries: pa.Array, words: Tokens, folds: np.ndarray) -> np.ndarray:
-        """The grade of each word, from the term that stands for each entry of the vocabulary."""
-        rows = words.spread(pc.index_in(entries, self.terms).fill_null(-1))
-        known = np.flatnonzero(rows >= 0)
-        grades = np.zeros(len(rows), np.int8)
-        grades[known] = self.grades[rows[known], folds[words.owners[known]]]
+    def grade(self, forms: Sequence[pa.Array], words: Tokens, folds: np.ndarray) -> np.ndarray:
+        """The highest grade of each word. Each of ``forms`` has a term, or null, per entry of the vocabulary."""
+        grades = np.zeros(len(words.codes), np.int8)
+        for terms in forms:
+            rows = as_numpy(pc.index_in(terms, self.terms).fill_null(-1))
+            known = np.flatnonzero((rows >= 0)[words.codes])
+            learned = self.grades[rows[words.codes[known]], folds[words.owners[known]]]
+            grades[known] = np.maximum(grades[known], learned)
         return grades
 
 
@@ -91,30 +96,43 @@ def _plain_spellings(bare: pa.Array) -> tuple[pa.Array, pa.Array]:
     return pc.replace_with_mask(lowered, mixed, letters), pc.replace_with_mask(mixed, mixed, disguised)
 
 
-def _stems(plain: pa.Array) -> pa.Array:
-    return pc.utf8_replace_slice(plain, _STEM_CHARS, 2**31, "-")
+def _stems(plain: pa.Array) -> list[pa.Array]:
+    """For each length of stem, how every word begins; null for a shorter word."""
+    lengths = pc.utf8_length(plain)
+    return [
+        pc.if_else(pc.less(lengths, chars), None, pc.utf8_replace_slice(plain, chars, 2**31, "-"))
+        for chars in _STEM_CHARS
+    ]
 
 
-def _distinct_terms(texts: pa.Array) -> dict[str, pa.Array]:
+def _tally(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a 32-bit code, in order, and how often each occurs."""
+    pairs, counts = np.unique(owners << 32 | codes, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+def term_votes(texts: pa.Array) -> dict[str, pa.Array]:
+    """The words and stems of each text, with the votes that it gives them."""
     words = Tokens.words(texts)
-    plain, _ = _plain_spellings(pc.utf8_trim(words.vocabulary, _PUNCTUATION))
-    terms = pa.concat_arrays([plain, _stems(plain)]).dictionary_encode()
-    width = max(len(terms.dictionary), 1)
-    uses = np.sort((words.owners * width + as_numpy(terms.indices).reshape(2, -1)[:, words.codes]).ravel())
-    owners, codes = np.divmod(uses[np.diff(uses, prepend=-1) > 0], width)
-    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
-    return {"terms": pa.LargeListArray.from_arrays(offsets, terms.dictionary.take(codes))}
+    plain = _plain_spellings(pc.utf8_trim(words.vocabulary, _PUNCTUATION))[0].dictionary_encode()
+    owners, spellings, _ = _tally(words.owners, words.spread(plain.indices))
+    forms = [plain.dictionary, *_stems(plain.dictionary)]
+    terms = pa.concat_arrays(forms).dictionary_encode()
+    codes = as_numpy(terms.indices.fill_null(-1)).reshape(len(forms), -1)[:, spellings]
+    owners, codes, counts = _tally(np.broadcast_to(owners, codes.shape)[codes >= 0], codes[codes >= 0])
+    votes = pa.StructArray.from_arrays([terms.dictionary.take(codes), counts.clip(max=_MAX_VOTES)], ["term", "votes"])
+    return {"terms": pa.LargeListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), votes)}
 
 
 def _learn_lexicon(sample: DataFrame, given: Sequence[str], max_terms: int) -> Lexicon:
     def grade_without(fold: int) -> Column:
-        counted = F.col("fold") != fold
-        share = F.count_if(counted & (F.col("label") == 1)) / (F.count_if(counted) + _DOUBT)
+        votes = F.when(F.col("fold") != fold, F.col("votes")).otherwise(0)
+        share = F.sum(votes * F.col("label")) / (F.sum(votes) + _DOUBT)
         return (share >= _WEAK_SHARE).cast("int") + (share >= _STRONG_SHARE).cast("int")
 
     learned = (
-        with_measures(sample, _distinct_terms, "terms array<string>", "text")
-        .select(F.explode("terms").alias("term"), "label", "fold")
+        with_measures(sample, term_votes, "terms array<struct<term: string, votes: int>>", "text")
+        .select(F.inline("terms"), "label", "fold")
         .groupBy("term")
         .agg(F.array(*map(grade_without, range(_FOLDS + 1))).alias("grades"), F.sum("label").alias("support"))
         .where(F.array_max("grades") > 0)
@@ -150,7 +168,7 @@ def describe(texts: pa.Array, folds: pa.Array, lexicon: Lexicon) -> dict[str, np
         return words.total_at(np.flatnonzero(flags)) / np.maximum(words.counts, 1)
 
     given = listed(lexicon.given)
-    word, stem = (lexicon.grade(terms, words, as_numpy(folds)) for terms in (plain, _stems(plain)))
+    word, stem = (lexicon.grade(forms, words, as_numpy(folds)) for forms in ([plain], _stems(plain)))
     strong, found = given | (word == 2) | (stem == 2), given | (word > 0) | (stem > 0)
     members = (given, word == 1, word == 2, stem == 1, stem == 2, strong, found)
 

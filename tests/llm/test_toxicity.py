@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from marginmill.llm.boosting import fit_calibration
-from marginmill.llm.toxicity import INSULTS, Lexicon, describe, score_toxicity, train_toxicity
+from marginmill.llm.toxicity import INSULTS, Lexicon, describe, score_toxicity, term_votes, train_toxicity
 from tests.llm.support import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -59,6 +59,25 @@ def test_features_worked_out_by_hand():
     assert describe(texts, pa.array([0] * 4), lexicon)["any_density"][0] == 2 / 8
 
 
+def test_a_text_votes_on_a_stem_once_for_each_of_up_to_three_different_words():
+    texts = pa.array(["Grub grub, grubs", "", "gruba grubb grubc grubd of"], pa.large_string())
+    two_words, empty, four_words = (dict(map(dict.values, row)) for row in term_votes(texts)["terms"].to_pylist())
+    assert two_words == {"grub": 1, "grubs": 1, "gru-": 2, "grub-": 2, "grubs-": 1}
+    assert empty == {}
+    assert [four_words.get(term) for term in ("grub-", "grubd-", "of", "of-")] == [3, 1, 1, None]
+
+
+def test_a_long_stem_that_begins_like_ordinary_words_is_learned_from_a_dozen_texts(spark):
+    def insulting(seed):
+        # A made-up insult, whose first four letters are two common syllables.
+        return abusive(seed).replace("grub", "kamizz")
+
+    texts = documents(spark, [*map(insulting, range(12)), *map(prose, range(12, 150))])
+    learned = train_toxicity(texts, table(spark, [(n, int(n < 12)) for n in range(150)], LABELS), rounds=2)
+    unseen = documents(spark, [*map(insulting, range(1000, 1020)), *map(prose, range(2000, 2050))])
+    assert [row.predicted for row in by_key(score_toxicity(unseen, learned))] == [1] * 20 + [0] * 50
+
+
 def test_calibration_gives_the_observed_shares(spark):
     points = [(0.2, 0)] * 9 + [(0.2, 1)] + [(0.4, 1)] * 4 + [(0.6, 1), (0.6, 0)] * 2
     estimates = table(spark, points, "estimate double, label int")
