@@ -20,6 +20,9 @@ UNDETERMINED = "und"
 
 # A text is encoded window by window. In one go, a long one would soon be its own best dictionary.
 _WINDOW_BYTES = 4096
+# zstandard stores a block as it is unless it shrinks by some bytes, so a few words would tie in all languages.
+# This run makes every window worth compressing, and costs the same with any dictionary.
+_PADDING = b" " + bytes(64)
 _PASSAGE_CHARS = 1024
 _NO_EVIDENCE = (string.digits + string.punctuation).encode()
 _BLANKS_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
@@ -42,9 +45,10 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """A raw-content dictionary for each language, of passages from at most ``sample_rows`` of its documents.
 
-    The documents, and the place of the passage in each, are drawn by hashes, and copies count once.
-    Rows without a language or a letter are ignored. No usable rows give no dictionaries, and more than
-    ``max_languages`` languages are an error, which bounds the broadcast.
+    The documents, and the place of the passage in each, are drawn by hashes, and copies count once. Languages
+    are listed from the most to the least common, and then by name. Rows without a language or a letter give no
+    passage. No usable rows give no dictionaries, and more than ``max_languages`` languages are an error, which
+    bounds the broadcast.
     """
     rows = labelled.select(quoted(key), quoted(language).cast("string"), quoted(text)).toDF("key", "language", "text")
     rows = rows.dropna(subset="language")
@@ -66,16 +70,18 @@ def learn_dictionaries(
     passages = defaultdict(list)
     for row, passage in zip(sample, _normalized(pa.array([row.passage for row in sample], pa.string()))):
         passages[row.language].append(passage)
-    return {name: b" ".join(passages[name])[:dictionary_bytes] for name in sorted(passages)}
+    by_frequency = sorted(passages, key=lambda name: (-counts[name], name))
+    return {name: b" ".join(passages[name])[:dictionary_bytes] for name in by_frequency}
 
 
 @lru_cache(maxsize=1)
 def _compressors(dictionaries: tuple[bytes, ...]) -> list[zstandard.ZstdCompressor]:
+    # Settings follow a dictionary's size, so all take those of the largest and none searches harder than another.
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        5, source_size=_WINDOW_BYTES, dict_size=max(map(len, dictionaries)), min_match=4, write_content_size=False
+    )
     compressors = []
     for content in dictionaries:
-        settings = zstandard.ZstdCompressionParameters.from_level(
-            5, source_size=_WINDOW_BYTES, dict_size=len(content), min_match=4, write_content_size=False
-        )
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(compression_params=settings)
         compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings))
@@ -85,7 +91,7 @@ def _compressors(dictionaries: tuple[bytes, ...]) -> list[zstandard.ZstdCompress
 def _encoded_sizes(texts: list[bytes], dictionaries: tuple[bytes, ...]) -> np.ndarray:
     """Bytes that each text (a row) takes with each dictionary (a column)."""
     starts = [range(0, len(text), _WINDOW_BYTES) for text in texts]
-    windows = [text[start : start + _WINDOW_BYTES] for text, own in zip(texts, starts) for start in own]
+    windows = [text[start : start + _WINDOW_BYTES] + _PADDING for text, own in zip(texts, starts) for start in own]
     bounds = offsets_of(list(map(len, starts)))
     per_window = ([len(each.compress(window)) for window in windows] for each in _compressors(dictionaries))
     return np.column_stack([np.diff(offsets_of(sizes)[bounds]) for sizes in per_window])
@@ -94,14 +100,12 @@ def _encoded_sizes(texts: list[bytes], dictionaries: tuple[bytes, ...]) -> np.nd
 def _classify(texts: pa.Array, dictionaries: Mapping[str, bytes]) -> dict[str, np.ndarray]:
     if not dictionaries:
         return {"lang_pred": np.full(len(texts), UNDETERMINED), "score": np.zeros(len(texts))}
-    languages = sorted(dictionaries)
-    # A lone language has the empty dictionary for its rival.
-    contents = (*(dictionaries[name] for name in languages), b"")[: max(len(languages), 2)]
-    sizes = _encoded_sizes(_normalized(texts), contents)
-    learned, rival = sizes[:, : len(languages)], np.partition(sizes, 1, axis=1)[:, 1]
+    # The empty dictionary competes too, or a text in no known language could win a margin by chance.
+    sizes = _encoded_sizes(_normalized(texts), (*dictionaries.values(), b""))
+    learned, rival = sizes[:, :-1], np.partition(sizes, 1, axis=1)[:, 1]
     has_letter = as_numpy(pc.match_substring_regex(texts, r"\pL"))
     return {
-        "lang_pred": np.where(has_letter, np.array(languages, object)[learned.argmin(axis=1)], UNDETERMINED),
+        "lang_pred": np.where(has_letter, np.array(list(dictionaries), object)[learned.argmin(axis=1)], UNDETERMINED),
         "score": has_letter * (rival - learned.min(axis=1)) / np.maximum(rival, 1),
     }
 
@@ -112,13 +116,14 @@ def identify_language(
     """Add ``lang_pred``, ``score`` and ``accepted`` to every document.
 
     ``lang_pred`` is the language whose dictionary encodes the whole text in the fewest bytes. ``score`` is its
-    margin: the share of bytes that it saves over the runner-up, from 0 to 1. A margin under ``min_margin`` is
-    not ``accepted``, as happens to evenly mixed texts, to scraps, and to texts that no dictionary helps.
+    margin: the share of bytes that it saves over the runner-up, which may be no dictionary at all, from 0 to 1. A
+    margin under ``min_margin`` is not ``accepted``, as happens to evenly mixed texts and to those that no dictionary
+    helps. In a text of a few words, a single byte is enough of a margin, so a scrap may be accepted by chance.
 
     A null or empty text, one without a letter, and every text if there are no dictionaries, is ``und`` with
-    score 0 and not accepted. A tie goes to the first language by name, with score 0. Repeated rows are judged
-    one by one, no rows give no rows, and other columns pass through, null or not, unless a result of the same
-    name replaces them.
+    score 0 and not accepted. A tie goes to the language that is listed first, with score 0. Repeated rows are
+    judged one by one, no rows give no rows, and other columns pass through, null or not, unless a result of the
+    same name replaces them.
     """
     shared = documents.sparkSession.sparkContext.broadcast(dict(dictionaries))
     classified = with_measures(

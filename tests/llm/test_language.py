@@ -1,3 +1,6 @@
+import random
+from string import ascii_lowercase
+
 import pytest
 
 from marginmill.llm.language import identify_language, learn_dictionaries
@@ -43,6 +46,24 @@ def test_texts_without_a_letter_are_undetermined_and_narrow_margins_are_rejected
     assert [row[-3:] for row in found] == [("und", 0, False)] * 3 + [("aa", 0, False)]
 
 
+def test_two_words_are_mostly_enough(spark, dictionaries):
+    texts, names = zip(*[(prose(seed, 2, name), name) for name in SYLLABLES for seed in range(800, 830)])
+    found = by_key(identify_language(documents(spark, texts), dictionaries))
+    assert sum(row.accepted and row.lang_pred == name for row, name in zip(found, names)) >= 85
+
+
+def test_random_letters_are_in_no_language(spark, dictionaries):
+    rng = random.Random(0)
+    texts = [" ".join("".join(rng.choices(ascii_lowercase, k=6)) for _ in range(40)) for _ in range(200)]
+    assert identify_language(documents(spark, texts), dictionaries).where("accepted").count() <= 2
+
+
+def test_a_tie_goes_to_the_most_common_language(spark):
+    rows = [(n, prose(n, 50, name), name, None) for n, name in enumerate(["aa", "bb", "bb"])]
+    learned = learn_dictionaries(table(spark, rows, DOCUMENTS))
+    assert identify_language(documents(spark, ["字"]), learned).first()[-3:] == ("bb", 0, False)
+
+
 def test_one_language_or_none(spark, dictionaries):
     texts = documents(spark, [prose(700), "字" * 50])
     assert [row[-3::2] for row in by_key(identify_language(texts, {"aa": dictionaries["aa"]}))] == [
