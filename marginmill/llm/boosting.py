@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginmill.files import read_json, write_json
 from marginmill.session import small_frame
 
 
@@ -38,6 +39,19 @@ class Booster:
         learner = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, maxBins=64, minInstancesPerNode=2, seed=0)
         return cls(features, learner.fit(_with_vector(ordered, features)), share)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """``booster.json`` is written last, so what a stopped job leaves can't be loaded."""
+        if self.trees is not None:
+            self.trees.save(f"{folder}/trees")
+        outline = {"features": self.features, "has_trees": self.trees is not None, "constant": self.constant}
+        write_json(spark, f"{folder}/booster.json", outline)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Booster":
+        outline = read_json(spark, f"{folder}/booster.json")
+        trees = GBTClassificationModel.load(f"{folder}/trees") if outline["has_trees"] else None
+        return cls(outline["features"], trees, outline["constant"])
+
     def with_estimate(self, rows: DataFrame) -> DataFrame:
         """Add ``estimate``, the probability of label 1."""
         if self.trees is None:

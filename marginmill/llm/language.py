@@ -2,6 +2,7 @@
 
 import json
 import string
+from base64 import b64decode, b64encode
 from collections import defaultdict
 from collections.abc import Mapping
 from functools import lru_cache
@@ -10,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marginmill.files import read_json, write_json
 from marginmill.llm.frames import carrying, is_shortlisted, quoted, restored
 from marginmill.llm.texts import as_numpy, offsets_of, with_measures
 
@@ -74,6 +76,15 @@ def learn_dictionaries(
     return {name: b" ".join(passages[name])[:dictionary_bytes] for name in by_frequency}
 
 
+def save_dictionaries(spark: SparkSession, dictionaries: Mapping[str, bytes], path: str) -> None:
+    """Store dictionaries, in their order, in a new JSON file, for deliveries that have no languages to learn from."""
+    write_json(spark, path, {name: b64encode(content).decode() for name, content in dictionaries.items()})
+
+
+def load_dictionaries(spark: SparkSession, path: str) -> dict[str, bytes]:
+    return {name: b64decode(content) for name, content in read_json(spark, path).items()}
+
+
 @lru_cache(maxsize=1)
 def _compressors(dictionaries: tuple[bytes, ...]) -> list[zstandard.ZstdCompressor]:
     # Settings follow a dictionary's size, so all take those of the largest and none searches harder than another.

@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.regression import IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginmill.files import read_json, write_json
 from marginmill.llm.boosting import Booster, fit_calibration
 from marginmill.llm.frames import bounded_sample, carrying, quoted, restored
 from marginmill.llm.texts import Tokens, as_numpy, with_measures
@@ -66,6 +67,10 @@ class Lexicon:
     terms: pa.Array
     grades: np.ndarray
 
+    @classmethod
+    def of(cls, given: Sequence[str], terms: Sequence[str], grades: Sequence[Sequence[int]]) -> "Lexicon":
+        return cls(tuple(given), pa.array(terms, pa.large_string()), np.array(grades, np.int8).reshape(-1, _FOLDS + 1))
+
     def grade(self, forms: Sequence[pa.Array], words: Tokens, folds: np.ndarray) -> np.ndarray:
         """The highest grade of each word. Each of ``forms`` has a term, or null, per entry of the vocabulary."""
         grades = np.zeros(len(words.codes), np.int8)
@@ -83,6 +88,18 @@ class ToxicityModel:
     booster: Booster
     calibration: IsotonicRegressionModel
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, so that later deliveries get scores on the same scale."""
+        self.calibration.save(f"{folder}/calibration")
+        learned = {"terms": self.lexicon.terms.to_pylist(), "grades": self.lexicon.grades.tolist()}
+        write_json(spark, f"{folder}/lexicon.json", {"given": self.lexicon.given} | learned)
+        self.booster.save(spark, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        lexicon = Lexicon.of(**read_json(spark, f"{folder}/lexicon.json"))
+        return cls(lexicon, Booster.load(spark, folder), IsotonicRegressionModel.load(f"{folder}/calibration"))
+
 
 def _plain_spellings(bare: pa.Array) -> tuple[pa.Array, pa.Array]:
     """Words in lower case with their disguise undone, ``Id10t`` as ``idiot``, and whether they had one."""
@@ -140,8 +157,7 @@ def _learn_lexicon(sample: DataFrame, given: Sequence[str], max_terms: int) -> L
         .limit(max_terms)
         .collect()
     )
-    grades = np.array([row.grades for row in learned], np.int8).reshape(-1, _FOLDS + 1)
-    return Lexicon(tuple(given), pa.array([row.term for row in learned], pa.large_string()), grades)
+    return Lexicon.of(given, [row.term for row in learned], [row.grades for row in learned])
 
 
 def _distances(words: Tokens, places: np.ndarray, marks: np.ndarray) -> np.ndarray:

@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginmill.files import literal, read_json, write_json
 from marginmill.llm.boosting import Booster
 from marginmill.llm.frames import bounded_sample, carrying, quoted, restored
 from marginmill.operators.joins import lookup
@@ -105,6 +106,17 @@ class UrlModel:
     suffixes: SuffixStatistics
     booster: Booster
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder. Until then, its suffix statistics last only as long as the application."""
+        self.suffixes.counts.write.parquet(f"{folder}/suffixes")
+        write_json(spark, f"{folder}/block_rate.json", self.suffixes.block_rate)
+        self.booster.save(spark, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "UrlModel":
+        counts = spark.read.parquet(literal(f"{folder}/suffixes"))
+        return cls(SuffixStatistics(counts, read_json(spark, f"{folder}/block_rate.json")), Booster.load(spark, folder))
+
 
 def _with_rule(urls: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Add ``rule`` and its ``verdict``."""

@@ -3,7 +3,7 @@ from string import ascii_lowercase
 
 import pytest
 
-from marginmill.llm.language import identify_language, learn_dictionaries
+from marginmill.llm.language import identify_language, learn_dictionaries, load_dictionaries, save_dictionaries
 from tests.llm.support import (
     DOCUMENTS,
     SYLLABLES,
@@ -82,6 +82,14 @@ def test_dictionaries_are_bounded_and_repeatable(labelled, dictionaries):
         learn_dictionaries(labelled, max_languages=2)
 
 
+def test_saved_dictionaries_come_back_in_their_order_and_are_never_replaced(spark, dictionaries, tmp_path):
+    path, reordered = str(tmp_path / "languages.json"), dict(reversed(dictionaries.items()))
+    save_dictionaries(spark, reordered, path)
+    with pytest.raises(OSError):
+        save_dictionaries(spark, {}, path)
+    assert list(load_dictionaries(spark, path).items()) == list(reordered.items())
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None), *[(1, prose(1), "aa", "web")] * 2]])
 def test_empty_tables_null_and_repeated_rows_and_clashing_columns(spark, dictionaries, rows):
     given = with_clashes(table(spark, rows, DOCUMENTS), "score")

@@ -5,7 +5,15 @@ import pyarrow as pa
 import pytest
 
 from marginmill.llm.boosting import fit_calibration
-from marginmill.llm.toxicity import INSULTS, Lexicon, describe, score_toxicity, term_votes, train_toxicity
+from marginmill.llm.toxicity import (
+    INSULTS,
+    Lexicon,
+    ToxicityModel,
+    describe,
+    score_toxicity,
+    term_votes,
+    train_toxicity,
+)
 from tests.llm.support import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -45,6 +53,13 @@ def test_unseen_inflections_of_a_learned_stem_are_caught_and_clean_texts_are_lef
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    texts = documents(spark, [*map(abusive, range(1000, 1005)), *map(prose, range(2000, 2005)), None])
+    model.save(spark, str(tmp_path))
+    loaded = ToxicityModel.load(spark, str(tmp_path))
+    assert by_key(score_toxicity(texts, loaded)) == by_key(score_toxicity(texts, model))
+
+
 def test_features_worked_out_by_hand():
     # A made-up outburst, then texts whose pronoun and insult must not reach each other.
     texts = pa.array(["YOU are an id10t!! a s.c.u.m, grubs too", "thank you", "idiot", ""], pa.large_string())

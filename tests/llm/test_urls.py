@@ -3,7 +3,7 @@ import random
 import pytest
 
 from marginmill.llm.queries import URL_RULES
-from marginmill.llm.urls import apply_rules, filter_urls, train_url_model, url_features
+from marginmill.llm.urls import UrlModel, apply_rules, filter_urls, train_url_model, url_features
 from tests.llm.support import assert_passed_through, by_key, prose, table, with_clashes
 
 PAGES = "page_id long, url string"
@@ -63,6 +63,12 @@ def test_unseen_urls_are_judged_by_their_shape_and_suffix(spark, model):
     assert sum(row.verdict == verdict for row, verdict in zip(judged, verdicts)) >= 196
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    pages = table(spark, [(n, made_up_url(n)[0]) for n in range(1000, 1020)], PAGES)
+    model.save(spark, str(tmp_path))
+    assert by_key(filter_urls(pages, {}, UrlModel.load(spark, str(tmp_path)))) == by_key(filter_urls(pages, {}, model))
+
+
 def test_features_worked_out_by_hand(spark, model):
     row = url_features(table(spark, [(1, "x://a-1.invalid/b/c.html?d=2&e#f")], PAGES), model).first()
     assert (row.url_length, row.host_depth, row.path_depth, row.parameters, row.host_hyphens) == (32, 2, 2, 2, 1)
@@ -72,10 +78,12 @@ def test_features_worked_out_by_hand(spark, model):
 
 
 @pytest.mark.parametrize(("examples", "verdict"), [([], "allow"), ([made_up_url(0)], "block")])
-def test_without_both_verdicts_the_model_is_constant(spark, examples, verdict):
+def test_without_both_verdicts_the_model_is_constant(spark, examples, verdict, tmp_path):
     constant = train_url_model(table(spark, examples, "url string, verdict string"))
-    judged = filter_urls(table(spark, enumerate(RULED), PAGES), {}, constant)
-    assert {row.verdict for row in judged.collect()} == {verdict}
+    constant.save(spark, str(tmp_path))
+    for each in (constant, UrlModel.load(spark, str(tmp_path))):
+        judged = filter_urls(table(spark, enumerate(RULED), PAGES), {}, each)
+        assert {row.verdict for row in judged.collect()} == {verdict}
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None), *[(1, "http://a.test/" + "é1/" * 100_000)] * 2]])
