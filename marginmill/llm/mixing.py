@@ -5,19 +5,25 @@ slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Each slot go
 the earliest deadline, so after ``t`` slots a source is less than one block away from ``w * t``.
 
 Weights are whole parts, so the schedule repeats after as many slots as there are parts. Only one such period
-is scheduled slot by slot; a block finds its slot in any later period by arithmetic.
+is scheduled, by ``pfair``; a block finds its slot in any later period by arithmetic.
 """
 
+import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginmill.llm import pfair
 from marginmill.llm.frames import carrying, quoted, restored, shuffle_partitions, whole_quotient, with_position
+from marginmill.operators.ordering import with_running_totals
+from marginmill.scratch import materialize
 
 MAX_PERIOD = 20_000
+# Longer tables of sources or slots are joined by a shuffle.
+BROADCAST_ROWS = 200_000
 RESULTS = ("target_weight", "position", "block", "release", "deadline", "slot", "selected")
 
 
@@ -49,6 +55,32 @@ class Recipe:
         return sum(self.lanes)
 
 
+@dataclass(frozen=True)
+class Quotas:
+    """A mixture with a weight for each of any number of sources. Those of equal weight share one of the ``lanes``.
+
+    ``sources`` has each one's ``name``, its ``lane``, and its place there as ``member``. Others have the weight 0.
+    """
+
+    sources: DataFrame
+    lanes: Sequence[pfair.Lane]
+    block_size: int = 1
+    periods: int = 1
+
+    @property
+    def period(self) -> int:
+        return sum(lane.parts * lane.members for lane in self.lanes)
+
+
+def _name(source: str) -> Column:
+    """A source as a join key. The null source gets one of its own, which sorts last."""
+    return F.coalesce(F.concat(F.lit("+"), quoted(source).cast("string")), F.lit("-"))
+
+
+def _numbers(values: Sequence[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "array<long>")
+
+
 def _amount(size: str | None) -> Column:
     return F.lit(1) if size is None else F.greatest(quoted(size).cast("long"), F.lit(0))
 
@@ -58,66 +90,65 @@ def tempered_recipe(
     exponent: float = 0.5,
     block_size: int = 1,
     resolution: int = 4000,
-    named_sources: int = 500,
     source: str = "source",
     size: str | None = None,
-) -> Recipe:
+) -> Quotas | Recipe:
     """Targets that hold large sources back and repeat nothing.
 
     The corpus is shared out in proportion to each source's amount to the power of ``exponent``, and a source
     is asked for that share or for all it has, whichever is less. Targets are rounded up to about one part in
-    ``resolution``. Beyond the largest ``named_sources``, sources are pooled with the null source.
+    ``resolution``. Every source has its own target, the null source too, however many there are.
     """
-    totals = documents.groupBy(quoted(source).cast("string").alias("name")).agg(F.sum(_amount(size)).alias("amount"))
-    corpus = totals.agg(F.sum("amount")).first()[0]
+    totals = materialize(documents.groupBy(_name(source).alias("name")).agg(F.sum(_amount(size)).alias("amount")))
+    totals, power = totals.where("amount > 0"), F.pow("amount", float(exponent))
+    # Decimals add up to the same in any order.
+    corpus, powers = totals.agg(F.sum("amount"), F.sum(power.cast("decimal(38, 12)"))).first()
     if not corpus:
         return Recipe({}, 1, block_size, other_parts=1)
-    largest = totals.dropna().orderBy(F.desc("amount"), "name").limit(named_sources).collect()
-    amounts = dict(largest) | {None: corpus - sum(row.amount for row in largest)}
-    scale = corpus / sum(amount**exponent for amount in amounts.values() if amount)
-    targets = {name: min(amount, round(scale * amount**exponent)) for name, amount in amounts.items()}
-    periods = math.ceil(sum(targets.values()) / (block_size * resolution))
-    parts = {name: math.ceil(target / (block_size * periods)) for name, target in targets.items()}
-    other_parts = parts.pop(None)
-    return Recipe(parts, periods, block_size, other_parts)
-
-
-def _release(block: Column, parts: Column, period: int) -> Column:
-    return whole_quotient(block * period, F.nullif(parts, F.lit(0)))
-
-
-def _deadline(block: Column, parts: Column, period: int) -> Column:
-    return whole_quotient((block + 1) * period + parts - 1, F.nullif(parts, F.lit(0)))
-
-
-def _one_period(spark: SparkSession, recipe: Recipe) -> DataFrame:
-    """Earliest deadline first: the slot (``phase``) of each ``turn`` of each ``lane``. Ties go to the first lane."""
-    lanes, period = F.lit(recipe.lanes), recipe.period
-
-    def fill_slot(state: Column, slot: Column) -> Column:
-        def claim(served: Column, lane: Column) -> Column:
-            due = F.struct(_deadline(served, lanes[lane], period).alias("deadline"), lane.alias("lane"))
-            return F.when(_release(served, lanes[lane], period) <= slot, due)
+    target = F.least("amount", F.bround(corpus / float(powers) * power).cast("long"))
+    periods = math.ceil(totals.agg(F.sum(target)).first()[0] / (block_size * resolution))
+    parts = whole_quotient(target + block_size * periods - 1, block_size * periods)
+    wanted = totals.select("name", parts.alias("parts")).where("parts > 0")
+    # Distinct parts add up to no more than the period, so there are fewer than the root of twice the period.
+    equals = wanted.groupBy("parts").agg(F.count("*").alias("members"), F.min("name").alias("first")).collect()
+    lanes = [pfair.Lane(row.parts, row.members) for row in sorted(equals, key=lambda row: row.first)]
+    lane = F.array_position(_numbers([lane.parts for lane in lanes]), F.col("parts")) - 1
+    numbered = with_running_totals(wanted, ["name"], {"place": F.lit(1)}, by=["parts"])
+    sources = numbered.select("name", lane.cast("int").alias("lane"), (F.col("place") - 1).alias("member"))
+    return Quotas(materialize(sources), lanes, block_size, periods)
+
+
+def _in_lanes(
+    documents: DataFrame, recipe: Quotas | Recipe, seed: int, key: str, source: str, size: str | None
+) -> tuple[DataFrame, Sequence[pfair.Lane]]:
+    """Documents with their ``position``, ``lane`` and ``member``, and the lanes. The weight 0 has a null lane."""
+    draw, slices = F.xxhash64(F.lit(seed), "key"), F.lit(shuffle_partitions(documents))
 
-        def serve(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda count, lane: count + (lane == winner).cast("int"))
-            return F.struct(served.alias("served"), F.array_append(state["order"], winner).alias("order"))
+    def named(name: Column) -> DataFrame:
+        return carrying(documents, name=name, key=quoted(key), amount=_amount(size))
 
-        return F.transform(F.array(F.array_min(F.transform(state["served"], claim))["lane"]), serve)[0]
+    def shuffled(carried: DataFrame) -> DataFrame:
+        return with_position(carried, "name", draw, slices, F.col("amount"))
 
-    start = F.struct(F.array_repeat(F.lit(0), len(recipe.lanes)), F.array())
-    slots = F.sequence(F.lit(0), F.lit(period - 1))
-    order = F.aggregate(slots, start.cast("struct<served: array<int>, order: array<int>>"), fill_slot)["order"]
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.posexplode(order).alias("phase", "lane"))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lane").orderBy("phase")) - 1)
-    )
+    if isinstance(recipe, Quotas):
+        carried = named(_name(source))
+        if sum(lane.members for lane in recipe.lanes) <= BROADCAST_ROWS:
+            return shuffled(carried).join(F.broadcast(recipe.sources), "name", "left"), recipe.lanes
+        # The salt keeps a large source spread over tasks.
+        salted = carried.withColumn("salt", F.pmod(draw, slices))
+        sources = salted.select("name", "salt").distinct().join(recipe.sources, "name")
+        return shuffled(salted).join(sources, ["name", "salt"], "left"), recipe.lanes
+    names = F.lit(sorted(recipe.parts)).cast("array<string>")
+    number = F.nullif(F.array_position(names, quoted(source).cast("string")), F.lit(0))
+    wanted = {number: pfair.Lane(parts) for number, parts in enumerate(recipe.lanes, 1) if parts}
+    lane = F.nullif(F.array_position(_numbers(list(wanted)), F.col("name")), F.lit(0)) - 1
+    placed = shuffled(named(F.coalesce(number, F.lit(len(recipe.lanes)))))
+    return placed.withColumns({"lane": lane.cast("int"), "member": F.lit(0)}), list(wanted.values())
 
 
 def mix_sources(
     documents: DataFrame,
-    recipe: Recipe,
+    recipe: Quotas | Recipe,
     seed: int = 0,
     key: str = "doc_id",
     source: str = "source",
@@ -131,31 +162,25 @@ def mix_sources(
     null slots. Blocks count documents, or else the amounts in the column ``size``, such as tokens; a document
     then belongs to the block in which it starts, and a null or negative size is 0.
 
-    Null sources are pooled with the unnamed ones. Null keys and repeated rows each get a position; ties are
-    ordered by the rest of the row. Texts are only carried, so null, empty and long ones are alike. No rows give
+    A ``Recipe`` pools null sources with the unnamed ones. Null keys and repeated rows each get a position; ties
+    are ordered by the rest of the row. Texts are only carried, so null, empty and long ones are alike. No rows give
     no rows. Other columns pass through unless a result of the same name replaces them.
     """
-    names = F.lit(sorted(recipe.parts)).cast("array<string>")
-    number = F.nullif(F.array_position(names, quoted(source).cast("string")), F.lit(0))
-    lane = (F.coalesce(number, F.lit(len(recipe.lanes))) - 1).cast("int")
-    carried = carrying(documents, lane=lane, key=quoted(key), amount=_amount(size))
-    draw, slices = F.xxhash64(F.lit(seed), "key"), F.lit(shuffle_partitions(documents))
-
-    block, parts, period = F.col("block"), F.lit(recipe.lanes)[F.col("lane")], recipe.period
-    slot = whole_quotient(block, F.nullif(parts, F.lit(0))) * period + F.col("phase")
+    placed, lanes = _in_lanes(documents, recipe, seed, key, source, size)
+    phases = pfair.one_period(documents.sparkSession, lanes)
+    parts, members = (_numbers(values)[F.col("lane")] for values in zip(*lanes))
+    block, period = F.col("block"), recipe.period
     scheduled = (
-        with_position(carried, "lane", draw, slices, F.col("amount"))
-        .withColumn("block", whole_quotient(F.col("position"), recipe.block_size))
-        .withColumn("turn", F.try_mod(block, parts))
-        # At most MAX_PERIOD rows, whatever the input.
-        .join(F.broadcast(_one_period(documents.sparkSession, recipe)), ["lane", "turn"], "left")
+        placed.withColumn("block", whole_quotient(F.col("position"), recipe.block_size))
+        .withColumn("turn", block % parts * members + F.col("member"))
+        .join(phases.hint("broadcast" if period <= BROADCAST_ROWS else "merge"), ["lane", "turn"], "left")
         .withColumns(
             {
-                "target_weight": parts / period,
-                "release": _release(block, parts, period),
-                "deadline": _deadline(block, parts, period),
-                "slot": slot,
-                "selected": block < parts.cast("long") * recipe.periods,
+                "target_weight": F.coalesce(parts / period, F.lit(0.0)),
+                "release": pfair.release(block, parts, period),
+                "deadline": pfair.deadline(block, parts, period),
+                "slot": whole_quotient(block, parts) * period + F.col("phase"),
+                "selected": F.coalesce(block < parts * recipe.periods, F.lit(False)),
             }
         )
     )

@@ -54,13 +54,24 @@ def test_blocks_can_count_tokens(spark):
 
 def test_tempering_holds_back_large_sources_and_keeps_small_ones_whole(spark):
     documents = corpus(spark, {"hot": 900, "a": 100, "b": 100, "tiny": 1, None: 3})
-    recipe = tempered_recipe(documents, named_sources=3)
-    assert recipe == Recipe({"hot": round(1104 * 30 / 52), "a": 100, "b": 100}, periods=1, other_parts=4)
+    targets = {"hot": round(1104 * 30 / (51 + math.sqrt(3))), "a": 100, "b": 100, "tiny": 1, None: 3}
+    rows = mix_sources(documents, tempered_recipe(documents)).where("selected").collect()
+    assert Counter(row.source for row in rows) == targets
+    assert all(row.target_weight == targets[row.source] / len(rows) for row in rows)
     coarse = mix_sources(documents, tempered_recipe(documents, block_size=2, resolution=40)).where("selected")
     kept = Counter(row.source for row in coarse.collect())
     assert kept == {"hot": pytest.approx(630, abs=15), "a": 100, "b": 100, "tiny": 1, None: 3}
 
 
+def test_a_thousand_equal_sources_are_all_kept_whole_and_take_turns(spark):
+    documents = corpus(spark, {f"{number:04}": 8 for number in range(1000)})
+    mixed = mix_sources(documents, tempered_recipe(documents, block_size=4))
+    assert_native(mixed)
+    rows = mixed.where("selected").collect()
+    assert len(rows) == 8000
+    assert all((row.target_weight, row.slot) == (0.001, 1000 * row.block + int(row.source)) for row in rows)
+
+
 def test_a_hot_source_is_spread_over_tasks_and_the_order_depends_only_on_the_seed(spark, spread_out):
     spread_out.conf.set("spark.sql.shuffle.partitions", "24")
     recipe = Recipe({"hot": 1}, periods=5)
@@ -70,6 +81,16 @@ def test_a_hot_source_is_spread_over_tasks_and_the_order_depends_only_on_the_see
     assert sorted(row[:-1] for row in spread) == same != other
 
 
+def test_a_hot_source_stays_spread_when_there_are_too_many_sources_to_broadcast(spark, spread_out, monkeypatch):
+    spread_out.conf.set("spark.sql.shuffle.partitions", "24")
+    small, large = (corpus(session, {"hot": 3000, "a": 5, "b": 5, None: 2}) for session in (spark, spread_out))
+    expected = Counter(mix_sources(small, tempered_recipe(small)).collect())
+    monkeypatch.setattr("marginmill.llm.mixing.BROADCAST_ROWS", 0)
+    spread = mix_sources(large, tempered_recipe(large)).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in spread).values()) < 1000
+    assert Counter(row[:-1] for row in spread) == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(key, text, None, key and "web") for key in (None, 1, 1) for text in ODD_TEXTS]])
 def test_empty_tables_null_and_repeated_rows_and_clashing_columns(spark, rows):
     given = with_clashes(table(spark, rows, DOCUMENTS), "slot", "amount")
