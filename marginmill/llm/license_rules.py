@@ -14,11 +14,13 @@ CATEGORIES = (
     "public_domain",
 )
 
-# Every known sentence holds one of these, in any spelling and however it is wrapped.
+# Every known sentence holds one of these or a short name, in any spelling and however it is wrapped.
 LEGAL_WORDS = (
     *("licen", "right", "©", "permission", "redistribut", "warrant", "liable", "advertising"),
-    *("under", "domain", "commons", "subject"),
+    *("under", "domain", "commons", "subject", "governed", "(c)", "endorse", "public", "gpl", "apache", "bsd"),
 )
+# Looked for as whole words, since many ordinary words contain them.
+SHORT_NAMES = r"(?<![a-z])(?:cc|mit|mpl|epl)(?![a-z])"
 
 # Applied in this order to a sentence in lower case: what is left is words, version numbers and single spaces.
 SPELLINGS = (
@@ -53,7 +55,7 @@ SENTENCES = {
     "Mpl": f"{_GRANT}(?:mozilla public|mpl){_VERSIONED}",
     "Epl": f"{_GRANT}(?:eclipse public|epl(?= \\d)){_VERSIONED}",
     "Apache": f"{_GRANT}apache(?: software)?(?= license| \\d){_VERSIONED}",
-    "Mit": f"(?!or (?:the )?mit(?! license)){_GRANT}mit(?: license)?",
+    "Mit": f"(?!or (?:either )?(?:the |an? )?mit(?!(?: style)? license)){_GRANT}mit(?:(?: style)? license)?",
     "Isc": f"(?!or ){_GRANT}isc(?: license)?",
     "Bsd3": f"{_GRANT}(?:bsd 3 clause|(?:3 clause|new|modified) bsd)(?: license)?",
     "Bsd2": f"{_GRANT}(?:bsd 2 clause|(?:2 clause|simplified) bsd)(?: license)?",

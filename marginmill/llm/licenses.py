@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.llm.frames import carrying, quoted, restored
-from marginmill.llm.license_rules import CATEGORIES, LEGAL_WORDS, RULES, SENTENCES, SPELLINGS, VERSION, Rule
+from marginmill.llm.license_rules import (
+    CATEGORIES,
+    LEGAL_WORDS,
+    RULES,
+    SENTENCES,
+    SHORT_NAMES,
+    SPELLINGS,
+    VERSION,
+    Rule,
+)
 
 # A line break alone ends nothing, since licence texts are usually wrapped. Nor does the point in "v. 2.0".
 _SENTENCE_END = r"[.!?](?<!\sv\.)[\"')]?\s|\n[ \t\r]*\n"
@@ -32,12 +41,14 @@ def _identifier(phrase: Column, sentences: Mapping[str, str]) -> Column:
     return F.concat(name, F.when(name.isin(versioned) & (number != ""), version).otherwise(""))
 
 
-def _identifiers(text: Column, sentences: Mapping[str, str], legal_words: Sequence[str]) -> Column:
+def _identifiers(text: Column, sentences: Mapping[str, str], legal_words: Sequence[str] | None) -> Column:
     """The known sentences of a text in lower case, in their order."""
     known = F.lit(r"\b(?:" + "|".join(sentences.values()) + r")(?![a-z0-9])")
 
     def is_legal(passage: Column) -> Column:
-        return reduce(Column.__or__, map(passage.contains, legal_words))
+        if legal_words is not None:
+            return reduce(Column.__or__, map(passage.contains, legal_words)) | passage.rlike(SHORT_NAMES)
+        return passage.isNotNull()
 
     legal = F.filter(F.split(F.when(is_legal(text), text).otherwise(""), _SENTENCE_END), is_legal)
     phrases = F.transform(legal, lambda sentence: F.regexp_extract_all(_normalized(sentence), known, 0))
@@ -60,20 +71,24 @@ def scan_licenses(
     documents: DataFrame,
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[Rule] = RULES,
-    legal_words: Sequence[str] = LEGAL_WORDS,
+    legal_words: Sequence[str] | None = None,
     text: str = "text",
 ) -> DataFrame:
     """Add to every document the licences that its whole text states.
 
     ``sentence_ids`` are the known sentences in order, and ``licenses`` the distinct licences that the rules make
     of them. ``license`` is the one of the most restrictive ``category``; among equals, the first by name. A grant
-    of a licence that isn't known, or a fragment of a licence text, gives ``unknown``. Only sentences with one of
-    ``legal_words`` are looked at.
+    of a licence that isn't known, or a fragment of a licence text, gives ``unknown``.
+
+    Passages that can't hold a built-in sentence are skipped, which changes no result. With other ``sentences``
+    every passage is matched, unless ``legal_words`` are given, of which each of them must then hold one.
 
     A null or empty text, like any other without a notice, has empty lists, a null ``license`` and the category
     ``none``. Repeated rows are scanned one by one, no rows give no rows, and other columns pass through, null or
     not, unless a result of the same name replaces them.
     """
+    if legal_words is None and sentences == SENTENCES:
+        legal_words = LEGAL_WORDS
     strictest = F.array_min("findings")
     category = F.get(F.lit(list(CATEGORIES)), F.substring_index(strictest, ":", 1).cast("int"))
     scanned = (

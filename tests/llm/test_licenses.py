@@ -2,7 +2,7 @@ import textwrap
 
 import pytest
 
-from marginmill.llm.license_rules import Rule
+from marginmill.llm.license_rules import SENTENCES, Rule
 from marginmill.llm.licenses import scan_licenses
 from tests.llm.support import (
     DOCUMENTS,
@@ -44,6 +44,11 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0 non_commercial",
     "Text is available under the Creative Commons Attribution-ShareAlike Licence 3.0.": "CC-BY-SA-3.0 copyleft",
     "See https://creativecommons.org/licenses/by-nd/2.5/ for more.": "CC-BY-ND-2.5 no_derivatives",
+    # The photo credit is made up for the test.
+    "Photo: Jane Doe, CC BY-NC 4.0.": "CC-BY-NC-4.0 non_commercial",
+    "Source: Wikipedia, CC-BY-SA 3.0.": "CC-BY-SA-3.0 copyleft",
+    "This file is governed by the GPL v3.": "GPL-3.0 copyleft",
+    "(c) 2021 Example Corp. All rights reserved. " + BSD_2: "BSD-2-Clause permissive",
     "Released under CC0.": "CC0-1.0 public_domain",
     "Licensed under the Example Corp Terms.": "unknown unknown",
     "All rights reserved.": "all-rights-reserved proprietary",
@@ -55,6 +60,8 @@ NOTICES = {
     BSD_GRANT + BSD_BINARY + BSD_SOURCE: "unknown unknown",
     "This is not licensed under the MIT License.": "None none",
     "She studied under a poet at Harvard or MIT, and has a driving licence.": "None none",
+    "Ask a Harvard or an MIT professor.": "None none",
+    "Use it on these terms or an MIT-style licence.": "MIT permissive",
     "The Apache came under attack; he was right to cc by mail.": "None none",
 }
 
@@ -82,6 +89,35 @@ def test_all_licences_are_listed_in_order_and_the_strictest_leads(spark):
     ]
 
 
+def test_the_screen_hides_no_known_sentence(spark):
+    grants = ["", "Or ", "Or the terms of ", "Governed by the ", "Subject to ", "Offered under ", "Licence: "]
+    names = (
+        "AGPLv3, Affero General Public, LGPL, Lesser General Public, GPLv2+, GNU General Public, MPL-2.0, "
+        "Mozilla Public, EPL 2.0, Eclipse Public, Apache 2.0, MIT, ISC, new BSD, BSD-2-Clause, BSD license, "
+        "CC BY-NC-ND, CC_BY_NC_SA, CC Attribution-NonCommercial, CC-BY-ND, CreativeCommons BY-SA, CC\nBY 4.0, CC0, "
+        "CC Zero, Unlicense"
+    ).split(", ")
+    others = [
+        *(MIT_GRANT, MIT_CONDITION, MIT_AS_IS, BSD_GRANT, BSD_SOURCE, BSD_BINARY),
+        *("Placed in the public domain", "(C) 2021", "© 2021", "All rights reserved", "Licenced under other terms"),
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
+        "The software is provided as is and the author disclaims all warranties",
+        "All advertising materials mentioning features or use of this software must display",
+        "No name may be used to endorse or promote products derived from this software without specific prior consent",
+        "As is and any express or implied warranties",
+        "In no event shall anyone be liable for any damage",
+    ]
+    texts = documents(spark, [*(grant + name for grant in grants for name in names), *others])
+    unscreened = by_key(scan_licenses(texts, legal_words=[""]))
+    assert {name.split("-")[0] for row in unscreened for name in row.sentence_ids} == set(SENTENCES)
+    assert by_key(scan_licenses(texts)) == unscreened
+
+
+def test_own_sentences_are_not_screened_by_the_built_in_words(spark):
+    texts, rules = documents(spark, ["Share freely!", None]), [Rule("Kind", "permissive", "Share")]
+    assert [row.licenses for row in by_key(scan_licenses(texts, {"Share": "share freely"}, rules))] == [["Kind"], []]
+
+
 def test_own_sentences_and_rules(spark):
     sentences, rules = {"Share": "share freely", "Thank": "say thanks"}, [Rule("Kind", "permissive", "Share Thank")]
     texts = documents(spark, ["Share freely! Say thanks.", "Say thanks. Share freely!"])
