@@ -9,7 +9,6 @@ is scheduled, by ``pfair``; a block finds its slot in any later period by arithm
 """
 
 import json
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -89,15 +88,15 @@ def tempered_recipe(
     documents: DataFrame,
     exponent: float = 0.5,
     block_size: int = 1,
-    resolution: int = 4000,
     source: str = "source",
     size: str | None = None,
 ) -> Quotas | Recipe:
     """Targets that hold large sources back and repeat nothing.
 
     The corpus is shared out in proportion to each source's amount to the power of ``exponent``, and a source
-    is asked for that share or for all it has, whichever is less. Targets are rounded up to about one part in
-    ``resolution``. Every source has its own target, the null source too, however many there are.
+    is asked for that share or for all it has, whichever is less. Every source has its own target, the null
+    source too, however many there are. Targets are rounded up to a whole block only, so the mixture is a single
+    period and the work of scheduling it follows the number of blocks.
     """
     totals = materialize(documents.groupBy(_name(source).alias("name")).agg(F.sum(_amount(size)).alias("amount")))
     totals, power = totals.where("amount > 0"), F.pow("amount", float(exponent))
@@ -106,8 +105,7 @@ def tempered_recipe(
     if not corpus:
         return Recipe({}, 1, block_size, other_parts=1)
     target = F.least("amount", F.bround(corpus / float(powers) * power).cast("long"))
-    periods = math.ceil(totals.agg(F.sum(target)).first()[0] / (block_size * resolution))
-    parts = whole_quotient(target + block_size * periods - 1, block_size * periods)
+    parts = whole_quotient(target + block_size - 1, block_size)
     wanted = totals.select("name", parts.alias("parts")).where("parts > 0")
     # Distinct parts add up to no more than the period, so there are fewer than the root of twice the period.
     equals = wanted.groupBy("parts").agg(F.count("*").alias("members"), F.min("name").alias("first")).collect()
@@ -115,7 +113,7 @@ def tempered_recipe(
     lane = F.array_position(_numbers([lane.parts for lane in lanes]), F.col("parts")) - 1
     numbered = with_running_totals(wanted, ["name"], {"place": F.lit(1)}, by=["parts"])
     sources = numbered.select("name", lane.cast("int").alias("lane"), (F.col("place") - 1).alias("member"))
-    return Quotas(materialize(sources), lanes, block_size, periods)
+    return Quotas(materialize(sources), lanes, block_size)
 
 
 def _in_lanes(

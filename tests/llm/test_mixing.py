@@ -58,9 +58,9 @@ def test_tempering_holds_back_large_sources_and_keeps_small_ones_whole(spark):
     rows = mix_sources(documents, tempered_recipe(documents)).where("selected").collect()
     assert Counter(row.source for row in rows) == targets
     assert all(row.target_weight == targets[row.source] / len(rows) for row in rows)
-    coarse = mix_sources(documents, tempered_recipe(documents, block_size=2, resolution=40)).where("selected")
+    coarse = mix_sources(documents, tempered_recipe(documents, block_size=2)).where("selected")
     kept = Counter(row.source for row in coarse.collect())
-    assert kept == {"hot": pytest.approx(630, abs=15), "a": 100, "b": 100, "tiny": 1, None: 3}
+    assert kept == targets
 
 
 def test_a_thousand_equal_sources_are_all_kept_whole_and_take_turns(spark):
@@ -72,6 +72,16 @@ def test_a_thousand_equal_sources_are_all_kept_whole_and_take_turns(spark):
     assert all((row.target_weight, row.slot) == (0.001, 1000 * row.block + int(row.source)) for row in rows)
 
 
+def test_weights_stay_exact_to_a_block_in_a_large_corpus(spark):
+    sizes = {"big": 90_000, "mid": 10_000, "tiny": 16}
+    parts = {"big": math.ceil(round(100_016 * 300 / 404) / 4), "mid": 2500, "tiny": 4}
+    documents, period = corpus(spark, sizes), sum(parts.values())
+    rows = mix_sources(documents, tempered_recipe(documents, block_size=4)).where("selected").collect()
+    assert {row.source: row.target_weight for row in rows} == {name: parts[name] / period for name in parts}
+    blocks = Counter((row.slot, row.source, row.block, row.release, row.deadline) for row in rows)
+    assert blocks == dict.fromkeys(scheduled_one_by_one(parts, period), 4)
+
+
 def test_a_hot_source_is_spread_over_tasks_and_the_order_depends_only_on_the_seed(spark, spread_out):
     spread_out.conf.set("spark.sql.shuffle.partitions", "24")
     recipe = Recipe({"hot": 1}, periods=5)
