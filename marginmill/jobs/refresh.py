@@ -14,7 +14,7 @@ from marginmill.jobs.landing import LandingZone
 from marginmill.jobs.load import load_warehouse
 from marginmill.schemas import WAREHOUSE_SOURCES, Source
 from marginmill.scratch import store
-from marginmill.session import concurrently, small_frame
+from marginmill.session import concurrently, small_frame, sparing_disk
 from marginmill.sources.extracts import Extracts
 from marginmill.sources.warehouse import FACT, Warehouse
 
@@ -47,7 +47,8 @@ class Refresh:
         finished = {record["stage"]: record for record in self._journal.records()}
         for stage in STAGES[: STAGES.index(stop_after) + 1]:
             if stage not in finished:
-                finished[stage] = steps[stage]()
+                with sparing_disk(self.spark):
+                    finished[stage] = steps[stage]()
                 self._journal.append(stage=stage, **finished[stage])
                 log.info("finished %s: %d items", stage, finished[stage]["items"])
             if blockers := finished[stage].get("blockers"):

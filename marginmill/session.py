@@ -3,7 +3,7 @@
 import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -29,6 +29,11 @@ TUNING = {
 _EXACTLY_MEASURED_PARTITIONS = 2000
 _OUTLIER_SETTING, _OUTLIER_FACTOR = "spark.shuffle.accurateBlockSkewedFactor", "5"
 
+_DISK_SAVING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 CONCURRENT_ACTIONS = 8
 
 
@@ -69,6 +74,19 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def unless_chosen(spark: SparkSession, settings: Mapping[str, object]) -> AbstractContextManager[None]:
+    """``overridden``, for those settings that neither the session's owner nor an enclosing block has set."""
+    return overridden(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
+
+
+def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, compress Parquet harder and release each action's shuffle files when it ends.
+
+    They would otherwise pile up until a garbage collection.
+    """
+    return unless_chosen(spark, _DISK_SAVING)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
