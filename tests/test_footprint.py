@@ -6,8 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from marginmill.jobs import views
 from marginmill.jobs.refresh import Refresh
+from marginmill.operators import products
+from marginmill.schemas import PRODUCT_DIM
+from marginmill.scratch import materialize
 from marginmill.sources.extracts import read_extracts
+from marginmill.star import Star
+from tests.support import assert_same_rows
 
 
 def codecs(folder: Path) -> set[str]:
@@ -34,3 +40,19 @@ def test_a_refresh_releases_its_shuffles_and_stores_compact_tables(spark, exampl
     Refresh(session, read_extracts(session, example_dir), str(tmp_path), "first").run(stop_after="load")
     assert (seen, codecs(tmp_path)) == (["true"], {"ZSTD"})
     assert session.conf.get(cleanup, None) is None
+
+
+def test_the_product_marts_share_one_set_of_totals(spark, awkward_dir, awkward_sales, written):
+    catalogue = materialize(Star.read(spark, awkward_dir).dimension(PRODUCT_DIM))
+    marts = {
+        "mart_product_profitability": products.product_profitability,
+        "mart_loss_making_products": products.loss_making_products,
+        "mart_loss_making_products_monthly": products.loss_making_product_months,
+    }
+    built = views.build_views(views.ViewInputs(awkward_sales, None, catalogue, None), marts)
+    lines = set(awkward_sales.inputFiles())
+    assert sum(not lines.isdisjoint(rows.inputFiles()) for rows in (*written.values(), *built.values())) == 1
+    for name, from_lines in marts.items():
+        expected = from_lines(awkward_sales, catalogue)
+        assert built[name].dtypes == expected.dtypes
+        assert_same_rows(built[name], expected)
