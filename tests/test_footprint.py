@@ -1,15 +1,18 @@
 """How much the jobs shuffle, store and leave on disk."""
 
+from contextlib import redirect_stdout
+from io import StringIO
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from marginmill.jobs import views
 from marginmill.jobs.refresh import Refresh
-from marginmill.operators import products
-from marginmill.schemas import PRODUCT_DIM
+from marginmill.operators import metrics, products
+from marginmill.schemas import PRODUCT_DIM, REGION_DIM
 from marginmill.scratch import materialize
 from marginmill.sources.extracts import read_extracts
 from marginmill.star import Star
@@ -56,3 +59,25 @@ def test_the_product_marts_share_one_set_of_totals(spark, awkward_dir, awkward_s
         expected = from_lines(awkward_sales, catalogue)
         assert built[name].dtypes == expected.dtypes
         assert_same_rows(built[name], expected)
+
+
+def shuffled_columns(rows: DataFrame) -> list[str]:
+    """For each shuffle in a query's plan, the line that lists its columns."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return [line for title, line in pairwise(plan.getvalue().splitlines()) if title.strip().endswith(") Exchange")]
+
+
+@pytest.mark.parametrize("name", ["vw_metric_sales_monthly", "mart_region_profitability"])
+def test_counted_ids_are_shuffled_without_the_amounts(spark, awkward_dir, awkward_sales, written, name):
+    regions = Star.read(spark, awkward_dir).dimension(REGION_DIM)
+    [view] = views.build_views(views.ViewInputs(awkward_sales, None, None, regions), [name]).values()
+    shuffles = [columns for rows in (view, *written.values()) for columns in shuffled_columns(rows)]
+    of_ids = [columns for columns in shuffles if "order_id" in columns or "customer_id" in columns]
+    assert of_ids and not any("sum#" in columns for columns in of_ids)
+
+
+def test_stored_and_joined_lines_give_the_same_months(awkward_sales):
+    stored, joined = metrics.sales_monthly(awkward_sales, is_stored=True), metrics.sales_monthly(awkward_sales)
+    assert stored.dtypes == joined.dtypes
+    assert_same_rows(stored, joined)
