@@ -134,7 +134,11 @@ class BatchTable:
         ranges = self._ranges(*parts)
         if keys is None:
             return self._read([each.file for each in ranges])
-        return matching(self._read([each.file for each in _touched(ranges, keys)]), keys.toDF(self.key[0]))
+        rows, wanted = self._read([each.file for each in _touched(ranges, keys)]), keys.toDF(self.key[0])
+        if len(self.key) > 1:
+            return matching(rows, wanted)
+        # A whole key has one row per part and can't be hot, so ``combine`` may lean on this join's partitioning.
+        return rows.join(wanted, self.key[0], "left_semi")
 
     def changes(self, through: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
         """The uncombined rows up to a batch, among which are all current rows; see ``read`` for ``keys``."""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marginmill.operators.joins import union_all
 from marginmill.schemas import RECEIVED_AT, Source
 from marginmill.scratch import scratch_scope
-from marginmill.session import tune
+from marginmill.session import sparing_disk, tune
 
 
 def read_feed(spark: SparkSession, folder: str, source: Source, files_per_batch: int | None = None) -> DataFrame:
@@ -49,7 +49,8 @@ class StreamJob(ABC):
         )
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
-        with scratch_scope(self.spark):
+        # A batch's rows belong to a copy of the session, which has settings of its own.
+        with scratch_scope(self.spark), sparing_disk(self.spark), sparing_disk(rows.sparkSession):
             self.apply(rows, batch)
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from marginmill.jobs.refresh import Refresh
 from marginmill.operators import metrics, products
 from marginmill.schemas import PRODUCT_DIM, REGION_DIM
 from marginmill.scratch import materialize
+from marginmill.sources.batch_table import BatchTable, summed
 from marginmill.sources.extracts import read_extracts
 from marginmill.star import Star
-from tests.support import assert_same_rows
+from tests.support import as_text, assert_same_rows, frame
 
 
 def codecs(folder: Path) -> set[str]:
@@ -81,3 +82,12 @@ def test_stored_and_joined_lines_give_the_same_months(awkward_sales):
     stored, joined = metrics.sales_monthly(awkward_sales, is_stored=True), metrics.sales_monthly(awkward_sales)
     assert stored.dtypes == joined.dtypes
     assert_same_rows(stored, joined)
+
+
+def test_rows_that_are_looked_up_by_their_whole_key_are_shuffled_once(spread_out, tmp_path):
+    counts = BatchTable(spread_out, str(tmp_path), "key string, amount bigint", ["key"], summed(["key"]))
+    for batch in range(2):
+        counts.write(batch, frame(spread_out, [("a", 1), ("b", 2)], counts.schema))
+    found = counts.read(keys=frame(spread_out, [("b",), ("b",), (None,)], "key string"))
+    assert sum("amount" in columns or "sum#" in columns for columns in shuffled_columns(found)) == 1
+    assert as_text(found) == ["b 4"]
