@@ -13,8 +13,8 @@ from marginmill.jobs.refresh import Refresh
 from marginmill.operators.joins import union_all
 from marginmill.plans.warehouse import DEFAULT_CUTOFF
 from marginmill.schemas import ALL_SOURCES
-from marginmill.scratch import scratch_path
-from marginmill.session import small_frame
+from marginmill.scratch import scratch_path, scratch_scope
+from marginmill.session import small_frame, sparing_disk
 from marginmill.sources.extracts import read_extracts, split_at
 from marginmill.sources.jdbc import DEFAULT_BATCH_SIZE, URL_SETTING, Database, embedded_database
 from marginmill.sources.warehouse import Warehouse
@@ -98,8 +98,10 @@ def staging_database_load(
 
 def mart_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the seven marts as CSV and Parquet, and return their manifest."""
-    marts = views.build_views(views.ViewInputs.from_star(Star.read(spark, data_dir)), views.MARTS)
-    return exports.export_marts(spark, marts, target or scratch_path(spark, "marts"))
+    target = target or scratch_path(spark, "marts")
+    with scratch_scope(spark), sparing_disk(spark):
+        marts = views.build_views(views.ViewInputs.from_star(Star.read(spark, data_dir)), views.MARTS)
+        return exports.export_marts(spark, marts, target)
 
 
 def end_to_end_refresh(

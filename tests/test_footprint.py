@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from marginmill import files
 from marginmill.jobs import views
 from marginmill.jobs.refresh import Refresh
 from marginmill.operators import metrics, products
+from marginmill.plans import jobs
 from marginmill.schemas import PRODUCT_DIM, REGION_DIM
 from marginmill.scratch import materialize
 from marginmill.sources.batch_table import BatchTable, summed
@@ -91,3 +93,9 @@ def test_rows_that_are_looked_up_by_their_whole_key_are_shuffled_once(spread_out
     found = counts.read(keys=frame(spread_out, [("b",), ("b",), (None,)], "key string"))
     assert sum("amount" in columns or "sum#" in columns for columns in shuffled_columns(found)) == 1
     assert as_text(found) == ["b 4"]
+
+
+def test_an_export_leaves_only_its_own_compact_files(spark, example_dir, tmp_path, written):
+    assert jobs.mart_export(spark.newSession(), example_dir, str(tmp_path)).count() == 14
+    assert codecs(tmp_path) == {"ZSTD"}
+    assert all(path.startswith(str(tmp_path)) for path in written if files.exists(spark, path))
