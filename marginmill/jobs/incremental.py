@@ -29,7 +29,7 @@ from marginmill.schemas import (
     Source,
 )
 from marginmill.scratch import materialize, scratch_scope
-from marginmill.session import concurrently, tune
+from marginmill.session import concurrently, sparing_disk, tune
 from marginmill.sources.batch_table import BatchTable, last_written
 from marginmill.sources.extracts import Extracts
 from marginmill.sources.warehouse import FACT, FACT_SCHEMA
@@ -160,7 +160,7 @@ class IncrementalFact:
                 return self.dimensions[source].upsert(extracts[source], batch)
             return self.staging[source].write(batch, stage(extracts[source], source))
 
-        with scratch_scope(self.spark):
+        with scratch_scope(self.spark), sparing_disk(self.spark):
             touched = dict(zip(WAREHOUSE_SOURCES, concurrently(self.spark, store_source, WAREHOUSE_SOURCES)))
             self.index.add(batch, touched)
             changes = self._changes(batch, self._affected_lines(batch, touched)) if batch else self._first_load()

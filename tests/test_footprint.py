@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from marginmill import files
 from marginmill.jobs import views
+from marginmill.jobs.incremental import IncrementalFact
 from marginmill.jobs.refresh import Refresh
 from marginmill.operators import metrics, products
 from marginmill.plans import jobs
@@ -99,3 +100,9 @@ def test_an_export_leaves_only_its_own_compact_files(spark, example_dir, tmp_pat
     assert jobs.mart_export(spark.newSession(), example_dir, str(tmp_path)).count() == 14
     assert codecs(tmp_path) == {"ZSTD"}
     assert all(path.startswith(str(tmp_path)) for path in written if files.exists(spark, path))
+
+
+def test_a_merge_stores_compact_tables(spark, example_dir, tmp_path):
+    session = spark.newSession()
+    IncrementalFact(session, str(tmp_path)).merge(read_extracts(session, example_dir))
+    assert codecs(tmp_path) == {"ZSTD"}
