@@ -29,13 +29,15 @@ def first_versions(lines: DataFrame) -> DataFrame:
     return first.select(ORDER_LINES.key, "first.*").drop("earliness")
 
 
-def product_days(lines: DataFrame) -> DataFrame:
-    """Lines, revenue and profit per product and day of arrival."""
-    return (
-        lines.withColumns(line_measures(MONEY))
-        .groupBy("product_id", F.col(RECEIVED_AT).cast("date").alias("received_day"))
-        .agg(F.count("*").alias("order_line_count"), *totals("net_revenue", "gross_profit"))
-    )
+def product_days(lines: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Lines, revenue and profit per product and day of arrival, less those of the ``replaced`` lines."""
+
+    def figures(rows: DataFrame) -> DataFrame:
+        day, one = F.col(RECEIVED_AT).cast("date").alias("received_day"), F.lit(1).cast("bigint")
+        measured = rows.withColumns(line_measures(MONEY))
+        return measured.select("product_id", day, one.alias("order_line_count"), "net_revenue", "gross_profit")
+
+    return difference(figures(lines), figures(replaced), _DAY)
 
 
 def loss_windows(days: DataFrame, window_days: int, loss: Decimal) -> DataFrame:
@@ -80,17 +82,18 @@ class LossAlerts(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         delivered = self.lines.write(batch, first_versions(valid_rows(rows, ORDER_LINES)))
         counted = materialize(self.lines.read(batch - 1, delivered.select(ORDER_LINES.key)))
-        after, before = product_days(self.lines.combined(counted, delivered)), product_days(counted)
-        changed = self.days.write(batch, difference(after, before, _DAY))
+        changed = self.days.write(batch, product_days(self.lines.combined(counted, delivered), counted))
 
         def days_around(first: int, last: int, name: str) -> DataFrame:
             shift = F.explode(F.lit(list(range(first, last + 1)))).alias("shift")
             shifted = changed.select("received_day").distinct().select("*", shift)
-            return shifted.select(F.date_add("received_day", "shift").alias(name))
+            return F.broadcast(shifted.select(F.date_add("received_day", "shift").alias(name)).distinct())
 
         reach, products = self.window_days - 1, changed.select("product_id").distinct()
         starts = days_around(-reach, 0, "window_start")
-        days = matching(self.days.read(batch, days_around(-reach, reach, "received_day")), products)
+        # A product has one row per day and stored batch, so one shuffle serves the join, the sums and the windows.
+        nearby = self.days.changes(batch, days_around(-reach, reach, "received_day")).repartition("product_id")
+        days = self.days.combined(nearby.join(products, "product_id"))
         alerts = matching(loss_windows(days, self.window_days, self.loss), starts)
         self.alerts.write(batch, difference(alerts, matching(self.alerts.read(batch - 1, starts), products), _WINDOW))
 

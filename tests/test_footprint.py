@@ -15,11 +15,12 @@ from marginmill.jobs.incremental import IncrementalFact
 from marginmill.jobs.refresh import Refresh
 from marginmill.operators import metrics, products
 from marginmill.plans import jobs
-from marginmill.schemas import PRODUCT_DIM, REGION_DIM
+from marginmill.schemas import ORDER_LINES, PRODUCT_DIM, REGION_DIM
 from marginmill.scratch import materialize
 from marginmill.sources.batch_table import BatchTable, summed
-from marginmill.sources.extracts import read_extracts
+from marginmill.sources.extracts import read_extract, read_extracts
 from marginmill.star import Star
+from marginmill.streaming.loss_alerts import LossAlerts
 from tests.support import as_text, assert_same_rows, frame
 
 
@@ -106,3 +107,11 @@ def test_a_merge_stores_compact_tables(spark, example_dir, tmp_path):
     session = spark.newSession()
     IncrementalFact(session, str(tmp_path)).merge(read_extracts(session, example_dir))
     assert codecs(tmp_path) == {"ZSTD"}
+
+
+def test_the_days_of_a_product_are_shuffled_once_for_its_alerts(spread_out, awkward_dir, tmp_path, written):
+    job, lines = LossAlerts(spread_out, str(tmp_path)), read_extract(spread_out, awkward_dir, ORDER_LINES)
+    for batch, rows in enumerate(lines.randomSplit([1.0, 1.0], seed=1)):
+        job.apply(rows, batch)
+    shuffles = shuffled_columns(written[f"{job.alerts.folder}/batch-1"])
+    assert sum("received_day" in columns and "product_id" in columns for columns in shuffles) == 1
