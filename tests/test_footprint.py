@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from marginmill import files
 from marginmill.jobs import views
 from marginmill.jobs.incremental import IncrementalFact
+from marginmill.jobs.load import load_warehouse
 from marginmill.jobs.refresh import Refresh
 from marginmill.operators import metrics, products
 from marginmill.plans import jobs
@@ -115,3 +116,9 @@ def test_the_days_of_a_product_are_shuffled_once_for_its_alerts(spread_out, awkw
         job.apply(rows, batch)
     shuffles = shuffled_columns(written[f"{job.alerts.folder}/batch-1"])
     assert sum("received_day" in columns and "product_id" in columns for columns in shuffles) == 1
+
+
+def test_a_load_stores_compact_tables(spark, example_dir, tmp_path):
+    session = spark.newSession()
+    load_warehouse(session, read_extracts(session, example_dir), str(tmp_path))
+    assert codecs(tmp_path) == {"ZSTD"}
