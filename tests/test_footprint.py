@@ -15,7 +15,7 @@ from marginmill.jobs.incremental import IncrementalFact
 from marginmill.jobs.load import load_warehouse
 from marginmill.jobs.refresh import Refresh
 from marginmill.operators import metrics, products
-from marginmill.plans import jobs
+from marginmill.plans import jobs, warehouse
 from marginmill.schemas import ORDER_LINES, PRODUCT_DIM, REGION_DIM
 from marginmill.scratch import materialize
 from marginmill.sources.batch_table import BatchTable, summed
@@ -122,3 +122,12 @@ def test_a_load_stores_compact_tables(spark, example_dir, tmp_path):
     session = spark.newSession()
     load_warehouse(session, read_extracts(session, example_dir), str(tmp_path))
     assert codecs(tmp_path) == {"ZSTD"}
+
+
+@pytest.mark.parametrize("job", [warehouse.fact_sales])
+def test_the_fact_reaches_its_months_without_shuffling_its_measures(spark, example_dir, tmp_path, written, job):
+    job(spark.newSession(), example_dir, str(tmp_path))
+    [path] = [path for path in written if path.endswith("/fact_sales")]
+    shuffles = shuffled_columns(written[path])
+    assert shuffles and not any("net_revenue" in columns for columns in shuffles)
+    assert {len(list(month.glob("*.parquet"))) for month in Path(path).glob("year_month_key=*")} == {1}
