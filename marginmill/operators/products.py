@@ -16,7 +16,7 @@ from marginmill.functions.pricing import margin_pct
 from marginmill.operators.metrics import totals_and_distinct_counts
 from marginmill.operators.ordering import with_rank
 from marginmill.schemas import PRODUCTS
-from marginmill.scratch import materialize
+from marginmill.scratch import materialize, small_tasks
 
 LOSS_MAKING = "Loss Making"
 
@@ -99,9 +99,10 @@ def product_profitability(
     category sold that month, and its margin is below ``low_margin``.
     """
     months = _product_months(sales, dim_product).drop("first_sale_date", "last_sale_date")
-    ranked = with_rank(
-        months, -F.col("net_revenue"), "revenue_rank_in_category", "product_id", ["category", "month_start_date"]
-    )
+    with small_tasks(months):
+        ranked = with_rank(
+            months, -F.col("net_revenue"), "revenue_rank_in_category", "product_id", ["category", "month_start_date"]
+        )
     margin = F.col("profit_margin_pct")
     loses = F.col("gross_profit") < 0
     sells_well = F.col("revenue_rank_in_category") <= F.ceil(F.col("group_size") * top_share)

@@ -3,15 +3,20 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from contextvars import ContextVar
 from functools import cache
 from itertools import cycle
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginmill.files import TemporaryFolder
-from marginmill.session import is_single_process, overridden
+from marginmill.files import TemporaryFolder, literal
+from marginmill.session import is_single_process, overridden, unless_chosen
+
+# Bytes of Parquet for one task of ``small_tasks``. As entries of hash aggregates they take many times as much.
+TASK_INPUT_BYTES = 8 << 20
+_MOST_SMALL_TASKS = 2000
 
 _application_folder = cache(TemporaryFolder)
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
@@ -69,6 +74,25 @@ def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> Da
         return store(steps(), path)
 
 
+def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within a ``with`` block, give shuffles as many tasks as the files behind ``rows`` call for.
+
+    This is for aggregates with nearly a group per row, whose memory Spark's sizing by shuffled bytes underrates.
+    Beyond ``_MOST_SMALL_TASKS`` Spark would lose sight of hot keys, so more are left to the session's own setting.
+    """
+    spark, paths = rows.sparkSession, [literal(unquote(name)) for name in rows.inputFiles()]
+    size = spark.read.format("binaryFile").load(paths).groupBy().sum("length").first()[0] if paths else 0
+    tasks = min((size or 0) // TASK_INPUT_BYTES, _MOST_SMALL_TASKS)
+    if tasks < 2:
+        return nullcontext()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(tasks, partitions),
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": max(tasks, spark.sparkContext.defaultParallelism),
+    }
+    return unless_chosen(spark, settings)
+
+
 def round_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
     """A ``materialize`` for loops in which a round reads only the one before it. Two tables take turns."""
     paths = cycle([scratch_path(spark, "round") for _ in range(2)])

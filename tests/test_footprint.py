@@ -131,3 +131,16 @@ def test_the_fact_reaches_its_months_without_shuffling_its_measures(spark, examp
     shuffles = shuffled_columns(written[path])
     assert shuffles and not any("net_revenue" in columns for columns in shuffles)
     assert {len(list(month.glob("*.parquet"))) for month in Path(path).glob("year_month_key=*")} == {1}
+
+
+@pytest.mark.parametrize("mart", [products.product_profitability])
+def test_product_totals_get_more_tasks_for_more_input(spark, awkward_dir, written, monkeypatch, mart):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    tables = Star.read(session, awkward_dir).sales_with(PRODUCT_DIM)
+    monkeypatch.setattr("marginmill.scratch.TASK_INPUT_BYTES", 4096)
+    written.clear()
+    mart(*tables)
+    assert len(session.read.parquet(next(iter(written))).inputFiles()) > 1
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
