@@ -133,7 +133,7 @@ def test_the_fact_reaches_its_months_without_shuffling_its_measures(spark, examp
     assert {len(list(month.glob("*.parquet"))) for month in Path(path).glob("year_month_key=*")} == {1}
 
 
-@pytest.mark.parametrize("mart", [products.product_profitability])
+@pytest.mark.parametrize("mart", [products.product_profitability, products.loss_making_products])
 def test_product_totals_get_more_tasks_for_more_input(spark, awkward_dir, written, monkeypatch, mart):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "1")
