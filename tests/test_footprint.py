@@ -124,7 +124,7 @@ def test_a_load_stores_compact_tables(spark, example_dir, tmp_path):
     assert codecs(tmp_path) == {"ZSTD"}
 
 
-@pytest.mark.parametrize("job", [warehouse.fact_sales, jobs.warehouse_audit])
+@pytest.mark.parametrize("job", [warehouse.fact_sales, jobs.warehouse_audit, jobs.warehouse_key_check])
 def test_the_fact_reaches_its_months_without_shuffling_its_measures(spark, example_dir, tmp_path, written, job):
     job(spark.newSession(), example_dir, str(tmp_path))
     [path] = [path for path in written if path.endswith("/fact_sales")]
