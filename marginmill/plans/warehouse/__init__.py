@@ -16,6 +16,7 @@ from marginmill.schemas import (
     REGION_DIM,
 )
 from marginmill.scratch import scratch_path, store
+from marginmill.session import sparing_disk
 from marginmill.sources.extracts import read_extracts, split_at
 from marginmill.sources.warehouse import FACT, FACT_SCHEMA, write_fact
 from marginmill.star import Star
@@ -58,7 +59,8 @@ def dim_order(spark: SparkSession, data_dir: str, target: str | None = None) ->
 def fact_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the sales fact, one row per order line and partitioned by month, and return it."""
     path = f"{target or scratch_path(spark, 'facts')}/{FACT}"
-    write_fact(Star.read(spark, data_dir).fact, path)
+    with sparing_disk(spark):
+        write_fact(Star.read(spark, data_dir).fact, path)
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*facts.FACT_COLUMNS)
 
 

@@ -144,3 +144,12 @@ def test_product_totals_get_more_tasks_for_more_input(spark, awkward_dir, writte
     mart(*tables)
     assert len(session.read.parquet(next(iter(written))).inputFiles()) > 1
     assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "ZSTD"), ("gzip", "GZIP")])
+def test_the_fact_is_compact_unless_a_codec_was_chosen(spark, example_dir, tmp_path, chosen, used):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    warehouse.fact_sales(session, example_dir, str(tmp_path))
+    assert codecs(tmp_path) == {used}
