@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from marginmill.operators import history
 from marginmill.operators.cleansing import valid_rows
 from marginmill.scratch import materialize, scratch_scope, store
+from marginmill.session import sparing_disk
 from marginmill.sources.extracts import Extracts
-from marginmill.star import Star
 
 
 def restate_months(extracts: Extracts, target: str, close_day: int = 6) -> DataFrame:
@@ -15,9 +15,10 @@ def restate_months(extracts: Extracts, target: str, close_day: int = 6) -> DataF
 
     Closed figures follow from the rows' stamps alone, so running this again on later extracts leaves them as they are.
     """
-    current = Star(extracts.get).sales
-    closed = history.closed_lines({source: valid_rows(raw, source) for source, raw in extracts.items()}, close_day)
-    with scratch_scope(current.sparkSession):
-        compared = materialize(history.compare_with_close(closed, current))
+    valid = {source: valid_rows(raw, source) for source, raw in extracts.items()}
+    lines = history.closed_and_current_lines(valid, close_day)
+    with scratch_scope(lines.sparkSession), sparing_disk(lines.sparkSession):
+        lines = materialize(lines)
+        compared = materialize(history.compare_with_close(lines.where("is_closed"), lines.where("is_current")))
         store(compared.where(F.isnotnull("change")), f"{target}/restated_lines")
         return store(history.restatement_by_month(compared), f"{target}/months")

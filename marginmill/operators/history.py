@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginmill.functions.dates import month_index, order_month, within_calendar
 from marginmill.functions.money import or_zero, total, totals
-from marginmill.functions.pricing import line_measures, measures_fit_fact
+from marginmill.operators.facts import sales_lines
 from marginmill.operators.joins import as_of_join, lookup
 from marginmill.operators.metrics import order_totals
 from marginmill.schemas import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, RECEIVED_AT, REGIONS, Source
@@ -58,8 +58,10 @@ def with_sales_by_version(versions: DataFrame, sales: DataFrame) -> DataFrame:
     return versions.join(credited, ["customer_id", "version_no"], "left").withColumns(figures)
 
 
-def closed_lines(valid: Mapping[Source, DataFrame], close_day: int = 6) -> DataFrame:
-    """Each month's sales as known at its close, at 00:00 on ``close_day`` of the next month.
+def closed_and_current_lines(valid: Mapping[Source, DataFrame], close_day: int = 6) -> DataFrame:
+    """The lines that were sales at their month's close (``is_closed``), or are sales now (``is_current``).
+
+    A month closes at 00:00 on ``close_day`` of the next.
 
     ``valid`` has all valid rows of the five sources. The months aren't rebuilt one by one: each version gets the
     span of closes at which it was the current one, and one join then serves all months.
@@ -76,14 +78,23 @@ def closed_lines(valid: Mapping[Source, DataFrame], close_day: int = 6) -> DataF
         per_close = valid[source].groupBy(source.key, first_close.alias("since")).agg(latest)
         return per_close.select(source.key, "latest.*", "since", until).drop(RECEIVED_AT)
 
-    def with_known(rows: DataFrame, parent: Source) -> DataFrame:
-        arrivals = valid[parent].groupBy(parent.key).agg(F.min(first_close).alias("known"))
-        return lookup(rows, arrivals, parent.key).where(F.col("known") <= month).drop("known")
-
-    orders = with_known(with_known(versions(ORDERS).where(was_current), CUSTOMERS), REGIONS)
-    lines = lookup(versions(ORDER_LINES), orders.select("order_id", "order_date"), "order_id")
-    sales = with_known(lines.where(was_current & measures_fit_fact()), PRODUCTS).withColumns(line_measures())
-    return sales.select("order_line_id", "order_date", *_AMOUNTS)
+    def arrivals(parent: Source) -> DataFrame:
+        return valid[parent].groupBy(parent.key).agg(F.min(first_close).alias(f"{parent.name}_known"))
+
+    parents = (CUSTOMERS, PRODUCTS, REGIONS)
+    orders = versions(ORDERS).withColumns({"is_closed": was_current, "is_current": F.isnull("until")})
+    is_either = F.col("is_closed") | F.col("is_current")
+    # A version of a line is identified by its span as well as its id.
+    lines = versions(ORDER_LINES).withColumn("order_line_id", F.struct("order_line_id", "since", "until"))
+    known = F.greatest(*[f"{parent.name}_known" for parent in parents]).alias("known")
+    return (
+        sales_lines(lines, orders.where(is_either).drop("since", "until"), *map(arrivals, parents))
+        .select("order_line_id.*", "order_date", *_AMOUNTS, "is_closed", "is_current", known)
+        .withColumn("is_closed", F.col("is_closed") & was_current & (F.col("known") <= month))
+        .withColumn("is_current", F.col("is_current") & F.isnull("until"))
+        .where(is_either)
+        .drop("since", "until", "known")
+    )
 
 
 def compare_with_close(closed: DataFrame, current: DataFrame) -> DataFrame:

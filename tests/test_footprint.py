@@ -22,7 +22,7 @@ from marginmill.sources.batch_table import BatchTable, summed
 from marginmill.sources.extracts import read_extract, read_extracts
 from marginmill.star import Star
 from marginmill.streaming.loss_alerts import LossAlerts
-from tests.support import as_text, assert_same_rows, frame
+from tests.support import as_text, assert_same_rows, executed_plan, frame
 
 
 def codecs(folder: Path) -> set[str]:
@@ -153,3 +153,9 @@ def test_the_fact_is_compact_unless_a_codec_was_chosen(spark, example_dir, tmp_p
         session.conf.set("spark.sql.parquet.compression.codec", chosen)
     warehouse.fact_sales(session, example_dir, str(tmp_path))
     assert codecs(tmp_path) == {used}
+
+
+def test_closed_and_current_sales_share_one_pass_over_the_raw_lines(spread_out, awkward_dir, tmp_path, written):
+    jobs.month_close_restatement(spread_out, awkward_dir, str(tmp_path))
+    compared = next(iter(written.values()))
+    assert executed_plan(compared).count("FileScan parquet [order_line_id") == 1
