@@ -21,7 +21,10 @@ from marginmill.scratch import materialize
 from marginmill.sources.batch_table import BatchTable, summed
 from marginmill.sources.extracts import read_extract, read_extracts
 from marginmill.star import Star
+from marginmill.streaming.base import read_feed
 from marginmill.streaming.loss_alerts import LossAlerts
+from marginmill.streaming.order_lines import OrderLineUpsert
+from tests.datasets import arrow_table, awkward
 from tests.support import as_text, assert_same_rows, executed_plan, frame
 
 
@@ -159,3 +162,12 @@ def test_closed_and_current_sales_share_one_pass_over_the_raw_lines(spread_out,
     jobs.month_close_restatement(spread_out, awkward_dir, str(tmp_path))
     compared = next(iter(written.values()))
     assert executed_plan(compared).count("FileScan parquet [order_line_id") == 1
+
+
+def test_a_stream_stores_compact_batches(spark, tmp_path):
+    session, feed = spark.newSession(), tmp_path / "feed"
+    feed.mkdir()
+    pq.write_table(arrow_table(awkward()["raw_order_lines"], ORDER_LINES.raw_schema), feed / "lines.parquet")
+    job = OrderLineUpsert(session, str(tmp_path / "job"))
+    job.start({ORDER_LINES: read_feed(session, str(feed), ORDER_LINES)}).awaitTermination()
+    assert codecs(tmp_path / "job") == {"ZSTD"}
