@@ -102,6 +102,8 @@ class Encoder:
         is_blank, opens_word = np.isin(range(256), list(_BLANKS)), ~np.isin(range(256), unsafe_leads)
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[:-2] = is_blank[content[:-1]] & opens_word[content[1:]]
+        # The blank that ends a text does not belong to the first word of the next.
+        is_cut[bounds[1:] - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -30,6 +30,7 @@ any_text = st.lists(
 
 @settings(max_examples=400, deadline=None, database=None)
 @given(texts=st.lists(any_text, min_size=1, max_size=4))
+@example(texts=["\n\n", "word"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     encoder, tokenizer = encoders
     ids, offsets = encoder.encode(pa.array(["left out", *texts], pa.large_string())[1:])
