@@ -1,10 +1,17 @@
 """What explains a line's margin: its customer, its product, or its discount."""
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginmill.operators.joins import lookup
-from marginmill.scratch import materialize, round_store
+from marginmill.scratch import materialize, materialize_steps, round_store
+from marginmill.session import sparing_disk
+
+# A task holds the totals of one tile's customers and products, of which there are at most as many as cells.
+CELLS_PER_TILE = 2_000_000
 
 
 def line_margins(sales: DataFrame) -> DataFrame:
@@ -36,38 +43,67 @@ def discount_margin_slope(sales: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _tiled(cells: DataFrame, side: int) -> Iterator[DataFrame]:
+    """The cells in a square grid of customers by products, each ``tile`` cached as one partition.
+
+    A customer or product lies in at most ``side`` tiles, and a very busy one is spread over that many.
+    """
+    row, column = (F.pmod(F.xxhash64(key), F.lit(side)) for key in ("customer_id", "product_id"))
+    tiles = cells.withColumn("tile", (row * side + column).cast("int")).repartitionById(side**2, "tile").persist()
+    try:
+        # Joins can rely on the partitioning of a cache only once it is filled.
+        tiles.count()
+        yield tiles
+    finally:
+        tiles.unpersist()
+
+
 class _EffectEquations:
     """The normal equations of the effects, over one cell per customer and product that meet in a line.
 
     Given the product effects, each customer's best effect has a closed form. That leaves a symmetric
-    positive definite system in the products alone.
+    positive definite system in the products alone. The cells stay in their tiles, and only the values
+    and subtotals of customers and products are shuffled.
     """
 
-    def __init__(self, cells: DataFrame, base_margin: float, penalty: float):
+    def __init__(self, cells: DataFrame, tile_count: int, base_margin: float, penalty: float):
         self.cells = cells.withColumn("excess", F.col("margin") - F.col("lines") * base_margin)
+        self.tile_count = tile_count
         self.penalty = penalty
 
+    def _cells_with(self, values: DataFrame, key: str) -> DataFrame:
+        return self.cells.join(values.repartitionById(self.tile_count, "tile").hint("shuffle_hash"), ["tile", key])
+
+    def with_product_value(self, products: DataFrame, value: str) -> DataFrame:
+        """The cells with one value of their product, which is sent only to the tiles that hold the product."""
+        return self._cells_with(products.select(F.explode("tiles").alias("tile"), "product_id", value), "product_id")
+
     def customer_fit(self, cells: DataFrame, unexplained: Column) -> DataFrame:
-        """The customer effects that best explain an amount left over in each cell."""
-        effect = F.sum(unexplained) / (F.sum("lines") + self.penalty)
-        return cells.groupBy("customer_id").agg(F.sum("lines").alias("order_line_count"), effect.alias("fit"))
+        """The customer effects that best explain an amount left over in each cell, once per tile of a customer."""
+        subtotals = cells.groupBy("tile", "customer_id").agg(
+            F.sum("lines").alias("lines"), F.sum(unexplained).alias("unexplained")
+        )
+        lines, amount = (F.sum(name).over(Window.partitionBy("customer_id")) for name in ("lines", "unexplained"))
+        effect = amount / (lines + self.penalty)
+        return subtotals.select("tile", "customer_id", lines.alias("order_line_count"), effect.alias("fit"))
 
     def _absorbed(self, customer_fit: DataFrame) -> DataFrame:
-        """Per product: its lines, their excess margin, and how much the customers' fit takes of it."""
+        """Per product: its tiles, its lines, their excess margin, and how much the customers' fit takes of it."""
+        amounts = {"order_line_count": "lines", "excess": "excess", "absorbed": F.col("lines") * F.col("fit")}
         return (
-            lookup(self.cells, customer_fit, "customer_id")
+            self._cells_with(customer_fit, "customer_id")
+            .groupBy("tile", "product_id")
+            .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
             .groupBy("product_id")
-            .agg(
-                F.sum("lines").alias("order_line_count"),
-                F.sum("excess").alias("excess"),
-                F.sum(F.col("lines") * F.col("fit")).alias("absorbed"),
-            )
+            .agg(F.collect_list("tile").alias("tiles"), *[F.sum(name).alias(name) for name in amounts])
         )
 
     def start(self) -> DataFrame:
         """All product effects at 0, with the ``residual`` and the ``diagonal`` of each equation."""
         return self._absorbed(self.customer_fit(self.cells, F.col("excess"))).select(
             "product_id",
+            "tiles",
             "order_line_count",
             (F.col("order_line_count") + self.penalty).alias("diagonal"),
             F.lit(0.0).alias("effect"),
@@ -77,7 +113,7 @@ class _EffectEquations:
 
     def with_image(self, products: DataFrame) -> DataFrame:
         """Add ``image``, the system's matrix times ``direction``."""
-        moved = lookup(self.cells, products.select("product_id", "direction"), "product_id")
+        moved = self.with_product_value(products, "direction")
         absorbed = self._absorbed(self.customer_fit(moved, F.col("lines") * F.col("direction")))
         return (
             products.join(absorbed.select("product_id", "absorbed"), "product_id")
@@ -109,22 +145,21 @@ def _solve(equations: _EffectEquations, tolerance: float) -> DataFrame:
         previous_energy = energy
 
 
-def margin_effects(sales: DataFrame, penalty: float = 10.0, tolerance: float = 0.04) -> DataFrame:
-    """The margin points that each customer and each product adds to the mean margin.
-
-    The effects minimise the squared error over all lines plus ``penalty`` times their own squares, and
-    are within ``tolerance`` points of that minimum.
-    """
+def _effects(sales: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     cells = materialize(
         line_margins(sales)
         .groupBy("customer_id", "product_id")
         .agg(F.count("*").alias("lines"), F.sum("margin").alias("margin"))
     )
-    base_margin = cells.agg(F.sum("margin") / F.sum("lines")).first()[0] or 0.0
-    equations = _EffectEquations(cells, base_margin, penalty)
-    products = _solve(equations, tolerance)
-    explained = lookup(equations.cells, products.select("product_id", "effect"), "product_id")
-    customers = equations.customer_fit(explained, F.col("excess") - F.col("lines") * F.col("effect"))
+    cell_count, mean_margin = cells.agg(F.count("*"), F.sum("margin") / F.sum("lines")).first()
+    base_margin = mean_margin or 0.0
+    side = math.ceil(math.sqrt(max(cell_count / CELLS_PER_TILE, cells.sparkSession.sparkContext.defaultParallelism)))
+    with _tiled(cells, side) as tiles:
+        equations = _EffectEquations(tiles, side**2, base_margin, penalty)
+        products = _solve(equations, tolerance)
+        explained = equations.with_product_value(products, "effect")
+        fit = equations.customer_fit(explained, F.col("excess") - F.col("lines") * F.col("effect"))
+        customers = materialize(fit.drop("tile").dropDuplicates(["customer_id"]))
 
     def members(kind: str, effects: DataFrame) -> DataFrame:
         return effects.select(
@@ -136,3 +171,13 @@ def margin_effects(sales: DataFrame, penalty: float = 10.0, tolerance: float = 0
         )
 
     return members("customer", customers.withColumnRenamed("fit", "effect")).union(members("product", products))
+
+
+def margin_effects(sales: DataFrame, penalty: float = 10.0, tolerance: float = 0.04) -> DataFrame:
+    """The margin points that each customer and each product adds to the mean margin.
+
+    The effects minimise the squared error over all lines plus ``penalty`` times their own squares, and
+    are within ``tolerance`` points of that minimum.
+    """
+    with sparing_disk(sales.sparkSession):
+        return materialize_steps(sales.sparkSession, lambda: _effects(sales, penalty, tolerance))

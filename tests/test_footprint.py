@@ -14,6 +14,7 @@ from marginmill.jobs import views
 from marginmill.jobs.incremental import IncrementalFact
 from marginmill.jobs.load import load_warehouse
 from marginmill.jobs.refresh import Refresh
+from marginmill.models.margins import margin_effects
 from marginmill.operators import metrics, products
 from marginmill.plans import jobs, warehouse
 from marginmill.schemas import ORDER_LINES, PRODUCT_DIM, REGION_DIM
@@ -171,3 +172,20 @@ def test_a_stream_stores_compact_batches(spark, tmp_path):
     job = OrderLineUpsert(session, str(tmp_path / "job"))
     job.start({ORDER_LINES: read_feed(session, str(feed), ORDER_LINES)}).awaitTermination()
     assert codecs(tmp_path / "job") == {"ZSTD"}
+
+
+def test_the_rounds_of_the_margin_effects_do_not_shuffle_the_cells(spread_out, monkeypatch):
+    shuffles, write = set(), DataFrameWriter.parquet
+
+    def noting(writer, path):
+        if "/round-" in path:
+            shuffles.update(shuffled_columns(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    lines = [("A", "X", 100, 70), ("A", "Y", 100, 46), ("B", "X", 100, 34), ("B", "Y", 100, 10)]
+    sales = frame(spread_out, lines, "customer_id string, product_id string, net_revenue int, gross_profit int")
+    effects = {row.member_id: row.effect for row in margin_effects(sales).collect()}
+    assert effects == pytest.approx({"A": 3, "B": -3, "X": 2, "Y": -2})
+    # Every plan also shows the one shuffle that filled the cache.
+    assert sum("customer_id" in columns and "product_id" in columns for columns in shuffles) == 1
