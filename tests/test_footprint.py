@@ -14,8 +14,10 @@ from marginmill.jobs import views
 from marginmill.jobs.incremental import IncrementalFact
 from marginmill.jobs.load import load_warehouse
 from marginmill.jobs.refresh import Refresh
+from marginmill.jobs.staging import store_source
 from marginmill.models.margins import margin_effects
 from marginmill.operators import metrics, products
+from marginmill.operators.cleansing import stage
 from marginmill.plans import jobs, warehouse
 from marginmill.schemas import ORDER_LINES, PRODUCT_DIM, REGION_DIM
 from marginmill.scratch import materialize
@@ -189,3 +191,23 @@ def test_the_rounds_of_the_margin_effects_do_not_shuffle_the_cells(spread_out, m
     assert effects == pytest.approx({"A": 3, "B": -3, "X": 2, "Y": -2})
     # Every plan also shows the one shuffle that filled the cache.
     assert sum("customer_id" in columns and "product_id" in columns for columns in shuffles) == 1
+
+
+def test_a_source_is_stored_in_ranges_of_its_id_after_one_shuffle(spread_out, awkward_dir, tmp_path, written):
+    raw, table = read_extract(spread_out, awkward_dir, ORDER_LINES), tmp_path / "lines"
+    staged = store_source(raw, ORDER_LINES, str(table), str(tmp_path / "rejects"))
+    parts = sorted(table.glob("*.parquet"))
+    ids = [line_id for part in parts for line_id in pq.read_table(part)["order_line_id"].to_pylist()]
+    assert len(parts) > 1 and ids == sorted(ids)
+    assert len(shuffled_columns(written[str(table)])) == 1
+    assert_same_rows(staged.rows, stage(raw, ORDER_LINES))
+
+
+def test_the_copies_of_a_hot_id_are_reduced_before_they_reach_its_range(spread_out):
+    values = ("if(id % 100 = 0, id, 0)", "id % 7", "id % 5", "1", "id % 1000", "0", "1")
+    typed = [f"cast({value} AS {field.raw_type}) AS {field.name}" for value, field in zip(values, ORDER_LINES.fields)]
+    raw = spread_out.range(200_000).selectExpr(*typed, "TIMESTAMP_NTZ '2024-01-01' AS received_at")
+    staged = stage(raw, ORDER_LINES, in_order=True)
+    assert "partial_max" in executed_plan(staged).partition("Exchange rangepartitioning")[2]
+    assert staged.dtypes == stage(raw, ORDER_LINES).dtypes
+    assert_same_rows(staged, stage(raw, ORDER_LINES))
