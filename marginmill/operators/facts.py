@@ -33,6 +33,11 @@ FACT_COLUMNS = (
     "region_id",
 )
 
+# A shuffle compresses whole rows, and does best where the values that an order's lines share are adjacent.
+_LINE_FIGURES = ("product_key", "unit_price", "unit_cost", "quantity", "discount_percent")
+_ORDER_VALUES = ("order_date", "customer_key", "region_key", "customer_id", "region_id", "order_id")
+_SHUFFLED_COLUMNS = (*_LINE_FIGURES, *_ORDER_VALUES, "order_line_id", "product_id")
+
 
 def _attributes(parent: DataFrame) -> DataFrame:
     """What a line takes from a parent row. Price and cost are the line's own, never the catalogue's."""
@@ -81,7 +86,7 @@ def sales_fact(
     """
     sales = sales_lines(lines, orders, customers, products, regions)
     if arrange:
-        sales = arrange(sales.drop(*MEASURES)).withColumns(line_measures())
+        sales = arrange(sales.select(*_SHUFFLED_COLUMNS)).withColumns(line_measures())
     return sales.withColumn("date_key", date_key("order_date")).select(*FACT_COLUMNS)
 
 

@@ -1,5 +1,6 @@
 """How much the jobs shuffle, store and leave on disk."""
 
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 from itertools import pairwise
@@ -211,3 +212,12 @@ def test_the_copies_of_a_hot_id_are_reduced_before_they_reach_its_range(spread_o
     assert "partial_max" in executed_plan(staged).partition("Exchange rangepartitioning")[2]
     assert staged.dtypes == stage(raw, ORDER_LINES).dtypes
     assert_same_rows(staged, stage(raw, ORDER_LINES))
+
+
+def test_the_values_of_an_order_travel_to_its_month_side_by_side(spark, example_dir, tmp_path, written):
+    assert all(row.passed for row in jobs.warehouse_key_check(spark.newSession(), example_dir, str(tmp_path)).collect())
+    [fact] = [rows for path, rows in written.items() if path.endswith("/fact_sales")]
+    [names] = [re.findall(r"(\w+)#", columns) for columns in shuffled_columns(fact) if "_month" in columns]
+    shared = ("order_id", "order_date", "customer_id", "customer_key", "region_id", "region_key")
+    places = sorted(map(names.index, shared))
+    assert places == list(range(places[0], places[-1] + 1))
