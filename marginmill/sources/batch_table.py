@@ -150,6 +150,16 @@ class BatchTable:
         rows = self._changes(parts, keys)
         return self.combined(rows) if len(parts) > 1 else rows
 
+    def read_in_order(self) -> DataFrame:
+        """The whole table in ranges of its key, so that stored neighbours stay together and compress well."""
+        parts = self._parts(math.inf)
+        rows = self._changes(parts, None)
+        return self.combined(rows.repartitionByRange(*self.key)) if len(parts) > 1 else rows
+
+    def changes_near(self, through: float, keys: DataFrame) -> DataFrame:
+        """The ``changes`` in all files that may hold one of ``keys``, for a caller whose own join picks the rows."""
+        return self._read([each.file for each in _touched(self._ranges(*self._parts(through)), keys)])
+
     def peak(self, through: float = math.inf) -> int:
         """The highest value of ``counter`` as of a batch, or 0 without rows."""
         return max((each.peak for each in self._ranges(*self._parts(through))), default=0)

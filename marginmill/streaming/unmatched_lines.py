@@ -1,12 +1,10 @@
 """Alerts on order lines whose header doesn't arrive in time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginmill.operators.cleansing import valid_rows
-from marginmill.operators.joins import lookup
 from marginmill.schemas import ORDER_LINES, ORDERS, RECEIVED_AT
-from marginmill.scratch import materialize
 from marginmill.sources.batch_table import BatchTable
 from marginmill.streaming.base import StreamJob, rows_of
 
@@ -40,20 +38,21 @@ class UnmatchedLines(StreamJob):
         by_order = ["order_id", "order_line_id", RECEIVED_AT]
         self.alerts = BatchTable(spark, f"{root}/alerts", _ALERT_SCHEMA, by_order, _open_alerts)
 
-    def _is_matched(self) -> Column:
+    def _match(self, deliveries: DataFrame, headers: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join to the headers in time. Any one will do, so an order's headers needn't be combined."""
         deadline = F.col(RECEIVED_AT) + F.make_dt_interval(hours=F.lit(self.grace_hours))
-        return (F.col("header_at") <= deadline).eqNullSafe(True)
+        in_time = (F.col("order_id") == F.col("header_id")) & (F.col("header_at") <= deadline)
+        return deliveries.join(headers.withColumnRenamed("order_id", "header_id"), in_time, how)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         headers = valid_rows(rows_of(rows, ORDERS), ORDERS).withColumnRenamed(RECEIVED_AT, "header_at")
         new_headers = self.headers.write(batch, _first_arrivals(headers))
-        deliveries = materialize(valid_rows(rows_of(rows, ORDER_LINES), ORDER_LINES).select(*_DELIVERY))
-        known_headers = self.headers.read(batch, deliveries.select("order_id").distinct())
-        raised = lookup(deliveries, known_headers, "order_id", "left").where(~self._is_matched())
-        waiting = self.alerts.changes(batch - 1, new_headers.select("order_id"))
-        cleared = lookup(waiting, new_headers, "order_id").where(self._is_matched())
-        changes = raised.unionByName(cleared.drop("is_cleared")).distinct()
-        self.alerts.write(batch, changes.withColumn("is_cleared", self._is_matched()))
+        deliveries = valid_rows(rows_of(rows, ORDER_LINES), ORDER_LINES).select(*_DELIVERY)
+        known_headers = self.headers.changes_near(batch, deliveries.select("order_id"))
+        raised = self._match(deliveries, known_headers, "left_anti").withColumn("is_cleared", F.lit(False))
+        waiting = self.alerts.changes_near(batch - 1, new_headers.select("order_id")).where("NOT is_cleared")
+        cleared = self._match(waiting, new_headers, "left_semi").withColumn("is_cleared", F.lit(True))
+        self.alerts.write(batch, raised.unionByName(cleared).distinct())
 
     def result(self) -> DataFrame:
-        return self.alerts.read().select(*_DELIVERY)
+        return self.alerts.read_in_order().select(*_DELIVERY)

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from marginmill import files
 from marginmill.jobs import views
@@ -19,6 +20,7 @@ from marginmill.jobs.staging import store_source
 from marginmill.models.margins import margin_effects
 from marginmill.operators import metrics, products
 from marginmill.operators.cleansing import stage
+from marginmill.operators.joins import union_all
 from marginmill.plans import jobs, warehouse
 from marginmill.schemas import ORDER_LINES, PRODUCT_DIM, REGION_DIM
 from marginmill.scratch import materialize
@@ -28,6 +30,7 @@ from marginmill.star import Star
 from marginmill.streaming.base import read_feed
 from marginmill.streaming.loss_alerts import LossAlerts
 from marginmill.streaming.order_lines import OrderLineUpsert
+from marginmill.streaming.unmatched_lines import UnmatchedLines
 from tests.datasets import arrow_table, awkward
 from tests.support import as_text, assert_same_rows, executed_plan, frame
 
@@ -221,3 +224,15 @@ def test_the_values_of_an_order_travel_to_its_month_side_by_side(spark, example_
     shared = ("order_id", "order_date", "customer_id", "customer_key", "region_id", "region_key")
     places = sorted(map(names.index, shared))
     assert places == list(range(places[0], places[-1] + 1))
+
+
+def test_lines_alerts_and_headers_are_each_shuffled_once_to_be_matched(spread_out, awkward_dir, tmp_path, written):
+    job = UnmatchedLines(spread_out, str(tmp_path))
+    extracts = read_extracts(spread_out, awkward_dir, job.sources)
+    rows = union_all((raw.withColumn("feed", F.lit(source.name)) for source, raw in extracts.items()), pad=True)
+    for batch, part in enumerate(rows.randomSplit([1.0, 1.0], seed=1)):
+        job.apply(part, batch)
+    # One shuffle for each side of the two joins, and two that drop repeats among the changes and sort them.
+    shuffles = shuffled_columns(written[f"{job.alerts.folder}/batch-1"])
+    assert sum("header_at" in columns for columns in shuffles) == 2 and len(shuffles) <= 6
+    assert all(path.startswith(str(tmp_path)) for path in written)
