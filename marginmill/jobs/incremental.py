@@ -158,7 +158,7 @@ class IncrementalFact:
         def store_source(source: Source) -> DataFrame:
             if source in self.dimensions:
                 return self.dimensions[source].upsert(extracts[source], batch)
-            return self.staging[source].write(batch, stage(extracts[source], source))
+            return self.staging[source].write(batch, stage(extracts[source], source, in_order=True))
 
         with scratch_scope(self.spark), sparing_disk(self.spark):
             touched = dict(zip(WAREHOUSE_SOURCES, concurrently(self.spark, store_source, WAREHOUSE_SOURCES)))

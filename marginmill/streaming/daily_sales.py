@@ -41,7 +41,7 @@ class DailySales(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         def upsert(source: Source) -> DataFrame:
-            return self.staging[source].write(batch, stage(rows_of(rows, source), source))
+            return self.staging[source].write(batch, stage(rows_of(rows, source), source, in_order=True))
 
         delivered = dict(zip(self.sources, concurrently(self.spark, upsert, self.sources)))
         self.index.add(batch, delivered)

@@ -20,7 +20,7 @@ class OrderLineUpsert(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         rejected_rows(rows, ORDER_LINES).write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch}")
-        self.lines.write(batch, stage(rows, ORDER_LINES))
+        self.lines.write(batch, stage(rows, ORDER_LINES, in_order=True))
 
     def result(self) -> DataFrame:
-        return self.lines.read()
+        return self.lines.read_in_order()

@@ -236,3 +236,11 @@ def test_lines_alerts_and_headers_are_each_shuffled_once_to_be_matched(spread_ou
     shuffles = shuffled_columns(written[f"{job.alerts.folder}/batch-1"])
     assert sum("header_at" in columns for columns in shuffles) == 2 and len(shuffles) <= 6
     assert all(path.startswith(str(tmp_path)) for path in written)
+
+
+def test_an_upsert_shuffles_each_batch_once(spread_out, awkward_dir, tmp_path, written):
+    job, lines = OrderLineUpsert(spread_out, str(tmp_path)), read_extract(spread_out, awkward_dir, ORDER_LINES)
+    for batch, rows in enumerate(lines.randomSplit([1.0, 1.0], seed=1)):
+        job.apply(rows, batch)
+        assert len(shuffled_columns(written[f"{job.lines.folder}/batch-{batch}"])) == 1
+    assert_same_rows(job.result(), stage(lines, ORDER_LINES))
